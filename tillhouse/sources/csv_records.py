@@ -1,0 +1,145 @@
+"""From the lines of many CSV files to records in the declared columns.
+
+Spark's CSV reader does not fit till exports. It applies one header to all files, cannot tell how
+many cells a record had, and reads a file in a single task once cells may hold line breaks. So
+files are read as lines, which splits them freely, and put together again with DataFrame steps.
+"""
+
+from pyspark.sql import DataFrame
+
+from tillhouse.functions import named, quoted
+from tillhouse.operators.ordered import running_totals
+from tillhouse.schema import HEADER_SPELLINGS, RECORD_COLUMNS
+
+_CELL = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
+_QUOTED_CELL = r'\A"(?:[^"]++|"")*+"\z'
+# Quotes with plain text on both sides, like an inch mark, can neither open nor close a cell.
+_INNER_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
+
+
+def split_records(lines: DataFrame) -> DataFrame:
+    """Each non-empty record as `file_path`, `is_header` and `cells`.
+
+    `lines` must come straight from `landing.read_csv_lines` or its stream, still in file order.
+    A line with an odd number of quotes enters or leaves a quoted cell. The running count of such
+    lines through a file therefore tells which lines belong to the same record.
+    """
+    numbered = lines.select(
+        "*",
+        *named(
+            position="monotonically_increasing_id()",
+            crosses=f"""IF({_quote_parity("line")} = 0, 0,
+                {_quote_parity(f"regexp_replace(line, {quoted(_INNER_QUOTES)}, '')")})""",
+            filled=r"int(line NOT IN ('', '\r'))",
+        ),
+    )
+    counted = running_totals(
+        numbered,
+        levels=[["file_path"], ["block"]],
+        order=["position"],
+        totals={"crossings": "crosses", "filled_lines": "filled"},
+    )
+    stands_alone = "crosses = 0 AND crossings % 2 = 0"
+    one_line = counted.where(f"{stands_alone} AND filled = 1").selectExpr(
+        "file_path", "filled_lines = 1 AS is_header", "line AS record"
+    )
+    several_lines = (
+        counted.where(f"NOT ({stands_alone})")
+        .groupBy("file_path", *named(stretch="(crossings + 1) div 2"))
+        .agg(
+            *named(
+                is_header="min(filled_lines) = 1",
+                record=r"""array_join(
+                    sort_array(collect_list(struct(block, position, line))).line, '\n')""",
+            )
+        )
+        .drop("stretch")
+    )
+    return (
+        one_line.unionByName(several_lines)
+        .selectExpr(
+            "file_path",
+            "is_header",
+            r"IF(endswith(record, '\r'), left(record, length(record) - 1), record) AS record",
+        )
+        .selectExpr("file_path", "is_header", f"{_cells('record')} AS cells")
+    )
+
+
+def describe_layouts(records: DataFrame, files: DataFrame) -> DataFrame:
+    """How each of the `files` is laid out and whether it can be read.
+
+    Adds `header_cells`, `missing_columns`, `doubled_columns`, `extra_headers`, `long_records` and
+    `readable`; `reason`, which is null for a readable file; and `positions`, the cell number of
+    each record column. A file without records has an empty header.
+    """
+    headers = records.where("is_header").selectExpr("file_path", "cells AS header")
+    widths = records.groupBy("file_path", *named(width="size(cells)")).count()
+    shapes = (
+        headers.join(widths, "file_path")
+        .groupBy("file_path", "header")
+        .agg(*named(long_records="sum(IF(width > size(header), count, 0))"))
+    )
+
+    pairs = [
+        quoted(spelling, column)
+        for column, spellings in HEADER_SPELLINGS.items()
+        for spelling in spellings
+    ]
+    column_of_cell = f"try_element_at(map({', '.join(pairs)}), cell)"
+
+    def columns_named(how_often: str) -> str:
+        return f"""array_join(filter(array({quoted(*sorted(RECORD_COLUMNS))}),
+            wanted -> size(filter(names, name -> name = wanted)) {how_often}), ',')"""
+
+    return (
+        files.join(shapes, "file_path", "left")
+        .select(
+            *files.columns,
+            *named(header="coalesce(header, array())", long_records="coalesce(long_records, 0)"),
+        )
+        .selectExpr("*", f"transform(header, cell -> {column_of_cell}) AS names")
+        .select(
+            *files.columns,
+            *named(
+                header_cells="bigint(size(header))",
+                missing_columns=columns_named("= 0"),
+                doubled_columns=columns_named("> 1"),
+                extra_headers=f"array_join(filter(header, cell -> {column_of_cell} IS NULL), '|')",
+                long_records="long_records",
+                positions=f"""transform(array({quoted(*RECORD_COLUMNS)}),
+                    wanted -> int(array_position(names, wanted)) - 1)""",
+            ),
+        )
+        .selectExpr(
+            "*",
+            """nullif(concat_ws('; ',
+                IF(header_cells = 0, 'no header', NULL),
+                'missing columns ' || nullif(missing_columns, ''),
+                'doubled columns ' || nullif(doubled_columns, ''),
+                nullif(long_records, 0) || ' records longer than the header'), '') AS reason""",
+        )
+        .selectExpr("*", "reason IS NULL AS readable")
+    )
+
+
+def conform_records(records: DataFrame, layouts: DataFrame, *keep: str) -> DataFrame:
+    """The records of the readable files: `file_path`, the `keep` columns and 17 raw text cells."""
+    readable = layouts.where("readable").select("file_path", "positions", *keep)
+    cells = {
+        column: f"get(cells, positions[{index}])" for index, column in enumerate(RECORD_COLUMNS)
+    }
+    located = records.where("NOT is_header").join(readable, "file_path")
+    return located.select("file_path", *keep, *named(**cells))
+
+
+def _quote_parity(text: str) -> str:
+    return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2"""
+
+
+def _cells(record: str) -> str:
+    return f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
+        ELSE transform(
+            regexp_extract_all(',' || {record}, {quoted(_CELL)}, 1),
+            cell -> IF(startswith(cell, '"') AND cell RLIKE {quoted(_QUOTED_CELL)},
+                replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)) END"""
