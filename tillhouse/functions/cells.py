@@ -31,7 +31,7 @@ MISSING_MARKERS = (
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _SHORT_INTEGER = r"\A-?+[0-9]{1,18}+\z"
 _ZERO_MANTISSA = r"\A[^1-9eE]*+(?:[eE]|\z)"
-_MONTH_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
+_MONTH_FIRST_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -67,7 +67,7 @@ def day(cell: str, extra_formats: Sequence[str] = ()) -> str:
     """
     built_in = f"""try_cast(CASE
         WHEN {cell} RLIKE {quoted(_MONTH_FIRST_DATE)}
-            THEN regexp_replace({cell}, {quoted(_MONTH_FIRST_DATE)}, '$3-$1-$2')
+            THEN substr({cell}, -4) || '-' || replace(substring_index({cell}, '/', 2), '/', '-')
         WHEN {cell} RLIKE {quoted(_ISO_DATE)} THEN {cell} END AS date)"""
     attempts = [f"date(try_to_timestamp({cell}, {quoted(form)}))" for form in extra_formats]
     return f"coalesce({', '.join([*attempts, built_in])})"

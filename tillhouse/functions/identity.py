@@ -4,7 +4,7 @@ Any change to the hashed text would make every stored sale look new, so tests pi
 """
 
 
-def row_hash(total_text: str) -> str:
+def row_hash() -> str:
     """SHA-256 of a cleaned record's invoice, branch, product line, date, time and total."""
     return f"""sha2(concat_ws('|',
         coalesce(invoice_id, 'nan'),
@@ -12,33 +12,26 @@ def row_hash(total_text: str) -> str:
         coalesce(product_line, 'nan'),
         coalesce(string(txn_date), '<NA>'),
         coalesce(txn_time, 'nan'),
-        coalesce({total_text}, 'nan')), 256)"""
+        coalesce({plain_decimal("total")}, 'nan')), 256)"""
 
 
-def shortest_scientific(value: str) -> str:
-    """The magnitude of a double that Spark would print with an exponent, else null.
+def plain_decimal(value: str) -> str:
+    """The shortest decimal of a finite double, with a digit after the point and no exponent.
 
-    Of 15, 16 and 17 significant digits it uses the fewest that read back as the same double. The
-    JVM's own printing does not always: before Java 19 it prints 2e23 as 1.9999999999999998E23.
+    A cast prints everyday magnitudes so. For the others, the fewest digits that read back as the
+    same double are searched for, since before Java 19 the JVM prints 2e23 as 1.9999999999999998E23.
     """
     size = f"abs({value})"
-    short, longer, longest = (f"format_string('%.{places}e', {size})" for places in (14, 15, 16))
+    spellings = f"""filter(
+        transform(sequence(0, 16), places -> format_string('%.' || places || 'e', {size})),
+        spelling -> double(spelling) = {size})"""
+    digits = "replace(substring_index(spelling, 'e', 1), '.')"
+    point = "(int(substring_index(spelling, 'e', -1)) + 1)"
+    spelled_out = f"""CASE
+        WHEN {point} <= 0 THEN '0.' || repeat('0', -{point}) || {digits}
+        WHEN {point} >= length({digits}) THEN rpad({digits}, {point}, '0') || '.0'
+        ELSE overlay({digits}, '.', {point} + 1, 0) END"""
     return f"""CASE
-        WHEN {value} IS NULL OR {value} = 0 OR ({size} >= 1e-3 AND {size} < 1e7) THEN NULL
-        WHEN double({short}) = {size} THEN {short}
-        WHEN double({longer}) = {size} THEN {longer}
-        ELSE {longest} END"""
-
-
-def plain_decimal(value: str, scientific: str) -> str:
-    """The shortest decimal of a double, with a digit after the point and never an exponent.
-
-    `scientific` is a column holding `shortest_scientific(value)`.
-    """
-    digits = f"replace(substring_index({scientific}, 'e', 1), '.')"
-    point = f"(int(substring_index({scientific}, 'e', -1)) + 1)"
-    padded = f"""CASE WHEN {point} > 0
-        THEN concat(rpad({digits}, {point}, '0'), '.', substr({digits}, {point} + 1), '0')
-        ELSE concat('0.', repeat('0', -{point}), {digits}) END"""
-    return f"""CASE WHEN {scientific} IS NULL THEN string({value})
-        ELSE concat(IF({value} < 0, '-', ''), regexp_replace({padded}, '(?<![.])0+$', '')) END"""
+        WHEN {size} >= 1e7 OR ({size} > 0 AND {size} < 1e-3)
+        THEN IF({value} < 0, '-', '') || transform({spellings}, spelling -> {spelled_out})[0]
+        ELSE string({value}) END"""

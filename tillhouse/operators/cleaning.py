@@ -36,14 +36,4 @@ def clean_records(raw: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame
         f"""quantity IS NULL AND {finite(cells.number("_quantity_cell"))} IS NOT NULL
             AS fractional_quantity""",
     )
-    return with_row_hash(typed)
-
-
-def with_row_hash(records: DataFrame) -> DataFrame:
-    """Add `row_hash` to cleaned records. How a date or total was spelled does not affect it."""
-    total_text = identity.plain_decimal("total", "_scientific")
-    return (
-        records.selectExpr("*", f"{identity.shortest_scientific('total')} AS _scientific")
-        .selectExpr("*", f"{identity.row_hash(total_text)} AS row_hash")
-        .drop("_scientific")
-    )
+    return typed.selectExpr("*", f"{identity.row_hash()} AS row_hash")

@@ -1,6 +1,7 @@
 """Maintaining insert-only and versioned (slowly changing, type 2) dimensions.
 
 Both take any number of batches at once, with the result of loading them one after the other.
+`record_count`, where a caller knows it, lets the keys of a small load be assigned more cheaply.
 """
 
 from collections.abc import Sequence
@@ -39,7 +40,7 @@ BRANCH = Dimension(BRANCHES, "branch_key", "branch_code", "branch", tracked=("ci
 
 
 def unseen_members(spec: Dimension, stored: DataFrame, records: DataFrame) -> DataFrame:
-    """The natural keys that the dimension lacks, with the first batch to name each: `created_at`."""
+    """The natural keys that the dimension lacks; `created_at` is the first batch to name each."""
     return (
         records.where(all_present(spec.source))
         .groupBy(*named(**{spec.natural_key: spec.source}))
@@ -48,13 +49,12 @@ def unseen_members(spec: Dimension, stored: DataFrame, records: DataFrame) -> Da
     )
 
 
-def new_members(spec: Dimension, stored: DataFrame, records: DataFrame) -> DataFrame:
+def new_members(
+    spec: Dimension, stored: DataFrame, records: DataFrame, record_count: int | None = None
+) -> DataFrame:
     """The rows to add to an insert-only dimension."""
     unseen = unseen_members(spec, stored, records)
-    keyed = assign_keys(
-        unseen, spec.key, after=stored, batch="created_at", identity=spec.natural_key
-    )
-    return keyed.selectExpr(*spec.table.columns)
+    return _with_keys(spec, unseen, stored, record_count).selectExpr(*spec.table.columns)
 
 
 def current_versions(spec: Dimension, stored: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -86,68 +86,78 @@ def batch_states(spec: Dimension, records: DataFrame, latest_by: str | None = No
     )
 
 
-def version_changes(spec: Dimension, stored: DataFrame, states: DataFrame) -> DataFrame:
-    """The `batch_states` that open a version.
+def timeline(spec: Dimension, stored: DataFrame, states: DataFrame) -> DataFrame:
+    """The stored versions as they are, and those of the `batch_states` that open a version.
 
-    `replaces` tells whether a version is closed for it. `stored_key` is the member's current
-    version before any of the batches, if it has one.
+    `opened_at` and `closed_at` are the batches that open and close a row, if any do. `replaces`
+    tells whether a version is closed for it. A member's current version and its states form a
+    chain, in which a state counts only if it differs from the one before.
     """
-    current = current_versions(spec, stored).selectExpr(
-        spec.natural_key, f"{spec.key} AS stored_key", f"{spec.state} AS stored_state"
-    )
-    earlier = f"lag({spec.state}) OVER (PARTITION BY {spec.natural_key} ORDER BY batch_at)"
+    member = f"PARTITION BY {spec.natural_key}"
+    current_key = f"max(IF(is_current = 1, {spec.key}, NULL)) OVER ({member})"
+    along_chain = f"OVER ({member}, in_chain ORDER BY opened_at NULLS FIRST)"
+    stated = states.withColumnRenamed("batch_at", "opened_at")
     return (
-        states.join(current, spec.natural_key, "left")
-        .selectExpr("*", f"coalesce({earlier}, stored_state) AS state_before")
-        .where(f"state_before IS DISTINCT FROM {spec.state}")
-        .selectExpr(*states.columns, "stored_key", "state_before IS NOT NULL AS replaces")
+        stored.unionByName(stated, allowMissingColumns=True)
+        .selectExpr("*", f"opened_at IS NOT NULL OR {spec.key} <=> {current_key} AS in_chain")
+        .selectExpr("*", f"lag({spec.state}) {along_chain} AS state_before")
+        .where(f"opened_at IS NULL OR state_before IS DISTINCT FROM {spec.state}")
+        .selectExpr(
+            *stored.columns,
+            "opened_at",
+            f"lead(opened_at) {along_chain} AS closed_at",
+            "state_before IS NOT NULL AS replaces",
+        )
     )
 
 
-def merge_versions(spec: Dimension, stored: DataFrame, states: DataFrame) -> DataFrame:
+def merge_versions(
+    spec: Dimension, stored: DataFrame, states: DataFrame, record_count: int | None = None
+) -> DataFrame:
     """The whole versioned dimension after all batches. Members they do not mention stay current."""
-    return _close(spec, _history(spec, stored, states), "closed_at IS NOT NULL")
+    return _close(spec, _history(spec, stored, states, record_count), "closed_at IS NOT NULL")
 
 
 def merge_versions_stepwise(
-    spec: Dimension, stored: DataFrame, states: DataFrame, batch_times: Sequence[datetime]
+    spec: Dimension,
+    stored: DataFrame,
+    states: DataFrame,
+    batch_times: Sequence[datetime],
+    record_count: int | None = None,
 ) -> DataFrame:
     """The whole versioned dimension as it stands after each batch, told apart by `batch_at`."""
     times = ", ".join(map(instant, batch_times))
     snapshots = (
-        _history(spec, stored, states)
+        _history(spec, stored, states, record_count)
         .selectExpr("*", f"explode(array({times})) AS batch_at")
         .where("opened_at IS NULL OR opened_at <= batch_at")
     )
     return _close(spec, snapshots, "closed_at <= batch_at", "batch_at")
 
 
-def _history(spec: Dimension, stored: DataFrame, states: DataFrame) -> DataFrame:
-    """Stored and new versions, none closed yet, with the batches that open and close them."""
-    changes = version_changes(spec, stored, states)
-    following = f"lead(batch_at) OVER (PARTITION BY {spec.natural_key} ORDER BY batch_at)"
-    opened = assign_keys(
-        changes.selectExpr("*", f"{following} AS closed_at"),
-        spec.key,
-        after=stored,
-        batch="batch_at",
-        identity=spec.natural_key,
-    ).selectExpr(
-        spec.key,
+def _with_keys(
+    spec: Dimension, new: DataFrame, stored: DataFrame, record_count: int | None
+) -> DataFrame:
+    order = {"batch": "created_at", "identity": spec.natural_key}
+    return assign_keys(new, spec.key, after=stored, at_most=record_count, **order)
+
+
+def _history(
+    spec: Dimension, stored: DataFrame, states: DataFrame, record_count: int | None
+) -> DataFrame:
+    """The `timeline` with its new versions filled in as current rows. Nothing is closed yet."""
+    rows = timeline(spec, stored, states)
+    opened = rows.where("opened_at IS NOT NULL").selectExpr(
         spec.natural_key,
         *spec.tracked,
-        "batch_at AS valid_from",
-        "timestamp(NULL) AS valid_to",
+        "opened_at AS valid_from",
         "1 AS is_current",
-        "batch_at AS created_at",
-        "batch_at AS opened_at",
+        "opened_at AS created_at",
+        "opened_at",
         "closed_at",
     )
-    closings = changes.groupBy(spec.natural_key, *named(**{spec.key: "stored_key"})).agg(
-        *named(closed_at="min(batch_at)")
-    )
-    kept = stored.join(closings, [spec.natural_key, spec.key], "left")
-    return kept.unionByName(opened, allowMissingColumns=True)
+    keyed = _with_keys(spec, opened, stored, record_count)
+    return rows.where("opened_at IS NULL").unionByName(keyed, allowMissingColumns=True)
 
 
 def _close(spec: Dimension, history: DataFrame, closed: str, *keep: str) -> DataFrame:

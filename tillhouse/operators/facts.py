@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import all_present
+from tillhouse.functions import all_present, named
 from tillhouse.operators.dimensions import BRANCH, current_versions
 from tillhouse.operators.keys import assign_keys
-from tillhouse.schema import FACTS
+from tillhouse.sources.scratch import Scratch
 
 # Conditions on the rows of `resolve_keys`.
 LOADABLE = all_present("txn_date", "product_line_key", "branch_key")
@@ -29,21 +29,54 @@ def resolve_keys(records: DataFrame, product_lines: DataFrame, branches: DataFra
     return records.join(lines, "product_line", "left").join(current, [*per, "branch"], "left")
 
 
-def without_known_hashes(records: DataFrame, known: DataFrame, record_count: int) -> DataFrame:
-    """The records whose `row_hash` is not in `known`. There must be `record_count` at most.
+def with_loadability(records: DataFrame, branches: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add `loadable`: whether a record can be a fact once its batch has updated the dimensions.
+
+    Also adds `branch_known`, the part of that which concerns the branch, and the `first_city` that
+    any of the batches gives the branch, with that batch's time as `first_city_at`.
+    """
+    on_file = branches.selectExpr("branch_code AS branch", "is_current = 1 AS on_file")
+    known = scratch.materialize(
+        records.where("city IS NOT NULL")
+        .select("branch", "city", "batch_at")
+        .distinct()
+        .unionByName(on_file, allowMissingColumns=True)
+        .groupBy("branch")
+        .agg(
+            *named(
+                on_file="bool_or(on_file)",
+                first_city="min_by(city, batch_at)",
+                first_city_at="min(batch_at)",
+            )
+        )
+    )
+    return records.join(known, "branch", "left").selectExpr(
+        "* EXCEPT (on_file)",
+        "coalesce(on_file OR first_city_at <= batch_at, false) AS branch_known",
+        f"branch_known AND {all_present('txn_date', 'product_line')} AS loadable",
+    )
+
 
-    An anti-join shuffles every known hash, however few records there are. So the fingerprints of
-    a small batch are broadcast first, and only the known hashes that match one leave their scan.
+def likely_matches(stored: DataFrame, records: DataFrame, record_count: int) -> DataFrame:
+    """A superset of the stored rows that share a `row_hash` with one of the records.
+
+    Joining on the hash shuffles every stored row, however few records there are. So if their
+    number is small enough, their fingerprints are broadcast, and only the stored rows that match
+    one leave their scan. `record_count` may overstate the number.
     """
-    hashes = known.select("row_hash")
-    if record_count <= MAX_BROADCAST_FINGERPRINTS:
-        wanted = F.broadcast(records.selectExpr("xxhash64(row_hash) AS fingerprint"))
-        hashes = hashes.join(wanted, F.expr("xxhash64(row_hash) = fingerprint"), "left_semi")
-    return records.join(hashes, "row_hash", "left_anti")
-
-
-def number_facts(sales: DataFrame, stored: DataFrame) -> DataFrame:
-    """Resolved, unseen records as fact rows, keyed on from the stored facts batch by batch."""
-    stamped = sales.withColumnRenamed("batch_at", "loaded_at")
-    keyed = assign_keys(stamped, "sales_key", after=stored, batch="loaded_at", identity="row_hash")
-    return keyed.selectExpr(*FACTS.columns)
+    if record_count > MAX_BROADCAST_FINGERPRINTS:
+        return stored
+    wanted = F.broadcast(records.selectExpr("xxhash64(row_hash) AS fingerprint"))
+    return stored.join(wanted, F.expr("xxhash64(row_hash) = fingerprint"), "left_semi")
+
+
+def without_known_hashes(records: DataFrame, known: DataFrame, record_count: int) -> DataFrame:
+    """The records whose `row_hash` is not in `known`. There must be `record_count` at most."""
+    return records.join(likely_matches(known, records, record_count), "row_hash", "left_anti")
+
+
+def number_sales(sales: DataFrame, stored: DataFrame, record_count: int) -> DataFrame:
+    """Add `loaded_at`, and a `sales_key` that goes on from the stored facts batch by batch."""
+    order = {"batch": "batch_at", "identity": "row_hash"}
+    keyed = assign_keys(sales, "sales_key", after=stored, at_most=record_count, **order)
+    return keyed.selectExpr("*", "batch_at AS loaded_at")

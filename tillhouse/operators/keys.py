@@ -8,16 +8,29 @@ from tillhouse.operators.ordered import running_totals
 # New rows are numbered in this many independent slices per batch.
 SLICES = 16_384
 
+# Rows known to be no more than this are numbered by one task, which saves four stages.
+ONE_TASK_ROWS = 200_000
+
 
 def assign_keys(
-    rows: DataFrame, key: str, *, after: DataFrame, batch: str, identity: str
+    rows: DataFrame,
+    key: str,
+    *,
+    after: DataFrame,
+    batch: str,
+    identity: str,
+    at_most: int | None = None,
 ) -> DataFrame:
     """Add `key`, continuing from its largest value in `after`, earlier batches first.
 
     `identity` must be unique within a batch. A row's key depends on nothing but the identities, so
-    a retried task or a repeated run hands out the same keys. Only the slice sizes meet in one task.
+    a retried task or a repeated run hands out the same keys. Only the slice sizes meet in one task,
+    unless `at_most`, a bound on the number of rows, shows that they all fit there.
     """
     sliced = rows.selectExpr("*", f"pmod(xxhash64({identity}), {SLICES}) AS _slice")
-    numbered = running_totals(sliced, [[], [batch, "_slice"]], [identity], {key: "1"})
+    if at_most is not None and at_most <= ONE_TASK_ROWS:
+        numbered = running_totals(sliced, [[]], [batch, "_slice", identity], {key: "1"})
+    else:
+        numbered = running_totals(sliced, [[], [batch, "_slice"]], [identity], {key: "1"})
     largest = after.selectExpr(f"coalesce(max({key}), 0)").scalar()
     return numbered.withColumn(key, F.expr(key) + largest).drop("_slice")

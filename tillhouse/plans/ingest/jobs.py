@@ -4,17 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.batches import feed_batches, judge_batches
 from tillhouse.plans.ingest import feed, landing
-from tillhouse.schema import BRONZE, FEED, LANDING_ARCHIVE
-from tillhouse.sources.landing import list_files, unpack_archive
-from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import read_table, scratch_warehouse
-
-
-def restore_landing(spark: SparkSession, data_dir: str) -> str:
-    """Lay the archived files out in a new landing folder on shared storage, and return it."""
-    folder = Scratch(spark) / "landing"
-    unpack_archive(read_table(spark, data_dir, LANDING_ARCHIVE), folder)
-    return folder
+from tillhouse.schema import BRONZE, FEED
+from tillhouse.sources.landing import list_files
+from tillhouse.sources.tables import read_table, restore_landing, scratch_warehouse
 
 
 def landing_file_pick(spark: SparkSession, data_dir: str) -> DataFrame:

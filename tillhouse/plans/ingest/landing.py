@@ -10,7 +10,13 @@ from tillhouse.operators.cleaning import clean_records
 from tillhouse.schema import RECORD_COLUMNS
 from tillhouse.session import concurrently
 from tillhouse.sources.csv_records import conform_records, describe_layouts, split_records
-from tillhouse.sources.landing import IS_CSV, list_files, read_csv_lines
+from tillhouse.sources.landing import (
+    IS_CSV,
+    IS_HIDDEN,
+    list_files,
+    read_csv_lines,
+    read_hidden_lines,
+)
 from tillhouse.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
@@ -35,13 +41,20 @@ def pick_files(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_landing(spark: SparkSession, landing: str, scratch: Scratch) -> list[DataFrame]:
+def scan_landing(
+    spark: SparkSession, landing: str, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """The landing folder's files and its CSV records, stored so that it is read only once."""
-    return concurrently(
+    files, records = concurrently(
         spark,
         lambda: scratch.materialize(list_files(spark, landing)),
         lambda: scratch.materialize(split_records(read_csv_lines(spark, landing))),
     )
+    hidden = files.where(f"{IS_CSV} AND {IS_HIDDEN}")
+    if not hidden.isEmpty():
+        lines = read_hidden_lines(hidden.join(records, "file_path", "left_anti"), landing)
+        records = records.union(scratch.materialize(split_records(lines)))
+    return files, records
 
 
 def report_unreadable(layouts: DataFrame) -> None:

@@ -10,7 +10,7 @@ from tillhouse.operators.batches import accepted_records, batch_verdicts
 from tillhouse.operators.dimensions import BRANCH, PRODUCT_LINE
 from tillhouse.schema import RECORD_COLUMNS
 from tillhouse.session import concurrently, literal_frame
-from tillhouse.sources.scratch import Scratch, materialize
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 
 RELEASED_RECORDS = "released_records"
@@ -47,14 +47,14 @@ def run_ledger(
     A loaded batch's records are `undated`, `rejected`, `already_loaded` or `inserted`.
     """
     needed = ["row_hash", "branch", "city", "product_line", "txn_date", "fractional_quantity"]
-    records = materialize(records.selectExpr("batch_at", *needed))
+    scratch = Scratch(records.sparkSession)
+    records = scratch.materialize(records.selectExpr("batch_at", *needed))
     verdicts = batch_verdicts(records)
     accepted = accepted_records(records, verdicts)
 
     states = dimensions.batch_states(BRANCH, accepted)
-    judged = _with_branch_known(accepted, branches, states).selectExpr(
-        "*", f"{all_present('txn_date', 'product_line')} AND branch_known AS loadable"
-    )
+    opened = dimensions.timeline(BRANCH, branches, states).where("opened_at IS NOT NULL")
+    judged = facts.with_loadability(accepted, branches, scratch)
     record_count = sum(verdict.record_count for verdict in verdicts if verdict.accepted)
     first_loads = (
         facts.without_known_hashes(judged.where("loadable"), stored_facts, record_count)
@@ -86,8 +86,8 @@ def run_ledger(
         dimensions.unseen_members(PRODUCT_LINE, product_lines, accepted).selectExpr(
             "created_at AS batch_at", "1 AS new_product_lines"
         ),
-        dimensions.version_changes(BRANCH, branches, states).selectExpr(
-            "batch_at", "1 AS opened_versions", "int(replaces) AS closed_versions"
+        opened.selectExpr(
+            "opened_at AS batch_at", "1 AS opened_versions", "int(replaces) AS closed_versions"
         ),
     ]
     return (
@@ -115,39 +115,24 @@ def hold_for_unknown_branches(
     Those whose city a later batch supplies are stored as released, with that city and that batch's
     time, ready to be loaded. The others are stored as waiting. Faulty batches play no part.
     """
+    on_file = branches.where("is_current = 1").selectExpr("branch_code AS branch")
     accepted = accepted_records(records, batch_verdicts(records))
-    states = dimensions.batch_states(BRANCH, accepted)
-    held = (
-        _with_branch_known(accepted, branches, states)
-        .where(f"NOT branch_known AND {all_present('txn_date', 'product_line', 'branch')}")
-        .selectExpr(
-            "record_id",
-            "row_hash",
-            *("first_city AS city" if name == "city" else name for name in RECORD_COLUMNS),
-            "batch_at AS held_at",
-            "first_city_at AS released_at",
-        )
-    )
+    newcomers = accepted.join(on_file, "branch", "left_anti")
     with Scratch(warehouse.spark) as scratch:
-        held = scratch.materialize(held)
+        held = (
+            facts.with_loadability(scratch.materialize(newcomers), branches, scratch)
+            .where(f"NOT branch_known AND {all_present('txn_date', 'product_line', 'branch')}")
+            .selectExpr(
+                "record_id",
+                "row_hash",
+                *("first_city AS city" if name == "city" else name for name in RECORD_COLUMNS),
+                "batch_at AS held_at",
+                "first_city_at AS released_at",
+            )
+        )
         written = concurrently(
             warehouse.spark,
             lambda: warehouse.write(RELEASED_RECORDS, held.where("released_at IS NOT NULL")),
             lambda: warehouse.write(WAITING_RECORDS, held.where("released_at IS NULL")),
         )
     return warehouse.latest().replacing(*written).publish()
-
-
-def _with_branch_known(records: DataFrame, branches: DataFrame, states: DataFrame) -> DataFrame:
-    """Add `branch_known`: whether the branch has a current version once the record's batch is in.
-
-    Also adds the `first_city` that any batch gives the branch, and `first_city_at`, when.
-    """
-    on_file = dimensions.current_versions(BRANCH, branches).select("branch_code", "branch_key")
-    first_cities = states.groupBy("branch_code").agg(
-        *named(first_city="min_by(city, batch_at)", first_city_at="min(batch_at)")
-    )
-    known = on_file.join(first_cities, "branch_code", "full")
-    return records.join(known.withColumnRenamed("branch_code", "branch"), "branch", "left").selectExpr(
-        "*", "branch_key IS NOT NULL OR coalesce(first_city_at <= batch_at, false) AS branch_known"
-    )

@@ -12,7 +12,6 @@ from tillhouse.functions.times import instant, month_start, year_month
 from tillhouse.operators.batches import feed_batches, staged_batch
 from tillhouse.operators.facts import resolve_keys
 from tillhouse.operators.star import describe_sales
-from tillhouse.plans.ingest.jobs import restore_landing
 from tillhouse.plans.loading import accounting, drills, maintenance, steps
 from tillhouse.plans.loading.from_landing import load_landing
 from tillhouse.plans.loading.loader import BatchOutcome, load_batches
@@ -32,6 +31,7 @@ from tillhouse.sources.tables import (
     find_tables,
     read_table,
     read_tables,
+    restore_landing,
     scratch_warehouse,
     working_copy,
 )

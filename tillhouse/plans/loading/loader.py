@@ -98,14 +98,14 @@ def _load(
     due, outcomes = _admit(batch_verdicts(records), base)
     if due:
         load = _Load(base, records, due)
-        bronze, lines, branches, unseen = concurrently(
+        bronze, lines, branches, (sales, missing_dimension) = concurrently(
             base.warehouse.spark,
             load.write_bronze if replace_bronze else lambda: None,
             load.write_product_lines,
             load.write_branches,
-            lambda: load.unseen_records(scratch, settings.match_within_months),
+            lambda: load.find_new_sales(scratch, settings.match_within_months),
         )
-        new_facts, missing_dimension = load.write_facts(unseen, lines, branches)
+        new_facts = load.write_facts(sales, lines, branches)
         releases = load.publish(bronze, lines, branches, new_facts)
         checked = validate_releases(releases, settings.quality) if settings.quality else None
         outcomes += [
@@ -161,55 +161,51 @@ class _Load:
 
     def write_product_lines(self) -> Stored:
         stored = self.base.read(PRODUCT_LINES.name)
-        added = dimensions.new_members(PRODUCT_LINE, stored, self.records)
+        added = dimensions.new_members(PRODUCT_LINE, stored, self.records, self.record_count)
         rows = added.selectExpr("*", self._batch("created_at"))
         return self.warehouse.write(PRODUCT_LINES.name, rows)
 
     def write_branches(self) -> Stored:
         states = dimensions.batch_states(BRANCH, self.records)
         snapshots = dimensions.merge_versions_stepwise(
-            BRANCH, self.base.read(BRANCHES.name), states, self.times
+            BRANCH, self.base.read(BRANCHES.name), states, self.times, self.record_count
         )
         rows = snapshots.selectExpr(*BRANCHES.columns, self._batch("batch_at"))
         return self.warehouse.write(BRANCHES.name, rows.hint("rebalance", "batch"))
 
-    def unseen_records(self, scratch: Scratch, match_within_months: bool) -> DataFrame:
-        """The records whose hash no stored fact has."""
-        if not self.base.tables[FACTS.name].folders:
-            return self.records
+    def find_new_sales(
+        self, scratch: Scratch, match_within_months: bool
+    ) -> tuple[DataFrame, dict[int, int]]:
+        """The records that become facts, and how many dated ones per batch miss a dimension."""
+        judged = facts.with_loadability(self.records, self.base.read(BRANCHES.name), scratch)
         if match_within_months:
             known = read_same_months(self.base, FACTS.name, self.records)
         else:
             known = self.base.read(FACTS.name)
-        unseen = facts.without_known_hashes(self.records, known, self.record_count)
-        return scratch.materialize(unseen)
-
-    def write_facts(
-        self, unseen: DataFrame, lines: Stored, branches: Stored
-    ) -> tuple[Stored, dict[int, int]]:
-        """The new facts, and how many dated records of each batch match no dimension row."""
-        all_lines = self.base.appending(lines).read(PRODUCT_LINES.name)
-        snapshots = self.warehouse.read(branches).selectExpr(
-            "*", f"{self._time_array}[{SOURCE_BATCH}] AS batch_at"
-        )
-        sales = facts.resolve_keys(unseen, all_lines, snapshots).where(facts.LOADABLE)
+        sales = facts.without_known_hashes(judged.where("loadable"), known, self.record_count)
         if len(self.times) > 1:
             sales = first_per_key(sales, ["row_hash"], ["batch_at"])
-        numbered = facts.number_facts(sales, self.base.read(FACTS.name))
-        rows = numbered.selectExpr("*", self._batch("loaded_at"))
-        month = month_split(self.record_count // len(self.times))
-
-        def count_missing() -> dict[int, int]:
-            resolved = facts.resolve_keys(self.records, all_lines, snapshots)
-            missing = resolved.where(facts.MISSES_DIMENSION).selectExpr(self._batch("batch_at"))
-            return dict(missing.groupBy("batch").count().collect())
 
-        written, missing_dimension = concurrently(
+        missing = judged.where("txn_date IS NOT NULL AND NOT loadable")
+        sales, missing_per_batch = concurrently(
             self.warehouse.spark,
-            lambda: self.warehouse.write(FACTS.name, rows, month),
-            count_missing,
+            lambda: scratch.materialize(sales),
+            missing.selectExpr(self._batch("batch_at")).groupBy("batch").count().collect,
         )
-        return written, missing_dimension
+        return sales, dict(missing_per_batch)
+
+    def write_facts(self, sales: DataFrame, lines: Stored, branches: Stored) -> Stored:
+        """Key the new sales by the dimension rows just written, so that none can be an orphan."""
+        snapshots = self.warehouse.read(branches).selectExpr(
+            "*", f"{self._time_array}[{SOURCE_BATCH}] AS batch_at"
+        )
+        rows = facts.resolve_keys(
+            facts.number_sales(sales, self.base.read(FACTS.name), self.record_count),
+            self.base.appending(lines).read(PRODUCT_LINES.name),
+            snapshots,
+        ).selectExpr(*FACTS.columns, self._batch("batch_at"))
+        month = month_split(self.record_count // len(self.times))
+        return self.warehouse.write(FACTS.name, rows, month)
 
     def publish(
         self, bronze: Stored | None, lines: Stored, branches: Stored, new_facts: Stored

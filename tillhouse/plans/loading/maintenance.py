@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.amounts import at_four_places
 from tillhouse.functions.times import instant
+from tillhouse.operators.facts import likely_matches
 from tillhouse.operators.ordered import first_per_key
 from tillhouse.plans.loading.loader import LOADED_THROUGH
 from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES
 from tillhouse.session import concurrently
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import SALE_MONTH
-from tillhouse.sources.warehouse import SOURCE_FOLDER, Release, Stored, Warehouse, folder_label
+from tillhouse.sources.warehouse import Release, Stored, Warehouse, folder_label
 
-# One row per correction made: the fact, the folder it lay in, and its values before and after.
+# One row per correction made: the fact, the file it lay in, and its values before and after.
 CORRECTIONS = "fact_corrections"
 
 # What a resent record can change while its hash stays the same.
@@ -42,32 +44,17 @@ def merge_corrections(warehouse: Warehouse, records: DataFrame) -> Release:
     The load is insert-only and would ignore these records. Merging them again changes nothing.
     """
     release = warehouse.latest()
-    values = f"struct({', '.join(CORRECTABLE)})"
-    resent = first_per_key(
-        records.selectExpr("row_hash", "delivered_at", "record_id", f"{values} AS after"),
-        ["row_hash"],
-        ["delivered_at DESC", "record_id DESC"],
-    )
-    changes = (
-        release.read(FACTS.name)
-        .selectExpr("sales_key", "row_hash", f"{values} AS before", "_metadata")
-        .join(resent, "row_hash")
-        .where(f"{_comparable('before')} IS DISTINCT FROM {_comparable('after')}")
-        .selectExpr("sales_key", "record_id", f"{SOURCE_FOLDER} AS folder", "before", "after")
-    )
-    logged = warehouse.write(CORRECTIONS, changes)
+    with Scratch(warehouse.spark) as scratch:
+        changes = _corrections(release.read(FACTS.name), records, scratch)
+        logged = warehouse.write(CORRECTIONS, changes)
     changes = warehouse.read(logged)
 
-    affected = _in_folders(release.tables[FACTS.name], changes.select("folder"))
+    affected = release.tables[FACTS.name].holding(changes.select("file"))
+    updates = {name: f"IF(after IS NULL, {name}, after.{name}) AS {name}" for name in CORRECTABLE}
     corrected = (
         warehouse.read(affected)
         .join(changes.select("sales_key", "after"), "sales_key", "left")
-        .selectExpr(
-            *(
-                f"IF(after IS NULL, {name}, after.{name}) AS {name}" if name in CORRECTABLE else name
-                for name in FACTS.columns
-            )
-        )
+        .selectExpr(*(updates.get(name, name) for name in FACTS.columns))
     )
     rewritten = _rewrite(warehouse, affected, corrected)
     return release.swapping(affected, rewritten).appending(logged).publish()
@@ -81,8 +68,8 @@ def roll_back(warehouse: Warehouse, cut: datetime) -> Release:
     release, at = warehouse.latest(), instant(cut)
 
     def delete_since(name: str, stamp: str) -> tuple[Stored, Stored]:
-        doomed = release.read(name).where(f"{stamp} >= {at}").selectExpr(SOURCE_FOLDER)
-        affected = _in_folders(release.tables[name], doomed)
+        doomed = release.read(name).where(f"{stamp} >= {at}")
+        affected = release.tables[name].holding(doomed.selectExpr("input_file_name()"))
         remaining = warehouse.read(affected).where(f"{stamp} < {at}")
         return affected, _rewrite(warehouse, affected, remaining)
 
@@ -138,9 +125,24 @@ def compact_facts(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES
     return release.swapping(loose, merged).publish()
 
 
-def _in_folders(table: Stored, folder_per_row: DataFrame) -> Stored:
-    folders = {row[0] for row in folder_per_row.distinct().collect()}
-    return table.only(folders.__contains__)
+def _corrections(facts: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:
+    values = f"struct({', '.join(CORRECTABLE)})"
+    latest = scratch.materialize(
+        first_per_key(
+            records.selectExpr("row_hash", "delivered_at", "record_id", f"{values} AS after"),
+            ["row_hash"],
+            ["delivered_at DESC", "record_id DESC"],
+        )
+    )
+    stored = facts.selectExpr(
+        "sales_key", "row_hash", f"{values} AS before", "input_file_name() AS file"
+    )
+    return (
+        likely_matches(stored, latest, latest.count())
+        .join(latest, "row_hash")
+        .where(f"{_comparable('before')} IS DISTINCT FROM {_comparable('after')}")
+        .select("sales_key", "record_id", "file", "before", "after")
+    )
 
 
 def _rewrite(warehouse: Warehouse, old: Stored, rows: DataFrame) -> Stored:

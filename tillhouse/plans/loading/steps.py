@@ -33,7 +33,8 @@ def refresh_bronze(warehouse: Warehouse, records: DataFrame) -> Release:
 def insert_product_lines(warehouse: Warehouse, records: DataFrame) -> Release:
     """Add the product lines that the dimension lacks. Stored rows are never touched."""
     release = warehouse.latest()
-    added = dimensions.new_members(PRODUCT_LINE, release.read(PRODUCT_LINES.name), records)
+    stored = release.read(PRODUCT_LINES.name)
+    added = dimensions.new_members(PRODUCT_LINE, stored, records, records.count())
     return release.appending(warehouse.write(PRODUCT_LINES.name, added)).publish()
 
 
@@ -43,18 +44,20 @@ def upsert_branches(warehouse: Warehouse, records: DataFrame) -> Release:
     if conflicts := conflicting_branches(records).count():
         logger.warning("Branch changes refused: %d branches have several cities", conflicts)
         return release
-    states = dimensions.batch_states(BRANCH, records)
-    return _store_branches(release, release.read(BRANCHES.name), states)
+    return _store_branches(release, release.read(BRANCHES.name), records)
 
 
 def rebuild_branches(warehouse: Warehouse, records: DataFrame, latest_by: str) -> Release:
-    """Build the branch history anew from all past batches. Keys are handed out afresh.
+    """Build the branch history anew from all past batches.
 
     Where a batch puts a branch in several cities, the record with the highest `latest_by` decides.
+    Keys are handed out afresh, so a warehouse that already has facts is refused.
     """
+    release = warehouse.latest()
+    if FACTS.name in release.tables and release.tables[FACTS.name].folders:
+        raise ValueError("Rebuilding the branch history would change the keys that facts point to")
     nothing = warehouse.read(Stored(BRANCHES.name, BRANCHES.ddl))
-    states = dimensions.batch_states(BRANCH, records, latest_by)
-    return _store_branches(warehouse.latest(), nothing, states)
+    return _store_branches(release, nothing, records, latest_by)
 
 
 def append_facts(
@@ -74,7 +77,7 @@ def append_facts(
             lambda: scratch.materialize(loadable),
             lambda: report_missing_dimensions(facts.resolve_keys(batch, product_lines, branches)),
         )
-        rows = facts.number_facts(sales, stored)
+        rows = facts.number_sales(sales, stored, record_count).selectExpr(*FACTS.columns)
         written = warehouse.write(FACTS.name, rows, month_split(record_count))
     return release.appending(written).publish()
 
@@ -84,6 +87,9 @@ def report_missing_dimensions(resolved: DataFrame) -> None:
         logger.warning("%d dated records skipped for a missing dimension", missing)
 
 
-def _store_branches(release: Release, stored: DataFrame, states: DataFrame) -> Release:
-    merged = dimensions.merge_versions(BRANCH, stored, states).hint("rebalance")
+def _store_branches(
+    release: Release, stored: DataFrame, records: DataFrame, latest_by: str | None = None
+) -> Release:
+    states = dimensions.batch_states(BRANCH, records, latest_by)
+    merged = dimensions.merge_versions(BRANCH, stored, states, records.count()).hint("rebalance")
     return release.replacing(release.warehouse.write(BRANCHES.name, merged)).publish()

@@ -4,7 +4,7 @@ import logging
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -125,7 +125,9 @@ def validate_releases(
 
     Ten loads in a row thus cost one pass over the fact table and not ten.
     """
-    spans = {table.name: _read_across(releases, table.name) for table in WAREHOUSE_TABLES}
+    names = [table.name for table in WAREHOUSE_TABLES]
+    listings = [partial(_read_across, releases, name) for name in names]
+    spans = dict(zip(names, concurrently(releases[0].warehouse.spark, *listings)))
     return _validate(spans, [release.number for release in releases], settings, [])
 
 

@@ -6,7 +6,13 @@ from tillhouse.functions.amounts import ratio
 from tillhouse.plans.reports import ANALYST_SQL, gold, pack, standard
 from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES, SILVER_TABLES, WAREHOUSE_TABLES
 from tillhouse.sources.sql_files import run_sql_file
-from tillhouse.sources.tables import find_tables, read_table, read_tables, scratch_warehouse
+from tillhouse.sources.tables import (
+    find_tables,
+    read_table,
+    read_tables,
+    require_tables,
+    scratch_warehouse,
+)
 
 
 def rating_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +70,7 @@ def sql_file_report(
 
 def report_pack_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all nine standard reports as tables and as CSV, and return their control totals."""
-    tables = find_tables(spark, data_dir, *SILVER_TABLES)
+    tables = require_tables(spark, data_dir, *SILVER_TABLES)
     return pack.control_totals(pack.publish_pack(scratch_warehouse(spark), tables))
 
 

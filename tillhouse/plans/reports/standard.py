@@ -64,7 +64,11 @@ def report(reads: Sequence[Table], order: Mapping[str, bool], control: str):
     return register
 
 
-@report([FACTS, PRODUCT_LINES], order={"avg_rating": FALLING}, control="avg_rating")
+@report(
+    [FACTS, PRODUCT_LINES],
+    order={"avg_rating": FALLING, "product_line_name": RISING},
+    control="avg_rating",
+)
 def rating_by_product_line(facts: DataFrame, product_lines: DataFrame) -> DataFrame:
     """Each product line's mean rating, and its number of sales whether rated or not."""
     return roll_up(
@@ -79,7 +83,11 @@ def rating_by_product_line(facts: DataFrame, product_lines: DataFrame) -> DataFr
     )
 
 
-@report([FACTS], order={"avg_transaction_value": FALLING}, control="avg_transaction_value")
+@report(
+    [FACTS],
+    order={"avg_transaction_value": FALLING, "customer_type": RISING},
+    control="avg_transaction_value",
+)
 def customer_type_spend(facts: DataFrame) -> DataFrame:
     """What each type of customer spends: in total, per priced sale, and as a share of all."""
     by_type = facts.groupBy(*named(customer_type="coalesce(customer_type, 'Unknown')")).agg(
@@ -115,7 +123,11 @@ def with_kpi_tiles(sums: DataFrame) -> DataFrame:
     )
 
 
-@report([FACTS, BRANCHES], order={"transaction_count": FALLING}, control="invoice_count")
+@report(
+    [FACTS, BRANCHES],
+    order={"transaction_count": FALLING, "branch_code": RISING, "city": RISING},
+    control="invoice_count",
+)
 def sales_per_branch(facts: DataFrame, branches: DataFrame) -> DataFrame:
     """The sales and distinct invoices of each branch in each city it has traded in."""
     return (
@@ -125,7 +137,7 @@ def sales_per_branch(facts: DataFrame, branches: DataFrame) -> DataFrame:
     )
 
 
-@report([FACTS], order={"total_sales": FALLING}, control="total_sales")
+@report([FACTS], order={"total_sales": FALLING, "payment_method": RISING}, control="total_sales")
 def sales_by_payment(facts: DataFrame) -> DataFrame:
     """Revenue by payment method."""
     return facts.groupBy(*named(payment_method="coalesce(payment, 'Unknown')")).agg(

@@ -24,21 +24,7 @@ def split_records(lines: DataFrame) -> DataFrame:
     A line with an odd number of quotes enters or leaves a quoted cell. The running count of such
     lines through a file therefore tells which lines belong to the same record.
     """
-    numbered = lines.select(
-        "*",
-        *named(
-            position="monotonically_increasing_id()",
-            crosses=f"""IF({_quote_parity("line")} = 0, 0,
-                {_quote_parity(f"regexp_replace(line, {quoted(_INNER_QUOTES)}, '')")})""",
-            filled=r"int(line NOT IN ('', '\r'))",
-        ),
-    )
-    counted = running_totals(
-        numbered,
-        levels=[["file_path"], ["block"]],
-        order=["position"],
-        totals={"crossings": "crosses", "filled_lines": "filled"},
-    )
+    counted = _count_through_files(lines)
     stands_alone = "crosses = 0 AND crossings % 2 = 0"
     one_line = counted.where(f"{stands_alone} AND filled = 1").selectExpr(
         "file_path", "filled_lines = 1 AS is_header", "line AS record"
@@ -133,6 +119,33 @@ def conform_records(records: DataFrame, layouts: DataFrame, *keep: str) -> DataF
     return located.select("file_path", *keep, *named(**cells))
 
 
+def _count_through_files(lines: DataFrame) -> DataFrame:
+    """Add each line's `position`, and the `crossings` and `filled_lines` of its file so far.
+
+    Counting runs within blocks, and each block's final counts are carried to the later ones. Both
+    work on the same shuffle, so the files are opened only once.
+    """
+    block, counts = ["file_path", "block"], {"crossings": "crosses", "filled_lines": "filled"}
+    without_inner_quotes = f"regexp_replace(line, {quoted(_INNER_QUOTES)}, '')"
+    marked = (
+        lines.selectExpr("*", "monotonically_increasing_id() AS position")
+        .repartition(*block)
+        .selectExpr(
+            "*",
+            f"IF({_quote_parity('line')} = 0, 0, {_quote_parity(without_inner_quotes)}) AS crosses",
+            r"int(line NOT IN ('', '\r')) AS filled",
+        )
+    )
+    within_block = running_totals(marked, [block], ["position"], counts)
+    earlier = "sum(max({0})) OVER (PARTITION BY file_path ORDER BY block) - max({0})"
+    before_block = within_block.groupBy(*block).agg(
+        *named(**{f"earlier_{count}": earlier.format(count) for count in counts})
+    )
+    return within_block.join(before_block, block).selectExpr(
+        *marked.columns, *(f"earlier_{count} + {count} AS {count}" for count in counts)
+    )
+
+
 def _quote_parity(text: str) -> str:
     return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2"""
 

@@ -38,6 +38,8 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """A UTF-8 file's text, without a byte order mark."""
+        if not self.exists(name):
+            raise FileNotFoundError(f"There is no file {self / name}")
         stream = self._files.open(self._path(name))
         try:
             return bytes(stream.readAllBytes()).decode("utf-8-sig")

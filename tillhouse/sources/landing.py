@@ -3,6 +3,8 @@
 Each top-level entry is an export folder. Files are known by their path within the landing folder.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,10 @@ from tillhouse.functions import named
 from tillhouse.sources.folders import Folder
 
 IS_CSV = "endswith(file_path, '.csv')"
+IS_HIDDEN = "file_path RLIKE '(^|/)[_.]'"
 
+_LINES = "file_path string, block bigint, line string"
+_HIDDEN_BLOCK_BYTES = 16 * 1024 * 1024
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
@@ -69,14 +74,40 @@ def read_csv_lines(spark: SparkSession, landing: str) -> DataFrame:
     """
     root = Folder(spark, landing)
     if not root.exists():
-        return spark.createDataFrame([], "file_path string, block bigint, line string").limit(0)
-    return _locate(spark.read.options(**_TEXT_OPTIONS).text(root.uri), root)
+        return spark.createDataFrame([], _LINES).limit(0)
+    with batched_listing(spark):
+        return _locate(spark.read.options(**_TEXT_OPTIONS).text(root.uri), root)
+
+
+def read_hidden_lines(files: DataFrame, landing: str) -> DataFrame:
+    """`read_csv_lines` for the rare files that Spark will not open, such as `_sales.csv`."""
+    uri, block_bytes = _arrow_uri(files.sparkSession, landing), _HIDDEN_BLOCK_BYTES
+
+    def read_files(batches):
+        import io
+
+        import pyarrow as pa
+        from pyarrow import fs
+
+        store, root = fs.FileSystem.from_uri(uri)
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            stream = store.open_input_stream(f"{root}/{path}", compression=None)
+            with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n") as text:
+                for block, chunk in enumerate(iter(lambda: text.readlines(block_bytes), [])):
+                    lines = [line.removesuffix("\n") for line in chunk]
+                    columns = [pa.repeat(path, len(lines)), pa.repeat(block, len(lines)), lines]
+                    yield pa.record_batch(columns, names=["file_path", "block", "line"])
+
+    return files.select("file_path").mapInArrow(read_files, _LINES)
 
 
 def stream_csv_lines(
     spark: SparkSession, landing: str, files_per_trigger: int = 100_000
 ) -> DataFrame:
-    """`read_csv_lines` as a stream that takes up each new file once, however old it looks."""
+    """`read_csv_lines` as a stream that takes up each new file once, however old it looks.
+
+    Hidden names are left alone, so an upload can use one until it is complete.
+    """
     root = Folder(spark, landing)
     reader = spark.readStream.options(
         **_TEXT_OPTIONS, maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d"
@@ -84,6 +115,21 @@ def stream_csv_lines(
     return _locate(reader.text(root.uri), root)
 
 
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark lists folders with one task per core.
+
+    By default it starts a task for each folder, which takes far longer than listing an export does.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def unpack_archive(archive: DataFrame, landing: str) -> None:
     """Write archived files (`file_path`, `file_text`) into a landing folder, byte for byte.
 

@@ -1,12 +1,16 @@
 """Running an analyst's own SQL over the warehouse tables."""
 
 import posixpath
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.folders import Folder
 
+# Views belong to the session, so a query is bound to its tables before another may replace them.
+_BINDING = threading.Lock()
+
 
 def run_sql_file(spark: SparkSession, path: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the one query in a UTF-8 file, which may have comments and a final semicolon."""
@@ -19,8 +23,9 @@ def run_sql(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) ->
 
     Only queries run. A statement that would change something is refused with a parse error.
     """
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    # `spark.sql` would carry out a command at once, while DESCRIBE QUERY accepts none.
-    spark.sql(f"DESCRIBE QUERY\n{query}")
-    return spark.sql(query)
+    with _BINDING:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        # `spark.sql` would carry out a command at once, while DESCRIBE QUERY accepts none.
+        spark.sql(f"DESCRIBE QUERY\n{query}")
+        return spark.sql(query)

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import year_month
-from tillhouse.schema import FACTS, Table
+from tillhouse.schema import LANDING_ARCHIVE, Table
 from tillhouse.session import concurrently
+from tillhouse.sources.landing import unpack_archive
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Stored, Warehouse
 
@@ -33,12 +34,17 @@ def find_tables(spark: SparkSession, data_dir: str, *tables: Table) -> dict[str,
     return found
 
 
-def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    """The tables in the order asked for. Raises if any is missing."""
+def require_tables(spark: SparkSession, data_dir: str, *tables: Table) -> dict[str, DataFrame]:
+    """`find_tables`, but raising FileNotFoundError if any is missing."""
     found = find_tables(spark, data_dir, *tables)
     if missing := [table.name for table in tables if table.name not in found]:
         raise FileNotFoundError(f"{data_dir} lacks {', '.join(missing)}")
-    return [found[table.name] for table in tables]
+    return found
+
+
+def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """The tables in the order asked for."""
+    return list(require_tables(spark, data_dir, *tables).values())
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -52,12 +58,7 @@ def month_split(sales: int) -> str | None:
 
 def import_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Release:
     """Store existing tables in a warehouse and publish them together."""
-
-    def store(name: str, rows: DataFrame) -> Stored:
-        month = month_split(rows.count()) if name == FACTS.name else None
-        return warehouse.write(name, rows, month=month)
-
-    writes = [partial(store, name, rows) for name, rows in tables.items()]
+    writes = [partial(warehouse.write, name, rows) for name, rows in tables.items()]
     return warehouse.latest().replacing(*concurrently(warehouse.spark, *writes)).publish()
 
 
@@ -69,11 +70,17 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
 def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
     """A scratch warehouse with copies of the tables, for jobs that must leave their input alone."""
     warehouse = scratch_warehouse(spark)
-    names = [table.name for table in tables]
-    import_tables(warehouse, dict(zip(names, read_tables(spark, data_dir, *tables))))
+    import_tables(warehouse, require_tables(spark, data_dir, *tables))
     return warehouse
 
 
+def restore_landing(spark: SparkSession, data_dir: str) -> str:
+    """Lay a data folder's archived files out in a scratch landing folder, and return that."""
+    landing = Scratch(spark) / "landing"
+    unpack_archive(read_table(spark, data_dir, LANDING_ARCHIVE), landing)
+    return landing
+
+
 def read_same_months(release: Release, name: str, sales: DataFrame) -> DataFrame:
     """A stored table of sales, without the month folders in which none of `sales` is dated."""
     stored = release.tables[name]

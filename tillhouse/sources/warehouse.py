@@ -26,11 +26,8 @@ from tillhouse.sources.folders import Folder
 
 RELEASES = "_releases"
 
-# Expressions on a stored table's scan: a row's folder as a release spells it, and its batch.
-SOURCE_FOLDER = (
-    "regexp_extract(_metadata.file_path, '([^/]+/[0-9a-f]{32}(/[^/]+=[^/]+)*)/[^/]+$', 1)"
-)
-SOURCE_BATCH = f"int(regexp_extract({SOURCE_FOLDER}, 'batch=([0-9]+)', 1))"
+# On a stored table's scan: the batch by which a row was split off when it was written.
+SOURCE_BATCH = "int(substring_index(substring_index(_metadata.file_path, '/batch=', -1), '/', 1))"
 
 
 def folder_label(folder: str, key: str) -> str | None:
@@ -57,6 +54,16 @@ class Stored:
     def of_batch(self, number: int) -> Stored:
         return self.only(lambda folder: folder_label(folder, "batch") == str(number))
 
+    def holding(self, file_paths: DataFrame) -> Stored:
+        """The folders that hold the files named in a one-column DataFrame."""
+        folder = "regexp_extract(path, '/([^/]+/[0-9a-f]{32}(/[^/]+=[^/]+)*)/[^/]+$', 1)"
+        found = file_paths.toDF("path").distinct().selectExpr(folder).distinct().collect()
+        return self.only({row[0] for row in found}.__contains__)
+
+    def without(self, part: Stored) -> Stored:
+        taken = set(part.folders)
+        return self.only(lambda folder: folder not in taken)
+
     def touching(self, months: Collection[str]) -> Stored:
         """The folders that may hold rows of these months: their own, and those not split up."""
         return self.only(lambda folder: folder_label(folder, "month") in (None, *months))
@@ -78,8 +85,7 @@ class Release:
 
     def added_since(self, earlier: Release, name: str) -> DataFrame:
         """The rows appended to a table after an earlier release."""
-        old = earlier.tables[name].folders
-        return self.warehouse.read(self.tables[name].only(lambda folder: folder not in old))
+        return self.warehouse.read(self.tables[name].without(earlier.tables[name]))
 
     def replacing(self, *written: Stored) -> Release:
         """This state with the written rows in place of all that their tables held."""
@@ -94,8 +100,7 @@ class Release:
 
     def swapping(self, old: Stored, new: Stored) -> Release:
         """This state with some folders of a table exchanged for their rewritten rows."""
-        rest = self.tables.get(old.name, old).only(lambda folder: folder not in old.folders)
-        return self.replacing(rest).appending(new)
+        return self.replacing(self.tables[old.name].without(old)).appending(new)
 
     def publish(self, **notes: Any) -> Release:
         """Make this state the latest. Raises FileExistsError if another writer got there first.

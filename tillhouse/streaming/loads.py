@@ -20,9 +20,13 @@ _FACT_VALUES = [column for column in FACTS.columns if column not in ("sales_key"
 
 
 def append_landed_files(lines: DataFrame, release: Release, scratch: Scratch) -> Release:
-    """Add the records of newly landed CSV files to the raw history, and report unreadable files."""
+    """Add the records of newly landed CSV files to the raw history, and report unreadable files.
+
+    A file without any text gives the stream nothing to see, so it is not reported.
+    """
     records = scratch.materialize(split_records(lines))
-    layouts = scratch.materialize(describe_layouts(records, lines.select("file_path").distinct()))
+    files = records.where("is_header").select("file_path")
+    layouts = scratch.materialize(describe_layouts(records, files))
     report_unreadable(layouts)
     written = release.warehouse.write(RAW_HISTORY.name, typed_records(records, layouts))
     return release.appending(written)

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.landing import stream_csv_lines, unpack_archive
+from tillhouse.sources.landing import batched_listing, stream_csv_lines, unpack_archive
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 from tillhouse.streaming import runner
@@ -23,10 +23,9 @@ def replay_feed(
     whole_deliveries: bool = False,
 ) -> Release:
     """Stream a stored feed through `step`. Waves cut through deliveries unless told not to."""
-    order = ["unix_micros(delivered_at)"] + ([] if whole_deliveries else ["record_id"])
     with Scratch(warehouse.spark) as scratch:
         inbox = scratch / "inbox"
-        for wave in _waves(feed, order, waves):
+        for wave in _waves(feed, waves, whole_deliveries):
             wave.write.mode("append").parquet(inbox)
             stream = runner.stream_feed(warehouse.spark, inbox)
             runner.start("feed_replay", stream, warehouse, step).awaitTermination()
@@ -37,31 +36,34 @@ def replay_landing(
     archive: DataFrame, warehouse: Warehouse, step: runner.Step, waves: int = 2
 ) -> Release:
     """Let archived files land in order of delivery, and stream their lines through `step`."""
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark) as scratch, batched_listing(warehouse.spark):
         landing = Folder(warehouse.spark, scratch / "landing")
         landing.create()
-        for wave in _waves(archive, ["unix_micros(delivered_at)"], waves):
+        for wave in _waves(archive, waves, whole_deliveries=True):
             unpack_archive(wave, landing.uri)
             stream = stream_csv_lines(warehouse.spark, landing.uri)
             runner.start("landing_replay", stream, warehouse, step).awaitTermination()
     return warehouse.latest()
 
 
-def _waves(rows: DataFrame, order: list[str], count: int) -> list[DataFrame]:
-    """The rows in `count` consecutive stretches of an order given by integer expressions."""
+def _waves(rows: DataFrame, count: int, whole_deliveries: bool) -> list[DataFrame]:
+    """The rows in `count` consecutive stretches of their order of arrival."""
     if count == 1:
         return [rows]
-    shares = ", ".join(str(wave / count) for wave in range(1, count))
-    quantiles = rows.selectExpr(
-        *(f"percentile_approx({key}, array({shares}), 100)" for key in order)
-    ).first()
+    shares = f"array({', '.join(str(wave / count) for wave in range(1, count))})"
+    order = ["unix_micros(delivered_at)"] + ([] if whole_deliveries else ["record_id"])
+    quantiles = rows.selectExpr(*(f"percentile_approx({key}, {shares}, 100)" for key in order)).first()
     if quantiles[0] is None:
         return [rows]
-    reached = [
-        f"array({', '.join(order)}) <= array({', '.join(f'{value}L' for value in cut)})"
-        for cut in zip(*quantiles)
-    ]
+    reached = [_arrived_by(*cut) for cut in zip(*quantiles)]
     return [
-        rows.where(f"NOT ({earlier}) AND {through}")
+        rows.where(f"NOT ({earlier}) AND ({through})")
         for earlier, through in pairwise(["false", *reached, "true"])
     ]
+
+
+def _arrived_by(micros: int, record_id: int | None = None) -> str:
+    at = f"timestamp_micros({micros})"
+    if record_id is None:
+        return f"delivered_at <= {at}"
+    return f"delivered_at < {at} OR (delivered_at = {at} AND record_id <= {record_id})"
