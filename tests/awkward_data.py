@@ -17,6 +17,7 @@ from tillhouse import schema
 LINES = ["Food", "food", "Food ", "Café", "Café", 'Pans 12" and up', "a|b", "Two\nlines", "ALL"]
 CODES = ["A", "a", "B", "C", "D", "ALL", "\U0001f6d2", "Ａ"]
 AMOUNTS = [21.0, 21.0, 1.005, -1.005, 0.00005, 2.67495, 0.0, 40215733.5, None, math.nan, -math.inf]
+DATES = ["1/5/2023", "2023-01-05", "12/31/2042", "2/30/2023", "3/1/2000"]
 TIMES = ["13:08", "1:08:00 PM", "12:00 AM", "0:30 AM", "24:00", "9:60", "13:08\n", "", None]
 
 # Keys, codes, cities, starts, ends and flags: A returned to its first city, moving twice on one
@@ -115,7 +116,7 @@ def _feed(chance: random.Random) -> list[dict]:
             "invoice_id": f"F-{number}",
             "branch": chance.choice([*CODES, "A", "D", "NA", None]),
             "product_line": chance.choice([*LINES, "null"]),
-            "txn_date": chance.choice(["1/5/2023", "2023-01-05", "12/31/2042", "2/30/2023", "3/1/2000"]),
+            "txn_date": chance.choice(DATES),
             "total": chance.choice(["21", " 2.1e1 ", "1.005", "-1.005", "5e-4", "1e7", "12d", ""]),
         }
         for number in range(70)
@@ -157,7 +158,7 @@ def _resent_facts(feed: list[dict]) -> list[dict]:
 
 
 def _landing(chance: random.Random, feed: list[dict]) -> list[dict]:
-    """The feed's deliveries as CSV exports in assorted dialects, among files that cannot be read."""
+    """The feed's deliveries as CSV exports in assorted dialects, among unreadable files."""
     files = []
     for month in range(3, 8):
         columns = chance.sample(list(zip(schema.RECORD_COLUMNS, HEADER.split(","))), 17)

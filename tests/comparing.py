@@ -20,7 +20,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, name: str) -> None:
-    """The frame has the columns and rows of the named SQL file; doubles may differ by an ulp or so."""
+    """The frame has the columns and rows of the named SQL file, up to floating-point error."""
     expected = _duck_table(data_dir, expected_sql(name))
     assert frame.columns == expected.column_names
     assert_same_rows(rows_of(frame), _sorted(expected.to_pylist(), frame.columns))

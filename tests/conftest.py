@@ -6,7 +6,7 @@ import pytest
 from tests.awkward_data import awkward_folder
 from tillhouse.operators import facts, keys
 from tillhouse.session import build_session
-from tillhouse.sources import tables
+from tillhouse.sources import months
 from tillhouse.sources.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -56,7 +56,7 @@ def as_if_large():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(keys, "ONE_TASK_ROWS", -1)
         patch.setattr(facts, "MAX_BROADCAST_FINGERPRINTS", -1)
-        patch.setattr(tables, "MIN_SALES_TO_SPLIT", 0)
+        patch.setattr(months, "MIN_SALES_TO_SPLIT", 0)
         yield
 
 

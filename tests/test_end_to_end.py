@@ -80,18 +80,21 @@ REPORTS_AFTER_FIRST = {
 
 @pytest.fixture(scope="module")
 def loads(spark, tmp_path_factory):
-    """The outcome and release of the first delivery, the second, and the second once more."""
-    root = str(tmp_path_factory.mktemp("warehouse"))
+    """The outcome and release of the first delivery, the second, and the second sent again.
+
+    They land one after the other in the same folder, where the earlier ones stay.
+    """
+    landing, root = tmp_path_factory.mktemp("landing"), str(tmp_path_factory.mktemp("warehouse"))
 
     def load(text, when):
-        files = {"export/full/sales.csv": text, "export/preview.csv": HEADER + "\nI-0,Z,Zed"}
-        landing = write_files(tmp_path_factory.mktemp("landing"), files)
+        files = {"full/sales.csv": text, "preview.csv": HEADER + "\nI-0,Z,Zed"}
+        export = write_files(landing / f"export-{when:%m}", files)
         for name in files:
-            os.utime(f"{landing}/{name}", (when.timestamp(), when.timestamp()))
-        (outcome,) = load_landing(spark, landing, root)
+            os.utime(f"{export}/{name}", (when.timestamp(), when.timestamp()))
+        (outcome,) = load_landing(spark, str(landing), root)
         return outcome, Warehouse(spark, root).latest()
 
-    return [load(FIRST, at(1)), load(SECOND, at(2)), load(SECOND, at(2))]
+    return [load(FIRST, at(1)), load(SECOND, at(2)), load(SECOND, at(3))]
 
 
 def report(release, name, **options):

@@ -32,7 +32,8 @@ def test_invoice_sketches_stay_small_and_count_shared_invoices_once(spark, wareh
     )
     branches = spark.range(2).selectExpr("id AS branch_key", "string(id) AS branch_code")
     release = sketches.publish_invoice_sketches(warehouse, facts, branches)
-    assert all(len(row.sketch) < 17_000 for row in release.read(sketches.INVOICE_SKETCHES).collect())
+    stored = release.read(sketches.INVOICE_SKETCHES).collect()
+    assert all(len(row.sketch) < 17_000 for row in stored)
     for row in sketches.invoice_estimates(release).collect():
         assert abs(row.invoice_estimate - 200_000) < 6_000
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import HEADER, csv_line, frame, write_files
 from tests.comparing import rows_of
-from tillhouse.plans.ingest.landing import read_landing
+from tillhouse.plans.ingest.landing import read_csv_file, read_landing
 from tillhouse.schema import LANDING_ARCHIVE
 from tillhouse.sources.csv_records import split_records
 from tillhouse.sources.landing import list_files, read_csv_lines, unpack_archive
@@ -18,10 +18,8 @@ from tillhouse.sources.landing import list_files, read_csv_lines, unpack_archive
 def test_records_survive_being_cut_between_tasks(spark, configure, tmp_path, line_end):
     chance = random.Random(8)
     pieces = ["a", "é", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "x" * 40]
-    records = [
-        ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(chance.randint(1, 4))]
-        for _ in range(200)
-    ]
+    cells = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(500)]
+    records = [chance.choices(cells, k=chance.randint(1, 4)) for _ in range(200)]
     records.insert(100, ["a cell that is longer than several blocks\n" * 30])
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end).writerows(records)
@@ -60,6 +58,14 @@ def test_unreadable_files_give_no_rows_and_are_reported(spark, tmp_path, caplog)
     assert "a/empty.csv: no header" in caplog.text
 
 
+def test_a_single_file_is_read_or_refused_with_the_reason(spark, tmp_path):
+    write_files(tmp_path, {"good one.txt": f"{HEADER}\n{csv_line('I-1')}", "bad.csv": HEADER[1:]})
+    records = read_csv_file(spark, f"{tmp_path}/good one.txt")
+    assert rows_of(records, "file_path", "total") == [("good one.txt", 21)]
+    with pytest.raises(ValueError, match="missing columns invoice_id"):
+        read_csv_file(spark, f"{tmp_path}/bad.csv")
+
+
 def test_files_with_unusual_names_are_read_too(spark, tmp_path):
     names = ["a/_sales.csv", "a/.sales.csv", "_b/sales.csv", "c [1]/d=1/{x}#?.csv", "top.csv"]
     text = "﻿" + HEADER + '\r\n"I\r\n1",A\r\n'

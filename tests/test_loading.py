@@ -83,7 +83,8 @@ def test_validating_releases_together_equals_validating_each(spark, loaded):
         assert outcome.validation == validate(spark, tables)
 
 
-def test_rollback_restores_an_earlier_state_from_which_loading_can_go_on(spark, loaded):
+def test_after_a_rollback_loading_one_by_one_gives_the_same_tables(spark, loaded, monkeypatch):
+    monkeypatch.setattr("tillhouse.plans.loading.loader.BATCHES_PER_PASS", 1)
     warehouse, outcomes = loaded
     first, final = (silver(warehouse.release(outcomes[index].release)) for index in (0, -1))
     maintenance.roll_back(warehouse, at(5))
@@ -135,7 +136,8 @@ def test_conflicting_cities_leave_the_dimension_alone(spark, warehouse):
 
 
 def test_two_versions_of_a_branch_cannot_start_together(spark, warehouse):
-    before = import_tables(warehouse, {BRANCHES.name: frame(spark, BRANCHES, {"valid_from": at(3)})})
+    stored = frame(spark, BRANCHES, {"valid_from": at(3)})
+    before = import_tables(warehouse, {BRANCHES.name: stored})
     with pytest.raises(Exception, match="same time"):
         steps.upsert_branches(warehouse, batches(spark, {"delivered_at": at(3), "city": "X"}))
     assert warehouse.latest() == before

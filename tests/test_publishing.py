@@ -7,9 +7,10 @@ from pathlib import Path
 from tests.builders import at, frame
 from tests.comparing import rows_of
 from tillhouse.plans.analysis import branches
+from tillhouse.plans.loading.maintenance import roll_back
 from tillhouse.plans.reports import gold, pack
 from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES
-from tillhouse.sources.tables import read_tables
+from tillhouse.sources.tables import import_tables, read_tables
 
 
 def exported(release, name) -> list[dict]:
@@ -61,3 +62,16 @@ def test_a_refresh_rewrites_only_the_months_of_a_new_load_and_only_once(spark, w
         ("2023-01", 22),
         ("2023-02", 21),
     ]
+
+
+def test_a_refresh_after_a_rollback_starts_over(spark, warehouse):
+    def refresh():
+        tables = read_tables(spark, warehouse.root.uri, *contents)
+        summary = gold.refresh_monthly_revenue(warehouse, *tables).read(gold.MONTHLY_REVENUE)
+        return rows_of(summary, "transaction_count")
+
+    contents = {FACTS: [{}, {"loaded_at": at(6)}], BRANCHES: [{}], PRODUCT_LINES: [{}]}
+    import_tables(warehouse, {t.name: frame(spark, t, *rows) for t, rows in contents.items()})
+    assert refresh() == [(2,)]
+    roll_back(warehouse, at(6))
+    assert refresh() == [(1,)]

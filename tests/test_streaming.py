@@ -16,7 +16,8 @@ from tillhouse.streaming.replay import replay_feed
 
 
 @pytest.mark.parametrize("waves", [1, 4])
-def test_the_cut_does_not_matter(spark, awkward_dir, warehouse, waves):
+def test_neither_the_cut_nor_compaction_matters(spark, awkward_dir, warehouse, monkeypatch, waves):
+    monkeypatch.setattr(runner, "MAX_LOOSE_FOLDERS", 3)
     branches = read_table(spark, awkward_dir, BRANCHES)
 
     def both(batch, release, scratch):
@@ -25,6 +26,7 @@ def test_the_cut_does_not_matter(spark, awkward_dir, warehouse, waves):
 
     release = replay_feed(read_table(spark, awkward_dir, FEED), warehouse, both, waves)
     assert release.number == waves
+    assert len(release.tables[monitors.BRANCH_CHANGES].folders) < 3
     assert_matches_sql(release.read(monitors.BRANCH_CHANGES), awkward_dir, "stream_branch_changes")
     days = release.read(totals.DAILY_REVENUE).drop("revenue")
     assert_matches_sql(days, awkward_dir, "stream_daily_revenue")

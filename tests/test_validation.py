@@ -3,7 +3,7 @@
 import pytest
 
 from tests.builders import frame
-from tillhouse.plans.quality import migration
+from tillhouse.plans.quality import constraints
 from tillhouse.plans.quality.suite import QualitySettings, ValidationError, validate
 from tillhouse.schema import BRANCHES, BRONZE, FACTS, MIGRATED_FACTS, PRODUCT_LINES
 
@@ -89,9 +89,9 @@ def test_missing_tables_are_named_and_the_other_checks_still_run(spark):
 def test_only_tables_that_keep_their_constraints_are_published(spark, warehouse, caplog):
     lines = frame(spark, PRODUCT_LINES, {}, {"product_line_key": 2})
     candidates = {
-        BRONZE.name: (frame(spark, BRONZE, {}, {}), migration.BRONZE_CONSTRAINTS),
-        PRODUCT_LINES.name: (lines, migration.PRODUCT_LINE_CONSTRAINTS),
+        BRONZE.name: (frame(spark, BRONZE, {}, {}), constraints.BRONZE_CONSTRAINTS),
+        PRODUCT_LINES.name: (lines, constraints.PRODUCT_LINE_CONSTRAINTS),
     }
-    migration.publish_if_sound(warehouse, candidates, {})
+    constraints.publish_if_sound(warehouse, candidates, {})
     assert list(warehouse.latest().tables) == [BRONZE.name]
     assert "unique(product_line_name) in 2 rows" in caplog.text

@@ -60,9 +60,9 @@ def ratio(dividend: str, divisor: str) -> str:
 def rounded_ratio(dividend: str, divisor: str, places: int = 2) -> str:
     """The quotient of two exact numbers, rounded once, half away from zero.
 
-    Spark's decimal division rounds to six places by itself, so rounding its result would turn
-    0.0049996 into 0.01. Taking the remainder off first leaves a division that is exact, and
-    cutting a quotient one place beyond those wanted never changes how it rounds.
+    Spark's decimal quotients are already rounded to six places, so rounding one again would turn
+    0.0049996 into 0.01. Taking the remainder off first leaves a division that is exact, and a
+    quotient cut off one place beyond those wanted is still rounded the right way.
     """
     shift = 10 ** (places + 1)
     top = f"CAST(({dividend}) * {shift}BD AS decimal(38, {PLACES}))"

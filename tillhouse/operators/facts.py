@@ -75,8 +75,7 @@ def without_known_hashes(records: DataFrame, known: DataFrame, record_count: int
     return records.join(likely_matches(known, records, record_count), "row_hash", "left_anti")
 
 
-def number_sales(sales: DataFrame, stored: DataFrame, record_count: int) -> DataFrame:
+def number_sales(sales: DataFrame, stored: DataFrame) -> DataFrame:
     """Add `loaded_at`, and a `sales_key` that goes on from the stored facts batch by batch."""
-    order = {"batch": "batch_at", "identity": "row_hash"}
-    keyed = assign_keys(sales, "sales_key", after=stored, at_most=record_count, **order)
+    keyed = assign_keys(sales, "sales_key", after=stored, batch="batch_at", identity="row_hash")
     return keyed.selectExpr("*", "batch_at AS loaded_at")

@@ -17,13 +17,15 @@ def roll_up(
     `dimensions` maps each surrogate key to its table; facts that match no row are left out. Facts
     are summed by those keys before any join. So strings are never hashed per fact, and a busy
     branch reaches the joins as a few rows whether or not its dimension is small enough to
-    broadcast.
+    broadcast. The result is partitioned by the first `by` column, so that windows over that column
+    need no shuffle of their own.
     """
     own = [column for column in by if column in facts.columns and column not in dimensions]
     sums = facts.groupBy(*dimensions, *own).agg(*named(**measures))
     for key, dimension in dimensions.items():
         sums = sums.join(dimension, key)
-    return sums.groupBy(*by).agg(*named(**{name: f"sum({name})" for name in measures}))
+    totals = {name: f"sum({name})" for name in measures}
+    return sums.repartition(by[0]).groupBy(*by).agg(*named(**totals))
 
 
 def with_month(facts: DataFrame) -> DataFrame:

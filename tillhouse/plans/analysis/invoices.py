@@ -93,7 +93,7 @@ def frequent_sets(facts: DataFrame, min_baskets: int = 10, min_share: float = 0.
     baskets = materialize(_baskets(facts))
     basket_count = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_share)) * basket_count), 1)
-    # The miner takes a share and rounds up, so half a basket less hits the count exactly.
+    # The miner takes the ceiling of a share, so half a basket less hits the count exactly.
     share = min((needed - 0.5) / max(basket_count, 1), 1.0)
     tasks = facts.sparkSession.sparkContext.defaultParallelism
     found = FPGrowth(minSupport=share, numPartitions=tasks).fit(baskets).freqItemsets

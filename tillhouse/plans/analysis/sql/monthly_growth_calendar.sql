@@ -17,7 +17,8 @@ SELECT
   branch_code,
   year_month,
   takings::DOUBLE AS revenue,
-  (sum(takings) OVER (PARTITION BY branch_code, year(month) ORDER BY month))::DOUBLE AS year_to_date,
+  (sum(takings) OVER (PARTITION BY branch_code, year(month) ORDER BY month))::DOUBLE
+    AS year_to_date,
   (SELECT m.takings / takings - 1 FROM months
     WHERE branch_code = m.branch_code AND month = m.month - INTERVAL 1 MONTH AND takings > 0)
     AS month_growth,

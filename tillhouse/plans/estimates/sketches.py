@@ -67,7 +67,7 @@ def spend_quantiles(facts: DataFrame, product_lines: DataFrame) -> DataFrame:
 
 
 def feed_profile(feed: DataFrame) -> DataFrame:
-    """Per delivery and raw column: missing cells, longest value and distinct values, in one scan."""
+    """Per delivery and raw column: missing cells, longest value and estimated distinct values."""
     profiles = [
         f"""struct(
             '{column}' AS column_name,

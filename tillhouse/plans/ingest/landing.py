@@ -1,20 +1,23 @@
 """Choosing and reading the CSV files of a landing folder."""
 
 import logging
+import posixpath
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.schema import RECORD_COLUMNS
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, literal_frame
 from tillhouse.sources.csv_records import conform_records, describe_layouts, split_records
 from tillhouse.sources.landing import (
     IS_CSV,
     IS_HIDDEN,
     list_files,
     read_csv_lines,
+    read_file_lines,
     read_hidden_lines,
 )
 from tillhouse.sources.scratch import Scratch
@@ -42,13 +45,16 @@ def pick_files(files: DataFrame) -> DataFrame:
 
 
 def scan_landing(
-    spark: SparkSession, landing: str, scratch: Scratch
+    spark: SparkSession, landing: str, scratch: Scratch, changed_since: datetime | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The landing folder's files and its CSV records, stored so that it is read only once."""
+    """The landing folder's files and its CSV records, stored so that it is read only once.
+
+    Files older than `changed_since` are listed but not opened.
+    """
     files, records = concurrently(
         spark,
         lambda: scratch.materialize(list_files(spark, landing)),
-        lambda: scratch.materialize(split_records(read_csv_lines(spark, landing))),
+        lambda: scratch.materialize(split_records(read_csv_lines(spark, landing, changed_since))),
     )
     hidden = files.where(f"{IS_CSV} AND {IS_HIDDEN}")
     if not hidden.isEmpty():
@@ -83,3 +89,14 @@ def typed_records(
 def read_landing(spark: SparkSession, landing: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """Every readable CSV file as one typed table, each file read by its own header."""
     return typed_records(*inspect_landing(spark, landing), date_formats)
+
+
+def read_csv_file(spark: SparkSession, path: str, date_formats: Sequence[str] = ()) -> DataFrame:
+    """One CSV file as a typed table. Raises ValueError, saying why, if it cannot be read."""
+    scratch = Scratch(spark)
+    records = scratch.materialize(split_records(read_file_lines(spark, path)))
+    files = literal_frame(spark, [{"file_path": posixpath.basename(path)}], "file_path string")
+    layouts = scratch.materialize(describe_layouts(records, files))
+    if reason := layouts.first().reason:
+        raise ValueError(f"{path} is unreadable: {reason}")
+    return typed_records(records, layouts, date_formats)

@@ -22,7 +22,7 @@ WITH present AS (
   FROM cells
 )
 SELECT
-  * REPLACE (CASE WHEN quantity = floor(quantity) THEN try_cast(quantity AS BIGINT) END AS quantity),
+  * REPLACE (if(quantity = floor(quantity), try_cast(quantity AS BIGINT), NULL) AS quantity),
   quantity IS NOT NULL AND (quantity <> floor(quantity) OR try_cast(quantity AS BIGINT) IS NULL)
     AS fractional,
   try_cast(total::VARCHAR AS DECIMAL(32, 4)) AS amount,

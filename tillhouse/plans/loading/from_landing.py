@@ -6,9 +6,10 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.times import instant
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.plans.ingest.landing import pick_files, scan_landing
-from tillhouse.plans.loading.loader import BatchOutcome, LoadSettings, load_batches
+from tillhouse.plans.loading.loader import BatchOutcome, LoadSettings, load_batches, loaded_through
 from tillhouse.sources.csv_records import conform_records, describe_layouts
 from tillhouse.sources.landing import IS_CSV
 from tillhouse.sources.scratch import Scratch
@@ -30,18 +31,22 @@ def load_landing(
     """Load the largest CSV file of each export folder, or all of them, into a warehouse.
 
     `delivery_log` tells when each file arrived (`file_path`, `delivered_at`); files that arrived
-    together are one batch. Without it all files are one batch, timed at the latest change to any.
-    Folders with nothing to load are reported and skipped. Raises FileNotFoundError if there is no
-    CSV file at all.
+    together are one batch. Without it, the files changed since the last load are one batch, timed
+    at the latest change. Folders with nothing to load are reported and skipped. Raises
+    FileNotFoundError if there is no CSV file at all.
     """
+    warehouse = Warehouse(spark, warehouse_root)
+    last = loaded_through(warehouse.latest()) if delivery_log is None else None
     with Scratch(spark) as scratch:
-        files, records = scan_landing(spark, landing, scratch)
-        csv_files = files.where(IS_CSV)
-        newest = csv_files.selectExpr("unix_micros(max(modified_at))").first()[0]
+        files, records = scan_landing(spark, landing, scratch, changed_since=last)
+        newest = files.where(IS_CSV).selectExpr("unix_micros(max(modified_at))").first()[0]
         if newest is None:
             raise FileNotFoundError(f"{landing} holds no .csv file")
+        if last:
+            logger.info("Only files changed after %s are new", last.isoformat())
+            files = files.where(f"modified_at > {instant(last)}")
         if delivery_log is None:
-            delivery_log = csv_files.selectExpr("*", f"timestamp_micros({newest}) AS delivered_at")
+            delivery_log = files.selectExpr("*", f"timestamp_micros({newest}) AS delivered_at")
 
         timed = _choose(files, pick).join(
             delivery_log.selectExpr("file_path", "delivered_at AS batch_at"), "file_path", "left"
@@ -51,7 +56,7 @@ def load_landing(
 
         raw = conform_records(records, layouts.where("batch_at IS NOT NULL"), "batch_at")
         batches = clean_records(raw, date_formats).selectExpr("*", "batch_at AS extracted_at")
-        return load_batches(Warehouse(spark, warehouse_root), batches, settings)
+        return load_batches(warehouse, batches, settings)
 
 
 def _choose(files: DataFrame, pick: str) -> DataFrame:

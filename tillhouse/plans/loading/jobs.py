@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import named
 from tillhouse.functions.amounts import exact_sum
 from tillhouse.functions.times import instant, month_start, year_month
+from tillhouse.operators import dimensions
 from tillhouse.operators.batches import feed_batches, staged_batch
-from tillhouse.operators.facts import resolve_keys
+from tillhouse.operators.facts import LOADABLE, resolve_keys
 from tillhouse.operators.star import describe_sales
 from tillhouse.plans.loading import accounting, drills, maintenance, steps
 from tillhouse.plans.loading.from_landing import load_landing
@@ -143,12 +144,24 @@ def branch_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.read(BRANCHES.name).drop("created_at")
 
 
+def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch directory: each code's current city, and the key under which it now loads."""
+    return dimensions.current_versions(dimensions.BRANCH, read_table(spark, data_dir, BRANCHES))
+
+
+def resolved_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows that can become facts, with the keys they get from the dimensions."""
+    resolved = resolve_keys(*read_tables(spark, data_dir, BRONZE, PRODUCT_LINES, BRANCHES))
+    columns = [column for column in FACTS.columns if column in resolved.columns]
+    return resolved.where(LOADABLE).selectExpr(*columns)
+
+
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged sales that are not stored yet, and return the appended facts."""
     warehouse = working_copy(spark, data_dir, FACTS)
     before = warehouse.latest()
-    dimensions = read_tables(spark, data_dir, PRODUCT_LINES, BRANCHES)
-    after = steps.append_facts(warehouse, _staged(spark, data_dir), *dimensions)
+    product_lines, branches = read_tables(spark, data_dir, PRODUCT_LINES, BRANCHES)
+    after = steps.append_facts(warehouse, _staged(spark, data_dir), product_lines, branches)
     return after.added_since(before, FACTS.name)
 
 

@@ -1,15 +1,16 @@
 """The warehouse load: gate, bronze, dimensions, facts, publish, validate.
 
-However many batches are waiting, each step is one Spark job over all of them, so the stored facts
+When several batches are waiting, each step is one Spark job over all of them, so the stored facts
 are searched once and not once per batch. The rows are written split by batch and then published
-as one release per batch, oldest first. Readers see the same states as if the batches had been
-loaded one by one, and nothing at all of a load that failed.
+as one release per batch, oldest first, and each of those releases is validated. Readers see the
+same states as if the batches had been loaded one by one, and nothing at all of a load that failed.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
@@ -21,8 +22,8 @@ from tillhouse.operators.ordered import first_per_key
 from tillhouse.plans.quality.suite import QualitySettings, Validation, validate_releases
 from tillhouse.schema import BRANCHES, BRONZE, FACTS, PRODUCT_LINES, WAREHOUSE_TABLES
 from tillhouse.session import concurrently
+from tillhouse.sources.months import month_split, months_of, read_months
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import month_split, read_same_months
 from tillhouse.sources.warehouse import SOURCE_BATCH, Release, Stored, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -30,6 +31,9 @@ logger = logging.getLogger(__name__)
 # The release note that holds the time of the last batch loaded.
 LOADED_THROUGH = "loaded_through"
 
+# A longer backlog is loaded in several passes, which keeps plans small and failures cheap.
+BATCHES_PER_PASS = 32
+
 
 @dataclass(frozen=True)
 class LoadSettings:
@@ -74,87 +78,97 @@ def load_batches(
     """
     with Scratch(warehouse.spark) as scratch:
         cleaned = records.selectExpr(*BRONZE.columns, "batch_at", "fractional_quantity")
-        base = create_absent_tables(warehouse)
-        return _load(base, scratch.materialize(cleaned), settings, scratch, replace_bronze=True)
+        create_absent_tables(warehouse)
+        return _load(warehouse, scratch.materialize(cleaned), settings, replace_bronze=True)
 
 
 def load_staged(
     warehouse: Warehouse, settings: LoadSettings = LoadSettings()
 ) -> list[BatchOutcome]:
     """Load the batch that the warehouse's bronze table already holds into the silver tables."""
-    with Scratch(warehouse.spark) as scratch:
-        base = create_absent_tables(warehouse)
-        records = staged_batch(base.read(BRONZE.name))
-        return _load(base, records, settings, scratch, replace_bronze=False)
+    records = staged_batch(create_absent_tables(warehouse).read(BRONZE.name))
+    return _load(warehouse, records, settings, replace_bronze=False)
 
 
-def _load(
-    base: Release,
-    records: DataFrame,
-    settings: LoadSettings,
-    scratch: Scratch,
-    replace_bronze: bool,
-) -> list[BatchOutcome]:
-    due, outcomes = _admit(batch_verdicts(records), base)
-    if due:
-        load = _Load(base, records, due)
-        bronze, lines, branches, (sales, missing_dimension) = concurrently(
-            base.warehouse.spark,
-            load.write_bronze if replace_bronze else lambda: None,
-            load.write_product_lines,
-            load.write_branches,
-            lambda: load.find_new_sales(scratch, settings.match_within_months),
-        )
-        new_facts = load.write_facts(sales, lines, branches)
-        releases = load.publish(bronze, lines, branches, new_facts)
-        checked = validate_releases(releases, settings.quality) if settings.quality else None
-        outcomes += [
-            BatchOutcome(
-                verdict.batch_at,
-                "loaded",
-                verdict.record_count,
-                missing_dimension=missing_dimension.get(index, 0),
-                release=releases[index].number,
-                validation=checked[index] if checked else None,
-            )
-            for index, verdict in enumerate(due)
-        ]
-    outcomes.sort(key=lambda outcome: outcome.batch_at)
-    for outcome in outcomes:
-        _report(outcome)
-    return outcomes
+def loaded_through(release: Release) -> datetime | None:
+    """The time of the last batch that was loaded, if any was."""
+    noted = release.notes.get(LOADED_THROUGH)
+    return datetime.fromisoformat(noted) if noted else None
 
 
-def _admit(verdicts: Sequence[Verdict], base: Release) -> tuple[list[Verdict], list[BatchOutcome]]:
+def _load(
+    warehouse: Warehouse, records: DataFrame, settings: LoadSettings, replace_bronze: bool
+) -> list[BatchOutcome]:
+    due, outcomes = _admit(batch_verdicts(records), loaded_through(warehouse.latest()))
+    _report(outcomes)
+    for verdicts in batched(due, BATCHES_PER_PASS):
+        loaded = _Pass(warehouse.latest(), records, verdicts, settings).run(replace_bronze)
+        _report(loaded)
+        outcomes += loaded
+    return sorted(outcomes, key=lambda outcome: outcome.batch_at)
+
+
+def _admit(
+    verdicts: Sequence[Verdict], last: datetime | None
+) -> tuple[list[Verdict], list[BatchOutcome]]:
     """The batches to load, and the outcomes of the others.
 
     A batch older than the last one loaded would move branches back to cities they have left. The
     last one itself can be replayed without effect.
     """
-    last = base.notes.get(LOADED_THROUGH)
     due, turned_away = [], []
     for verdict in verdicts:
         at, size = verdict.batch_at, verdict.record_count
         if not verdict.accepted:
             turned_away.append(BatchOutcome(at, "refused", size, verdict.reason))
-        elif last and at < datetime.fromisoformat(last):
+        elif last and at < last:
             turned_away.append(BatchOutcome(at, "skipped", size, f"already loaded through {last}"))
         else:
             due.append(verdict)
     return due, turned_away
 
 
-class _Load:
-    """The writes of one load onto `base`. Its batches are numbered from 0, oldest first."""
+class _Pass:
+    """The loading of some accepted batches onto `base`. They are numbered from 0, oldest first."""
 
-    def __init__(self, base: Release, records: DataFrame, due: Sequence[Verdict]):
+    def __init__(
+        self, base: Release, records: DataFrame, due: Sequence[Verdict], settings: LoadSettings
+    ):
         self.base = base
         self.warehouse = base.warehouse
+        self.due = due
+        self.settings = settings
         self.records = accepted_records(records, due)
         self.record_count = sum(verdict.record_count for verdict in due)
         self.times = [verdict.batch_at for verdict in due]
         self._time_array = f"array({', '.join(map(instant, self.times))})"
 
+    def run(self, replace_bronze: bool) -> list[BatchOutcome]:
+        with Scratch(self.warehouse.spark) as scratch:
+            bronze, lines, branches, (sales, missing_dimension) = concurrently(
+                self.warehouse.spark,
+                self.write_bronze if replace_bronze else lambda: None,
+                self.write_product_lines,
+                self.write_branches,
+                lambda: self.find_new_sales(scratch),
+            )
+            new_facts = self.write_facts(sales, lines, branches)
+        releases = self.publish(bronze, lines, branches, new_facts)
+
+        quality = self.settings.quality
+        validations = validate_releases(releases, quality) if quality else [None] * len(releases)
+        return [
+            BatchOutcome(
+                verdict.batch_at,
+                "loaded",
+                verdict.record_count,
+                missing_dimension=missing_dimension.get(number, 0),
+                release=releases[number].number,
+                validation=validations[number],
+            )
+            for number, verdict in enumerate(self.due)
+        ]
+
     def write_bronze(self) -> Stored:
         rows = self.records.selectExpr(*BRONZE.columns, self._batch("batch_at"))
         return self.warehouse.write(BRONZE.name, rows)
@@ -173,13 +187,11 @@ class _Load:
         rows = snapshots.selectExpr(*BRANCHES.columns, self._batch("batch_at"))
         return self.warehouse.write(BRANCHES.name, rows.hint("rebalance", "batch"))
 
-    def find_new_sales(
-        self, scratch: Scratch, match_within_months: bool
-    ) -> tuple[DataFrame, dict[int, int]]:
+    def find_new_sales(self, scratch: Scratch) -> tuple[DataFrame, dict[int, int]]:
         """The records that become facts, and how many dated ones per batch miss a dimension."""
         judged = facts.with_loadability(self.records, self.base.read(BRANCHES.name), scratch)
-        if match_within_months:
-            known = read_same_months(self.base, FACTS.name, self.records)
+        if self.settings.match_within_months:
+            known = read_months(self.base, FACTS.name, months_of(self.records))
         else:
             known = self.base.read(FACTS.name)
         sales = facts.without_known_hashes(judged.where("loadable"), known, self.record_count)
@@ -200,7 +212,7 @@ class _Load:
             "*", f"{self._time_array}[{SOURCE_BATCH}] AS batch_at"
         )
         rows = facts.resolve_keys(
-            facts.number_sales(sales, self.base.read(FACTS.name), self.record_count),
+            facts.number_sales(sales, self.base.read(FACTS.name)),
             self.base.appending(lines).read(PRODUCT_LINES.name),
             snapshots,
         ).selectExpr(*FACTS.columns, self._batch("batch_at"))
@@ -228,17 +240,14 @@ class _Load:
         return f"array_position({self._time_array}, {time_column}) - 1 AS batch"
 
 
-def _report(outcome: BatchOutcome) -> None:
-    batch = f"Batch {outcome.batch_at.isoformat()} of {outcome.record_count} records"
-    if outcome.status != "loaded":
-        logger.warning("%s %s: %s", batch, outcome.status, outcome.reason)
-        return
-    logger.log(
-        logging.WARNING if outcome.missing_dimension else logging.INFO,
-        "%s loaded as release %d; %d skipped for a missing dimension",
-        batch,
-        outcome.release,
-        outcome.missing_dimension,
-    )
-    if outcome.validation:
-        outcome.validation.report()
+def _report(outcomes: Sequence[BatchOutcome]) -> None:
+    for outcome in outcomes:
+        batch = f"Batch {outcome.batch_at.isoformat()} of {outcome.record_count} records"
+        if outcome.status == "loaded":
+            logger.info("%s loaded as release %d", batch, outcome.release)
+        else:
+            logger.warning("%s %s: %s", batch, outcome.status, outcome.reason)
+        if missing := outcome.missing_dimension:
+            logger.warning("%s: %d skipped for a missing dimension", batch, missing)
+        if outcome.validation:
+            outcome.validation.report()

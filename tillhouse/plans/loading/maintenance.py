@@ -3,7 +3,6 @@
 Only the folders that hold affected rows are rewritten. The others pass into the next release.
 """
 
-from collections import Counter
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,12 +11,15 @@ from tillhouse.functions.amounts import at_four_places
 from tillhouse.functions.times import instant
 from tillhouse.operators.facts import likely_matches
 from tillhouse.operators.ordered import first_per_key
-from tillhouse.plans.loading.loader import LOADED_THROUGH
+from tillhouse.plans.loading.loader import LOADED_THROUGH, loaded_through
 from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES
 from tillhouse.session import concurrently
+from tillhouse.sources.months import SALE_MONTH, compacted, read_months
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import SALE_MONTH
-from tillhouse.sources.warehouse import Release, Stored, Warehouse, folder_label
+from tillhouse.sources.warehouse import Release, Stored, Warehouse
+
+# The release note that changes whenever stored facts do, so that summaries know to start over.
+FACT_REVISION = "fact_revision"
 
 # One row per correction made: the fact, the file it lay in, and its values before and after.
 CORRECTIONS = "fact_corrections"
@@ -35,8 +37,6 @@ CORRECTABLE = (
     "gender",
 )
 
-SMALL_FILE_BYTES = 16 * 1024 * 1024
-
 
 def merge_corrections(warehouse: Warehouse, records: DataFrame) -> Release:
     """Give each fact the values of the last record with its hash, and log what that changes.
@@ -50,14 +50,16 @@ def merge_corrections(warehouse: Warehouse, records: DataFrame) -> Release:
     changes = warehouse.read(logged)
 
     affected = release.tables[FACTS.name].holding(changes.select("file"))
+    if not affected.folders:
+        return release.appending(logged).publish()
     updates = {name: f"IF(after IS NULL, {name}, after.{name}) AS {name}" for name in CORRECTABLE}
     corrected = (
         warehouse.read(affected)
         .join(changes.select("sales_key", "after"), "sales_key", "left")
         .selectExpr(*(updates.get(name, name) for name in FACTS.columns))
     )
-    rewritten = _rewrite(warehouse, affected, corrected)
-    return release.swapping(affected, rewritten).appending(logged).publish()
+    merged = release.swapping(affected, _rewrite(warehouse, affected, corrected))
+    return merged.appending(logged).publish(**{FACT_REVISION: release.number})
 
 
 def roll_back(warehouse: Warehouse, cut: datetime) -> Release:
@@ -88,8 +90,9 @@ def roll_back(warehouse: Warehouse, cut: datetime) -> Release:
         lambda: delete_since(PRODUCT_LINES.name, "created_at"),
         lambda: warehouse.write(BRANCHES.name, versions),
     )
-    last = release.notes.get(LOADED_THROUGH)
-    notes = {LOADED_THROUGH: min(datetime.fromisoformat(last), cut).isoformat()} if last else {}
+    notes = {FACT_REVISION: release.number}
+    if last := loaded_through(release):
+        notes[LOADED_THROUGH] = min(last, cut).isoformat()
     return release.swapping(*sales).swapping(*lines).replacing(branches).publish(**notes)
 
 
@@ -99,30 +102,13 @@ def append_by_month(warehouse: Warehouse, facts: DataFrame) -> Release:
 
 
 def read_month(warehouse: Warehouse, month: str) -> DataFrame:
-    """The facts of one month (yyyy-MM). The folders of other months are not even listed."""
-    facts = warehouse.read(warehouse.latest().tables[FACTS.name].touching([month]))
-    first_day = f"DATE '{datetime.strptime(month, '%Y-%m').date()}'"
-    return facts.where(f"txn_date >= {first_day} AND txn_date <= last_day({first_day})")
-
+    """The facts of one month (yyyy-MM), read without touching the folders of the others."""
+    return read_months(warehouse.latest(), FACTS.name, [month])
 
-def compact_facts(warehouse: Warehouse, small_file_bytes: int = SMALL_FILE_BYTES) -> Release:
-    """Merge each month's small files, and sort the facts of small loads into their months.
 
-    Late sales leave a sliver in many old months. Well-filled folders are left as they are.
-    """
-    release = warehouse.latest()
-    facts = release.tables[FACTS.name]
-    loose = facts.only(
-        lambda folder: folder_label(folder, "month") is None
-        or warehouse.root.mean_file_bytes(folder) < small_file_bytes
-    )
-    months = Counter(folder_label(folder, "month") for folder in loose.folders)
-    if None not in months:
-        loose = loose.only(lambda folder: months[folder_label(folder, "month")] > 1)
-    if not loose.folders:
-        return release
-    merged = warehouse.write(FACTS.name, warehouse.read(loose), SALE_MONTH)
-    return release.swapping(loose, merged).publish()
+def compact_facts(warehouse: Warehouse) -> Release:
+    """Merge the fact table's small files month by month, without changing a row."""
+    return compacted(warehouse.latest(), FACTS.name).publish()
 
 
 def _corrections(facts: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:

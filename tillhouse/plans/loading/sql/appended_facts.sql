@@ -1,9 +1,3 @@
 -- The appended facts without their keys, whose order is free.
-SELECT
-  row_hash, invoice_id, product_line_key, branch_key, {{fact_values}},
-  (SELECT max(extracted_at) FROM bronze_sales_raw) AS loaded_at
-FROM bronze_sales_raw
-JOIN silver_dim_product_line ON product_line = product_line_name
-JOIN ({{current_branches}}) ON branch = branch_code
-ANTI JOIN (SELECT row_hash FROM silver_fact_sales) USING (row_hash)
-WHERE txn_date IS NOT NULL
+SELECT *, (SELECT max(extracted_at) FROM bronze_sales_raw) AS loaded_at
+FROM ({{resolved_staged_rows}}) ANTI JOIN (SELECT row_hash FROM silver_fact_sales) USING (row_hash)

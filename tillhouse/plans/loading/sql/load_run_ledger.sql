@@ -8,7 +8,8 @@ new_lines AS (
 counts AS (
   SELECT
     *,
-    (SELECT count(*) FROM sound WHERE delivered_at = b.delivered_at AND txn_date IS NULL) AS undated,
+    (SELECT count(*) FROM sound WHERE delivered_at = b.delivered_at AND txn_date IS NULL)
+      AS undated,
     (SELECT count(*) FROM loadable WHERE delivered_at = b.delivered_at) AS usable,
     (SELECT count(*) FROM added WHERE delivered_at = b.delivered_at) AS inserted,
     (SELECT count(*) FROM added WHERE delivered_at <= b.delivered_at) AS inserted_so_far

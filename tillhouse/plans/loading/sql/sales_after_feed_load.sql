@@ -3,7 +3,4 @@ WITH {{feed_load}}
 SELECT row_hash, invoice_id, product_line_name, branch_code, city, {{fact_values}}, loaded_at
 FROM added
 UNION ALL
-SELECT row_hash, invoice_id, product_line_name, branch_code, city, {{fact_values}}, loaded_at
-FROM silver_fact_sales
-LEFT JOIN silver_dim_product_line USING (product_line_key)
-LEFT JOIN silver_dim_branch USING (branch_key)
+SELECT * EXCLUDE (sales_key) FROM ({{sales_detail}})

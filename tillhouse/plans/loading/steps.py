@@ -12,8 +12,8 @@ from tillhouse.operators.batches import accepted_records, batch_verdicts, confli
 from tillhouse.operators.dimensions import BRANCH, PRODUCT_LINE
 from tillhouse.schema import BRANCHES, BRONZE, FACTS, PRODUCT_LINES
 from tillhouse.session import concurrently
+from tillhouse.sources.months import month_split
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import month_split
 from tillhouse.sources.warehouse import Release, Stored, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def append_facts(
             lambda: scratch.materialize(loadable),
             lambda: report_missing_dimensions(facts.resolve_keys(batch, product_lines, branches)),
         )
-        rows = facts.number_sales(sales, stored, record_count).selectExpr(*FACTS.columns)
+        rows = facts.number_sales(sales, stored).selectExpr(*FACTS.columns)
         written = warehouse.write(FACTS.name, rows, month_split(record_count))
     return release.appending(written).publish()
 

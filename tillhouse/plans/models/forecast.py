@@ -100,14 +100,15 @@ def _recent_parts(revenue: np.ndarray) -> np.ndarray:
 def _weekly_rhythm(revenue: np.ndarray) -> np.ndarray:
     """Each of the next seven days' revenue relative to an average day.
 
-    Differences between weekdays are shrunk by the part of them that chance would explain.
+    Differences between weekdays count only as far as their variance exceeds twice what chance
+    would give, roughly the 5% level of an F-test. A few quiet weeks thus give a flat rhythm.
     """
     weeks = revenue[: len(revenue) // 7 * 7].reshape(-1, 7)[:, ::-1]
     if len(weeks) < 2 or weeks.mean(axis=0).var() == 0:
         return np.ones(7)
     means = weeks.mean(axis=0)
     chance = weeks.var(axis=0, ddof=1).mean() / len(weeks)
-    return 1 + max(1 - chance / means.var(ddof=1), 0) * (means / means.mean() - 1)
+    return 1 + max(1 - 2 * chance / means.var(ddof=1), 0) * (means / means.mean() - 1)
 
 
 def _array(values: np.ndarray) -> str:

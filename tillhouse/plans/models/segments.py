@@ -31,7 +31,8 @@ def segment_branches(facts: DataFrame, branches: DataFrame, segments: int = 5) -
         .agg(*named(first_code="min(branch_code)"))
         .selectExpr("cluster", "row_number() OVER (ORDER BY first_code) AS segment")
     )
-    return placed.join(numbers, "cluster").select("branch_code", "fact_count", "segment", "distance")
+    numbered = placed.join(numbers, "cluster")
+    return numbered.select("branch_code", "fact_count", "segment", "distance")
 
 
 def _mixes(facts: DataFrame, branches: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Quality jobs over a data folder's warehouse tables and their migrated copies."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.quality import audits, migration
+from tillhouse.plans.quality import audits, constraints, migration
 from tillhouse.plans.quality.suite import QualitySettings, validate
 from tillhouse.schema import (
     BRANCHES,
@@ -35,16 +37,39 @@ def migrated_warehouse_validate(spark: SparkSession, data_dir: str) -> DataFrame
     return validation.to_frame(spark).drop("blocks")
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows of the four warehouse tables, which takes only their files' footers."""
+    counts = [
+        rows.selectExpr(f"'{table.name}' AS table_name", "count(*) AS row_count")
+        for table, rows in zip(WAREHOUSE_TABLES, read_tables(spark, data_dir, *WAREHOUSE_TABLES))
+    ]
+    return reduce(DataFrame.union, counts)
+
+
+def warehouse_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every not-null, unique and foreign-key constraint of the four warehouse tables."""
+    bronze, product_lines, branches, facts = read_tables(spark, data_dir, *WAREHOUSE_TABLES)
+    return constraints.check_constraints(
+        {
+            BRONZE.name: (bronze, constraints.BRONZE_CONSTRAINTS),
+            PRODUCT_LINES.name: (product_lines, constraints.PRODUCT_LINE_CONSTRAINTS),
+            BRANCHES.name: (branches, constraints.BRANCH_CONSTRAINTS),
+            FACTS.name: (facts, constraints.FACT_CONSTRAINTS),
+        },
+        {"branch_key": branches, "product_line_key": product_lines},
+    )
+
+
 def table_constraint_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the migrated tables to the warehouse's constraints, and publish those that pass."""
     branches, facts, product_lines = read_tables(
         spark, data_dir, MIGRATED_BRANCHES, MIGRATED_FACTS, PRODUCT_LINES
     )
-    return migration.publish_if_sound(
+    return constraints.publish_if_sound(
         scratch_warehouse(spark),
         {
-            MIGRATED_BRANCHES.name: (branches, migration.BRANCH_CONSTRAINTS),
-            MIGRATED_FACTS.name: (facts, migration.FACT_CONSTRAINTS),
+            MIGRATED_BRANCHES.name: (branches, constraints.BRANCH_CONSTRAINTS),
+            MIGRATED_FACTS.name: (facts, constraints.FACT_CONSTRAINTS),
         },
         {"branch_key": branches, "product_line_key": product_lines},
     )

@@ -1,75 +1,13 @@
-"""Accepting tables from a store that enforced no constraints: gate, repair and reconcile."""
-
-import logging
-from collections.abc import Mapping
-from functools import reduce
+"""Facts from a store that enforced no constraints: repairing them, and comparing the copy."""
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions import named, quoted
+from tillhouse.functions import named
 from tillhouse.functions.amounts import at_four_places, exact_sum
 from tillhouse.functions.times import month_start, year_month
-from tillhouse.operators.constraints import Constraints, count_violations
 from tillhouse.operators.ordered import first_per_key
 from tillhouse.schema import FACTS
-from tillhouse.session import literal_frame
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.warehouse import Warehouse
-
-logger = logging.getLogger(__name__)
-
-BRONZE_CONSTRAINTS = Constraints(not_null=("row_hash", "extracted_at"), unique=(("row_hash",),))
-PRODUCT_LINE_CONSTRAINTS = Constraints(
-    not_null=("product_line_key", "product_line_name", "created_at"),
-    unique=(("product_line_key",), ("product_line_name",)),
-)
-BRANCH_CONSTRAINTS = Constraints(
-    not_null=("branch_key", "branch_code", "city", "valid_from", "is_current", "created_at"),
-    unique=(("branch_key",), ("branch_code", "valid_from")),
-)
-FACT_CONSTRAINTS = Constraints(
-    not_null=("sales_key", "row_hash", "product_line_key", "branch_key", "txn_date", "loaded_at"),
-    unique=(("sales_key",), ("row_hash",)),
-    foreign_keys=("product_line_key", "branch_key"),
-)
-
-
-def publish_if_sound(
-    warehouse: Warehouse,
-    candidates: Mapping[str, tuple[DataFrame, Constraints]],
-    parents: Mapping[str, DataFrame],
-) -> DataFrame:
-    """Publish each candidate table that keeps all its constraints, and report the others.
-
-    `parents` maps foreign keys to the tables they point to. Returns one row per constraint.
-    """
-    checks = [
-        count_violations(rows, constraints, parents).selectExpr(
-            f"{quoted(name)} AS table_name", "*", "violating_rows = 0 AS passed"
-        )
-        for name, (rows, constraints) in candidates.items()
-    ]
-    findings = reduce(DataFrame.union, checks).collect()
-
-    written = []
-    for name, (rows, _) in candidates.items():
-        broken = [
-            f"{row.rule}({row.column_names}) in {row.violating_rows} rows"
-            for row in findings
-            if row.table_name == name and not row.passed
-        ]
-        if broken:
-            logger.error("Refused to publish %s, which breaks %s", name, ", ".join(broken))
-        else:
-            written.append(warehouse.write(name, rows))
-    if written:
-        warehouse.latest().replacing(*written).publish()
-
-    return literal_frame(
-        warehouse.spark,
-        [row.asDict() for row in findings],
-        "table_name string, rule string, column_names string, violating_rows long, passed boolean",
-    )
 
 
 def deduplicate(facts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -14,7 +14,8 @@ observations(check_name, severity, observed) AS (
     ('bad_dates', 'error', (SELECT count(*) FROM flags WHERE bad_date)),
     ('current_branches', 'error', (SELECT count(*) FROM branches WHERE is_current = 1)),
     ('multiple_current', 'error', (SELECT count(*) FROM (
-      FROM branches WHERE is_current = 1 QUALIFY row_number() OVER (PARTITION BY branch_code) = 2))),
+      FROM branches WHERE is_current = 1
+      QUALIFY row_number() OVER (PARTITION BY branch_code) = 2))),
     ('critical_nulls', 'error', (SELECT count(*) FROM flags WHERE critical_null)),
     ('orphan_product', 'error', (SELECT count(*) FROM flags WHERE orphan_product)),
     ('orphan_branch', 'error', (SELECT count(*) FROM flags WHERE orphan_branch)),

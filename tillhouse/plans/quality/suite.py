@@ -134,7 +134,7 @@ def validate_releases(
 def _validate(
     spans: Mapping[str, DataFrame], states: list[int], settings: QualitySettings, missing: list[str]
 ) -> list[Validation]:
-    """Judge each state. Every row of `spans` tells the first and last state that contain it."""
+    """Check each state. Every row of `spans` tells the first and last state that contain it."""
     facts = spans[FACTS.name]
     tallies = [
         _bronze_counts(spans[BRONZE.name]),

@@ -8,14 +8,17 @@ from tillhouse.functions import named, quoted
 from tillhouse.functions.amounts import amount_count, exact_sum
 from tillhouse.functions.times import year_month
 from tillhouse.operators.star import roll_up, with_branch_code, with_month
+from tillhouse.plans.loading.maintenance import FACT_REVISION
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 
 MONTHLY_REVENUE = "gold_monthly_revenue"
 REVENUE_CUBE = "gold_revenue_cube"
 
-# The release note that holds the last load in the monthly table, in microseconds since 1970.
+# Release notes on the monthly table: its last load in microseconds since 1970, and the revision of
+# the facts that it was built from.
 SUMMARIZED_THROUGH = "monthly_revenue_through"
+SUMMARIZED_REVISION = "monthly_revenue_revision"
 
 _MONTHLY_KEY = ["year_month", "branch_code", "product_line_name"]
 _MONTHLY_SUMS = {
@@ -36,10 +39,14 @@ def refresh_monthly_revenue(
     """Merge the loads that the monthly table has not seen into it, building it if it is absent.
 
     Only facts of newer loads are summed, and only the months they touch are rewritten, however
-    long ago those were. Progress is published with the rows, so no load is ever added twice.
+    long ago those were. Progress is published with the rows, so no load is ever added twice. After
+    a rollback or a correction of stored facts, the table is built anew.
     """
     release = warehouse.latest()
-    if (through := release.notes.get(SUMMARIZED_THROUGH)) is not None:
+    revision = release.notes.get(FACT_REVISION)
+    still_valid = release.notes.get(SUMMARIZED_REVISION) == revision
+    through = release.notes.get(SUMMARIZED_THROUGH) if still_valid else None
+    if through is not None:
         facts = facts.where(f"loaded_at > timestamp_micros({through})")
     newest = facts.selectExpr("unix_micros(max(loaded_at))").first()[0]
     if newest is None and through is not None:
@@ -59,7 +66,7 @@ def refresh_monthly_revenue(
         release = release.replacing(warehouse.write(MONTHLY_REVENUE, additions, "year_month"))
     else:
         release = _upsert_months(release, additions)
-    return release.publish(**{SUMMARIZED_THROUGH: newest})
+    return release.publish(**{SUMMARIZED_THROUGH: newest, SUMMARIZED_REVISION: revision})
 
 
 def _upsert_months(release: Release, additions: DataFrame) -> Release:

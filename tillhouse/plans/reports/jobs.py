@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.amounts import ratio
+from tillhouse.operators.star import describe_sales
 from tillhouse.plans.reports import ANALYST_SQL, gold, pack, standard
 from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES, SILVER_TABLES, WAREHOUSE_TABLES
 from tillhouse.sources.sql_files import run_sql_file
@@ -61,6 +62,11 @@ def top_product_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard.top_product_lines(*read_tables(spark, data_dir, FACTS, BRANCHES, PRODUCT_LINES))
 
 
+def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale with its product line, branch and city by name: the flat table for BI tools."""
+    return describe_sales(*read_tables(spark, data_dir, FACTS, BRANCHES, PRODUCT_LINES))
+
+
 def sql_file_report(
     spark: SparkSession, data_dir: str, path: str = f"{ANALYST_SQL}/product_line_overview.sql"
 ) -> DataFrame:

@@ -43,7 +43,9 @@ class Report:
     control: str
 
     def sort(self, rows: DataFrame) -> DataFrame:
-        return rows.orderBy(*self.order, ascending=list(self.order.values())) if self.order else rows
+        if not self.order:
+            return rows
+        return rows.orderBy(*self.order, ascending=list(self.order.values()))
 
 
 REPORTS: dict[str, Report] = {}
@@ -185,7 +187,7 @@ def monthly_branch_product(
     return roll_up(
         with_month(facts),
         {"branch_key": branches, "product_line_key": product_lines},
-        ["month", "branch_code", "city", "product_line_name"],
+        ["branch_code", "month", "city", "product_line_name"],
         takings=exact_sum("total"),
     ).selectExpr(
         f"{year_month('month')} AS year_month",

@@ -3,13 +3,16 @@
 Each top-level entry is an export folder. Files are known by their path within the landing folder.
 """
 
+import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
+from tillhouse.functions.times import instant
 from tillhouse.sources.folders import Folder
 
 IS_CSV = "endswith(file_path, '.csv')"
@@ -66,8 +69,10 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
     )
 
 
-def read_csv_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """The lines of all CSV files, as `file_path`, `block` and `line`.
+def read_csv_lines(
+    spark: SparkSession, landing: str, changed_since: datetime | None = None
+) -> DataFrame:
+    """The lines of all CSV files, or of the recent ones, as `file_path`, `block` and `line`.
 
     A large file is read by many tasks. `block` is the offset of the task's share, and the lines of
     one block come in file order.
@@ -76,7 +81,18 @@ def read_csv_lines(spark: SparkSession, landing: str) -> DataFrame:
     if not root.exists():
         return spark.createDataFrame([], _LINES).limit(0)
     with batched_listing(spark):
-        return _locate(spark.read.options(**_TEXT_OPTIONS).text(root.uri), root)
+        text = spark.read.options(**_TEXT_OPTIONS).text(root.uri)
+    if changed_since:
+        # Some file systems tell Spark the time of a change in whole seconds only.
+        earliest = instant(changed_since.replace(microsecond=0))
+        text = text.where(f"_metadata.file_modification_time >= {earliest}")
+    return _locate(text, root)
+
+
+def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_csv_lines` for a single file, whose `file_path` is its name."""
+    parent = Folder(spark, posixpath.dirname(path) or ".")
+    return _locate(spark.read.text(path, lineSep="\n"), parent)
 
 
 def read_hidden_lines(files: DataFrame, landing: str) -> DataFrame:

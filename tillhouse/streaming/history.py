@@ -1,38 +1,55 @@
 """Recognising a sale that a stream has seen before, however long ago."""
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.facts import without_known_hashes
 from tillhouse.operators.ordered import first_per_key
+from tillhouse.sources.months import SALE_MONTH, month_split, read_months, within_months
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import month_split, read_same_months
 from tillhouse.sources.warehouse import Release, Stored
 
 
+@dataclass(frozen=True)
+class EarlierFacts:
+    """The facts that were loaded before a stream began.
+
+    `match_within_months` is as in `LoadSettings`. It spares each micro-batch a scan of all hashes.
+    """
+
+    rows: DataFrame
+    match_within_months: bool = False
+
+    def to_search(self, months: list[str]) -> DataFrame:
+        return within_months(self.rows, months) if self.match_within_months else self.rows
+
+
 def record_first_arrivals(
     records: DataFrame,
     release: Release,
     history: str,
     scratch: Scratch,
     arrived_at: str = "delivered_at",
-    also_known: DataFrame | None = None,
+    earlier: EarlierFacts | None = None,
 ) -> Stored:
-    """Write the first record of each hash that is neither in `history` nor in `also_known`.
+    """Write the first record of each hash that is neither in `history` nor an `earlier` fact.
 
-    The caller appends the result to the `history` table. `dropDuplicates` would not do here, since
-    within a micro-batch it keeps any one copy and not the earliest.
+    The caller appends the result to the `history` table. The date is part of the hash, so only the
+    micro-batch's months of it are searched. `dropDuplicates` would not do here, since within a
+    micro-batch it keeps any one copy and not the earliest.
     """
     firsts = first_per_key(records, ["row_hash"], [arrived_at, "record_id"])
-    if history not in release.tables and also_known is None:
+    if history not in release.tables and earlier is None:
         return release.warehouse.write(history, firsts)
 
     firsts = scratch.materialize(firsts)
-    count = firsts.count()
-    known = [] if also_known is None else [also_known]
+    per_month = dict(firsts.selectExpr(f"{SALE_MONTH} AS month").groupBy("month").count().collect())
+    months, count = list(per_month), sum(per_month.values())
+    known = [earlier.to_search(months)] if earlier else []
     if history in release.tables:
-        known.append(read_same_months(release, history, firsts))
+        known.append(read_months(release, history, months))
     hashes = reduce(DataFrame.union, (rows.select("row_hash") for rows in known))
     fresh = without_known_hashes(firsts, hashes, count).selectExpr(*records.columns)
     return release.warehouse.write(history, fresh, month_split(count))

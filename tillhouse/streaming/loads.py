@@ -11,7 +11,7 @@ from tillhouse.schema import FACTS, RECORD_TYPES, Table
 from tillhouse.sources.csv_records import describe_layouts, split_records
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release
-from tillhouse.streaming.history import record_first_arrivals
+from tillhouse.streaming.history import EarlierFacts, record_first_arrivals
 
 RAW_HISTORY = Table("bronze_history", {"file_path": "string", "row_hash": "string", **RECORD_TYPES})
 STREAMED_FACTS = "streamed_facts"
@@ -50,7 +50,7 @@ def append_facts(
     *,
     product_lines: DataFrame,
     branches: DataFrame,
-    stored_facts: DataFrame,
+    earlier: EarlierFacts,
 ) -> Release:
     """Turn each sale's first loadable record into a fact, under the dimensions as they stand."""
     sales = (
@@ -60,6 +60,6 @@ def append_facts(
         .selectExpr("row_hash", "record_id", *_FACT_VALUES)
     )
     written = record_first_arrivals(
-        sales, release, STREAMED_FACTS, scratch, arrived_at="loaded_at", also_known=stored_facts
+        sales, release, STREAMED_FACTS, scratch, arrived_at="loaded_at", earlier=earlier
     )
     return release.appending(written)

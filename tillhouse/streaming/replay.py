@@ -52,7 +52,8 @@ def _waves(rows: DataFrame, count: int, whole_deliveries: bool) -> list[DataFram
         return [rows]
     shares = f"array({', '.join(str(wave / count) for wave in range(1, count))})"
     order = ["unix_micros(delivered_at)"] + ([] if whole_deliveries else ["record_id"])
-    quantiles = rows.selectExpr(*(f"percentile_approx({key}, {shares}, 100)" for key in order)).first()
+    estimates = [f"percentile_approx({key}, {shares}, 100)" for key in order]
+    quantiles = rows.selectExpr(*estimates).first()
     if quantiles[0] is None:
         return [rows]
     reached = [_arrived_by(*cut) for cut in zip(*quantiles)]

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.schema import FEED
+from tillhouse.sources.months import compacted
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Release, Warehouse
+from tillhouse.sources.warehouse import Release, Warehouse, folder_label
 
 # Takes a micro-batch, the latest release and working space; returns the state to publish.
 Step = Callable[[DataFrame, Release, Scratch], Release]
 
+# Each micro-batch adds a small folder to a table. So many of them are merged.
+MAX_LOOSE_FOLDERS = 32
+
 
 def stream_feed(spark: SparkSession, inbox: str) -> DataFrame:
     """The raw till feed as a stream of the Parquet files that appear in a folder.
@@ -37,9 +41,17 @@ def start(
         release = warehouse.latest()
         if batch_id > release.notes.get(progress, -1):
             with Scratch(warehouse.spark) as scratch:
-                step(batch, release, scratch).publish(**{progress: batch_id})
+                _tidied(step(batch, release, scratch)).publish(**{progress: batch_id})
 
     writer = stream.writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", warehouse.root / f"_streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()
+
+
+def _tidied(release: Release) -> Release:
+    for table in list(release.tables.values()):
+        loose = table.only(lambda folder: folder_label(folder, "month") is None)
+        if len(loose.folders) >= MAX_LOOSE_FOLDERS:
+            release = compacted(release, table.name)
+    return release

@@ -1,7 +1,8 @@
 """Streaming steps that keep sales figures live. Each sale counts once, by its first record.
 
 The figures are kept as exact sums beside their rounded form, so a micro-batch only adds to them
-and earlier sales are never summed again.
+and earlier sales are never summed again. These tables have a row per branch and day or product
+line, however many sales there are, so an upsert simply writes the table anew.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from tillhouse.operators.cleaning import clean_records
 from tillhouse.plans.reports import standard
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release
-from tillhouse.streaming.history import record_first_arrivals
+from tillhouse.streaming.history import EarlierFacts, record_first_arrivals
 
 DAILY_REVENUE = "live_daily_revenue"
 DASHBOARD = "live_dashboard"
@@ -32,13 +33,13 @@ def update_daily_revenue(feed: DataFrame, release: Release, scratch: Scratch) ->
 
 
 def update_dashboard(
-    feed: DataFrame, release: Release, scratch: Scratch, *, stored_facts: DataFrame
+    feed: DataFrame, release: Release, scratch: Scratch, *, earlier: EarlierFacts
 ) -> Release:
     """Add new sales to the headline figures, which start from the stored facts."""
-    release, sales = _new_sales(feed, release, DASHBOARD, scratch, stored_facts)
+    release, sales = _new_sales(feed, release, DASHBOARD, scratch, earlier)
     measures = ["total", "quantity", "rating"]
     if DASHBOARD not in release.tables:
-        sales = sales.select(*measures).union(stored_facts.select(*measures))
+        sales = sales.select(*measures).union(earlier.rows.select(*measures))
     sums = sales.agg(*named(**standard.KPI_SUMS))
     tiles = standard.with_kpi_tiles(add_to_totals(release, DASHBOARD, sums, []))
     return release.replacing(release.warehouse.write(DASHBOARD, tiles))
@@ -72,14 +73,12 @@ def _new_sales(
     release: Release,
     figure: str,
     scratch: Scratch,
-    also_known: DataFrame | None = None,
+    earlier: EarlierFacts | None = None,
 ) -> tuple[Release, DataFrame]:
     """The state with the micro-batch's new hashes remembered, and the usable sales among them."""
     needed = ["txn_date", "branch", "product_line"]
     records = clean_records(feed).selectExpr(
         "row_hash", "delivered_at", "record_id", *needed, "total", "quantity", "rating"
     )
-    firsts = record_first_arrivals(
-        records, release, f"{figure}_sales", scratch, also_known=also_known
-    )
+    firsts = record_first_arrivals(records, release, f"{figure}_sales", scratch, earlier=earlier)
     return release.appending(firsts), release.warehouse.read(firsts).where(all_present(*needed))
