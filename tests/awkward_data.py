@@ -38,8 +38,8 @@ VERSIONS = [
 ]
 
 
-def awkward_folder(folder: Path) -> str:
-    chance = random.Random(7)
+def awkward_folder(folder: Path, seed: int = 7) -> str:
+    chance = random.Random(seed)
     feed = _feed(chance)
     facts = [_fact(chance, number) for number in range(260)] + _resent_facts(feed)
     versions = [dict(zip(schema.BRANCHES.columns, version)) for version in VERSIONS]

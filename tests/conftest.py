@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_data import awkward_folder
-from tillhouse.operators import facts, keys
+from tillhouse.operators import facts, joins, keys
 from tillhouse.session import build_session
 from tillhouse.sources import months
 from tillhouse.sources.warehouse import Warehouse
@@ -56,6 +56,7 @@ def as_if_large():
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(keys, "ONE_TASK_ROWS", -1)
         patch.setattr(facts, "MAX_BROADCAST_FINGERPRINTS", -1)
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
         patch.setattr(months, "MIN_SALES_TO_SPLIT", 0)
         yield
 

@@ -6,6 +6,7 @@ import pytest
 
 from tillhouse.cli import all_jobs
 from tillhouse.operators import facts
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import first_per_key
 from tillhouse.plans.analysis.branches import sales_ledger
 from tillhouse.plans.reports.standard import REPORTS
@@ -29,12 +30,30 @@ def plan(capsys, configure):
     return explain
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_reports_scan_few_fact_columns_once_and_force_no_broadcast(spark, sample_dir, plan, name):
-    text = plan(all_jobs()[name](spark, sample_dir), "formatted")
-    (columns,) = re.findall(rf"{FACTS.name}.parquet\]\n(?:.+\n)*?ReadSchema: struct<(.*)>", text)
-    assert len(columns.split(",")) <= 4
-    assert not re.search("Broadcast|Cartesian|Python", text)
+@pytest.mark.usefixtures("as_if_large")
+class TestWithDimensionsBeyondTheSizeBound:
+    @pytest.mark.parametrize("name", REPORTS)
+    def test_reports_scan_few_columns_once_and_broadcast_none(self, spark, sample_dir, plan, name):
+        text = plan(all_jobs()[name](spark, sample_dir), "formatted")
+        fact_scan = rf"{FACTS.name}.parquet\]\n(?:.+\n)*?ReadSchema: struct<(.*)>"
+        (columns,) = re.findall(fact_scan, text)
+        assert len(columns.split(",")) <= 4
+        assert not re.search("Broadcast|Cartesian|Python", text)
+
+    def test_a_hot_key_is_split(self, spark, configure, capsys):
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+        configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+        rows = spark.range(0, 50_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, id, 0) AS key")
+        table = spark.range(50_000).selectExpr("id div 2 AS key").groupBy("key").count()
+        joined = lookup(rows, table, "key", "left")
+        assert len(joined.collect()) == 50_000
+        joined.explain()
+        assert "skew=true" in capsys.readouterr().out
+
+
+def test_facts_are_not_shuffled_to_meet_small_dimensions(spark, sample_dir, plan):
+    assert "Exchange hashpartitioning" not in plan(all_jobs()["sales_detail"](spark, sample_dir))
 
 
 def test_cleaning_stays_in_the_jvm_and_small_enough_to_be_compiled(spark, sample_dir, plan):

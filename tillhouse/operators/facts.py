@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import all_present, named
 from tillhouse.operators.dimensions import BRANCH, current_versions
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import assign_keys
 from tillhouse.sources.scratch import Scratch
 
@@ -26,7 +27,8 @@ def resolve_keys(records: DataFrame, product_lines: DataFrame, branches: DataFra
     current = current_versions(BRANCH, branches, per).selectExpr(
         *per, "branch_code AS branch", "branch_key"
     )
-    return records.join(lines, "product_line", "left").join(current, [*per, "branch"], "left")
+    with_line = lookup(records, lines, "product_line", "left")
+    return lookup(with_line, current, [*per, "branch"], "left")
 
 
 def with_loadability(records: DataFrame, branches: DataFrame, scratch: Scratch) -> DataFrame:
@@ -50,7 +52,7 @@ def with_loadability(records: DataFrame, branches: DataFrame, scratch: Scratch)
             )
         )
     )
-    return records.join(known, "branch", "left").selectExpr(
+    return lookup(records, known, "branch", "left").selectExpr(
         "* EXCEPT (on_file)",
         "coalesce(on_file OR first_city_at <= batch_at, false) AS branch_known",
         f"branch_known AND {all_present('txn_date', 'product_line')} AS loadable",

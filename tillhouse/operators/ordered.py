@@ -90,16 +90,31 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 def exact_medians(counts: DataFrame, group: str, value: str, weight: str) -> DataFrame:
     """Each group's `median`, from its distinct decimal values and how often each occurs.
 
-    A block spans one whole unit, so with four places it has 10,000 rows at most.
+    Counts per block show which blocks hold the middle, and only those are sorted. A block spans one
+    whole unit, so with four places it has 10,000 rows at most.
     """
-    blocked = counts.selectExpr(group, value, weight, f"floor({value}) AS _block")
-    ranked = running_totals(blocked, [[group], ["_block"]], [value], {"last_rank": weight})
-    sizes = counts.groupBy(group).agg(*named(size=f"sum({weight})"))
-    # A value is a middle one if at most half of the group lies on either side of it.
-    middle = ranked.join(sizes, group).where(
-        f"2 * (last_rank - {weight}) <= size AND 2 * last_rank >= size"
+    block = [group, "block"]
+    # A stretch of values holds the middle if at most half of the group lies on either side of it.
+    holds_middle = "2 * (through - n) <= size AND 2 * through >= size"
+    values = counts.selectExpr(group, value, f"{weight} AS n", f"floor({value}) AS block")
+    middle_blocks = (
+        values.groupBy(*block)
+        .agg(*named(n="sum(n)"))
+        .selectExpr(
+            "*",
+            f"sum(n) OVER ({_window([group], ['block'])}) AS through",
+            f"sum(n) OVER (PARTITION BY {group}) AS size",
+        )
+        .where(holds_middle)
+        .selectExpr(*block, "through - n AS below", "size")
+    )
+    return (
+        values.join(middle_blocks, block)
+        .selectExpr("*", f"below + sum(n) OVER ({_window(block, [value])}) AS through")
+        .where(holds_middle)
+        .groupBy(group)
+        .agg(*named(median=f"(min({value}) + max({value})) / 2"))
     )
-    return middle.groupBy(group).agg(*named(median=f"(min({value}) + max({value})) / 2"))
 
 
 def _window(partition: Sequence[str], order: Sequence[str]) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
 from tillhouse.functions.times import month_start
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import FACTS
 
 
@@ -23,7 +24,7 @@ def roll_up(
     own = [column for column in by if column in facts.columns and column not in dimensions]
     sums = facts.groupBy(*dimensions, *own).agg(*named(**measures))
     for key, dimension in dimensions.items():
-        sums = sums.join(dimension, key)
+        sums = lookup(sums, dimension, key)
     totals = {name: f"sum({name})" for name in measures}
     return sums.repartition(by[0]).groupBy(*by).agg(*named(**totals))
 
@@ -35,15 +36,13 @@ def with_month(facts: DataFrame) -> DataFrame:
 
 def with_branch_code(facts: DataFrame, branches: DataFrame) -> DataFrame:
     """Add the `branch_code` of each fact's version, current or not; unmatched facts drop out."""
-    return facts.join(branches.selectExpr("branch_key", "branch_code"), "branch_key")
+    return lookup(facts, branches.selectExpr("branch_key", "branch_code"), "branch_key")
 
 
 def describe_sales(facts: DataFrame, branches: DataFrame, product_lines: DataFrame) -> DataFrame:
     """Every fact with the names behind its keys, which are null where a key matches nothing."""
     measures = FACTS.columns[FACTS.columns.index("txn_date") :]
     names = ["product_line_name", "branch_code", "city"]
-    return (
-        facts.join(product_lines, "product_line_key", "left")
-        .join(branches, "branch_key", "left")
-        .selectExpr("row_hash", "sales_key", "invoice_id", *names, *measures)
-    )
+    with_line = lookup(facts, product_lines, "product_line_key", "left")
+    with_both = lookup(with_line, branches, "branch_key", "left")
+    return with_both.selectExpr("row_hash", "sales_key", "invoice_id", *names, *measures)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import named
 from tillhouse.functions.amounts import exact, exact_sum, ratio
 from tillhouse.functions.times import hour_of_day, utc_date, year_month
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import key_block, running_totals
 from tillhouse.operators.star import roll_up, with_branch_code, with_month
 from tillhouse.sources.warehouse import Release, Warehouse
@@ -65,18 +66,14 @@ def versions_on_sale_date(facts: DataFrame, branches: DataFrame) -> DataFrame:
     in_period = """branch_code = dated_code
         AND (first_day IS NULL OR first_day <= txn_date)
         AND (end_day IS NULL OR txn_date < end_day)"""
-    return (
-        with_branch_code(facts, branches)
-        .join(periods, F.expr(in_period))
-        .selectExpr(
-            "sales_key",
-            "branch_code",
-            "txn_date",
-            "branch_key AS loaded_branch_key",
-            "dated_branch_key",
-            "dated_city",
-            "branch_key <> dated_branch_key AS rekeyed",
-        )
+    return lookup(with_branch_code(facts, branches), periods, F.expr(in_period)).selectExpr(
+        "sales_key",
+        "branch_code",
+        "txn_date",
+        "branch_key AS loaded_branch_key",
+        "dated_branch_key",
+        "dated_city",
+        "branch_key <> dated_branch_key AS rekeyed",
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import named
 from tillhouse.functions.amounts import exact_sum, ratio
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import exact_medians
 from tillhouse.operators.star import with_branch_code
 from tillhouse.sources.scratch import materialize
@@ -60,7 +61,7 @@ def bought_together(facts: DataFrame, product_lines: DataFrame) -> DataFrame:
     Sale lines are never paired. Baskets first shrink to sets of product lines and equal sets are
     counted once, so no set yields more pairs than the result has rows.
     """
-    known = facts.join(product_lines, "product_line_key", "left_semi")
+    known = lookup(facts, product_lines, "product_line_key", "left_semi")
     kinds = materialize(_baskets(known).groupBy("items").count())
     members = kinds.selectExpr("*", "posexplode(items) AS (position, one)")
     lines = (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import with_branch_code
 from tillhouse.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def sample_by_branch(facts: DataFrame, branches: DataFrame, one_in: int = 100) -
     )
     rank = "below + row_number() OVER (PARTITION BY branch_code, hash_range ORDER BY row_hash)"
     return (
-        sales.join(ranges, ["branch_code", "hash_range"])
+        lookup(sales, ranges, ["branch_code", "hash_range"])
         .selectExpr("*", f"{rank} AS rank", "population / sample_size AS weight")
         .where("rank <= sample_size")
         .selectExpr("sales_key", "row_hash", "branch_code", "txn_date", "total", "weight")

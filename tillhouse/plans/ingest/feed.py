@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import cells, named
 from tillhouse.operators.cleaning import clean_records
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import RECORD_COLUMNS, RECORD_TYPES
 from tillhouse.session import concurrently
 from tillhouse.sources.scratch import Scratch
@@ -60,7 +61,7 @@ def quarantine(warehouse: Warehouse, feed: DataFrame) -> Release:
             .agg(*named(first_sound="min(IF(fault IS NULL, record_id, NULL))", copies="count(*)"))
             .where("copies > 1")
         )
-        judged = screened.join(repeats, ["delivered_at", "row_hash"], "left").selectExpr(
+        judged = lookup(screened, repeats, ["delivered_at", "row_hash"], "left").selectExpr(
             "*", "coalesce(fault, IF(record_id > first_sound, 'repeated', 'accepted')) AS outcome"
         )
         identity = ["record_id", "delivered_at", "row_hash"]

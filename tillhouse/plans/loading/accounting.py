@@ -8,6 +8,7 @@ from tillhouse.functions import all_present, named
 from tillhouse.operators import dimensions, facts
 from tillhouse.operators.batches import accepted_records, batch_verdicts
 from tillhouse.operators.dimensions import BRANCH, PRODUCT_LINE
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import RECORD_COLUMNS
 from tillhouse.session import concurrently, literal_frame
 from tillhouse.sources.scratch import Scratch
@@ -117,7 +118,7 @@ def hold_for_unknown_branches(
     """
     on_file = branches.where("is_current = 1").selectExpr("branch_code AS branch")
     accepted = accepted_records(records, batch_verdicts(records))
-    newcomers = accepted.join(on_file, "branch", "left_anti")
+    newcomers = lookup(accepted, on_file, "branch", "left_anti")
     with Scratch(warehouse.spark) as scratch:
         held = (
             facts.with_loadability(scratch.materialize(newcomers), branches, scratch)

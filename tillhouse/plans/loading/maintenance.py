@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.amounts import at_four_places
 from tillhouse.functions.times import instant
 from tillhouse.operators.facts import likely_matches
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import first_per_key
 from tillhouse.plans.loading.loader import LOADED_THROUGH, loaded_through
 from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES
@@ -53,11 +54,9 @@ def merge_corrections(warehouse: Warehouse, records: DataFrame) -> Release:
     if not affected.folders:
         return release.appending(logged).publish()
     updates = {name: f"IF(after IS NULL, {name}, after.{name}) AS {name}" for name in CORRECTABLE}
-    corrected = (
-        warehouse.read(affected)
-        .join(changes.select("sales_key", "after"), "sales_key", "left")
-        .selectExpr(*(updates.get(name, name) for name in FACTS.columns))
-    )
+    corrected = lookup(
+        warehouse.read(affected), changes.select("sales_key", "after"), "sales_key", "left"
+    ).selectExpr(*(updates.get(name, name) for name in FACTS.columns))
     merged = release.swapping(affected, _rewrite(warehouse, affected, corrected))
     return merged.appending(logged).publish(**{FACT_REVISION: release.number})
 

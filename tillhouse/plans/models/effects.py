@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
 from tillhouse.functions.amounts import exact_sum, ratio
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import roll_up
 from tillhouse.sources.scratch import materialize
 
@@ -107,7 +108,7 @@ def _predict(
 ) -> DataFrame:
     """Add `outcome`, `held_out` and a `prediction` from 0 to `highest`, learned on the rest."""
     codes = branches.selectExpr("branch_key", "branch_code")
-    sales = facts.join(codes, "branch_key", "left").selectExpr(
+    sales = lookup(facts, codes, "branch_key", "left").selectExpr(
         "*", f"{outcome} AS outcome", f"{HELD_OUT} AS held_out"
     )
     sums = (
@@ -121,8 +122,11 @@ def _predict(
 
     effects = materialize(effects.where("effect <> 0").select("level", "effect"))
     for trait, value in traits.items():
-        sales = sales.selectExpr("*", f"{_level(trait, value)} AS {trait}_level").join(
-            effects.toDF(f"{trait}_level", f"{trait}_effect"), f"{trait}_level", "left"
+        sales = lookup(
+            sales.selectExpr("*", f"{_level(trait, value)} AS {trait}_level"),
+            effects.toDF(f"{trait}_level", f"{trait}_effect"),
+            f"{trait}_level",
+            "left",
         )
     total = " + ".join([f"{mean!r}D", *(f"coalesce({trait}_effect, 0)" for trait in traits)])
     return sales.selectExpr("*", f"least(greatest({total}, 0), {highest}) AS prediction")

@@ -7,6 +7,7 @@ from tillhouse.functions import named, quoted, rules
 from tillhouse.functions.amounts import exact, exact_sum, finite, ratio
 from tillhouse.functions.times import month_start, utc_date
 from tillhouse.operators.facts import without_known_hashes
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import roll_up, with_branch_code
 from tillhouse.sources.scratch import materialize
 
@@ -98,7 +99,7 @@ def restatements(facts: DataFrame, branches: DataFrame) -> DataFrame:
         .where("reloaded")
     )
     loads = (
-        lines.join(candidates, "fingerprint", "left_semi")
+        lookup(lines, candidates, "fingerprint", "left_semi")
         .groupBy(*sale, "loaded_at")
         .agg(*named(first_key="min(sales_key)", lines="count(*)", value=exact_sum("total")))
         .selectExpr("*", f"max(loaded_at) OVER (PARTITION BY {', '.join(sale)}) AS last_load")
@@ -209,5 +210,5 @@ def violating_facts(facts: DataFrame, branches: DataFrame, product_lines: DataFr
     }
     for key, dimension in (("product_line_key", product_lines), ("branch_key", branches)):
         known = dimension.select(key).distinct().selectExpr(key, f"true AS known_{key}")
-        facts = facts.join(known, key, "left")
+        facts = lookup(facts, known, key, "left")
     return facts.select("sales_key", "row_hash", *named(**flags)).where(" OR ".join(flags))

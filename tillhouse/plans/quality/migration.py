@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import named
 from tillhouse.functions.amounts import at_four_places, exact_sum
 from tillhouse.functions.times import month_start, year_month
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import first_per_key
 from tillhouse.schema import FACTS
 from tillhouse.sources.scratch import materialize
@@ -18,9 +19,9 @@ def deduplicate(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     hashed = facts.where("row_hash IS NOT NULL")
     repeated = materialize(hashed.groupBy("row_hash").count().where("count > 1").drop("count"))
-    copies = hashed.join(repeated, "row_hash", "left_semi")
+    copies = lookup(hashed, repeated, "row_hash", "left_semi")
     kept = first_per_key(copies, ["row_hash"], ["sales_key NULLS LAST", "xxhash64(*)"])
-    repaired = facts.join(repeated, "row_hash", "left_anti").unionByName(kept)
+    repaired = lookup(facts, repeated, "row_hash", "left_anti").unionByName(kept)
 
     account = (
         copies.groupBy(*facts.columns)

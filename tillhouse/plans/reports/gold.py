@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import named, quoted
 from tillhouse.functions.amounts import amount_count, exact_sum
 from tillhouse.functions.times import year_month
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import roll_up, with_branch_code, with_month
 from tillhouse.plans.loading.maintenance import FACT_REVISION
 from tillhouse.sources.scratch import Scratch
@@ -137,11 +138,8 @@ def _invoice_counts(
         .agg(*named(scattered="min(month) < max(month) OR min(branch_key) < max(branch_key)"))
         .where("scattered")
     )
-    lines = (
-        with_branch_code(invoiced, branches)
-        .join(product_lines, "product_line_key")
-        .join(scattered, "invoice_id", "left")
-    )
+    lines = lookup(with_branch_code(invoiced, branches), product_lines, "product_line_key")
+    lines = lookup(lines, scattered, "invoice_id", "left")
     counted_at = f"IF(scattered, {_ALL_GRAINS}, array('mbp', 'mb-'))"
     counts = (
         _at_grains(lines, counted_at, "scattered", "invoice_id")

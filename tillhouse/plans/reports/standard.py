@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import named
 from tillhouse.functions.amounts import amount_count, exact_sum, ratio, rounded, rounded_ratio
 from tillhouse.functions.times import year_month
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import roll_up, with_month
 from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES, Table
 
@@ -133,7 +134,7 @@ def with_kpi_tiles(sums: DataFrame) -> DataFrame:
 def sales_per_branch(facts: DataFrame, branches: DataFrame) -> DataFrame:
     """The sales and distinct invoices of each branch in each city it has traded in."""
     return (
-        facts.join(branches, "branch_key")
+        lookup(facts, branches, "branch_key")
         .groupBy("branch_code", "city")
         .agg(*named(transaction_count="count(*)", invoice_count="count(DISTINCT invoice_id)"))
     )

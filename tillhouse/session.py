@@ -12,6 +12,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load generates more classes than the default cache keeps, and streams repeat them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",

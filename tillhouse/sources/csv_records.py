@@ -8,6 +8,7 @@ files are read as lines, which splits them freely, and put together again with D
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named, quoted
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_totals
 from tillhouse.schema import HEADER_SPELLINGS, RECORD_COLUMNS
 
@@ -115,7 +116,7 @@ def conform_records(records: DataFrame, layouts: DataFrame, *keep: str) -> DataF
     cells = {
         column: f"get(cells, positions[{index}])" for index, column in enumerate(RECORD_COLUMNS)
     }
-    located = records.where("NOT is_header").join(readable, "file_path")
+    located = lookup(records.where("NOT is_header"), readable, "file_path")
     return located.select("file_path", *keep, *named(**cells))
 
 

@@ -32,9 +32,8 @@ class Folder:
         matches = self._matches(pattern)
         return self._name(matches[len(matches) - 1]) if matches else None
 
-    def mean_file_bytes(self, name: str) -> float:
-        content = self._files.getContentSummary(self._path(name))
-        return content.getLength() / max(content.getFileCount(), 1)
+    def total_bytes(self, name: str) -> int:
+        return self._files.getContentSummary(self._path(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """A UTF-8 file's text, without a byte order mark."""

@@ -133,17 +133,19 @@ def stream_csv_lines(
 
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark lists folders with one task per core.
+    """Within the block, Spark lists folders with one task per core, unless told otherwise.
 
     By default it starts a task for each folder, which takes far longer than listing an export does.
     """
     setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
     spark.conf.set(setting, spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.unset(setting)
 
 
 def unpack_archive(archive: DataFrame, landing: str) -> None:

@@ -15,7 +15,7 @@ SALE_MONTH = f"coalesce({year_month('txn_date')}, '{UNDATED}')"
 # Fewer sales than this fill only a few files, which a split by month would shred.
 MIN_SALES_TO_SPLIT = 2_000_000
 
-SMALL_FILE_BYTES = 16 * 1024 * 1024
+SMALL_FOLDER_BYTES = 256 * 1024 * 1024
 
 
 def month_split(sales: int) -> str | None:
@@ -43,13 +43,10 @@ def compacted(release: Release, name: str) -> Release:
     """This state with a table's small files merged, ready to be published.
 
     Small writes are sorted into their months, together with the slivers that late sales leave in
-    old ones. Well-filled month folders stay as they are. A table without dates becomes one folder.
+    old ones. Well-filled folders stay as they are. A table without dates becomes one folder.
     """
     warehouse, table = release.warehouse, release.tables[name]
-    loose = table.only(
-        lambda folder: folder_label(folder, "month") is None
-        or warehouse.root.mean_file_bytes(folder) < SMALL_FILE_BYTES
-    )
+    loose = table.only(lambda folder: warehouse.root.total_bytes(folder) < SMALL_FOLDER_BYTES)
     months = Counter(folder_label(folder, "month") for folder in loose.folders)
     if None not in months:
         loose = loose.only(lambda folder: months[folder_label(folder, "month")] > 1)

@@ -43,7 +43,8 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load on each delivery as it arrives; sum the added facts by load and branch."""
     warehouse = working_copy(spark, data_dir, *SILVER_TABLES)
-    before, feed = warehouse.latest(), read_table(spark, data_dir, FEED)
+    last_key = warehouse.latest().read(FACTS.name).selectExpr("max(sales_key)").first()[0]
+    feed = read_table(spark, data_dir, FEED)
     after = replay_feed(feed, warehouse, loads.load_deliveries, whole_deliveries=True)
     figures = {
         "fact_count": "count(*)",
@@ -51,7 +52,8 @@ def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "revenue": _REVENUE,
     }
     return (
-        after.added_since(before, FACTS.name)
+        after.read(FACTS.name)
+        .where("true" if last_key is None else f"sales_key > {last_key}")
         .groupBy("loaded_at", "branch_key")
         .agg(*named(**figures))
         .join(after.read(BRANCHES.name), "branch_key")

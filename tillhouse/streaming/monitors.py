@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions import all_present, named, rules
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.operators.dimensions import BRANCH, current_versions
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import first_per_key, key_block, previous_values
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release
@@ -40,16 +41,15 @@ def announce_branch_changes(
         .where(all_present("branch", "city"))
         .selectExpr("record_id", "delivered_at", "branch", "city")
     )
+    turns = previous_values(
+        sightings.selectExpr("*", f"{key_block('record_id')} AS block"),
+        levels=[["branch"], ["delivered_at", "block"]],
+        order=["record_id"],
+        column="city",
+        name="city_before",
+    ).where("city_before IS DISTINCT FROM city")
     changes = (
-        previous_values(
-            sightings.selectExpr("*", f"{key_block('record_id')} AS block"),
-            levels=[["branch"], ["delivered_at", "block"]],
-            order=["record_id"],
-            column="city",
-            name="city_before",
-        )
-        .where("city_before IS DISTINCT FROM city")
-        .join(known, "branch", "left")
+        lookup(turns, known, "branch", "left")
         .selectExpr(
             "record_id",
             "delivered_at",
