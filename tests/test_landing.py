@@ -33,13 +33,13 @@ def test_records_survive_being_cut_between_tasks(spark, configure, tmp_path, lin
     )
 
 
-def test_an_inch_mark_in_an_unquoted_cell_is_plain_text(spark, tmp_path):
-    lines = [HEADER, csv_line("I-1", product_line='Pans 12" and up'), csv_line("I-2")]
-    records = read_landing(spark, write_files(tmp_path, {"export/sales.csv": "\n".join(lines)}))
-    assert rows_of(records, "invoice_id", "product_line") == [
-        ("I-1", 'Pans 12" and up'),
-        ("I-2", "Food"),
-    ]
+def test_an_inch_mark_in_an_unquoted_cell_is_plain_text(spark, configure, tmp_path):
+    chance = random.Random(9)
+    cells = ['Pans 12" and up', 'Pizza 12"', '"Two\nlines"', '"\n,\n"', "Food"]
+    text = "\n".join(f"{number},{chance.choice(cells)},x" for number in range(300))
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    records = split_records(read_csv_lines(spark, write_files(tmp_path, {"a/sales.csv": text})))
+    assert rows_of(records, "cells") == sorted((row,) for row in csv.reader(io.StringIO(text)))
 
 
 def test_unreadable_files_give_no_rows_and_are_reported(spark, tmp_path, caplog):
@@ -68,6 +68,7 @@ def test_a_single_file_is_read_or_refused_with_the_reason(spark, tmp_path):
 
 def test_files_with_unusual_names_are_read_too(spark, tmp_path):
     names = ["a/_sales.csv", "a/.sales.csv", "_b/sales.csv", "c [1]/d=1/{x}#?.csv", "top.csv"]
+    names += ["12:30/sales.csv", "e/sales 12:30.csv"]
     text = "﻿" + HEADER + '\r\n"I\r\n1",A\r\n'
     records = read_landing(spark, write_files(tmp_path, dict.fromkeys(names, text)))
     assert rows_of(records, "file_path", "invoice_id", "branch") == [

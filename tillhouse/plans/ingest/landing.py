@@ -13,12 +13,12 @@ from tillhouse.schema import RECORD_COLUMNS
 from tillhouse.session import concurrently, literal_frame
 from tillhouse.sources.csv_records import conform_records, describe_layouts, split_records
 from tillhouse.sources.landing import (
+    HAS_AWKWARD_NAME,
     IS_CSV,
-    IS_HIDDEN,
     list_files,
+    read_awkward_files,
     read_csv_lines,
     read_file_lines,
-    read_hidden_lines,
 )
 from tillhouse.sources.scratch import Scratch
 
@@ -56,9 +56,9 @@ def scan_landing(
         lambda: scratch.materialize(list_files(spark, landing)),
         lambda: scratch.materialize(split_records(read_csv_lines(spark, landing, changed_since))),
     )
-    hidden = files.where(f"{IS_CSV} AND {IS_HIDDEN}")
-    if not hidden.isEmpty():
-        lines = read_hidden_lines(hidden.join(records, "file_path", "left_anti"), landing)
+    awkward = files.where(f"{IS_CSV} AND {HAS_AWKWARD_NAME}")
+    if not awkward.isEmpty():
+        lines = read_awkward_files(awkward.join(records, "file_path", "left_anti"), landing)
         records = records.union(scratch.materialize(split_records(lines)))
     return files, records
 

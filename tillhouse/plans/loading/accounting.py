@@ -114,7 +114,8 @@ def hold_for_unknown_branches(
     """Keep the sales that a load would drop because their branch has no city on file yet.
 
     Those whose city a later batch supplies are stored as released, with that city and that batch's
-    time, ready to be loaded. The others are stored as waiting. Faulty batches play no part.
+    time, ready to be loaded. The others are stored as waiting. Faulty batches play no part. Both
+    tables are replaced, so `records` must reach back to the oldest record still waiting.
     """
     on_file = branches.where("is_current = 1").selectExpr("branch_code AS branch")
     accepted = accepted_records(records, batch_verdicts(records))

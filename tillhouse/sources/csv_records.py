@@ -12,27 +12,31 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_totals
 from tillhouse.schema import HEADER_SPELLINGS, RECORD_COLUMNS
 
-_CELL = r',("(?:[^"]++|"")*+"(?![^,])|[^,]*+)'
-_QUOTED_CELL = r'\A"(?:[^"]++|"")*+"\z'
-# Quotes with plain text on both sides, like an inch mark, can neither open nor close a cell.
-_INNER_QUOTES = r'(?<=[^,"])"++(?=[^,\r])'
+_IN_QUOTES = r'(?:[^"]++|"")*+'
+_CELL = rf',("{_IN_QUOTES}"(?![^,])|[^,]*+)'
+_QUOTED_CELL = rf'\A"{_IN_QUOTES}"\z'
+_ENDS_IN_OPEN_CELL = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
 
 
 def split_records(lines: DataFrame) -> DataFrame:
     """Each non-empty record as `file_path`, `is_header` and `cells`.
 
     `lines` must come straight from `landing.read_csv_lines` or its stream, still in file order.
-    A line with an odd number of quotes enters or leaves a quoted cell. The running count of such
-    lines through a file therefore tells which lines belong to the same record.
+
+    A line with an odd number of quotes *crosses* into or out of a quoted cell, so the count of such
+    lines tells which lines belong together. One that cannot open a cell, say because its quote is
+    an inch mark, *settles* the matter: no cell is open after it, and the count starts again.
     """
-    counted = _count_through_files(lines)
-    stands_alone = "crosses = 0 AND crossings % 2 = 0"
+    counted = _count_through_files(lines).selectExpr(
+        "*", "(crossings - crosses - settled) % 2 = 1 AS continues"
+    )
+    stands_alone = "NOT continues AND (crosses = 0 OR settles)"
     one_line = counted.where(f"{stands_alone} AND filled = 1").selectExpr(
         "file_path", "filled_lines = 1 AS is_header", "line AS record"
     )
     several_lines = (
         counted.where(f"NOT ({stands_alone})")
-        .groupBy("file_path", *named(stretch="(crossings + 1) div 2"))
+        .groupBy("file_path", *named(stretch="crossings - IF(continues, crosses, 0)"))
         .agg(
             *named(
                 is_header="min(filled_lines) = 1",
@@ -121,34 +125,52 @@ def conform_records(records: DataFrame, layouts: DataFrame, *keep: str) -> DataF
 
 
 def _count_through_files(lines: DataFrame) -> DataFrame:
-    """Add each line's `position`, and the `crossings` and `filled_lines` of its file so far.
+    """Mark each line, and add its file's `crossings` and `filled_lines` up to and including it.
 
-    Counting runs within blocks, and each block's final counts are carried to the later ones. Both
-    work on the same shuffle, so the files are opened only once.
+    `settled` is the number of crossings as of the last earlier line that settles. Counting runs
+    within blocks, and each block's final counts are carried to the later ones. Both work on the
+    same shuffle, so the files are opened only once.
     """
-    block, counts = ["file_path", "block"], {"crossings": "crosses", "filled_lines": "filled"}
-    without_inner_quotes = f"regexp_replace(line, {quoted(_INNER_QUOTES)}, '')"
+    block = ["file_path", "block"]
     marked = (
         lines.selectExpr("*", "monotonically_increasing_id() AS position")
         .repartition(*block)
         .selectExpr(
             "*",
-            f"IF({_quote_parity('line')} = 0, 0, {_quote_parity(without_inner_quotes)}) AS crosses",
+            """(octet_length(line) - octet_length(replace(line, '"'))) % 2 AS crosses""",
+            f"crosses = 1 AND line NOT RLIKE {quoted(_ENDS_IN_OPEN_CELL)} AS settles",
             r"int(line NOT IN ('', '\r')) AS filled",
         )
     )
-    within_block = running_totals(marked, [block], ["position"], counts)
-    earlier = "sum(max({0})) OVER (PARTITION BY file_path ORDER BY block) - max({0})"
-    before_block = within_block.groupBy(*block).agg(
-        *named(**{f"earlier_{count}": earlier.format(count) for count in counts})
-    )
-    return within_block.join(before_block, block).selectExpr(
-        *marked.columns, *(f"earlier_{count} + {count} AS {count}" for count in counts)
+    within_block = running_totals(
+        marked, [block], ["position"], {"crossings": "crosses", "filled_lines": "filled"}
     )
 
-
-def _quote_parity(text: str) -> str:
-    return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2"""
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier_blocks = f"OVER (PARTITION BY file_path ORDER BY block {earlier})"
+    earlier_lines = f"OVER (PARTITION BY file_path, block ORDER BY position {earlier})"
+    last_settled = "max(IF(settles, crossings, NULL))"
+    carried = (
+        within_block.groupBy(*block)
+        .agg(*named(crossed="max(crossings)", filled="max(filled_lines)", settled=last_settled))
+        .selectExpr("*", f"coalesce(sum(crossed) {earlier_blocks}, 0) AS crossed_before")
+        .selectExpr(
+            *block,
+            "crossed_before",
+            f"coalesce(sum(filled) {earlier_blocks}, 0) AS filled_before",
+            f"coalesce(max(crossed_before + settled) {earlier_blocks}, 0) AS settled_before",
+        )
+    )
+    return (
+        within_block.selectExpr("*", f"{last_settled} {earlier_lines} AS settled")
+        .join(carried, block)
+        .selectExpr(
+            *marked.columns,
+            "crossed_before + crossings AS crossings",
+            "filled_before + filled_lines AS filled_lines",
+            "coalesce(crossed_before + settled, settled_before) AS settled",
+        )
+    )
 
 
 def _cells(record: str) -> str:

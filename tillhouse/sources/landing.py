@@ -1,25 +1,34 @@
 """The landing folder: what lies in it, and the lines of its CSV files.
 
 Each top-level entry is an export folder. Files are known by their path within the landing folder.
+The functions that run on executors are nested, so that they travel by value and executors need
+nothing but PyArrow.
 """
 
+import io
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
 from tillhouse.functions.times import instant
+from tillhouse.session import literal_frame
 from tillhouse.sources.folders import Folder
 
 IS_CSV = "endswith(file_path, '.csv')"
-IS_HIDDEN = "file_path RLIKE '(^|/)[_.]'"
+# Spark takes a leading underscore or dot for a hidden file, and cannot open a name with a colon.
+HAS_AWKWARD_NAME = "file_path RLIKE '(^|/)[_.]|:[^/]*$'"
 
+_ENTRIES = "file_path string, is_file boolean, file_bytes bigint, modified_at timestamp"
 _LINES = "file_path string, block bigint, line string"
-_HIDDEN_BLOCK_BYTES = 16 * 1024 * 1024
+_BLOCK_BYTES = 16 * 1024 * 1024
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
@@ -30,43 +39,10 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
     about. So the top level is listed once and executors walk the export folders.
     """
     uri = _arrow_uri(spark, landing)
-
-    def lister(recursive: bool):
-        def list_entries(batches):
-            import pyarrow as pa
-            from pyarrow import fs
-
-            files, root = fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                yield batch.filter(batch["is_file"])
-                for entry in batch.to_pylist():
-                    if entry["is_file"]:
-                        continue
-                    folder = f"{root}/{entry['file_path']}".rstrip("/")
-                    selector = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                    found = files.get_file_info(selector)
-                    columns = [
-                        [item.path[len(root) + 1 :] for item in found],
-                        [item.is_file for item in found],
-                        [item.size for item in found],
-                        [item.mtime for item in found],
-                    ]
-                    yield pa.record_batch(columns, schema=batch.schema)
-
-        return list_entries
-
-    ddl = "file_path string, is_file boolean, file_bytes bigint, modified_at timestamp"
-    top = spark.sql(
-        "SELECT '' AS file_path, false AS is_file, bigint(NULL) AS file_bytes,"
-        " timestamp(NULL) AS modified_at"
-    )
-    return (
-        top.mapInArrow(lister(recursive=False), ddl)
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(lister(recursive=True), ddl)
-        .where("is_file")
-        .drop("is_file")
-    )
+    root = literal_frame(spark, [{"file_path": "", "is_file": False}], _ENTRIES)
+    exports = _open_folders(root, uri, recursive=False)
+    shared_out = exports.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return _open_folders(shared_out, uri, recursive=True).where("is_file").drop("is_file")
 
 
 def read_csv_lines(
@@ -82,6 +58,7 @@ def read_csv_lines(
         return spark.createDataFrame([], _LINES).limit(0)
     with batched_listing(spark):
         text = spark.read.options(**_TEXT_OPTIONS).text(root.uri)
+    text = text.where("_metadata.file_name NOT LIKE '%:%'")
     if changed_since:
         # Some file systems tell Spark the time of a change in whole seconds only.
         earliest = instant(changed_since.replace(microsecond=0))
@@ -95,21 +72,17 @@ def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
     return _locate(spark.read.text(path, lineSep="\n"), parent)
 
 
-def read_hidden_lines(files: DataFrame, landing: str) -> DataFrame:
-    """`read_csv_lines` for the rare files that Spark will not open, such as `_sales.csv`."""
-    uri, block_bytes = _arrow_uri(files.sparkSession, landing), _HIDDEN_BLOCK_BYTES
+def read_awkward_files(files: DataFrame, landing: str) -> DataFrame:
+    """`read_csv_lines` for the rare files with an awkward name, each read by a single task."""
+    uri = _arrow_uri(files.sparkSession, landing)
 
     def read_files(batches):
-        import io
-
-        import pyarrow as pa
-        from pyarrow import fs
-
         store, root = fs.FileSystem.from_uri(uri)
         for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
             stream = store.open_input_stream(f"{root}/{path}", compression=None)
             with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n") as text:
-                for block, chunk in enumerate(iter(lambda: text.readlines(block_bytes), [])):
+                chunks = iter(partial(text.readlines, _BLOCK_BYTES), [])
+                for block, chunk in enumerate(chunks):
                     lines = [line.removesuffix("\n") for line in chunk]
                     columns = [pa.repeat(path, len(lines)), pa.repeat(block, len(lines)), lines]
                     yield pa.record_batch(columns, names=["file_path", "block", "line"])
@@ -156,8 +129,6 @@ def unpack_archive(archive: DataFrame, landing: str) -> None:
     uri = _arrow_uri(archive.sparkSession, landing)
 
     def write_files(batches):
-        from pyarrow import fs
-
         files, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_text"]):
@@ -173,6 +144,33 @@ def unpack_archive(archive: DataFrame, landing: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
+    """The entries, with each folder replaced by what it holds."""
+
+    def open_folders(batches):
+        store, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            found = []
+            for entry in batch.to_pylist():
+                if entry["is_file"]:
+                    found.append(entry)
+                    continue
+                folder = f"{root}/{entry['file_path']}".rstrip("/")
+                inside = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
+                found += [
+                    {
+                        "file_path": item.path[len(root) + 1 :],
+                        "is_file": item.is_file,
+                        "file_bytes": item.size,
+                        "modified_at": item.mtime,
+                    }
+                    for item in store.get_file_info(inside)
+                ]
+            yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+    return entries.mapInArrow(open_folders, _ENTRIES)
+
+
 def _locate(text: DataFrame, root: Folder) -> DataFrame:
     # Spark reports paths as URIs, in which a plus sign is itself and not a space.
     location = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
