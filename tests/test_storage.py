@@ -25,6 +25,14 @@ def test_writes_are_invisible_until_published_and_old_releases_stay_readable(spa
     assert warehouse.unused_folders() == []
 
 
+def test_months_that_were_rewritten_are_listed_as_unused(spark, warehouse):
+    months = warehouse.write("numbers", spark.range(2), month="'2024-0' || (id + 1)")
+    january = months.touching(["2024-01"])
+    rewritten = warehouse.write("numbers", spark.range(1))
+    warehouse.latest().appending(months).swapping(january, rewritten).publish()
+    assert warehouse.unused_folders() == [warehouse.root / january.folders[0]]
+
+
 def test_a_writer_that_missed_a_release_is_refused(warehouse):
     base = warehouse.latest()
     base.publish(writer="first")

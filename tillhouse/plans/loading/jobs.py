@@ -16,7 +16,7 @@ from tillhouse.operators.star import describe_sales
 from tillhouse.plans.loading import accounting, drills, maintenance, steps
 from tillhouse.plans.loading.from_landing import load_landing
 from tillhouse.plans.loading.loader import BatchOutcome, load_batches
-from tillhouse.plans.reports import ANALYST_SQL
+from tillhouse.plans.reports import analyst_sql
 from tillhouse.schema import (
     BRANCHES,
     BRONZE,
@@ -27,7 +27,6 @@ from tillhouse.schema import (
     SILVER_TABLES,
     WAREHOUSE_TABLES,
 )
-from tillhouse.sources.sql_files import run_sql_file
 from tillhouse.sources.tables import (
     find_tables,
     read_table,
@@ -56,7 +55,7 @@ def load_and_report_top_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     empty = {table.name: 0 for table in WAREHOUSE_TABLES}
     logger.info("The warehouse now holds %s", counts[-1] if counts else empty)
     tables = find_tables(spark, warehouse.root.uri, *WAREHOUSE_TABLES)
-    return run_sql_file(spark, f"{ANALYST_SQL}/top_product_lines.sql", tables)
+    return analyst_sql.run(spark, "top_product_lines", tables)
 
 
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

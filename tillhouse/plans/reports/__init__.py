@@ -1,6 +1 @@
 """The standard reports, their publication, and the gold tables behind dashboards."""
-
-from pathlib import Path
-
-# Reports written as Spark SQL files, which double as examples for analysts.
-ANALYST_SQL = f"file:{Path(__file__).resolve().parent.as_posix()}/analyst_sql"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.amounts import ratio
 from tillhouse.operators.star import describe_sales
-from tillhouse.plans.reports import ANALYST_SQL, gold, pack, standard
+from tillhouse.plans.reports import analyst_sql, gold, pack, standard
 from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES, SILVER_TABLES, WAREHOUSE_TABLES
 from tillhouse.sources.sql_files import run_sql_file
 from tillhouse.sources.tables import (
@@ -67,11 +67,12 @@ def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_sales(*read_tables(spark, data_dir, FACTS, BRANCHES, PRODUCT_LINES))
 
 
-def sql_file_report(
-    spark: SparkSession, data_dir: str, path: str = f"{ANALYST_SQL}/product_line_overview.sql"
-) -> DataFrame:
+def sql_file_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Run a SQL file over the four warehouse tables; by default an overview of product lines."""
-    return run_sql_file(spark, path, find_tables(spark, data_dir, *WAREHOUSE_TABLES))
+    tables = find_tables(spark, data_dir, *WAREHOUSE_TABLES)
+    if path is None:
+        return analyst_sql.run(spark, "product_line_overview", tables)
+    return run_sql_file(spark, path, tables)
 
 
 def report_pack_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,13 +164,18 @@ class Warehouse:
         return Stored(name, _ddl(rows), [folder], "csv")
 
     def unused_folders(self) -> list[str]:
-        """Writes that the latest release has no part in: replaced, failed or still running."""
-        used = {
-            "/".join(folder.split("/")[:2])
+        """Folders that the latest release does not need: replaced, failed or unfinished ones."""
+        needed = {
+            str(path)
             for table in self.latest().tables.values()
-            for folder in table.folders
+            for folder in map(PurePosixPath, table.folders)
+            for path in (folder, *folder.parents)
         }
-        return [self.root / write for write in self.root.glob("[^_]*/*") if write not in used]
+        unused = [write for write in self.root.glob("[^_]*/*") if write not in needed]
+        for split in self.root.glob("[^_]*/*/*=*") + self.root.glob("[^_]*/*/*=*/*=*"):
+            if split not in needed and str(PurePosixPath(split).parent) in needed:
+                unused.append(split)
+        return [self.root / folder for folder in unused]
 
     def _open(self, name: str) -> Release:
         content = json.loads(self.root.read_text(name))
