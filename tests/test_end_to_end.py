@@ -1,6 +1,5 @@
 """Two small, made-up deliveries from CSV files to the nine reports, with results worked by hand."""
 
-import os
 from datetime import date
 
 import pytest
@@ -88,10 +87,8 @@ def loads(spark, tmp_path_factory):
 
     def load(text, when):
         files = {"full/sales.csv": text, "preview.csv": HEADER + "\nI-0,Z,Zed"}
-        export = write_files(landing / f"export-{when:%m}", files)
-        for name in files:
-            os.utime(f"{export}/{name}", (when.timestamp(), when.timestamp()))
-        (outcome,) = load_landing(spark, str(landing), root)
+        write_files(landing / f"export-{when:%m}", files)
+        (outcome,) = load_landing(spark, str(landing), root, batch_at=when)
         return outcome, Warehouse(spark, root).latest()
 
     return [load(FIRST, at(1)), load(SECOND, at(2)), load(SECOND, at(3))]

@@ -36,7 +36,7 @@ def test_records_survive_being_cut_between_tasks(spark, configure, tmp_path, lin
 def test_an_inch_mark_in_an_unquoted_cell_is_plain_text(spark, configure, tmp_path):
     chance = random.Random(9)
     cells = ['Pans 12" and up', 'Pizza 12"', '"Two\nlines"', '"\n,\n"', "Food"]
-    text = "\n".join(f"{number},{chance.choice(cells)},x" for number in range(300))
+    text = "\n".join(",".join([str(number), *chance.choices(cells, k=3)]) for number in range(150))
     configure("spark.sql.files.maxPartitionBytes", 100)
     records = split_records(read_csv_lines(spark, write_files(tmp_path, {"a/sales.csv": text})))
     assert rows_of(records, "cells") == sorted((row,) for row in csv.reader(io.StringIO(text)))

@@ -1,5 +1,7 @@
 """Loading several batches at once, and looking after the result."""
 
+import os
+
 import pytest
 
 from tests.builders import HEADER, at, csv_line, frame, write_files
@@ -129,6 +131,33 @@ def test_all_files_of_a_landing_folder_can_be_loaded(spark, warehouse, tmp_path,
     assert "b/bad.csv is unreadable: missing columns branch,city" in caplog.text
 
 
+def test_a_file_is_loaded_once_whatever_its_age_and_again_after_a_rollback(
+    spark, warehouse, tmp_path
+):
+    def load(files, month):
+        landing = write_files(tmp_path / "landing", files)
+        for name in files:
+            os.utime(f"{landing}/{name}", (1e9 - month, 1e9 - month))
+        options = {"batch_at": at(month), "settings": UNCHECKED}
+        outcomes = load_landing(spark, landing, warehouse.root.uri, **options)
+        return [outcome.record_count for outcome in outcomes]
+
+    assert load({"a/sales.csv": f"{HEADER}\n{csv_line('I-1')}"}, 3) == [1]
+    assert load({"a/preview.csv": f"{HEADER}\nI-0"}, 4) == []
+    assert load({"b/sales.csv": f"{HEADER}\n{csv_line('I-2')}"}, 5) == [1]
+    maintenance.roll_back(warehouse, at(5))
+    assert load({}, 6) == [1]
+    facts = warehouse.latest().read(FACTS.name)
+    assert rows_of(facts, "invoice_id", "loaded_at") == [("I-1", at(3)), ("I-2", at(6))]
+
+
+def test_tables_taken_over_admit_no_batch_older_than_their_last_load(spark, warehouse):
+    moved = frame(spark, BRANCHES, {"valid_from": at(6), "city": "Southport"})
+    maintenance.take_over(warehouse, frame(spark, PRODUCT_LINES), moved, frame(spark, FACTS))
+    (outcome,) = load_batches(warehouse, batches(spark, {"delivered_at": at(3)}))
+    assert outcome.status == "skipped"
+
+
 def test_conflicting_cities_leave_the_dimension_alone(spark, warehouse):
     before = import_tables(warehouse, {BRANCHES.name: frame(spark, BRANCHES, {})})
     batch = staged_batch(frame(spark, BRONZE, {"city": "X"}, {"city": "Y"}, {"branch": "New"}))

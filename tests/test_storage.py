@@ -27,6 +27,7 @@ def test_writes_are_invisible_until_published_and_old_releases_stay_readable(spa
 
 def test_months_that_were_rewritten_are_listed_as_unused(spark, warehouse):
     months = warehouse.write("numbers", spark.range(2), month="'2024-0' || (id + 1)")
+    warehouse.root.create_text("landing/export/sales.csv", "not the warehouse's own")
     january = months.touching(["2024-01"])
     rewritten = warehouse.write("numbers", spark.range(1))
     warehouse.latest().appending(months).swapping(january, rewritten).publish()

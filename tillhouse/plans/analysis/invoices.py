@@ -109,7 +109,7 @@ def frequent_sets(facts: DataFrame, min_baskets: int = 10, min_share: float = 0.
 
 
 def _invoices(facts: DataFrame, branches: DataFrame) -> DataFrame:
-    """One row per branch and invoice id. Tills number their own invoices, so ids may recur."""
+    """One row per branch and invoice id: each branch answers for its own lines of an invoice."""
     return (
         with_branch_code(facts.where("invoice_id IS NOT NULL"), branches)
         .groupBy("branch_code", "invoice_id")
@@ -118,7 +118,7 @@ def _invoices(facts: DataFrame, branches: DataFrame) -> DataFrame:
 
 
 def _baskets(facts: DataFrame) -> DataFrame:
-    """The sorted, distinct product line keys of each invoice id.
+    """The sorted, distinct product line keys of each invoice id, across branches and dates.
 
     However many lines an invoice has, its set is no larger than the range of product lines.
     """

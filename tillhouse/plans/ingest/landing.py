@@ -3,16 +3,17 @@
 import logging
 import posixpath
 from collections.abc import Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
+from tillhouse.functions.times import from_micros
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.schema import RECORD_COLUMNS
-from tillhouse.session import concurrently, literal_frame
-from tillhouse.sources.csv_records import conform_records, describe_layouts, split_records
+from tillhouse.session import literal_frame
+from tillhouse.sources.csv_records import RECORDS, conform_records, describe_layouts, split_records
 from tillhouse.sources.landing import (
+    EXPORT_FOLDER,
     HAS_AWKWARD_NAME,
     IS_CSV,
     list_files,
@@ -31,7 +32,7 @@ def pick_files(files: DataFrame) -> DataFrame:
     Exports come with previews and samples beside the real file, and those are always smaller.
     """
     return (
-        files.groupBy(*named(folder="substring_index(file_path, '/', 1)"))
+        files.groupBy(*named(folder=EXPORT_FOLDER))
         .agg(
             *named(
                 file_count="count(*)",
@@ -44,23 +45,24 @@ def pick_files(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_landing(
-    spark: SparkSession, landing: str, scratch: Scratch, changed_since: datetime | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """The landing folder's files and its CSV records, stored so that it is read only once.
+def read_records(wanted: DataFrame, landing: str, scratch: Scratch) -> DataFrame:
+    """The CSV records of at least the `wanted` files, stored so that they are split only once.
 
-    Files older than `changed_since` are listed but not opened.
+    Files older than all the wanted ones are not opened.
     """
-    files, records = concurrently(
-        spark,
-        lambda: scratch.materialize(list_files(spark, landing)),
-        lambda: scratch.materialize(split_records(read_csv_lines(spark, landing, changed_since))),
-    )
-    awkward = files.where(f"{IS_CSV} AND {HAS_AWKWARD_NAME}")
-    if not awkward.isEmpty():
-        lines = read_awkward_files(awkward.join(records, "file_path", "left_anti"), landing)
+    spark = wanted.sparkSession
+    oldest, any_awkward = wanted.selectExpr(
+        "unix_micros(min(modified_at))", f"bool_or({HAS_AWKWARD_NAME})"
+    ).first()
+    if oldest is None:
+        return literal_frame(spark, [], RECORDS)
+    lines = read_csv_lines(spark, landing, changed_since=from_micros(oldest))
+    records = scratch.materialize(split_records(lines))
+    if any_awkward:
+        unread = wanted.where(HAS_AWKWARD_NAME).join(records, "file_path", "left_anti")
+        lines = read_awkward_files(unread, landing)
         records = records.union(scratch.materialize(split_records(lines)))
-    return files, records
+    return records
 
 
 def report_unreadable(layouts: DataFrame) -> None:
@@ -72,8 +74,9 @@ def report_unreadable(layouts: DataFrame) -> None:
 def inspect_landing(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
     """The records and the layouts of all CSV files. Unreadable files are reported."""
     scratch = Scratch(spark)
-    files, records = scan_landing(spark, landing, scratch)
-    layouts = scratch.materialize(describe_layouts(records, files.where(IS_CSV)))
+    files = scratch.materialize(list_files(spark, landing).where(IS_CSV))
+    records = read_records(files, landing, scratch)
+    layouts = scratch.materialize(describe_layouts(records, files))
     report_unreadable(layouts)
     return records, layouts
 

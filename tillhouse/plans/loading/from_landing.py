@@ -2,21 +2,26 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import instant
 from tillhouse.operators.cleaning import clean_records
-from tillhouse.plans.ingest.landing import pick_files, scan_landing
+from tillhouse.plans.ingest.landing import pick_files, read_records
 from tillhouse.plans.loading.loader import BatchOutcome, LoadSettings, load_batches, loaded_through
+from tillhouse.schema import LOADED_FILES
 from tillhouse.sources.csv_records import conform_records, describe_layouts
-from tillhouse.sources.landing import IS_CSV
+from tillhouse.sources.landing import EXPORT_FOLDER, IS_CSV, list_files
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Release, Warehouse
 
 logger = logging.getLogger(__name__)
 
+# A file that has been loaded counts as new again once any of these changes.
+_FILE_IDENTITY = ["file_path", "file_bytes", "modified_at"]
+
 
 def load_landing(
     spark: SparkSession,
@@ -24,52 +29,60 @@ def load_landing(
     warehouse_root: str,
     *,
     delivery_log: DataFrame | None = None,
+    batch_at: datetime | None = None,
     pick: Literal["largest", "all"] = "largest",
     date_formats: Sequence[str] = (),
     settings: LoadSettings = LoadSettings(),
 ) -> list[BatchOutcome]:
-    """Load the largest CSV file of each export folder, or all of them, into a warehouse.
+    """Load the largest CSV file of each export folder, or all of them, unless loaded before.
 
     `delivery_log` tells when each file arrived (`file_path`, `delivered_at`); files that arrived
-    together are one batch. Without it, the files changed since the last load are one batch, timed
-    at the latest change. Folders with nothing to load are reported and skipped. Raises
-    FileNotFoundError if there is no CSV file at all.
+    together are one batch. Without it all new files are one batch, timed `batch_at` or else now.
+    Folders with nothing readable are reported and skipped. Raises FileNotFoundError if there is no
+    CSV file at all.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    last = loaded_through(warehouse.latest()) if delivery_log is None else None
+    base = warehouse.latest()
     with Scratch(spark) as scratch:
-        files, records = scan_landing(spark, landing, scratch, changed_since=last)
-        newest = files.where(IS_CSV).selectExpr("unix_micros(max(modified_at))").first()[0]
-        if newest is None:
+        files = scratch.materialize(list_files(spark, landing))
+        if files.where(IS_CSV).isEmpty():
             raise FileNotFoundError(f"{landing} holds no .csv file")
-        if last:
-            logger.info("Only files changed after %s are new", last.isoformat())
-            files = files.where(f"modified_at > {instant(last)}")
+
+        due = _choose(files, pick)
+        if LOADED_FILES.name in base.tables:
+            due = due.join(base.read(LOADED_FILES.name), _FILE_IDENTITY, "left_anti")
         if delivery_log is None:
-            delivery_log = files.selectExpr("*", f"timestamp_micros({newest}) AS delivered_at")
+            due = due.selectExpr("*", f"{instant(batch_at or _next_batch_time(base))} AS batch_at")
+        else:
+            times = delivery_log.selectExpr("file_path", "delivered_at AS batch_at")
+            due = due.join(times, "file_path", "left")
 
-        timed = _choose(files, pick).join(
-            delivery_log.selectExpr("file_path", "delivered_at AS batch_at"), "file_path", "left"
-        )
-        layouts = scratch.materialize(describe_layouts(records, timed))
+        records = read_records(due, landing, scratch)
+        layouts = scratch.materialize(describe_layouts(records, due))
         _report_skipped(layouts)
 
-        raw = conform_records(records, layouts.where("batch_at IS NOT NULL"), "batch_at")
+        taken = layouts.where("readable AND batch_at IS NOT NULL")
+        raw = conform_records(records, taken, "batch_at")
         batches = clean_records(raw, date_formats).selectExpr("*", "batch_at AS extracted_at")
-        return load_batches(warehouse, batches, settings)
+        return load_batches(warehouse, batches, settings, source_files=taken)
 
 
 def _choose(files: DataFrame, pick: str) -> DataFrame:
-    """The `folder` and `file_path` of the files to load, with a null path for a folder of none."""
+    """The files to load, each with its `folder`. A folder that has none gives a row of nulls."""
     if pick == "largest":
-        return pick_files(files).selectExpr("folder", "chosen_path AS file_path")
+        picks = pick_files(files).selectExpr("folder", "chosen_path AS file_path")
+        return picks.join(files, "file_path", "left")
     if pick == "all":
-        return files.where(IS_CSV).selectExpr(
-            "substring_index(file_path, '/', 1) AS folder", "file_path"
-        )
+        return files.where(IS_CSV).selectExpr("*", f"{EXPORT_FOLDER} AS folder")
     raise ValueError(f"pick must be 'largest' or 'all', not {pick!r}")
 
 
+def _next_batch_time(base: Release) -> datetime:
+    """Now in whole seconds, but after the last batch even if clocks disagree."""
+    now, last = datetime.now(UTC).replace(microsecond=0), loaded_through(base)
+    return max(now, last + timedelta(seconds=1)) if last else now
+
+
 def _report_skipped(layouts: DataFrame) -> None:
     why = """CASE
         WHEN file_path IS NULL THEN 'it has no .csv file'

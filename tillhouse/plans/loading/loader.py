@@ -7,9 +7,10 @@ same states as if the batches had been loaded one by one, and nothing at all of
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,15 @@ from tillhouse.operators.batches import Verdict, accepted_records, batch_verdict
 from tillhouse.operators.dimensions import BRANCH, PRODUCT_LINE
 from tillhouse.operators.ordered import first_per_key
 from tillhouse.plans.quality.suite import QualitySettings, Validation, validate_releases
-from tillhouse.schema import BRANCHES, BRONZE, FACTS, PRODUCT_LINES, WAREHOUSE_TABLES
+from tillhouse.schema import (
+    BRANCHES,
+    BRONZE,
+    FACTS,
+    LOADED_FILES,
+    PRODUCT_LINES,
+    WAREHOUSE_TABLES,
+    Table,
+)
 from tillhouse.session import concurrently
 from tillhouse.sources.months import month_split, months_of, read_months
 from tillhouse.sources.scratch import Scratch
@@ -28,8 +37,10 @@ from tillhouse.sources.warehouse import SOURCE_BATCH, Release, Stored, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# The release note that holds the time of the last batch loaded.
+# Release notes: the time of the last batch loaded, and a number that changes whenever the facts up
+# to that time do, so that summaries know to start over.
 LOADED_THROUGH = "loaded_through"
+FACT_REVISION = "fact_revision"
 
 # A longer backlog is loaded in several passes, which keeps plans small and failures cheap.
 BATCHES_PER_PASS = 32
@@ -69,17 +80,26 @@ def create_absent_tables(warehouse: Warehouse) -> Release:
 
 
 def load_batches(
-    warehouse: Warehouse, records: DataFrame, settings: LoadSettings = LoadSettings()
+    warehouse: Warehouse,
+    records: DataFrame,
+    settings: LoadSettings = LoadSettings(),
+    source_files: DataFrame | None = None,
 ) -> list[BatchOutcome]:
     """Load cleaned batches, such as those of `batches.feed_batches`. Each replaces bronze.
 
     Running it again with the same batches changes no table, and after a failure it completes what
-    is left. Failed validation is reported in the outcomes and undoes nothing.
+    is left. Failed validation is reported in the outcomes and undoes nothing. `source_files` are
+    entered in the table of loaded files, each together with its batch.
     """
+    create_absent_tables(warehouse)
     with Scratch(warehouse.spark) as scratch:
-        cleaned = records.selectExpr(*BRONZE.columns, "batch_at", "fractional_quantity")
-        create_absent_tables(warehouse)
-        return _load(warehouse, scratch.materialize(cleaned), settings, replace_bronze=True)
+        cleaned = scratch.materialize(
+            records.selectExpr(*BRONZE.columns, "batch_at", "fractional_quantity")
+        )
+        copies = {BRONZE: cleaned}
+        if source_files is not None:
+            copies[LOADED_FILES] = source_files
+        return _load(warehouse, cleaned, settings, copies)
 
 
 def load_staged(
@@ -87,7 +107,7 @@ def load_staged(
 ) -> list[BatchOutcome]:
     """Load the batch that the warehouse's bronze table already holds into the silver tables."""
     records = staged_batch(create_absent_tables(warehouse).read(BRONZE.name))
-    return _load(warehouse, records, settings, replace_bronze=False)
+    return _load(warehouse, records, settings, copies={})
 
 
 def loaded_through(release: Release) -> datetime | None:
@@ -97,12 +117,16 @@ def loaded_through(release: Release) -> datetime | None:
 
 
 def _load(
-    warehouse: Warehouse, records: DataFrame, settings: LoadSettings, replace_bronze: bool
+    warehouse: Warehouse,
+    records: DataFrame,
+    settings: LoadSettings,
+    copies: Mapping[Table, DataFrame],
 ) -> list[BatchOutcome]:
+    """Gate and load the batches. `copies` are rows with a `batch_at` to be stored as they are."""
     due, outcomes = _admit(batch_verdicts(records), loaded_through(warehouse.latest()))
     _report(outcomes)
     for verdicts in batched(due, BATCHES_PER_PASS):
-        loaded = _Pass(warehouse.latest(), records, verdicts, settings).run(replace_bronze)
+        loaded = _Pass(warehouse.latest(), records, verdicts, settings).run(copies)
         _report(loaded)
         outcomes += loaded
     return sorted(outcomes, key=lambda outcome: outcome.batch_at)
@@ -143,17 +167,17 @@ class _Pass:
         self.times = [verdict.batch_at for verdict in due]
         self._time_array = f"array({', '.join(map(instant, self.times))})"
 
-    def run(self, replace_bronze: bool) -> list[BatchOutcome]:
+    def run(self, copies: Mapping[Table, DataFrame]) -> list[BatchOutcome]:
         with Scratch(self.warehouse.spark) as scratch:
-            bronze, lines, branches, (sales, missing_dimension) = concurrently(
+            (sales, missing_dimension), lines, branches, *copied = concurrently(
                 self.warehouse.spark,
-                self.write_bronze if replace_bronze else lambda: None,
+                partial(self.find_new_sales, scratch),
                 self.write_product_lines,
                 self.write_branches,
-                lambda: self.find_new_sales(scratch),
+                *(partial(self.write_copy, table, rows) for table, rows in copies.items()),
             )
             new_facts = self.write_facts(sales, lines, branches)
-        releases = self.publish(bronze, lines, branches, new_facts)
+        releases = self.publish([*copied, lines, branches, new_facts])
 
         quality = self.settings.quality
         validations = validate_releases(releases, quality) if quality else [None] * len(releases)
@@ -169,9 +193,9 @@ class _Pass:
             for number, verdict in enumerate(self.due)
         ]
 
-    def write_bronze(self) -> Stored:
-        rows = self.records.selectExpr(*BRONZE.columns, self._batch("batch_at"))
-        return self.warehouse.write(BRONZE.name, rows)
+    def write_copy(self, table: Table, rows: DataFrame) -> Stored:
+        rows = accepted_records(rows, self.due).selectExpr(*table.columns, self._batch("batch_at"))
+        return self.warehouse.write(table.name, rows)
 
     def write_product_lines(self) -> Stored:
         stored = self.base.read(PRODUCT_LINES.name)
@@ -219,20 +243,18 @@ class _Pass:
         month = month_split(self.record_count // len(self.times))
         return self.warehouse.write(FACTS.name, rows, month)
 
-    def publish(
-        self, bronze: Stored | None, lines: Stored, branches: Stored, new_facts: Stored
-    ) -> list[Release]:
+    def publish(self, written: Sequence[Stored]) -> list[Release]:
         """One release per batch, each changing all tables at once."""
         release, releases = self.base, []
         for number, batch_at in enumerate(self.times):
-            if bronze:
-                release = release.replacing(bronze.of_batch(number))
-            release = (
-                release.appending(lines.of_batch(number))
-                .replacing(branches.of_batch(number))
-                .appending(new_facts.of_batch(number))
-                .publish(**{LOADED_THROUGH: batch_at.isoformat()})
-            )
+            notes = {LOADED_THROUGH: batch_at.isoformat()}
+            if batch_at == loaded_through(release):
+                notes[FACT_REVISION] = release.number
+            for table in written:
+                is_whole = table.name in (BRONZE.name, BRANCHES.name)
+                part = table.of_batch(number)
+                release = release.replacing(part) if is_whole else release.appending(part)
+            release = release.publish(**notes)
             releases.append(release)
         return releases
 

@@ -1,4 +1,4 @@
-"""Changing what has been loaded: corrections, rollback, and the monthly layout of the facts.
+"""Looking after loaded tables: taking them over, corrections, rollback and the monthly layout.
 
 Only the folders that hold affected rows are rewritten. The others pass into the next release.
 """
@@ -8,20 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.amounts import at_four_places
-from tillhouse.functions.times import instant
+from tillhouse.functions.times import from_micros, instant
 from tillhouse.operators.facts import likely_matches
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import first_per_key
-from tillhouse.plans.loading.loader import LOADED_THROUGH, loaded_through
-from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES
+from tillhouse.plans.loading.loader import FACT_REVISION, LOADED_THROUGH, loaded_through
+from tillhouse.schema import BRANCHES, FACTS, LOADED_FILES, PRODUCT_LINES
 from tillhouse.session import concurrently
 from tillhouse.sources.months import SALE_MONTH, compacted, read_months
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Stored, Warehouse
 
-# The release note that changes whenever stored facts do, so that summaries know to start over.
-FACT_REVISION = "fact_revision"
-
 # One row per correction made: the fact, the file it lay in, and its values before and after.
 CORRECTIONS = "fact_corrections"
 
@@ -39,6 +36,25 @@ CORRECTABLE = (
 )
 
 
+def take_over(
+    warehouse: Warehouse, product_lines: DataFrame, branches: DataFrame, facts: DataFrame
+) -> Release:
+    """Start an empty warehouse from existing silver tables. Loads go on from their last one."""
+    release = warehouse.latest()
+    if release.tables:
+        raise FileExistsError(f"{warehouse.root.uri} already holds a warehouse")
+    written = concurrently(
+        warehouse.spark,
+        lambda: warehouse.write(PRODUCT_LINES.name, product_lines),
+        lambda: warehouse.write(BRANCHES.name, branches),
+        lambda: warehouse.write(FACTS.name, facts, SALE_MONTH),
+    )
+    stamps = facts.select("loaded_at").union(branches.select("valid_from"))
+    last = stamps.selectExpr("unix_micros(max(loaded_at))").first()[0]
+    notes = {} if last is None else {LOADED_THROUGH: from_micros(last).isoformat()}
+    return release.replacing(*written).publish(**notes)
+
+
 def merge_corrections(warehouse: Warehouse, records: DataFrame) -> Release:
     """Give each fact the values of the last record with its hash, and log what that changes.
 
@@ -64,7 +80,7 @@ def merge_corrections(warehouse: Warehouse, records: DataFrame) -> Release:
 def roll_back(warehouse: Warehouse, cut: datetime) -> Release:
     """Take out all that was loaded at or after `cut`, and reopen the versions closed since.
 
-    Remaining rows keep their keys, and batches from the cut on can be loaded again.
+    Remaining rows keep their keys, and the batches and files taken out can be loaded again.
     """
     release, at = warehouse.latest(), instant(cut)
 
@@ -89,10 +105,13 @@ def roll_back(warehouse: Warehouse, cut: datetime) -> Release:
         lambda: delete_since(PRODUCT_LINES.name, "created_at"),
         lambda: warehouse.write(BRANCHES.name, versions),
     )
+    undone = release.swapping(*sales).swapping(*lines).replacing(branches)
+    if LOADED_FILES.name in release.tables:
+        undone = undone.swapping(*delete_since(LOADED_FILES.name, "batch_at"))
     notes = {FACT_REVISION: release.number}
     if last := loaded_through(release):
         notes[LOADED_THROUGH] = min(last, cut).isoformat()
-    return release.swapping(*sales).swapping(*lines).replacing(branches).publish(**notes)
+    return undone.publish(**notes)
 
 
 def append_by_month(warehouse: Warehouse, facts: DataFrame) -> Release:

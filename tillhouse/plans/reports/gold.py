@@ -9,7 +9,7 @@ from tillhouse.functions.amounts import amount_count, exact_sum
 from tillhouse.functions.times import year_month
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import roll_up, with_branch_code, with_month
-from tillhouse.plans.loading.maintenance import FACT_REVISION
+from tillhouse.plans.loading.loader import FACT_REVISION
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 

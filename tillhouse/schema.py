@@ -120,6 +120,17 @@ FACTS = Table(
     },
 )
 
+# The landed files that a warehouse has taken in, and the batch of each.
+LOADED_FILES = Table(
+    "loaded_files",
+    {
+        "file_path": "string",
+        "file_bytes": "bigint",
+        "modified_at": "timestamp",
+        "batch_at": "timestamp",
+    },
+)
+
 MIGRATED_BRANCHES = Table("migrated_dim_branch", BRANCHES.types)
 MIGRATED_FACTS = Table("migrated_fact_sales", {**FACTS.types, "txn_date": "string"})
 

@@ -12,6 +12,8 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_totals
 from tillhouse.schema import HEADER_SPELLINGS, RECORD_COLUMNS
 
+RECORDS = "file_path string, is_header boolean, cells array<string>"
+
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf',("{_IN_QUOTES}"(?![^,])|[^,]*+)'
 _QUOTED_CELL = rf'\A"{_IN_QUOTES}"\z'
@@ -23,20 +25,21 @@ def split_records(lines: DataFrame) -> DataFrame:
 
     `lines` must come straight from `landing.read_csv_lines` or its stream, still in file order.
 
-    A line with an odd number of quotes *crosses* into or out of a quoted cell, so the count of such
-    lines tells which lines belong together. One that cannot open a cell, say because its quote is
-    an inch mark, *settles* the matter: no cell is open after it, and the count starts again.
+    Whether a line continues a quoted cell depends on all lines before it, but each can only do one
+    of three things to that state: keep it, as a line without quotes does; turn it over; or *settle*
+    it whatever it was, as one with an inch mark does. So the state is that left by the last line
+    that settles, turned over once for each line since that would close a cell.
     """
     counted = _count_through_files(lines).selectExpr(
-        "*", "(crossings - crosses - settled) % 2 = 1 AS continues"
+        "*", "pmod(closings - closes - settled, 2) = 1 AS continues"
     )
-    stands_alone = "NOT continues AND (crosses = 0 OR settles)"
+    stands_alone = "NOT continues AND opens = 0"
     one_line = counted.where(f"{stands_alone} AND filled = 1").selectExpr(
         "file_path", "filled_lines = 1 AS is_header", "line AS record"
     )
     several_lines = (
         counted.where(f"NOT ({stands_alone})")
-        .groupBy("file_path", *named(stretch="crossings - IF(continues, crosses, 0)"))
+        .groupBy("file_path", *named(stretch="closings - IF(continues, closes, 0)"))
         .agg(
             *named(
                 is_header="min(filled_lines) = 1",
@@ -125,40 +128,41 @@ def conform_records(records: DataFrame, layouts: DataFrame, *keep: str) -> DataF
 
 
 def _count_through_files(lines: DataFrame) -> DataFrame:
-    """Mark each line, and add its file's `crossings` and `filled_lines` up to and including it.
+    """Mark each line, and add its file's `closings` and `filled_lines` up to and including it.
 
-    `settled` is the number of crossings as of the last earlier line that settles. Counting runs
-    within blocks, and each block's final counts are carried to the later ones. Both work on the
-    same shuffle, so the files are opened only once.
+    A line `opens` if it ends inside a quoted cell when it starts outside one, and `closes` if the
+    reverse. `settled` is `closings` as of the last earlier line that settles, plus one if that left
+    a cell open. Counting runs within blocks, and each block's final counts are carried to the later
+    ones. Both work on the same shuffle, so the files are opened only once.
     """
-    block = ["file_path", "block"]
+    block, ends_open = ["file_path", "block"], quoted(_ENDS_IN_OPEN_CELL)
     marked = (
-        lines.selectExpr("*", "monotonically_increasing_id() AS position")
-        .repartition(*block)
-        .selectExpr(
+        lines.selectExpr(
             "*",
-            """(octet_length(line) - octet_length(replace(line, '"'))) % 2 AS crosses""",
-            f"crosses = 1 AND line NOT RLIKE {quoted(_ENDS_IN_OPEN_CELL)} AS settles",
-            r"int(line NOT IN ('', '\r')) AS filled",
+            "monotonically_increasing_id() AS position",
+            f"""int(contains(line, '"') AND line RLIKE {ends_open}) AS opens""",
+            f"""int(contains(line, '"') AND '"' || line NOT RLIKE {ends_open}) AS closes""",
         )
+        .repartition(*block)
+        .selectExpr("*", r"int(line NOT IN ('', '\r')) AS filled")
     )
     within_block = running_totals(
-        marked, [block], ["position"], {"crossings": "crosses", "filled_lines": "filled"}
+        marked, [block], ["position"], {"closings": "closes", "filled_lines": "filled"}
     )
 
     earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     earlier_blocks = f"OVER (PARTITION BY file_path ORDER BY block {earlier})"
     earlier_lines = f"OVER (PARTITION BY file_path, block ORDER BY position {earlier})"
-    last_settled = "max(IF(settles, crossings, NULL))"
+    last_settled = "max(IF(opens <> closes, closings + opens, NULL))"
     carried = (
         within_block.groupBy(*block)
-        .agg(*named(crossed="max(crossings)", filled="max(filled_lines)", settled=last_settled))
-        .selectExpr("*", f"coalesce(sum(crossed) {earlier_blocks}, 0) AS crossed_before")
+        .agg(*named(closed="max(closings)", filled="max(filled_lines)", settled=last_settled))
+        .selectExpr("*", f"coalesce(sum(closed) {earlier_blocks}, 0) AS closed_before")
         .selectExpr(
             *block,
-            "crossed_before",
+            "closed_before",
             f"coalesce(sum(filled) {earlier_blocks}, 0) AS filled_before",
-            f"coalesce(max(crossed_before + settled) {earlier_blocks}, 0) AS settled_before",
+            f"coalesce(max(closed_before + settled) {earlier_blocks}, 0) AS settled_before",
         )
     )
     return (
@@ -166,9 +170,9 @@ def _count_through_files(lines: DataFrame) -> DataFrame:
         .join(carried, block)
         .selectExpr(
             *marked.columns,
-            "crossed_before + crossings AS crossings",
+            "closed_before + closings AS closings",
             "filled_before + filled_lines AS filled_lines",
-            "coalesce(crossed_before + settled, settled_before) AS settled",
+            "coalesce(closed_before + settled, settled_before) AS settled",
         )
     )
 

@@ -9,7 +9,7 @@ import io
 import posixpath
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from urllib.parse import quote
 
@@ -22,6 +22,7 @@ from tillhouse.functions.times import instant
 from tillhouse.session import literal_frame
 from tillhouse.sources.folders import Folder
 
+EXPORT_FOLDER = "substring_index(file_path, '/', 1)"
 IS_CSV = "endswith(file_path, '.csv')"
 # Spark takes a leading underscore or dot for a hidden file, and cannot open a name with a colon.
 HAS_AWKWARD_NAME = "file_path RLIKE '(^|/)[_.]|:[^/]*$'"
@@ -54,14 +55,12 @@ def read_csv_lines(
     one block come in file order.
     """
     root = Folder(spark, landing)
-    if not root.exists():
-        return spark.createDataFrame([], _LINES).limit(0)
     with batched_listing(spark):
         text = spark.read.options(**_TEXT_OPTIONS).text(root.uri)
     text = text.where("_metadata.file_name NOT LIKE '%:%'")
     if changed_since:
         # Some file systems tell Spark the time of a change in whole seconds only.
-        earliest = instant(changed_since.replace(microsecond=0))
+        earliest = instant(changed_since - timedelta(seconds=1))
         text = text.where(f"_metadata.file_modification_time >= {earliest}")
     return _locate(text, root)
 
@@ -95,7 +94,8 @@ def stream_csv_lines(
 ) -> DataFrame:
     """`read_csv_lines` as a stream that takes up each new file once, however old it looks.
 
-    Hidden names are left alone, so an upload can use one until it is complete.
+    Hidden names are left alone, so an upload can use one until it is complete. A file name with a
+    colon stops the stream.
     """
     root = Folder(spark, landing)
     reader = spark.readStream.options(

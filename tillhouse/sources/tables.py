@@ -3,7 +3,7 @@
 A data folder is either a warehouse root or a plain folder with one `<table>.parquet` per table.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schema import LANDING_ARCHIVE, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.landing import unpack_archive
-from tillhouse.sources.months import SALE_MONTH
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 
@@ -46,14 +45,9 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
-def import_tables(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], by_month: Collection[str] = ()
-) -> Release:
-    """Store existing tables, those named in `by_month` by month of sale, and publish them."""
-    writes = [
-        partial(warehouse.write, name, rows, SALE_MONTH if name in by_month else None)
-        for name, rows in tables.items()
-    ]
+def import_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Release:
+    """Store copies of the tables in a warehouse and publish them together."""
+    writes = [partial(warehouse.write, name, rows) for name, rows in tables.items()]
     return warehouse.latest().replacing(*concurrently(warehouse.spark, *writes)).publish()
 
 

@@ -171,8 +171,9 @@ class Warehouse:
             for folder in map(PurePosixPath, table.folders)
             for path in (folder, *folder.parents)
         }
-        unused = [write for write in self.root.glob("[^_]*/*") if write not in needed]
-        for split in self.root.glob("[^_]*/*/*=*") + self.root.glob("[^_]*/*/*=*/*=*"):
+        writes = "*/" + "[0-9a-f]" * 32
+        unused = [write for write in self.root.glob(writes) if write not in needed]
+        for split in self.root.glob(f"{writes}/*=*") + self.root.glob(f"{writes}/*=*/*=*"):
             if split not in needed and str(PurePosixPath(split).parent) in needed:
                 unused.append(split)
         return [self.root / folder for folder in unused]
