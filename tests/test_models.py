@@ -46,6 +46,20 @@ def test_adjusted_ratings_solve_the_ridge_problem(spark, data_dir):
     assert_same_rows(rows_of(jobs.adjusted_ratings(spark, data_dir)), sorted(wanted))
 
 
+def test_effects_are_optimal_also_with_too_many_levels_for_the_direct_solver(spark):
+    sums = spark.range(15_000).selectExpr(
+        "id div 3 AS shop", "id % 7 AS line", "1 + id % 40 AS outcomes", "id % 97 AS outcome_sum"
+    )
+    mean, fitted = effects.fit_effects(sums, {"shop": "shop", "line": "line"})
+    effect, cells = dict(rows_of(fitted, "level", "effect")), sums.toPandas()
+    levels = [f"{trait}:" + cells[trait].astype(str) for trait in ("shop", "line")]
+    expected = mean + sum(level.map(effect) for level in levels)
+    residuals = cells.outcome_sum - cells.outcomes * expected
+    for level in levels:
+        pull = residuals.groupby(level).sum()
+        assert np.allclose(pull, effects.PENALTY * pull.index.map(effect), atol=0.01)
+
+
 @pytest.mark.parametrize(
     ("job", "outcome", "highest", "baseline_trait"),
     [

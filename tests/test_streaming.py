@@ -8,10 +8,12 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import at, frame
 from tests.comparing import assert_matches_sql, rows_of
 from tillhouse.plans.loading.loader import LOADED_THROUGH, LoadSettings
+from tillhouse.plans.reports.standard import KPI_TILES
 from tillhouse.schema import BRANCHES, FACTS, FEED
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Release
 from tillhouse.streaming import loads, monitors, runner, totals
+from tillhouse.streaming.history import EarlierFacts
 from tillhouse.streaming.replay import replay_feed
 
 
@@ -32,6 +34,14 @@ def test_neither_the_cut_nor_compaction_matters(spark, awkward_dir, warehouse, m
     assert_matches_sql(days, awkward_dir, "stream_daily_revenue")
 
 
+def test_searching_only_the_months_of_a_micro_batch_finds_every_resend(spark, data_dir, warehouse):
+    earlier = EarlierFacts(read_table(spark, data_dir, FACTS), match_within_months=True)
+    step = partial(totals.update_dashboard, earlier=earlier)
+    release = replay_feed(read_table(spark, data_dir, FEED), warehouse, step, waves=1)
+    tiles = release.read(totals.DASHBOARD).select(*KPI_TILES)
+    assert_matches_sql(tiles, data_dir, "stream_kpi_dashboard")
+
+
 def run_with_a_crash(spark, warehouse, inbox, step, published_first: bool, note: str) -> Release:
     """Let a stream die at the first release that carries `note`, then start it again."""
     publish = Release.publish

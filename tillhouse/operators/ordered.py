@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
 
-KEY_BLOCK_BITS = 20
+KEY_BLOCK_BITS = 16
 
 
 def key_block(unique_key: str) -> str:
-    """A block number that rises with a unique integer key and covers a million rows at most."""
+    """A block number that rises with a unique integer key and covers 65,536 rows at most."""
     return f"shiftright({unique_key}, {KEY_BLOCK_BITS})"
 
 

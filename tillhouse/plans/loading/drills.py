@@ -18,20 +18,20 @@ class Interruption(RuntimeError):
 class StopsBeforeFacts(Warehouse):
     """Storage that fails once the dimensions are written and the facts are next."""
 
-    def write(self, name: str, rows: DataFrame, month: str | None = None) -> Stored:
+    def write(self, name: str, rows: DataFrame, *layout, **options) -> Stored:
         if name == FACTS.name:
             raise Interruption("stopped after the dimension writes")
-        return super().write(name, rows, month)
+        return super().write(name, rows, *layout, **options)
 
 
 class StopsDuringFacts(Warehouse):
     """Storage that fails with about half of the new facts on disk."""
 
-    def write(self, name: str, rows: DataFrame, month: str | None = None) -> Stored:
+    def write(self, name: str, rows: DataFrame, *layout, **options) -> Stored:
         if name == FACTS.name:
-            super().write(name, rows.where("xxhash64(row_hash) < 0"), month)
+            super().write(name, rows.where("xxhash64(row_hash) < 0"), *layout, **options)
             raise Interruption("stopped during the fact write")
-        return super().write(name, rows, month)
+        return super().write(name, rows, *layout, **options)
 
 
 def attempt_load(warehouse: Warehouse, storage: type[Warehouse] = Warehouse) -> None:

@@ -195,13 +195,13 @@ class _Pass:
 
     def write_copy(self, table: Table, rows: DataFrame) -> Stored:
         rows = accepted_records(rows, self.due).selectExpr(*table.columns, self._batch("batch_at"))
-        return self.warehouse.write(table.name, rows)
+        return self.warehouse.write(table.name, rows, by_batch=True)
 
     def write_product_lines(self) -> Stored:
         stored = self.base.read(PRODUCT_LINES.name)
         added = dimensions.new_members(PRODUCT_LINE, stored, self.records, self.record_count)
         rows = added.selectExpr("*", self._batch("created_at"))
-        return self.warehouse.write(PRODUCT_LINES.name, rows)
+        return self.warehouse.write(PRODUCT_LINES.name, rows, by_batch=True)
 
     def write_branches(self) -> Stored:
         states = dimensions.batch_states(BRANCH, self.records)
@@ -209,7 +209,7 @@ class _Pass:
             BRANCH, self.base.read(BRANCHES.name), states, self.times, self.record_count
         )
         rows = snapshots.selectExpr(*BRANCHES.columns, self._batch("batch_at"))
-        return self.warehouse.write(BRANCHES.name, rows.hint("rebalance", "batch"))
+        return self.warehouse.write(BRANCHES.name, rows.hint("rebalance", "batch"), by_batch=True)
 
     def find_new_sales(self, scratch: Scratch) -> tuple[DataFrame, dict[int, int]]:
         """The records that become facts, and how many dated ones per batch miss a dimension."""
@@ -241,7 +241,7 @@ class _Pass:
             snapshots,
         ).selectExpr(*FACTS.columns, self._batch("batch_at"))
         month = month_split(self.record_count // len(self.times))
-        return self.warehouse.write(FACTS.name, rows, month)
+        return self.warehouse.write(FACTS.name, rows, month, by_batch=True)
 
     def publish(self, written: Sequence[Stored]) -> list[Release]:
         """One release per batch, each changing all tables at once."""

@@ -83,8 +83,10 @@ def append_facts(
 
 
 def report_missing_dimensions(resolved: DataFrame) -> None:
-    if missing := resolved.where(facts.MISSES_DIMENSION).count():
-        logger.warning("%d dated records skipped for a missing dimension", missing)
+    """Log how many dated rows of `facts.resolve_keys` lack a product line or a branch."""
+    missing = resolved.where(facts.MISSES_DIMENSION).count()
+    level = logging.WARNING if missing else logging.INFO
+    logger.log(level, "%d dated records skipped for a missing dimension", missing)
 
 
 def _store_branches(

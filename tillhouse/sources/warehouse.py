@@ -142,15 +142,17 @@ class Warehouse:
             return read_export(self.spark, locations, stored.ddl)
         return self.spark.read.schema(stored.ddl).parquet(*locations)
 
-    def write(self, name: str, rows: DataFrame, month: str | None = None) -> Stored:
+    def write(
+        self, name: str, rows: DataFrame, month: str | None = None, by_batch: bool = False
+    ) -> Stored:
         """Write rows for a table without publishing them.
 
-        A column called `batch` is not stored but splits the rows into folders that can be
-        published one by one. So does the SQL expression `month`. Months are rebalanced first, so
+        With `by_batch`, the column `batch` is not stored but splits the rows into folders that can
+        be published one by one. So does the SQL expression `month`. Months are rebalanced first, so
         that a busy one is written by many tasks and a quiet one by one.
         """
-        folder, ddl = _new_folder(name), _ddl(rows)
-        splits = ["batch"] if "batch" in rows.columns else []
+        splits = ["batch"] if by_batch else []
+        folder, ddl = _new_folder(name), _ddl(rows, leave_out=splits)
         if month:
             splits.append("month")
             rows = rows.selectExpr("*", f"{month} AS month").hint("rebalance", *splits)
@@ -192,5 +194,5 @@ def _new_folder(table: str) -> str:
     return f"{table}/{uuid.uuid4().hex}"
 
 
-def _ddl(rows: DataFrame) -> str:
-    return ", ".join(f"{column} {kind}" for column, kind in rows.dtypes if column != "batch")
+def _ddl(rows: DataFrame, leave_out: Collection[str] = ()) -> str:
+    return ", ".join(f"{column} {kind}" for column, kind in rows.dtypes if column not in leave_out)
