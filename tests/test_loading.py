@@ -158,6 +158,15 @@ def test_tables_taken_over_admit_no_batch_older_than_their_last_load(spark, ware
     assert outcome.status == "skipped"
 
 
+def test_a_resend_that_differs_beyond_four_places_is_applied_but_no_correction(spark, warehouse):
+    resent = batches(spark, {"rating": "7.00001"})
+    stored = frame(spark, FACTS, {"row_hash": resent.first().row_hash})
+    import_tables(warehouse, {FACTS.name: stored})
+    release = maintenance.merge_corrections(warehouse, resent)
+    assert rows_of(release.read(FACTS.name), "rating") == [(7.00001,)]
+    assert rows_of(release.read(maintenance.CORRECTIONS), "corrected") == [(False,)]
+
+
 def test_conflicting_cities_leave_the_dimension_alone(spark, warehouse):
     before = import_tables(warehouse, {BRANCHES.name: frame(spark, BRANCHES, {})})
     batch = staged_batch(frame(spark, BRONZE, {"city": "X"}, {"city": "Y"}, {"branch": "New"}))

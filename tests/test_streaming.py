@@ -5,16 +5,17 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import at, frame
+from tests.builders import HEADER, at, frame
 from tests.comparing import assert_matches_sql, rows_of
 from tillhouse.plans.loading.loader import LOADED_THROUGH, LoadSettings
 from tillhouse.plans.reports.standard import KPI_TILES
-from tillhouse.schema import BRANCHES, FACTS, FEED
+from tillhouse.schema import BRANCHES, FACTS, FEED, LANDING_ARCHIVE
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Release
 from tillhouse.streaming import loads, monitors, runner, totals
 from tillhouse.streaming.history import EarlierFacts
-from tillhouse.streaming.replay import replay_feed
+from tillhouse.streaming.raw_history import RAW_HISTORY
+from tillhouse.streaming.replay import replay_feed, replay_landing
 
 
 @pytest.mark.parametrize("waves", [1, 4])
@@ -42,6 +43,16 @@ def test_searching_only_the_months_of_a_micro_batch_finds_every_resend(spark, da
     assert_matches_sql(tiles, data_dir, "stream_kpi_dashboard")
 
 
+def test_the_raw_history_takes_in_files_that_the_stream_cannot_see(spark, warehouse, caplog):
+    readable = ["_b/sales.csv", "_c=1/sales.csv", "a/.copy.csv", "a/sales 10:30.csv", "a/sales.csv"]
+    texts = {**dict.fromkeys(readable, HEADER + "\nI-1"), "a/empty.csv": "", "a/bad.csv": "City"}
+    archive = [{"file_path": path, "file_text": text} for path, text in texts.items()]
+    release = replay_landing(frame(spark, LANDING_ARCHIVE, *archive), warehouse)
+    assert rows_of(release.read(RAW_HISTORY.name), "file_path") == [(path,) for path in readable]
+    assert caplog.text.count("a/empty.csv: no header") == 1
+    assert caplog.text.count("a/bad.csv: missing columns") == 1
+
+
 def run_with_a_crash(spark, warehouse, inbox, step, published_first: bool, note: str) -> Release:
     """Let a stream die at the first release that carries `note`, then start it again."""
     publish = Release.publish

@@ -12,6 +12,7 @@ from tillhouse.functions.times import instant, month_start, year_month
 from tillhouse.operators import dimensions
 from tillhouse.operators.batches import feed_batches, staged_batch
 from tillhouse.operators.facts import LOADABLE, resolve_keys
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import describe_sales
 from tillhouse.plans.loading import accounting, drills, maintenance, steps
 from tillhouse.plans.loading.from_landing import load_landing
@@ -184,17 +185,13 @@ def fact_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections in resent records to the stored facts, and flag those changed."""
     warehouse = working_copy(spark, data_dir, FACTS)
     release = maintenance.merge_corrections(warehouse, _feed(spark, data_dir))
-    corrections = release.read(maintenance.CORRECTIONS).select("sales_key", "record_id")
-    return (
-        release.read(FACTS.name)
-        .join(corrections, "sales_key", "left")
-        .selectExpr(
-            "sales_key",
-            "row_hash",
-            "total",
-            *maintenance.CORRECTABLE,
-            "record_id IS NOT NULL AS corrected",
-        )
+    corrections = release.read(maintenance.CORRECTIONS).select("sales_key", "corrected")
+    return lookup(release.read(FACTS.name), corrections, "sales_key", "left").selectExpr(
+        "sales_key",
+        "row_hash",
+        "total",
+        *maintenance.CORRECTABLE,
+        "coalesce(corrected, false) AS corrected",
     )
 
 

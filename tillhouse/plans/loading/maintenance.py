@@ -19,7 +19,8 @@ from tillhouse.sources.months import SALE_MONTH, compacted, read_months
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Stored, Warehouse
 
-# One row per correction made: the fact, the file it lay in, and its values before and after.
+# One row per fact changed: the file it lay in, its values before and after, and `corrected`, which
+# is false if they differ only beyond four decimal places.
 CORRECTIONS = "fact_corrections"
 
 # What a resent record can change while its hash stays the same.
@@ -141,11 +142,12 @@ def _corrections(facts: DataFrame, records: DataFrame, scratch: Scratch) -> Data
     stored = facts.selectExpr(
         "sales_key", "row_hash", f"{values} AS before", "input_file_name() AS file"
     )
+    differs = f"{_comparable('before')} IS DISTINCT FROM {_comparable('after')}"
     return (
         likely_matches(stored, latest, latest.count())
         .join(latest, "row_hash")
-        .where(f"{_comparable('before')} IS DISTINCT FROM {_comparable('after')}")
-        .select("sales_key", "record_id", "file", "before", "after")
+        .where("before IS DISTINCT FROM after")
+        .selectExpr("sales_key", "record_id", "file", "before", "after", f"{differs} AS corrected")
     )
 
 

@@ -9,6 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named, rules
+from tillhouse.operators.joins import lookup
 from tillhouse.schema import BRANCHES, BRONZE, FACTS, PRODUCT_LINES, WAREHOUSE_TABLES
 from tillhouse.session import concurrently, literal_frame
 from tillhouse.sources.warehouse import Release
@@ -239,7 +240,7 @@ def _duplicate_hash_counts(facts: DataFrame) -> list:
     suspects = hashes.groupBy("mark").count().where("count > 1")
     if not suspects.count():
         return []
-    copies = _per_state(hashes.join(suspects, "mark", "left_semi")).groupBy("state", "row_hash")
+    copies = _per_state(lookup(hashes, suspects, "mark", "left_semi")).groupBy("state", "row_hash")
     return _tally(copies.count(), duplicate_hashes="count_if(count > 1)").collect()
 
 

@@ -13,6 +13,7 @@ from tillhouse.operators.ordered import running_totals
 from tillhouse.schema import HEADER_SPELLINGS, RECORD_COLUMNS
 
 RECORDS = "file_path string, is_header boolean, cells array<string>"
+NO_HEADER = "no header"
 
 _IN_QUOTES = r'(?:[^"]++|"")*+'
 _CELL = rf',("{_IN_QUOTES}"(?![^,])|[^,]*+)'
@@ -107,8 +108,8 @@ def describe_layouts(records: DataFrame, files: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "*",
-            """nullif(concat_ws('; ',
-                IF(header_cells = 0, 'no header', NULL),
+            f"""nullif(concat_ws('; ',
+                IF(header_cells = 0, '{NO_HEADER}', NULL),
                 'missing columns ' || nullif(missing_columns, ''),
                 'doubled columns ' || nullif(doubled_columns, ''),
                 nullif(long_records, 0) || ' records longer than the header'), '') AS reason""",

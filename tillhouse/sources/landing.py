@@ -30,6 +30,7 @@ HAS_AWKWARD_NAME = "file_path RLIKE '(^|/)[_.]|:[^/]*$'"
 _ENTRIES = "file_path string, is_file boolean, file_bytes bigint, modified_at timestamp"
 _LINES = "file_path string, block bigint, line string"
 _BLOCK_BYTES = 16 * 1024 * 1024
+_OPENABLE = "_metadata.file_name NOT LIKE '%:%'"
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
@@ -56,8 +57,7 @@ def read_csv_lines(
     """
     root = Folder(spark, landing)
     with batched_listing(spark):
-        text = spark.read.options(**_TEXT_OPTIONS).text(root.uri)
-    text = text.where("_metadata.file_name NOT LIKE '%:%'")
+        text = spark.read.options(**_TEXT_OPTIONS).text(root.uri).where(_OPENABLE)
     if changed_since:
         # Some file systems tell Spark the time of a change in whole seconds only.
         earliest = instant(changed_since - timedelta(seconds=1))
@@ -94,14 +94,14 @@ def stream_csv_lines(
 ) -> DataFrame:
     """`read_csv_lines` as a stream that takes up each new file once, however old it looks.
 
-    Hidden names are left alone, so an upload can use one until it is complete. A file name with a
-    colon stops the stream.
+    Files with an awkward name are left out.
     """
     root = Folder(spark, landing)
     reader = spark.readStream.options(
         **_TEXT_OPTIONS, maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d"
     )
-    return _locate(reader.text(root.uri), root)
+    lines = _locate(reader.text(root.uri).where(_OPENABLE), root)
+    return lines.where(f"NOT {HAS_AWKWARD_NAME}")
 
 
 @contextmanager

@@ -11,9 +11,10 @@ from tillhouse.functions.amounts import exact_sum
 from tillhouse.plans.reports.standard import KPI_TILES
 from tillhouse.schema import BRANCHES, FACTS, FEED, LANDING_ARCHIVE, SILVER_TABLES
 from tillhouse.sources.tables import read_table, read_tables, scratch_warehouse, working_copy
-from tillhouse.sources.warehouse import Release, Stored
+from tillhouse.sources.warehouse import Release
 from tillhouse.streaming import loads, monitors, totals
 from tillhouse.streaming.history import EarlierFacts
+from tillhouse.streaming.raw_history import RAW_HISTORY
 from tillhouse.streaming.replay import replay_feed, replay_landing
 from tillhouse.streaming.runner import Step
 
@@ -22,12 +23,10 @@ _REVENUE = f"double({exact_sum('total')})"
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add each landing CSV file's records to the raw history once; return figures per file."""
-    warehouse, history = scratch_warehouse(spark), loads.RAW_HISTORY
-    warehouse.latest().replacing(Stored(history.name, history.ddl)).publish()
     archive = read_table(spark, data_dir, LANDING_ARCHIVE)
     return (
-        replay_landing(archive, warehouse, loads.append_landed_files)
-        .read(history.name)
+        replay_landing(archive, scratch_warehouse(spark))
+        .read(RAW_HISTORY.name)
         .groupBy("file_path")
         .agg(
             *named(

@@ -1,37 +1,21 @@
-"""Streaming steps that load records: into a raw history, the whole warehouse, or the facts."""
+"""Streaming steps that load records: as whole deliveries, or one by one into facts."""
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import facts
 from tillhouse.operators.batches import feed_batches
 from tillhouse.operators.cleaning import clean_records
-from tillhouse.plans.ingest.landing import report_unreadable, typed_records
 from tillhouse.plans.loading.loader import LoadSettings, load_batches
-from tillhouse.schema import FACTS, RECORD_TYPES, Table
-from tillhouse.sources.csv_records import describe_layouts, split_records
+from tillhouse.schema import FACTS
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release
 from tillhouse.streaming.history import EarlierFacts, record_first_arrivals
 
-RAW_HISTORY = Table("bronze_history", {"file_path": "string", "row_hash": "string", **RECORD_TYPES})
 STREAMED_FACTS = "streamed_facts"
 
 _FACT_VALUES = [column for column in FACTS.columns if column not in ("sales_key", "row_hash")]
 
 
-def append_landed_files(lines: DataFrame, release: Release, scratch: Scratch) -> Release:
-    """Add the records of newly landed CSV files to the raw history, and report unreadable files.
-
-    A file without any text gives the stream nothing to see, so it is not reported.
-    """
-    records = scratch.materialize(split_records(lines))
-    files = records.where("is_header").select("file_path")
-    layouts = scratch.materialize(describe_layouts(records, files))
-    report_unreadable(layouts)
-    written = release.warehouse.write(RAW_HISTORY.name, typed_records(records, layouts))
-    return release.appending(written)
-
-
 def load_deliveries(
     feed: DataFrame, release: Release, _scratch: Scratch, settings: LoadSettings = LoadSettings()
 ) -> Release:

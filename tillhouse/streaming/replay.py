@@ -12,7 +12,7 @@ from tillhouse.sources.folders import Folder
 from tillhouse.sources.landing import batched_listing, stream_csv_lines, unpack_archive
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
-from tillhouse.streaming import runner
+from tillhouse.streaming import raw_history, runner
 
 
 def replay_feed(
@@ -32,18 +32,17 @@ def replay_feed(
     return warehouse.latest()
 
 
-def replay_landing(
-    archive: DataFrame, warehouse: Warehouse, step: runner.Step, waves: int = 2
-) -> Release:
-    """Let archived files land in order of delivery, and stream their lines through `step`."""
+def replay_landing(archive: DataFrame, warehouse: Warehouse, waves: int = 2) -> Release:
+    """Let archived files land in order of delivery, and stream them into the raw history."""
     with Scratch(warehouse.spark) as scratch, batched_listing(warehouse.spark):
         landing = Folder(warehouse.spark, scratch / "landing")
         landing.create()
         for wave in _waves(archive, waves, whole_deliveries=True):
             unpack_archive(wave, landing.uri)
             stream = stream_csv_lines(warehouse.spark, landing.uri)
-            runner.start("landing_replay", stream, warehouse, step).awaitTermination()
-    return warehouse.latest()
+            query = runner.start("landing_replay", stream, warehouse, raw_history.append_new_files)
+            query.awaitTermination()
+        return raw_history.sweep(warehouse, landing.uri)
 
 
 def _waves(rows: DataFrame, count: int, whole_deliveries: bool) -> list[DataFrame]:
@@ -53,10 +52,13 @@ def _waves(rows: DataFrame, count: int, whole_deliveries: bool) -> list[DataFram
     shares = f"array({', '.join(str(wave / count) for wave in range(1, count))})"
     order = ["unix_micros(delivered_at)"] + ([] if whole_deliveries else ["record_id"])
     estimates = [f"percentile_approx({key}, {shares}, 100)" for key in order]
-    quantiles = rows.selectExpr(*estimates).first()
-    if quantiles[0] is None:
+    last, times, *record_ids = rows.selectExpr(f"max({order[0]})", *estimates).first()
+    if last is None:
         return [rows]
-    reached = [_arrived_by(*cut) for cut in zip(*quantiles)]
+    if whole_deliveries:
+        # The last delivery is left for the last wave, however large it is.
+        times = [min(micros, last - 1) for micros in times]
+    reached = [_arrived_by(*cut) for cut in zip(times, *record_ids)]
     return [
         rows.where(f"NOT ({earlier}) AND ({through})")
         for earlier, through in pairwise(["false", *reached, "true"])
