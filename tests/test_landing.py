@@ -8,14 +8,15 @@ import pytest
 
 from tests.builders import HEADER, csv_line, frame, write_files
 from tests.comparing import rows_of
+from tillhouse.operators.csv_records import split_records
 from tillhouse.plans.ingest.landing import read_csv_file, read_landing
 from tillhouse.schema import LANDING_ARCHIVE
-from tillhouse.sources.csv_records import split_records
 from tillhouse.sources.landing import list_files, read_csv_lines, unpack_archive
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_survive_being_cut_between_tasks(spark, configure, tmp_path, line_end):
+def test_records_survive_being_cut_between_tasks(spark, configure, monkeypatch, tmp_path, line_end):
+    monkeypatch.setattr("tillhouse.operators.ordered.KEY_BLOCK_BITS", 2)
     chance = random.Random(8)
     pieces = ["a", "é", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "x" * 40]
     cells = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(500)]

@@ -128,6 +128,8 @@ def test_all_files_of_a_landing_folder_can_be_loaded(spark, warehouse, tmp_path,
     options = {"pick": "all", "date_formats": ["d.M.yyyy"], "settings": UNCHECKED}
     load_landing(spark, landing, warehouse.root.uri, **options)
     assert rows_of(warehouse.latest().read(FACTS.name), "invoice_id") == [("I-1",), ("I-2",)]
+    files = warehouse.latest().read("loaded_files")
+    assert rows_of(files.where("reason IS NOT NULL"), "file_path") == [("b/bad.csv",)]
     assert "b/bad.csv is unreadable: missing columns branch,city" in caplog.text
 
 

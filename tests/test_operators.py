@@ -86,5 +86,5 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
 
     table = pa.table(list(zip(*links)), names=["node", "other"])
     with Scratch(spark) as scratch:
-        found = rows_of(connected_components(spark.createDataFrame(table), scratch))
+        found = rows_of(connected_components(spark.createDataFrame(table), scratch.materialize))
     assert found == sorted((node, min(all_)) for node, all_ in groups.items() if node != min(all_))

@@ -20,7 +20,7 @@ from tillhouse.streaming.replay import replay_feed, replay_landing
 
 @pytest.mark.parametrize("waves", [1, 4])
 def test_neither_the_cut_nor_compaction_matters(spark, awkward_dir, warehouse, monkeypatch, waves):
-    monkeypatch.setattr(runner, "MAX_LOOSE_FOLDERS", 3)
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
     branches = read_table(spark, awkward_dir, BRANCHES)
 
     def both(batch, release, scratch):

@@ -4,23 +4,26 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 chains shrink geometrically, and the number of links never grows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.sources.scratch import Scratch
 
 
-def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    links: DataFrame, materialize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """From links (`node`, `other`), each linked `node` with the `root`, its component's lowest.
 
-    Roots themselves have no row.
+    Roots themselves have no row. `materialize` cuts the lineage after each step.
     """
     downward = links.where("node <> other").selectExpr(
         "greatest(node, other) AS node", "least(node, other) AS other"
     )
-    links = scratch.materialize(downward.distinct())
+    links = materialize(downward.distinct())
     while not _only_stars(links):
-        links = scratch.materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)))
     return links.withColumnRenamed("other", "root")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions import named, quoted
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import running_totals
+from tillhouse.operators.ordered import key_block, running_totals
 from tillhouse.schema import HEADER_SPELLINGS, RECORD_COLUMNS
 
 RECORDS = "file_path string, is_header boolean, cells array<string>"
@@ -133,8 +133,9 @@ def _count_through_files(lines: DataFrame) -> DataFrame:
 
     A line `opens` if it ends inside a quoted cell when it starts outside one, and `closes` if the
     reverse. `settled` is `closings` as of the last earlier line that settles, plus one if that left
-    a cell open. Counting runs within blocks, and each block's final counts are carried to the later
-    ones. Both work on the same shuffle, so the files are opened only once.
+    a cell open. Counting runs within blocks, cut down to a bounded number of lines, and each one's
+    final counts are carried to the later ones. Both work on the same shuffle, so the files are
+    opened only once.
     """
     block, ends_open = ["file_path", "block"], quoted(_ENDS_IN_OPEN_CELL)
     marked = (
@@ -144,6 +145,7 @@ def _count_through_files(lines: DataFrame) -> DataFrame:
             f"""int(contains(line, '"') AND line RLIKE {ends_open}) AS opens""",
             f"""int(contains(line, '"') AND '"' || line NOT RLIKE {ends_open}) AS closes""",
         )
+        .selectExpr("* EXCEPT (block)", f"struct(block, {key_block('position')}) AS block")
         .repartition(*block)
         .selectExpr("*", r"int(line NOT IN ('', '\r')) AS filled")
     )

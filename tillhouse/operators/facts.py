@@ -7,7 +7,6 @@ from tillhouse.functions import all_present, named
 from tillhouse.operators.dimensions import BRANCH, current_versions
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.keys import assign_keys
-from tillhouse.sources.scratch import Scratch
 
 # Conditions on the rows of `resolve_keys`.
 LOADABLE = all_present("txn_date", "product_line_key", "branch_key")
@@ -31,14 +30,13 @@ def resolve_keys(records: DataFrame, product_lines: DataFrame, branches: DataFra
     return lookup(with_line, current, [*per, "branch"], "left")
 
 
-def with_loadability(records: DataFrame, branches: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add `loadable`: whether a record can be a fact once its batch has updated the dimensions.
+def known_branches(records: DataFrame, branches: DataFrame) -> DataFrame:
+    """From when each `branch` has a current version, if the records' batches are loaded.
 
-    Also adds `branch_known`, the part of that which concerns the branch, and the `first_city` that
-    any of the batches gives the branch, with that batch's time as `first_city_at`.
+    It is either `on_file` already, or gets its `first_city` from the batch of `first_city_at`.
     """
     on_file = branches.selectExpr("branch_code AS branch", "is_current = 1 AS on_file")
-    known = scratch.materialize(
+    return (
         records.where("city IS NOT NULL")
         .select("branch", "city", "batch_at")
         .distinct()
@@ -52,6 +50,14 @@ def with_loadability(records: DataFrame, branches: DataFrame, scratch: Scratch)
             )
         )
     )
+
+
+def with_loadability(records: DataFrame, known: DataFrame) -> DataFrame:
+    """Add `loadable`: whether a record will be `LOADABLE` once its batch is in the dimensions.
+
+    Also adds `branch_known`, the part of that which concerns the branch, and the first city from
+    `known`, which is `known_branches`. None of this has to wait for the dimensions to be written.
+    """
     return lookup(records, known, "branch", "left").selectExpr(
         "* EXCEPT (on_file)",
         "coalesce(on_file OR first_city_at <= batch_at, false) AS branch_known",

@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import named
 from tillhouse.functions.times import from_micros
 from tillhouse.operators.cleaning import clean_records
+from tillhouse.operators.csv_records import (
+    RECORDS,
+    conform_records,
+    describe_layouts,
+    split_records,
+)
 from tillhouse.schema import RECORD_COLUMNS
 from tillhouse.session import literal_frame
-from tillhouse.sources.csv_records import RECORDS, conform_records, describe_layouts, split_records
 from tillhouse.sources.landing import (
     EXPORT_FOLDER,
     HAS_AWKWARD_NAME,

@@ -55,7 +55,8 @@ def run_ledger(
 
     states = dimensions.batch_states(BRANCH, accepted)
     opened = dimensions.timeline(BRANCH, branches, states).where("opened_at IS NOT NULL")
-    judged = facts.with_loadability(accepted, branches, scratch)
+    known = scratch.materialize(facts.known_branches(accepted, branches))
+    judged = facts.with_loadability(accepted, known)
     record_count = sum(verdict.record_count for verdict in verdicts if verdict.accepted)
     first_loads = (
         facts.without_known_hashes(judged.where("loadable"), stored_facts, record_count)
@@ -119,10 +120,11 @@ def hold_for_unknown_branches(
     """
     on_file = branches.where("is_current = 1").selectExpr("branch_code AS branch")
     accepted = accepted_records(records, batch_verdicts(records))
-    newcomers = lookup(accepted, on_file, "branch", "left_anti")
     with Scratch(warehouse.spark) as scratch:
+        newcomers = scratch.materialize(lookup(accepted, on_file, "branch", "left_anti"))
+        known = scratch.materialize(facts.known_branches(newcomers, branches))
         held = (
-            facts.with_loadability(scratch.materialize(newcomers), branches, scratch)
+            facts.with_loadability(newcomers, known)
             .where(f"NOT branch_known AND {all_present('txn_date', 'product_line', 'branch')}")
             .selectExpr(
                 "record_id",

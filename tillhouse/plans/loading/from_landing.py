@@ -9,17 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.times import instant
 from tillhouse.operators.cleaning import clean_records
+from tillhouse.operators.csv_records import conform_records, describe_layouts
 from tillhouse.plans.ingest.landing import pick_files, read_records
 from tillhouse.plans.loading.loader import BatchOutcome, LoadSettings, load_batches, loaded_through
 from tillhouse.schema import LOADED_FILES
-from tillhouse.sources.csv_records import conform_records, describe_layouts
 from tillhouse.sources.landing import EXPORT_FOLDER, IS_CSV, list_files
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A file that has been loaded counts as new again once any of these changes.
+# A file that has been dealt with counts as new again once any of these changes.
 _FILE_IDENTITY = ["file_path", "file_bytes", "modified_at"]
 
 
@@ -61,10 +61,10 @@ def load_landing(
         layouts = scratch.materialize(describe_layouts(records, due))
         _report_skipped(layouts)
 
-        taken = layouts.where("readable AND batch_at IS NOT NULL")
-        raw = conform_records(records, taken, "batch_at")
+        timed = layouts.where("file_path IS NOT NULL AND batch_at IS NOT NULL")
+        raw = conform_records(records, timed, "batch_at")
         batches = clean_records(raw, date_formats).selectExpr("*", "batch_at AS extracted_at")
-        return load_batches(warehouse, batches, settings, source_files=taken)
+        return load_batches(warehouse, batches, settings, source_files=timed)
 
 
 def _choose(files: DataFrame, pick: str) -> DataFrame:

@@ -8,7 +8,7 @@ same states as if the batches had been loaded one by one, and nothing at all of
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from itertools import batched
@@ -50,9 +50,10 @@ BATCHES_PER_PASS = 32
 class LoadSettings:
     """`quality` configures the validation of each load; None skips it.
 
-    With `match_within_months`, a hash is looked for only in the months of sale that the batches
-    touch. That saves reading most of a large fact table. It is right as long as each stored hash
-    was computed from the date stored with it, as it is for all records cleaned by this library.
+    With `match_within_months`, a load reads only the months of sale that its batches touch: hashes
+    are looked for there, and only the facts there are validated. That saves reading most of a large
+    table. It is right as long as each stored hash was computed from the date stored with it, as it
+    is for all records cleaned by this library.
     """
 
     quality: QualitySettings | None = QualitySettings()
@@ -116,6 +117,20 @@ def loaded_through(release: Release) -> datetime | None:
     return datetime.fromisoformat(noted) if noted else None
 
 
+def newest_facts(release: Release) -> DataFrame:
+    """Some of the facts, among them the one with the largest key.
+
+    The last folder written gives a lower bound for that key, with which Parquet's statistics rule
+    out nearly all other files unread.
+    """
+    table, rows = release.tables[FACTS.name], release.read(FACTS.name)
+    if len(table.folders) < 2:
+        return rows
+    last_written = release.warehouse.read(replace(table, folders=table.folders[-1:]))
+    bound = last_written.selectExpr("max(sales_key)").first()[0]
+    return rows if bound is None else rows.where(f"sales_key >= {bound}")
+
+
 def _load(
     warehouse: Warehouse,
     records: DataFrame,
@@ -165,6 +180,7 @@ class _Pass:
         self.records = accepted_records(records, due)
         self.record_count = sum(verdict.record_count for verdict in due)
         self.times = [verdict.batch_at for verdict in due]
+        self.months = months_of(self.records) if settings.match_within_months else None
         self._time_array = f"array({', '.join(map(instant, self.times))})"
 
     def run(self, copies: Mapping[Table, DataFrame]) -> list[BatchOutcome]:
@@ -179,8 +195,9 @@ class _Pass:
             new_facts = self.write_facts(sales, lines, branches)
         releases = self.publish([*copied, lines, branches, new_facts])
 
-        quality = self.settings.quality
-        validations = validate_releases(releases, quality) if quality else [None] * len(releases)
+        validations = [None] * len(releases)
+        if self.settings.quality:
+            validations = validate_releases(releases, self.settings.quality, self.months)
         return [
             BatchOutcome(
                 verdict.batch_at,
@@ -213,12 +230,13 @@ class _Pass:
 
     def find_new_sales(self, scratch: Scratch) -> tuple[DataFrame, dict[int, int]]:
         """The records that become facts, and how many dated ones per batch miss a dimension."""
-        judged = facts.with_loadability(self.records, self.base.read(BRANCHES.name), scratch)
-        if self.settings.match_within_months:
-            known = read_months(self.base, FACTS.name, months_of(self.records))
+        known = facts.known_branches(self.records, self.base.read(BRANCHES.name))
+        judged = facts.with_loadability(self.records, scratch.materialize(known))
+        if self.months is None:
+            stored = self.base.read(FACTS.name)
         else:
-            known = self.base.read(FACTS.name)
-        sales = facts.without_known_hashes(judged.where("loadable"), known, self.record_count)
+            stored = read_months(self.base, FACTS.name, self.months)
+        sales = facts.without_known_hashes(judged.where("loadable"), stored, self.record_count)
         if len(self.times) > 1:
             sales = first_per_key(sales, ["row_hash"], ["batch_at"])
 
@@ -236,7 +254,7 @@ class _Pass:
             "*", f"{self._time_array}[{SOURCE_BATCH}] AS batch_at"
         )
         rows = facts.resolve_keys(
-            facts.number_sales(sales, self.base.read(FACTS.name)),
+            facts.number_sales(sales, newest_facts(self.base)),
             self.base.appending(lines).read(PRODUCT_LINES.name),
             snapshots,
         ).selectExpr(*FACTS.columns, self._batch("batch_at"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.operators import dimensions, facts
 from tillhouse.operators.batches import accepted_records, batch_verdicts, conflicting_branches
 from tillhouse.operators.dimensions import BRANCH, PRODUCT_LINE
+from tillhouse.plans.loading.loader import FACT_REVISION, newest_facts
 from tillhouse.schema import BRANCHES, BRONZE, FACTS, PRODUCT_LINES
 from tillhouse.session import concurrently
 from tillhouse.sources.months import month_split
@@ -77,9 +78,9 @@ def append_facts(
             lambda: scratch.materialize(loadable),
             lambda: report_missing_dimensions(facts.resolve_keys(batch, product_lines, branches)),
         )
-        rows = facts.number_sales(sales, stored).selectExpr(*FACTS.columns)
+        rows = facts.number_sales(sales, newest_facts(release)).selectExpr(*FACTS.columns)
         written = warehouse.write(FACTS.name, rows, month_split(record_count))
-    return release.appending(written).publish()
+    return release.appending(written).publish(**{FACT_REVISION: release.number})
 
 
 def report_missing_dimensions(resolved: DataFrame) -> None:

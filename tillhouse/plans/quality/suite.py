@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
@@ -120,12 +120,17 @@ def validate(
 
 
 def validate_releases(
-    releases: Sequence[Release], settings: QualitySettings = QualitySettings()
+    releases: Sequence[Release],
+    settings: QualitySettings = QualitySettings(),
+    months: Collection[str] | None = None,
 ) -> list[Validation]:
     """Validate each of a run of consecutive releases, reading the folders they share only once.
 
-    Ten loads in a row thus cost one pass over the fact table and not ten.
+    Ten loads in a row thus cost one pass over the fact table and not ten. If `months` are given,
+    the fact folders of all other months are left out, also of the row count.
     """
+    if months is not None:
+        releases = [one.replacing(one.tables[FACTS.name].touching(months)) for one in releases]
     names = [table.name for table in WAREHOUSE_TABLES]
     listings = [partial(_read_across, releases, name) for name in names]
     spans = dict(zip(names, concurrently(releases[0].warehouse.spark, *listings)))

@@ -120,7 +120,7 @@ FACTS = Table(
     },
 )
 
-# The landed files that a warehouse has taken in, and the batch of each.
+# The landed files that a warehouse has dealt with: the batch of each, and why if unreadable.
 LOADED_FILES = Table(
     "loaded_files",
     {
@@ -128,6 +128,7 @@ LOADED_FILES = Table(
         "file_bytes": "bigint",
         "modified_at": "timestamp",
         "batch_at": "timestamp",
+        "reason": "string",
     },
 )
 

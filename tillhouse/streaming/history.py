@@ -9,7 +9,7 @@ from tillhouse.operators.facts import without_known_hashes
 from tillhouse.operators.ordered import first_per_key
 from tillhouse.sources.months import SALE_MONTH, month_split, read_months, within_months
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Release, Stored
+from tillhouse.sources.warehouse import Release, Stored, Warehouse
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def record_first_arrivals(
     """
     firsts = first_per_key(records, ["row_hash"], [arrived_at, "record_id"])
     if history not in release.tables and earlier is None:
-        return release.warehouse.write(history, firsts)
+        return _begin_history(release.warehouse, history, firsts)
 
     firsts = scratch.materialize(firsts)
     per_month = dict(firsts.selectExpr(f"{SALE_MONTH} AS month").groupBy("month").count().collect())
@@ -53,3 +53,11 @@ def record_first_arrivals(
     hashes = reduce(DataFrame.union, (rows.select("row_hash") for rows in known))
     fresh = without_known_hashes(firsts, hashes, count).selectExpr(*records.columns)
     return release.warehouse.write(history, fresh, month_split(count))
+
+
+def _begin_history(warehouse: Warehouse, history: str, firsts: DataFrame) -> Stored:
+    """There is nothing to search yet. But a backlog must be split, or it would always be read."""
+    written = warehouse.write(history, firsts)
+    rows = warehouse.read(written)
+    month = month_split(rows.count())
+    return warehouse.write(history, rows, month) if month else written

@@ -64,7 +64,7 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn records into facts as they arrive, dropping repeats however late they come."""
     product_lines, branches, facts = read_tables(spark, data_dir, *SILVER_TABLES)
     dimensions = {"product_lines": product_lines, "branches": branches}
-    step = partial(loads.append_facts, earlier=EarlierFacts(facts), **dimensions)
+    step = partial(loads.append_streamed_facts, earlier=EarlierFacts(facts), **dimensions)
     return _replay(spark, data_dir, step).read(loads.STREAMED_FACTS)
 
 

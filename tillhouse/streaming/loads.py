@@ -27,7 +27,7 @@ def load_deliveries(
     return release.warehouse.latest()
 
 
-def append_facts(
+def append_streamed_facts(
     feed: DataFrame,
     release: Release,
     scratch: Scratch,

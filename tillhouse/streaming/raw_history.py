@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.csv_records import NO_HEADER, describe_layouts, split_records
 from tillhouse.plans.ingest.landing import report_unreadable, typed_records
 from tillhouse.schema import RECORD_TYPES, Table
-from tillhouse.sources.csv_records import NO_HEADER, describe_layouts, split_records
 from tillhouse.sources.landing import HAS_AWKWARD_NAME, IS_CSV, list_files, read_awkward_files
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Stored, Warehouse

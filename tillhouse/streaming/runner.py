@@ -1,6 +1,7 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -8,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.schema import FEED
 from tillhouse.sources.months import compacted
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Release, Warehouse, folder_label
+from tillhouse.sources.warehouse import Release, Warehouse
 
 # Takes a micro-batch, the latest release and working space; returns the state to publish.
 Step = Callable[[DataFrame, Release, Scratch], Release]
 
-# Each micro-batch adds a small folder to a table. So many of them are merged.
-MAX_LOOSE_FOLDERS = 32
+# Each micro-batch adds small folders to the tables. After so many, those are merged.
+BATCHES_PER_COMPACTION = 32
 
 
 def stream_feed(spark: SparkSession, inbox: str) -> DataFrame:
@@ -39,19 +40,18 @@ def start(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         release = warehouse.latest()
-        if batch_id > release.notes.get(progress, -1):
+        published = release.notes.get(progress, -1)
+        if batch_id < published:
+            raise RuntimeError(f"The checkpoint of stream {name} is older than its tables")
+        if batch_id > published:
             with Scratch(warehouse.spark) as scratch:
-                _tidied(step(batch, release, scratch)).publish(**{progress: batch_id})
+                release = step(batch, release, scratch)
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                grown = [table.name for table in release.tables.values() if len(table.folders) > 1]
+                release = reduce(compacted, grown, release)
+            release.publish(**{progress: batch_id})
 
     writer = stream.writeStream.foreachBatch(apply)
     writer = writer.option("checkpointLocation", warehouse.root / f"_streams/{name}")
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return writer.trigger(**trigger).start()
-
-
-def _tidied(release: Release) -> Release:
-    for table in list(release.tables.values()):
-        loose = table.only(lambda folder: folder_label(folder, "month") is None)
-        if len(loose.folders) >= MAX_LOOSE_FOLDERS:
-            release = compacted(release, table.name)
-    return release
