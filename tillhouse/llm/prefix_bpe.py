@@ -13,7 +13,8 @@ from itertools import accumulate, pairwise
 from math import inf
 from pathlib import Path
 
-import regex
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from tillhouse.llm.fragments import BYTE_PATTERN, OPENS_WORD
 
@@ -33,7 +34,9 @@ class PrefixBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = BYTE_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("The ranks must hold every single byte")
-        self.pattern, self._split, self._ranks = pattern, regex.compile(pattern), ranks
+        self.pattern, self._ranks = pattern, ranks
+        # This engine agrees with tiktoken's on which characters are letters, unlike Python's.
+        self._split = Split(Regex(pattern), "removed", invert=True)
         self.tokens: list[bytes | None] = [None] * (max(ranks.values()) + 1)
         self._halves: dict[int, tuple[int, int]] = {}
         # Every ending of a token that merges can reach, with its own id if it is such a token.
@@ -52,7 +55,7 @@ class PrefixBpe:
 
     def encode(self, text: str) -> list[int]:
         ids = []
-        for match in self._split.findall(text):
+        for match, _ in self._split.pre_tokenize_str(text):
             piece = match.encode()
             whole = self._ranks.get(piece)
             ids += self.read_back(self.last_tokens(piece)) if whole is None else [whole]
