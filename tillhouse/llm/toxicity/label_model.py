@@ -1,7 +1,7 @@
 """A generative model of the votes, fitted by expectation maximisation.
 
-The hidden label causes each vote, and each voter may also depend on one other. Those dependencies
-form the tree with the most mutual information given the label (Chow and Liu, 1968; Friedman et
+The hidden label causes each vote, and under either label a voter may also depend on one other.
+Those dependencies form the forest with the most mutual information (Chow and Liu, 1968; Friedman et
 al., 1997). Voters that echo each other are thus not counted as separate evidence.
 """
 
@@ -15,26 +15,33 @@ _PRIOR_RATES = np.array([0.01, 0.5])
 
 
 @dataclass(frozen=True)
-class LabelModel:
-    """`rates[label, voter, vote of its parent]` is the chance that the voter fires.
+class VoteModel:
+    """How voters fire on the texts of one label, of which there are `texts`.
 
-    The tree's root has the parent -1. `fire_rates[label, voter]` gives each voter's false-alarm
-    rate and its sensitivity, and `information` how much two voters tell about each other beyond
-    what the label explains.
+    `rates` has each voter's chance to fire: its sensitivity for toxic texts, its false-alarm rate
+    for clean ones. `given_parent[voter, vote]` has it after the vote of its parent, -1 for none.
+    `information` says how much each two voters tell about each other.
     """
 
-    toxic_share: float
-    parents: np.ndarray
+    texts: float
     rates: np.ndarray
-    fire_rates: np.ndarray
+    parents: np.ndarray
+    given_parent: np.ndarray
     information: np.ndarray
 
+    def log_weight(self, votes: np.ndarray) -> np.ndarray:
+        rates = self.given_parent[np.arange(len(self.parents)), votes[:, self.parents]]
+        return np.log(self.texts) + np.log(np.where(votes, rates, 1 - rates)).sum(axis=1)
+
+
+@dataclass(frozen=True)
+class LabelModel:
+    clean: VoteModel
+    toxic: VoteModel
+
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the probability that its text is toxic."""
-        parent_votes = np.where(self.parents >= 0, votes[:, self.parents], 0)
-        rates = self.rates[:, np.arange(len(self.parents)), parent_votes]
-        clean, toxic = np.log(np.where(votes, rates, 1 - rates)).sum(axis=2)
-        return sigmoid(toxic - clean + np.log(self.toxic_share / (1 - self.toxic_share)))
+        return sigmoid(self.toxic.log_weight(votes) - self.clean.log_weight(votes))
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -43,41 +50,43 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """From rows of 0/1 votes, how many texts have each, and their label, NaN where unknown."""
-    beliefs = 1 - 0.5 ** votes.sum(axis=1)
+    # To begin with, one vote leaves a text in doubt and each further one counts as the priors say.
+    beliefs = sigmoid((votes.sum(axis=1) - 1) * np.log(_PRIOR_RATES[1] / _PRIOR_RATES[0]))
     for _ in range(ITERATIONS):
-        model = _maximize(votes, counts, np.where(np.isnan(labels), beliefs, labels))
+        toxic = counts * np.where(np.isnan(labels), beliefs, labels)
+        model = LabelModel(
+            _fit_votes(votes, counts - toxic, _PRIOR_RATES[0]),
+            _fit_votes(votes, toxic, _PRIOR_RATES[1]),
+        )
         beliefs, before = model.posterior(votes), beliefs
         if np.allclose(beliefs, before, atol=1e-6):
             break
     return model
 
 
-def _maximize(votes: np.ndarray, counts: np.ndarray, beliefs: np.ndarray) -> LabelModel:
-    weights = np.array([1 - beliefs, beliefs]) * counts
-    sides = np.array([1 - votes, votes], float)
-    # together[label, vote of one, vote of another, the one, the other], with one imagined text.
-    together = np.array([[[(a.T * own) @ b for b in sides] for a in sides] for own in weights])
-    prior = np.column_stack([1 - _PRIOR_RATES, _PRIOR_RATES])
-    together += (prior[:, :, None] * prior[:, None, :])[..., None, None]
-
-    one, other = together.sum(axis=2, keepdims=True), together.sum(axis=1, keepdims=True)
-    texts = one.sum(axis=1, keepdims=True)
-    sizes = texts[:, 0, 0, 0, 0]
-    information = (together * np.log(together * texts / (one * other))).sum(axis=(0, 1, 2))
-    parents = _strongest_tree(information)
+def _fit_votes(votes: np.ndarray, counts: np.ndarray, prior_rate: float) -> VoteModel:
+    sides, prior = np.array([1 - votes, votes], float), [1 - prior_rate, prior_rate]
+    # together[vote of one, vote of another, the one, the other], with one imagined text.
+    together = np.array([[(one.T * counts) @ other for other in sides] for one in sides])
+    texts = counts.sum() + 1
+    together = (together + np.outer(prior, prior)[..., None, None]) / texts
+    one, other = together.sum(axis=1, keepdims=True), together.sum(axis=0, keepdims=True)
+    information = (together * np.log(together / (one * other))).sum(axis=(0, 1))
 
-    fire_rates = (one / texts)[:, 1, 0, :, 0]
-    rates = (together / other)[:, 1][:, :, np.arange(len(parents)), parents].transpose(0, 2, 1)
-    rates = np.where(parents[:, None] >= 0, rates, fire_rates[:, :, None])
-    return LabelModel(sizes[1] / sizes.sum(), parents, rates, fire_rates, information / sizes.sum())
+    # Dependencies that chance could give would end up explaining what the label should.
+    parents = _strongest_forest(information, at_least=np.log(texts + 1) / texts)
+    rates = one[1, 0, :, 0]
+    given_parent = (together / other)[1][:, np.arange(len(parents)), parents].T
+    given_parent = np.where(parents[:, None] >= 0, given_parent, rates[:, None])
+    return VoteModel(texts, rates, parents, given_parent, information)
 
 
-def _strongest_tree(information: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the maximum spanning tree that grows from voter 0."""
+def _strongest_forest(information: np.ndarray, at_least: float) -> np.ndarray:
+    """Each voter's parent in the maximum spanning tree, without its weak links."""
     parents = np.full(len(information), -1)
     joined = np.arange(len(information)) == 0
     while not joined.all():
         offered = np.where(joined[:, None] & ~joined, information, -np.inf)
         parent, child = np.unravel_index(offered.argmax(), offered.shape)
-        parents[child], joined[child] = parent, True
+        parents[child], joined[child] = parent if offered.max() >= at_least else -1, True
     return parents
