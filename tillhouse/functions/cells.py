@@ -31,6 +31,8 @@ MISSING_MARKERS = (
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _SHORT_INTEGER = r"\A-?+[0-9]{1,18}+\z"
 _ZERO_MANTISSA = r"\A[^1-9eE]*+(?:[eE]|\z)"
+# A 64-bit integer has no more than 19 significant digits, and a decimal would round further ones.
+_OVER_19_DIGITS = r"\A[^1-9eE]*+[1-9](?:\.?+[0-9]){18}[0.]*+[1-9]"
 _MONTH_FIRST_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -55,7 +57,7 @@ def whole_number(cell: str) -> str:
         WHEN {cell} RLIKE {quoted(_SHORT_INTEGER)} THEN try_cast({cell} AS bigint)
         WHEN NOT {cell} RLIKE {quoted(_NUMBER)} THEN NULL
         WHEN {cell} RLIKE {quoted(_ZERO_MANTISSA)} THEN 0
-        WHEN abs(try_cast({cell} AS double)) < 1 THEN NULL
+        WHEN abs(try_cast({cell} AS double)) < 1 OR {cell} RLIKE {quoted(_OVER_19_DIGITS)} THEN NULL
         WHEN {decimal} % 1 = 0 THEN try_cast({decimal} AS bigint) END"""
 
 
