@@ -4,9 +4,15 @@ from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pyarrow as pa
+import pytest
 
-from tillhouse.functions import quoted
+from tests.builders import data_folder, frame
+from tests.comparing import rows_of
+from tillhouse.cli import all_jobs
+from tillhouse.functions import cells, quoted
 from tillhouse.functions.amounts import amount_count, exact_sum, rounded_ratio
+from tillhouse.plans.quality import audits, migration
+from tillhouse.schema import BRANCHES, FACTS, MIGRATED_FACTS, PRODUCT_LINES
 
 
 def test_sums_are_exact_at_four_places_and_skip_what_is_not_finite(spark):
@@ -17,7 +23,60 @@ def test_sums_are_exact_at_four_places_and_skip_what_is_not_finite(spark):
     rows = spark.createDataFrame(table).repartition(5)
     wanted = sum(Decimal(repr(one)).quantize(Decimal("0.0001"), ROUND_HALF_UP) for one in amounts)
     found = rows.selectExpr(exact_sum("amount"), amount_count("amount")).first()
-    assert tuple(found) == (wanted, len(amounts))
+    assert tuple(found) == ((0, wanted), len(amounts))
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "values"),
+    [
+        ("sales_by_payment", "total_sales", [21, 4e28]),
+        ("kpi_dashboard", "avg_basket", [1e28]),
+        ("customer_type_spend", "sales_share", [1]),
+        ("running_revenue_daily", "running_revenue", [4e28]),
+        ("top_product_lines", "branch_revenue_pct", [0, 100]),
+        ("sql_file_report", "revenue", [21, 4e28]),
+        ("largest_invoices", "invoice_value", [-1e28, 21, 1e28, 4e28]),
+        ("invoice_basket_kpis", "median_value", [5e27]),
+        ("branch_sales_ledger", "running_revenue", [21, 1e28, 1e28, 4e28]),
+    ],
+)
+def test_no_finite_amount_drops_out_of_a_sum(spark, tmp_path, job, column, values):
+    facts = [{"total": 1e28}, {"total": 21.0}, {"total": -1e28}]
+    facts.append({"total": 4e28, "payment": "Card", "product_line_key": 2})
+    lines = [{}, {"product_line_key": 2, "product_line_name": "Toys"}]
+    folder = data_folder(tmp_path, {FACTS: facts, BRANCHES: [{}], PRODUCT_LINES: lines})
+    found = rows_of(all_jobs()[job](spark, folder), column)
+    assert [value for (value,) in found] == pytest.approx(values)
+
+
+def test_the_audit_reports_amounts_too_large_for_a_decimal(spark):
+    facts = frame(spark, FACTS, {"unit_price": 1e17, "quantity": 10**18}, {"total": 1e28}, {})
+    assert rows_of(audits.inconsistent_amounts(facts).drop("txn_date")) == [
+        (1, -1e35, 0, 0),
+        (2, 0, 0, 1e28),
+    ]
+
+
+def test_copies_with_a_null_and_a_nan_are_alike(spark):
+    copies = [{"sales_key": 1, "row_hash": "h", "invoice_id": "I"}] * 3
+    ratings = [None, math.nan, math.inf]
+    facts = frame(spark, MIGRATED_FACTS, *({**c, "rating": r} for c, r in zip(copies, ratings)))
+    assert rows_of(migration.deduplicate(facts)[1], "copies", "distinct_rows") == [(3, 1)]
+
+
+def test_a_quantity_is_whole_only_if_all_its_digits_say_so(spark):
+    wanted = {
+        "7.00000000000000000001": None,
+        "0.99999999999999999999": None,
+        "0.9999999999999999999": None,
+        "70000000000000000000000001e-25": None,
+        "7.000000000000000000000000": 7,
+        "0.0000000000000000000000070e24": 7,
+        "9223372036854775807.0": 2**63 - 1,
+        "9223372036854775808": None,
+    }
+    texts = spark.sql(f"SELECT explode(array({quoted(*wanted)})) AS cell")
+    assert dict(texts.selectExpr("cell", cells.whole_number("cell")).collect()) == wanted
 
 
 def test_ratios_are_rounded_once_and_half_away_from_zero(spark):

@@ -60,6 +60,17 @@ def test_effects_are_optimal_also_with_too_many_levels_for_the_direct_solver(spa
         assert np.allclose(pull, effects.PENALTY * pull.index.map(effect), atol=0.01)
 
 
+def test_backfitting_gives_every_level_an_effect(spark):
+    sums = spark.range(300_000).selectExpr(
+        "id AS payment", "id % 2 AS shop", "30 AS outcomes", "30D * (id % 2 + id % 3) AS outcome_sum"
+    )
+    mean, fitted = effects.backfit_effects(sums, ["shop", "payment"], sweeps=2)
+    assert mean == 1.5
+    assert dict(rows_of(fitted["shop"])) == pytest.approx({0: -0.5, 1: 0.5}, abs=0.001)
+    right = fitted["payment"].where("abs(payment_effect - 0.75 * (payment % 3 - 1)) < 0.001")
+    assert right.count() == 300_000
+
+
 @pytest.mark.parametrize(
     ("job", "outcome", "highest", "baseline_trait"),
     [
@@ -160,6 +171,18 @@ def test_the_forecast_repeats_a_steady_weekly_rhythm(spark):
         assert row.forecast_revenue == pytest.approx(row.actual_revenue)
 
 
+def test_days_of_any_age_count_but_older_ones_less(spark):
+    def forecast_with_extra_sales(age: int) -> float:
+        days = [date(2023, 1, 1) - timedelta(days=number) for number in range(800)]
+        extra = [{"txn_date": day, "branch_key": 2} for day in (days[-1], *days[age : age + 7])]
+        facts = frame(spark, FACTS, *({"txn_date": day} for day in days), *extra)
+        branches = frame(spark, BRANCHES, {}, {"branch_key": 2, "branch_code": "B"})
+        rows = forecast.backtest_revenue(facts, branches).where("branch_code = 'B'")
+        return rows.first().forecast_revenue
+
+    assert forecast_with_extra_sales(450) > forecast_with_extra_sales(700) > 0
+
+
 def test_frequent_sets_match_a_level_by_level_search(spark, data_dir):
     facts = sales(data_dir).dropna(subset="invoice_id")
     total = facts.invoice_id.nunique()

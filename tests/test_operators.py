@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.comparing import rows_of
+from tillhouse.functions.amounts import figure_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.keys import assign_keys
 from tillhouse.operators.ordered import exact_medians, previous_values, running_totals
@@ -54,6 +55,7 @@ def test_medians_of_odd_even_and_tied_groups(spark):
     }
     counts = [(g, value, n) for g, values in groups.items() for value, n in Counter(values).items()]
     rows = spark.createDataFrame(pa.table(list(zip(*counts)), names=["g", "value", "n"]))
+    rows = rows.selectExpr("g", f"{figure_of('value')} AS value", "n")
     assert rows_of(exact_medians(rows, "g", "value", "n")) == [
         (size, statistics.median(values)) for size, values in groups.items()
     ]

@@ -1,10 +1,15 @@
 """Exact arithmetic on amounts and ratings.
 
 They are stored as doubles but stand for decimals with four places. Adding them as decimals makes
-every figure independent of partitioning and row order. NaN and infinity count as null, and so do
-magnitudes from 1e28, which leave a decimal no room to be summed.
+every sum independent of partitioning and row order. NaN and infinity count as null.
+
+Magnitudes from 1e28 would leave a decimal no room to be summed, and are added as doubles beside it.
+A sum is therefore a *figure*: a struct of that `vast` part, which is zero but for absurd data and
+null without any amount, and the `exact` rest. Figures sort by value, with the empty ones lowest.
 """
 
+from collections.abc import Iterable
+
 PLACES = 4
 _UNITS_PER_ONE = 10**PLACES
 _UNIT = f"{1 / _UNITS_PER_ONE:.{PLACES}f}"
@@ -17,10 +22,15 @@ def finite(value: str) -> str:
 
 
 def exact(value: str) -> str:
-    """The double as a decimal with four places, halves away from zero."""
+    """The double as a decimal with four places, halves away from zero; null if it is vast."""
     return f"try_cast({value} AS decimal({_INTEGER_DIGITS + PLACES}, {PLACES}))"
 
 
+def vast_part(value: str) -> str:
+    """What `exact` cannot hold of the double: zero or all of it, or null if it is not finite."""
+    return f"CASE WHEN abs({value}) < 1e{_INTEGER_DIGITS} THEN 0D ELSE {finite(value)} END"
+
+
 def units(value: str) -> str:
     """The double as a whole number of ten-thousandths.
 
@@ -34,22 +44,59 @@ def units(value: str) -> str:
 
 def at_four_places(value: str) -> str:
     """The double rounded to four places and still a double, for comparisons and statistics."""
-    return f"CASE WHEN {_needs_no_rounding(value)} THEN {value} ELSE double({exact(value)}) END"
+    return f"""CASE WHEN {_needs_no_rounding(value)} THEN {value}
+        ELSE coalesce(double({exact(value)}), {finite(value)}) END"""
+
+
+def figure_of(exact: str, vast: str = "0D") -> str:
+    return f"named_struct('vast', {vast}, 'exact', {exact})"
 
 
 def exact_sum(value: str) -> str:
-    """Aggregate: the decimal sum of the amounts, null if there are none."""
-    return f"(sum({units(value)}) * {_UNIT})"
+    """Aggregate: the sum of the amounts, as a figure."""
+    return figure_of(f"coalesce(sum({units(value)}) * {_UNIT}, 0)", f"sum({vast_part(value)})")
 
 
 def amount_count(value: str) -> str:
     """Aggregate: how many amounts `exact_sum` adds."""
-    return f"count_if(abs({value}) < 1e{_INTEGER_DIGITS})"
+    return f"count({finite(value)})"
+
+
+def add_up(figure: str, over: str = "") -> str:
+    """Aggregate: the sum of figures. `over` may be a window or a filter clause."""
+    return figure_of(f"sum(({figure}).exact) {over}", f"sum(({figure}).vast) {over}")
+
+
+def totals_of(dtypes: Iterable[tuple[str, str]], columns: Iterable[str]) -> dict[str, str]:
+    """The aggregate that adds up each of a table's columns, be it a figure or a plain number."""
+    figures = {name for name, kind in dtypes if kind.startswith("struct")}
+    return {name: add_up(name) if name in figures else f"sum({name})" for name in columns}
+
 
+def or_zero(figure: str) -> str:
+    return figure_of(f"coalesce(({figure}).exact, 0)", f"coalesce(({figure}).vast, 0)")
 
-def rounded(decimal: str, places: int = 2) -> str:
-    """A decimal rounded half away from zero, as a double."""
-    return f"double(round({decimal}, {places}))"
+
+def times(figure: str, factor: str | int) -> str:
+    return figure_of(f"({figure}).exact * {factor}", f"({figure}).vast * {factor}")
+
+
+def minus(figure: str, other: str) -> str:
+    return figure_of(*(f"({figure}).{part} - ({other}).{part}" for part in ("exact", "vast")))
+
+
+def in_cents(figure: str) -> str:
+    """A figure rounded to two places, half away from zero."""
+    return figure_of(f"round(({figure}).exact, 2)", f"({figure}).vast")
+
+
+def as_double(figure: str) -> str:
+    """A figure's value, null if it sums no amount."""
+    return f"(({figure}).vast + double(({figure}).exact))"
+
+
+def rounded(figure: str) -> str:
+    return as_double(in_cents(figure))
 
 
 def ratio(dividend: str, divisor: str) -> str:
@@ -67,7 +114,14 @@ def rounded_ratio(dividend: str, divisor: str, places: int = 2) -> str:
     shift = 10 ** (places + 1)
     top = f"CAST(({dividend}) * {shift}BD AS decimal(38, {PLACES}))"
     bottom = f"nullif(CAST({divisor} AS decimal(38, {PLACES})), 0)"
-    return rounded(f"({top} - {top} % {bottom}) / {bottom} / {shift}", places)
+    return f"double(round(({top} - {top} % {bottom}) / {bottom} / {shift}, {places}))"
+
+
+def rounded_share(figure: str, whole: str, places: int = 2) -> str:
+    """`rounded_ratio` for two figures."""
+    return f"""IF(({figure}).vast = 0 AND ({whole}).vast = 0,
+        {rounded_ratio(f"({figure}).exact", f"({whole}).exact", places)},
+        round({ratio(as_double(figure), as_double(whole))}, {places}))"""
 
 
 def _needs_no_rounding(value: str) -> str:

@@ -3,6 +3,9 @@
 Any change to the hashed text would make every stored sale look new, so tests pin it.
 """
 
+from tillhouse.functions.amounts import at_four_places
+from tillhouse.schema import FACTS
+
 
 def row_hash() -> str:
     """SHA-256 of a cleaned record's invoice, branch, product line, date, time and total."""
@@ -15,6 +18,14 @@ def row_hash() -> str:
         coalesce({plain_decimal("total")}, 'nan')), 256)"""
 
 
+def fact_digest() -> str:
+    """A 64-bit hash of all fact columns, with dates as text and amounts at four places."""
+    comparable = {"date": lambda column: f"string({column})", "double": at_four_places}
+    values = [comparable.get(kind, str)(column) for column, kind in FACTS.types.items()]
+    # The hash skips nulls, so without the flags a value could move to a neighbouring null column.
+    return f"xxhash64({', '.join(f'isnull({value}), {value}' for value in values)})"
+
+
 def plain_decimal(value: str) -> str:
     """The shortest decimal of a finite double, with a digit after the point and no exponent.
 

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
+from tillhouse.functions.amounts import as_double, figure_of
 
 KEY_BLOCK_BITS = 16
 
@@ -88,7 +89,7 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
 
 
 def exact_medians(counts: DataFrame, group: str, value: str, weight: str) -> DataFrame:
-    """Each group's `median`, from its distinct decimal values and how often each occurs.
+    """Each group's `median`, a double, from its distinct figures and how often each occurs.
 
     Counts per block show which blocks hold the middle, and only those are sorted. A block spans one
     whole unit, so with four places it has 10,000 rows at most.
@@ -96,7 +97,9 @@ def exact_medians(counts: DataFrame, group: str, value: str, weight: str) -> Dat
     block = [group, "block"]
     # A stretch of values holds the middle if at most half of the group lies on either side of it.
     holds_middle = "2 * (through - n) <= size AND 2 * through >= size"
-    values = counts.selectExpr(group, value, f"{weight} AS n", f"floor({value}) AS block")
+    whole_units = figure_of(f"floor({value}.exact)", f"{value}.vast")
+    values = counts.selectExpr(group, value, f"{weight} AS n", f"{whole_units} AS block")
+    midpoint = [f"(min({value}).{part} + max({value}).{part}) / 2" for part in ("exact", "vast")]
     middle_blocks = (
         values.groupBy(*block)
         .agg(*named(n="sum(n)"))
@@ -113,7 +116,7 @@ def exact_medians(counts: DataFrame, group: str, value: str, weight: str) -> Dat
         .selectExpr("*", f"below + sum(n) OVER ({_window(block, [value])}) AS through")
         .where(holds_middle)
         .groupBy(group)
-        .agg(*named(median=f"(min({value}) + max({value})) / 2"))
+        .agg(*named(median=as_double(figure_of(*midpoint))))
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
+from tillhouse.functions.amounts import totals_of
 from tillhouse.functions.times import month_start
 from tillhouse.operators.joins import lookup
 from tillhouse.schema import FACTS
@@ -25,8 +26,7 @@ def roll_up(
     sums = facts.groupBy(*dimensions, *own).agg(*named(**measures))
     for key, dimension in dimensions.items():
         sums = lookup(sums, dimension, key)
-    totals = {name: f"sum({name})" for name in measures}
-    return sums.repartition(by[0]).groupBy(*by).agg(*named(**totals))
+    return sums.repartition(by[0]).groupBy(*by).agg(*named(**totals_of(sums.dtypes, measures)))
 
 
 def with_month(facts: DataFrame) -> DataFrame:

@@ -4,7 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.functions.amounts import exact, exact_sum, ratio
+from tillhouse.functions.amounts import (
+    add_up,
+    as_double,
+    exact,
+    exact_sum,
+    minus,
+    or_zero,
+    ratio,
+    times,
+    vast_part,
+)
 from tillhouse.functions.times import hour_of_day, utc_date, year_month
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import key_block, running_totals
@@ -16,20 +26,23 @@ SALES_LEDGER_EXPORT = "export_sales_ledger"
 
 
 def daily_revenue(facts: DataFrame, branches: DataFrame) -> DataFrame:
-    """Each branch's `sales` and exact `revenue`, 0 if no sale has a total, on its trading days."""
+    """Each branch's `sales` and `revenue` figure, 0 without any total, on its trading days."""
     return roll_up(
         facts,
         {"branch_key": branches},
         ["branch_code", "txn_date"],
         sales="count(*)",
-        revenue=f"coalesce({exact_sum('total')}, 0)",
+        revenue=or_zero(exact_sum("total")),
     )
 
 
 def hidden_by_moves(facts: DataFrame, branches: DataFrame) -> DataFrame:
     """Per branch, the revenue under closed versions, which current-version reports leave out."""
     sums = facts.groupBy("branch_key").agg(*named(sales="count(*)", revenue=exact_sum("total")))
-    hidden = "coalesce(sum(revenue) FILTER (WHERE is_current <> 1), 0)"
+    shown, hidden = (
+        as_double(or_zero(add_up("revenue", f"FILTER (WHERE {versions})")))
+        for versions in ("is_current = 1", "is_current <> 1")
+    )
     return (
         branches.join(sums, "branch_key", "left")
         .groupBy("branch_code")
@@ -38,9 +51,9 @@ def hidden_by_moves(facts: DataFrame, branches: DataFrame) -> DataFrame:
                 version_count="count(*)",
                 city_count="count(DISTINCT city)",
                 hidden_facts="coalesce(sum(sales) FILTER (WHERE is_current <> 1), 0)",
-                shown_revenue="double(coalesce(sum(revenue) FILTER (WHERE is_current = 1), 0))",
-                hidden_revenue=f"double({hidden})",
-                hidden_share=ratio(hidden, "sum(revenue)"),
+                shown_revenue=shown,
+                hidden_revenue=hidden,
+                hidden_share=ratio(hidden, as_double(add_up("revenue"))),
             )
         )
     )
@@ -93,23 +106,30 @@ def growth_calendar(facts: DataFrame, branches: DataFrame) -> DataFrame:
         .selectExpr(
             "branch_code",
             "add_months(month, later) AS month",
-            "coalesce(IF(later = 0, takings, NULL), 0) AS takings",
+            f"{or_zero('IF(later = 0, takings, NULL)')} AS takings",
         )
     )
+    compared = calendar.select(
+        "*",
+        *named(
+            so_far=add_up("takings", "OVER (PARTITION BY branch_code, year(month) ORDER BY month)"),
+            month_before=f"lag(takings, 1) {by_month}",
+            year_before=f"lag(takings, 12) {by_month}",
+        ),
+    )
 
-    def growth(months: int) -> str:
-        earlier = f"lag(takings, {months}) {by_month}"
-        return f"IF({earlier} > 0, {ratio(f'takings - {earlier}', earlier)}, NULL)"
+    def growth(earlier: str) -> str:
+        base = as_double(earlier)
+        return f"IF({base} > 0, {ratio(as_double(minus('takings', earlier)), base)}, NULL)"
 
-    return calendar.select(
+    return compared.select(
         "branch_code",
         *named(
             year_month=year_month("month"),
-            revenue="double(takings)",
-            year_to_date="""double(
-                sum(takings) OVER (PARTITION BY branch_code, year(month) ORDER BY month))""",
-            month_growth=growth(1),
-            year_growth=growth(12),
+            revenue=as_double("takings"),
+            year_to_date=as_double("so_far"),
+            month_growth=growth("month_before"),
+            year_growth=growth("year_before"),
         ),
     )
 
@@ -124,30 +144,30 @@ def revenue_spikes(
     """
     frame = "OVER (PARTITION BY branch_code ORDER BY day RANGE BETWEEN {} PRECEDING AND {})"
     week, before = frame.format(6, "CURRENT ROW"), frame.format(baseline_days, "1 PRECEDING")
+    traded_mean = ratio(as_double("earlier"), "traded")
     squares = f"""traded * traded_variance
-        + traded * pow(try_divide(double(earlier), traded), 2) * (1 - traded / {baseline_days})"""
+        + traded * pow({traded_mean}, 2) * (1 - traded / {baseline_days})"""
+    excess = as_double(minus(times("takings", baseline_days), "earlier"))
     return (
         daily_revenue(facts, branches)
         .selectExpr("branch_code", "txn_date", "revenue AS takings", "unix_date(txn_date) AS day")
         .select(
             "*",
             *named(
-                week=f"sum(takings) {week}",
-                earlier=f"coalesce(sum(takings) {before}, 0)",
+                week=add_up("takings", week),
+                earlier=or_zero(add_up("takings", before)),
                 traded=f"count(*) {before}",
-                traded_variance=f"var_pop(double(takings)) {before}",
+                traded_variance=f"var_pop({as_double('takings')}) {before}",
             ),
         )
         .select(
             "branch_code",
             "txn_date",
             *named(
-                revenue="double(takings)",
-                revenue_7d="double(week)",
-                baseline=f"double(earlier) / {baseline_days}",
-                z_score=ratio(
-                    f"takings * {baseline_days} - earlier", f"sqrt(({squares}) * {baseline_days})"
-                ),
+                revenue=as_double("takings"),
+                revenue_7d=as_double("week"),
+                baseline=f"{as_double('earlier')} / {baseline_days}",
+                z_score=ratio(excess, f"sqrt(({squares}) * {baseline_days})"),
                 is_spike=f"coalesce(z_score > {threshold}, false)",
             ),
         )
@@ -167,7 +187,7 @@ def traffic_by_hour(facts: DataFrame, branches: DataFrame) -> DataFrame:
         ["branch_code", "weekday", "sale_hour"],
         transaction_count="count(*)",
         revenue=exact_sum("total"),
-    ).withColumn("revenue", F.expr("double(revenue)"))
+    ).withColumn("revenue", F.expr(as_double("revenue")))
 
 
 def sales_ledger(facts: DataFrame, branches: DataFrame) -> DataFrame:
@@ -182,14 +202,18 @@ def sales_ledger(facts: DataFrame, branches: DataFrame) -> DataFrame:
         sales,
         levels=[["branch_code"], ["txn_date"], ["block"]],
         order=["sales_key"],
-        totals={"line_number": "1", "balance": f"coalesce({exact('total')}, 0)"},
+        totals={
+            "line_number": "1",
+            "balance": f"coalesce({exact('total')}, 0)",
+            "vast_balance": f"coalesce({vast_part('total')}, 0)",
+        },
     ).selectExpr(
         "sales_key",
         "branch_code",
         "line_number",
         "txn_date",
         "total",
-        "double(balance) AS running_revenue",
+        "vast_balance + double(balance) AS running_revenue",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named
-from tillhouse.functions.amounts import exact_sum, ratio
+from tillhouse.functions.amounts import add_up, as_double, exact_sum, or_zero, ratio, times
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import exact_medians
 from tillhouse.operators.star import with_branch_code
@@ -19,20 +19,20 @@ def basket_figures(facts: DataFrame, branches: DataFrame) -> DataFrame:
     """Per branch: its invoices, their mean size, and their mean, median and greatest value."""
     values = materialize(
         _invoices(facts, branches)
-        .groupBy("branch_code", *named(value="coalesce(value, 0)"))
+        .groupBy("branch_code", *named(value=or_zero("value")))
         .agg(*named(invoices="count(*)", lines="sum(line_count)"))
     )
     figures = values.groupBy("branch_code").agg(
         *named(
             invoice_count="sum(invoices)",
             avg_lines=ratio("sum(lines)", "sum(invoices)"),
-            avg_value=ratio("sum(value * invoices)", "sum(invoices)"),
-            max_value="double(max(value))",
+            avg_value=ratio(as_double(add_up(times("value", "invoices"))), "sum(invoices)"),
+            max_value=as_double("max(value)"),
         )
     )
     medians = exact_medians(values, "branch_code", "value", "invoices")
     return figures.join(medians, "branch_code").selectExpr(
-        "* EXCEPT (median, max_value)", "double(median) AS median_value", "max_value"
+        "* EXCEPT (median, max_value)", "median AS median_value", "max_value"
     )
 
 
@@ -40,14 +40,14 @@ def most_valuable(facts: DataFrame, branches: DataFrame, count: int = 100) -> Da
     """The `count` invoices of the highest value, in order. Ties go by branch and invoice id."""
     return (
         _invoices(facts, branches)
-        .where("value IS NOT NULL")
+        .where(f"{as_double('value')} IS NOT NULL")
         .orderBy(F.desc("value"), "branch_code", "invoice_id")
         .limit(count)
         .selectExpr(
             "bigint(row_number() OVER (ORDER BY value DESC, branch_code, invoice_id)) AS place",
             "branch_code",
             "invoice_id",
-            "double(value) AS invoice_value",
+            f"{as_double('value')} AS invoice_value",
             "line_count",
             "first_date",
         )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
-from tillhouse.functions.amounts import exact_sum
+from tillhouse.functions.amounts import as_double, exact_sum
 from tillhouse.functions.times import instant, month_start, year_month
 from tillhouse.operators import dimensions
 from tillhouse.operators.batches import feed_batches, staged_batch
@@ -40,7 +40,7 @@ from tillhouse.sources.warehouse import Release, Warehouse
 
 logger = logging.getLogger(__name__)
 
-_REVENUE = f"double({exact_sum('total')})"
+_REVENUE = as_double(exact_sum("total"))
 
 
 def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,20 @@
 """Additive models: an outcome is its overall mean plus one effect for each trait of the sale.
 
 Least squares needs only the count and the sum of the outcomes for each combination of traits, so
-the facts are read once and MLlib fits the model on those sums.
+the facts are read once and the model is fitted on those sums.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.functions.amounts import exact_sum, ratio
+from tillhouse.functions.amounts import as_double, exact_sum, ratio
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import roll_up
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 
 # Each effect is pulled toward zero as if by so many sales with an average outcome.
 PENALTY = 10
@@ -24,43 +24,75 @@ HELD_OUT = "day(txn_date) % 5 = 0"
 
 _VALID_RATING = "rating BETWEEN 0 AND 10"
 _EVERY_LEVEL = 2**31 - 1
-# Traits read from free text can take any number of values. Predictions learn the commonest.
-_PREDICTION_LEVELS = 2**18
+# Predictions settle long before the effects do, which keep trading a constant among the traits.
+BACKFITTING_SWEEPS = 4
 
 
-def fit_effects(
-    sums: DataFrame, traits: Mapping[str, str], max_levels: int = _EVERY_LEVEL
-) -> tuple[float | None, DataFrame]:
-    """Fit a ridge regression on rows of `outcomes` and `outcome_sum` per combination of traits.
+def fit_effects(sums: DataFrame, traits: Mapping[str, str]) -> tuple[float | None, DataFrame]:
+    """Solve a ridge regression on rows of `outcomes` and `outcome_sum` per combination of traits.
 
     Returns the overall mean, None without outcomes, and one row per `level`, spelled 'trait:value',
-    with its `outcomes`, `outcome_sum` and `effect`.
+    with its `outcomes`, `outcome_sum` and `effect`. MLlib keeps one number per level in memory, so
+    this is for the members of dimensions; `backfit_effects` takes any number of levels.
     """
     levels = ", ".join(_level(trait, value) for trait, value in traits.items())
-    cells = materialize(sums.selectExpr(f"array({levels}) AS levels", "outcomes", "outcome_sum"))
-    mean = cells.selectExpr(ratio("sum(outcome_sum)", "sum(outcomes)")).first()[0]
-    members = (
-        cells.selectExpr("explode(levels) AS level", "outcomes", "outcome_sum")
-        .groupBy("level")
-        .agg(*named(outcomes="sum(outcomes)", outcome_sum="sum(outcome_sum)"))
-        .selectExpr("*", "array(level) AS levels")
-    )
-    if mean is None:
-        return None, members.selectExpr("*", "0D AS effect")
-
-    # The penalty enters as one row per level, because MLlib would rescale a penalty parameter.
-    training = cells.selectExpr(
-        "levels", "outcomes", f"{ratio('outcome_sum', 'outcomes')} - ({mean!r}D) AS label"
-    ).union(members.selectExpr("levels", f"{PENALTY}L", "0D"))
-    encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=max_levels)
-    encoding = encoder.fit(cells)
-    regression = LinearRegression(
-        weightCol="outcomes", predictionCol="effect", fitIntercept=False, tol=1e-14, maxIter=1000
-    )
-    model = regression.fit(encoding.transform(training))
+    listed = sums.selectExpr(f"array({levels}) AS levels", "outcomes", "outcome_sum")
+    with Scratch(sums.sparkSession) as scratch:
+        cells = scratch.materialize(listed)
+        mean = _mean_outcome(cells)
+        members = materialize(
+            cells.selectExpr("explode(levels) AS level", "outcomes", "outcome_sum")
+            .groupBy("level")
+            .agg(*named(outcomes="sum(outcomes)", outcome_sum="sum(outcome_sum)"))
+            .selectExpr("*", "array(level) AS levels")
+        )
+        if mean is None:
+            return None, members.selectExpr("*", "0D AS effect")
+
+        # The penalty enters as one row per level, because MLlib would rescale a penalty parameter.
+        training = cells.selectExpr(
+            "levels", "outcomes", f"{ratio('outcome_sum', 'outcomes')} - ({mean!r}D) AS label"
+        ).union(members.selectExpr("levels", f"{PENALTY}L", "0D"))
+        encoder = CountVectorizer(inputCol="levels", outputCol="features", vocabSize=_EVERY_LEVEL)
+        encoding = encoder.fit(cells)
+        model = LinearRegression(
+            weightCol="outcomes",
+            predictionCol="effect",
+            fitIntercept=False,
+            tol=1e-14,
+            maxIter=1000,
+        ).fit(encoding.transform(training))
     return mean, model.transform(encoding.transform(members)).drop("features")
 
 
+def backfit_effects(
+    sums: DataFrame, traits: Sequence[str], sweeps: int = BACKFITTING_SWEEPS
+) -> tuple[float | None, dict[str, DataFrame]]:
+    """Approach the same regression by fitting each trait in turn to what the others leave.
+
+    Returns the mean, and for each trait a table of its values, which must not be null, and their
+    `<trait>_effect`. Each step is a grouping and some joins, so every level gets an effect.
+    """
+    effects = {}
+    with Scratch(sums.sparkSession) as scratch:
+        cells = scratch.materialize(sums)
+        mean = _mean_outcome(cells)
+        if mean is None:
+            return None, effects
+        for sweeps_left in reversed(range(sweeps)):
+            for trait in traits:
+                effects.pop(trait, None)
+                unexplained = "sum(outcome_sum - outcomes * expected)"
+                fitted = (
+                    _with_expected(cells, mean, effects)
+                    .groupBy(trait)
+                    .agg(*named(effect=f"{unexplained} / (sum(outcomes) + {PENALTY})"))
+                    .toDF(trait, f"{trait}_effect")
+                )
+                effects[trait] = scratch.materialize(fitted) if sweeps_left else materialize(fitted)
+    return mean, effects
+
+
 def adjusted_ratings(facts: DataFrame, branches: DataFrame, product_lines: DataFrame) -> DataFrame:
     """Each product line's and branch's rating, cleared of where it is sold or what it sells."""
     sums = roll_up(
@@ -68,7 +100,7 @@ def adjusted_ratings(facts: DataFrame, branches: DataFrame, product_lines: DataF
         {"branch_key": branches, "product_line_key": product_lines},
         ["branch_code", "product_line_name"],
         outcomes="count(*)",
-        outcome_sum=exact_sum("rating"),
+        outcome_sum=f"{exact_sum('rating')}.exact",
     )
     traits = {"product_line": "product_line_name", "branch": "branch_code"}
     mean, effects = fit_effects(sums, traits)
@@ -108,28 +140,32 @@ def _predict(
 ) -> DataFrame:
     """Add `outcome`, `held_out` and a `prediction` from 0 to `highest`, learned on the rest."""
     codes = branches.selectExpr("branch_key", "branch_code")
-    sales = lookup(facts, codes, "branch_key", "left").selectExpr(
-        "*", f"{outcome} AS outcome", f"{HELD_OUT} AS held_out"
+    levels = {f"{trait}_level": _level(trait, value) for trait, value in traits.items()}
+    sales = lookup(facts, codes, "branch_key", "left").select(
+        "*", *named(outcome=outcome, held_out=HELD_OUT, **levels)
     )
     sums = (
         sales.where("outcome IS NOT NULL AND NOT held_out")
-        .groupBy(*named(**traits))
-        .agg(*named(outcomes="count(*)", outcome_sum=exact_sum("outcome")))
+        .groupBy(*levels)
+        .agg(*named(outcomes="count(*)", outcome_sum=as_double(exact_sum("outcome"))))
     )
-    mean, effects = fit_effects(sums, {trait: trait for trait in traits}, _PREDICTION_LEVELS)
+    mean, effects = backfit_effects(sums, list(levels))
     if mean is None:
         return sales.selectExpr("*", "double(NULL) AS prediction")
+    expected = _with_expected(sales, mean, effects)
+    return expected.selectExpr("*", f"least(greatest(expected, 0), {highest}) AS prediction")
 
-    effects = materialize(effects.where("effect <> 0").select("level", "effect"))
-    for trait, value in traits.items():
-        sales = lookup(
-            sales.selectExpr("*", f"{_level(trait, value)} AS {trait}_level"),
-            effects.toDF(f"{trait}_level", f"{trait}_effect"),
-            f"{trait}_level",
-            "left",
-        )
-    total = " + ".join([f"{mean!r}D", *(f"coalesce({trait}_effect, 0)" for trait in traits)])
-    return sales.selectExpr("*", f"least(greatest({total}, 0), {highest}) AS prediction")
+
+def _mean_outcome(cells: DataFrame) -> float | None:
+    return cells.selectExpr(ratio("sum(outcome_sum)", "sum(outcomes)")).first()[0]
+
+
+def _with_expected(rows: DataFrame, mean: float, effects: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `expected`: the mean plus the row's effects. A level that was never seen has none."""
+    for trait, table in effects.items():
+        rows = lookup(rows, table, trait, "left")
+    terms = [f"{mean!r}D", *(f"coalesce({trait}_effect, 0)" for trait in effects)]
+    return rows.selectExpr("*", f"{' + '.join(terms)} AS expected")
 
 
 def _level(trait: str, value: str) -> str:

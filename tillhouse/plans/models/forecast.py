@@ -4,16 +4,21 @@ One branch's days are too noisy to show a rhythm or a season, but the chain's ar
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
+from tillhouse.functions.amounts import as_double, or_zero
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.analysis.branches import daily_revenue
 from tillhouse.sources.scratch import materialize
 
 RECENT_DAYS = 28
-HISTORY_DAYS = 364
 
-# A branch with so many sales in four weeks is judged half by them and half by its whole year.
+# Every earlier day counts, but half as much for each so many days of age.
+HALF_LIFE_DAYS = 140
+
+# A branch with so many sales in four weeks is judged half by them and half by its whole past.
 CREDIBLE_SALES = 100
 
 # The chain's best days count as no better than this quantile, so that a freak day sets no pattern.
@@ -31,7 +36,7 @@ def backtest_revenue(facts: DataFrame, branches: DataFrame, horizon: int = 28) -
         .selectExpr(
             "branch_code",
             "txn_date",
-            "double(coalesce(revenue, 0)) AS actual_revenue",
+            f"{as_double(or_zero('revenue'))} AS actual_revenue",
             "forecast_revenue",
         )
     )
@@ -42,72 +47,89 @@ def forecast_revenue(days: DataFrame, start: str, horizon: int) -> DataFrame:
 
     `days` is `branches.daily_revenue`. Only its days before `start` are looked at.
     """
-    history = days.where(f"txn_date < {start}").selectExpr(
-        "*", f"datediff({start}, txn_date) - 1 AS age"
+    history = days.where(f"txn_date < {start}").select(
+        "branch_code",
+        "sales",
+        *named(revenue=as_double("revenue"), age=f"datediff({start}, txn_date) - 1"),
     )
-    chain = _chain_revenue(history)
-    trading = chain[chain > 0]
-    usual = np.clip(chain, 0, np.quantile(trading, USUAL_QUANTILE) if trading.size else 0)
-    damping = np.divide(usual, chain, out=np.ones_like(chain), where=chain > 0)
-
-    recent, yearly = f"FILTER (WHERE age < {RECENT_DAYS})", f"FILTER (WHERE age < {len(chain)})"
+    ages, chain = _chain_revenue(history)
+    weights = 0.5 ** (np.maximum(np.arange(len(chain)) - ages[0], 0) / HALF_LIFE_DAYS)
+    usual = np.clip(chain, 0, _usual_limit(chain, weights))
+    factors = {
+        "weight": weights,
+        "damping": np.divide(usual, chain, out=np.ones_like(chain), where=chain > 0),
+        "recent_part": _recent_parts(usual, weights),
+    }
+    by_age = pa.table({"age": ages, **{name: values[ages] for name, values in factors.items()}})
+
+    recent = f"FILTER (WHERE age < {RECENT_DAYS})"
     levels = (
-        history.selectExpr("*", f"revenue * get({_array(damping)}, age) AS usual")
+        lookup(history, days.sparkSession.createDataFrame(by_age), "age")
         .groupBy("branch_code")
         .agg(
             *named(
-                recent_revenue=f"coalesce(sum(usual) {recent}, 0)",
+                recent_revenue=f"coalesce(sum(revenue * damping) {recent}, 0)",
                 recent_sales=f"coalesce(sum(sales) {recent}, 0)",
-                yearly_revenue=f"coalesce(sum(usual) {yearly}, 0)",
-                yearly_sales=f"coalesce(sum(sales) {yearly}, 0)",
-                # What part of the chain's revenue since the branch opened was made recently.
-                recent_part=f"{_array(_recent_parts(usual))}[least(max(age), {len(chain) - 1})]",
+                past_revenue="sum(revenue * damping * weight)",
+                past_sales="sum(sales * weight)",
+                recent_part="max_by(recent_part, age)",
             )
         )
         .select(
             "branch_code",
             *named(
-                evidence="greatest(recent_sales, yearly_sales * recent_part)",
+                evidence="greatest(recent_sales, past_sales * recent_part)",
                 trust=f"evidence / (evidence + {CREDIBLE_SALES})",
-                level=f"""(trust * recent_revenue + (1 - trust) * yearly_revenue * recent_part)
+                level=f"""(trust * recent_revenue + (1 - trust) * past_revenue * recent_part)
                     / {min(RECENT_DAYS, len(chain))}""",
             ),
         )
     )
+    rhythm = _array(_weekly_rhythm(usual, weights))
     return levels.selectExpr("*", f"explode(sequence(0, {horizon - 1})) AS ahead").select(
         "branch_code",
         *named(
             txn_date=f"date_add({start}, ahead)",
-            forecast_revenue=f"greatest(level, 0) * {_array(_weekly_rhythm(usual))}[ahead % 7]",
+            forecast_revenue=f"greatest(level, 0) * {rhythm}[ahead % 7]",
         ),
     )
 
 
-def _chain_revenue(history: DataFrame) -> np.ndarray:
-    """The chain's revenue on each day of its last year, newest first."""
-    by_age = history.where(f"age < {HISTORY_DAYS}").groupBy("age").sum("revenue").collect()
-    revenue = np.zeros(max((age for age, _ in by_age), default=0) + 1)
-    for age, amount in by_age:
-        revenue[age] = amount
-    return revenue
+def _chain_revenue(history: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ages of the chain's trading days, and its revenue on every day, both newest first."""
+    ages, amounts = zip(*sorted(history.groupBy("age").sum("revenue").collect() or [(0, 0.0)]))
+    return np.array(ages), np.bincount(ages, amounts)
 
 
-def _recent_parts(revenue: np.ndarray) -> np.ndarray:
-    since = np.maximum(np.cumsum(revenue), revenue[:RECENT_DAYS].sum())
-    return np.divide(since[0], since, out=np.zeros_like(since), where=since > 0)
+def _usual_limit(revenue: np.ndarray, weights: np.ndarray) -> float:
+    weights = np.where(revenue > 0, weights, 0)
+    if not weights.any():
+        return 0.0
+    return np.quantile(revenue, USUAL_QUANTILE, weights=weights, method="inverted_cdf")
 
 
-def _weekly_rhythm(revenue: np.ndarray) -> np.ndarray:
+def _recent_parts(revenue: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each age: the chain's recent revenue over its weighted revenue since then."""
+    since = np.cumsum(revenue * weights)
+    since = np.maximum(since, since[:RECENT_DAYS][-1])
+    return np.divide(revenue[:RECENT_DAYS].sum(), since, out=np.zeros_like(since), where=since > 0)
+
+
+def _weekly_rhythm(revenue: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Each of the next seven days' revenue relative to an average day.
 
     Differences between weekdays count only as far as their variance exceeds twice what chance
     would give, roughly the 5% level of an F-test. A few quiet weeks thus give a flat rhythm.
     """
     weeks = revenue[: len(revenue) // 7 * 7].reshape(-1, 7)[:, ::-1]
-    if len(weeks) < 2 or weeks.mean(axis=0).var() == 0:
+    if len(weeks) < 2:
+        return np.ones(7)
+    shares = weights[::7][: len(weeks)] / weights[::7][: len(weeks)].sum()
+    means = shares @ weeks
+    if means.var() == 0:
         return np.ones(7)
-    means = weeks.mean(axis=0)
-    chance = weeks.var(axis=0, ddof=1).mean() / len(weeks)
+    effective_weeks = 1 / (shares @ shares)
+    chance = (shares @ (weeks - means) ** 2).mean() / (effective_weeks - 1)
     return 1 + max(1 - 2 * chance / means.var(ddof=1), 0) * (means / means.mean() - 1)
 
 

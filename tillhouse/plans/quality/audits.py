@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import named, quoted, rules
-from tillhouse.functions.amounts import exact, exact_sum, finite, ratio
+from tillhouse.functions.amounts import add_up, as_double, exact, exact_sum, finite, or_zero, ratio
 from tillhouse.functions.times import month_start, utc_date
 from tillhouse.operators.facts import without_known_hashes
 from tillhouse.operators.joins import lookup
@@ -55,31 +55,42 @@ def coverage_by_branch(bronze: DataFrame, facts: DataFrame, threshold: float = 0
                 loaded_rows="eligible_rows - coalesce(absent_rows, 0)",
                 coverage=ratio("loaded_rows", "eligible_rows"),
                 passed=f"coverage >= {threshold}D",
-                missing_revenue="double(coalesce(absent_revenue, 0))",
+                missing_revenue=as_double(or_zero("absent_revenue")),
             ),
         )
     )
 
 
 def inconsistent_amounts(facts: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """The facts whose cost, tax or total is off by more than `tolerance`, with all three gaps."""
-    price, cogs, tax, total = map(exact, ("unit_price", "cogs", "tax_5_percent", "total"))
-    gaps = {
-        "cogs_gap": f"{cogs} - {price} * quantity",
-        "tax_gap": f"{tax} - 0.05 * {cogs}",
-        "total_gap": f"{total} - {cogs} - {tax}",
-    }
+    """The facts whose cost, tax or total is off by more than `tolerance`, with all three gaps.
+
+    Gaps are exact where a decimal can hold them, and worked out in doubles beyond that.
+    """
+    amounts = ("unit_price", "cogs", "tax_5_percent", "total")
+
+    def gaps(price: str, cogs: str, tax: str, total: str) -> dict[str, str]:
+        return {
+            "cogs_gap": f"try_subtract({cogs}, try_multiply({price}, quantity))",
+            "tax_gap": f"{tax} - 0.05 * {cogs}",
+            "total_gap": f"{total} - {cogs} - {tax}",
+        }
+
+    exact_gaps, rough_gaps = gaps(*map(exact, amounts)), gaps(*map(finite, amounts))
     # Doubles clear nearly every fact at a fraction of the cost of decimals. The slack covers their
     # own error and that of not rounding to four places, which the quantity multiplies.
     slack = """0.0002 + 0.0001 * coalesce(abs(double(quantity)), 0)
         + 1e-14 * greatest(abs(cogs), abs(tax_5_percent), abs(total))"""
-    rough_gap = """greatest(abs(cogs - unit_price * quantity),
-        abs(tax_5_percent - 0.05 * cogs), abs(total - cogs - tax_5_percent))"""
+    largest = f"greatest({', '.join(f'abs({gap})' for gap in rough_gaps.values())})"
+    too_wide = [
+        f"coalesce(abs({name}) > {tolerance}BD, abs({rough}) > {tolerance})"
+        for name, rough in rough_gaps.items()
+    ]
+    shown = {name: f"coalesce(double({name}), {rough})" for name, rough in rough_gaps.items()}
     return (
-        facts.where(f"{rough_gap} + {slack} > {tolerance}")
-        .select("sales_key", "txn_date", *named(**gaps))
-        .where(" OR ".join(f"abs({gap}) > {tolerance}BD" for gap in gaps))
-        .selectExpr("sales_key", "txn_date", *(f"double({gap}) AS {gap}" for gap in gaps))
+        facts.where(f"{largest} + {slack} > {tolerance}")
+        .select("*", *named(**exact_gaps))
+        .where(" OR ".join(too_wide))
+        .select("sales_key", "txn_date", *named(**shown))
     )
 
 
@@ -111,8 +122,8 @@ def restatements(facts: DataFrame, branches: DataFrame) -> DataFrame:
                 first_sales_key="min(first_key)",
                 fact_count="sum(lines)",
                 load_count="count(*)",
-                latest_total="double(sum(value) FILTER (WHERE loaded_at = last_load))",
-                superseded_total="double(sum(value) FILTER (WHERE loaded_at < last_load))",
+                latest_total=as_double(add_up("value", "FILTER (WHERE loaded_at = last_load)")),
+                superseded_total=as_double(add_up("value", "FILTER (WHERE loaded_at < last_load)")),
             )
         )
         .where("load_count > 1")
@@ -139,7 +150,7 @@ def late_arrivals(facts: DataFrame) -> DataFrame:
             *named(
                 fact_count="sum(sales)",
                 late_count=f"coalesce(sum(sales) {late}, 0)",
-                late_revenue=f"double(coalesce(sum(revenue) {late}, 0))",
+                late_revenue=as_double(or_zero(add_up("revenue", late))),
                 late_months=f"count(DISTINCT {month_start('txn_date')}) {late}",
                 max_lag_days=f"bigint(max(datediff({utc_date('loaded_at')}, txn_date)))",
             )

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.functions.amounts import at_four_places, exact_sum
+from tillhouse.functions.amounts import add_up, as_double, exact_sum, finite, or_zero
+from tillhouse.functions.identity import fact_digest
 from tillhouse.functions.times import month_start, year_month
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import first_per_key
@@ -23,8 +24,10 @@ def deduplicate(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     kept = first_per_key(copies, ["row_hash"], ["sales_key NULLS LAST", "xxhash64(*)"])
     repaired = lookup(facts, repeated, "row_hash", "left_anti").unionByName(kept)
 
+    values = {name: finite(name) if kind == "double" else name for name, kind in facts.dtypes}
     account = (
-        copies.groupBy(*facts.columns)
+        copies.select(*named(**values))
+        .groupBy(*values)
         .agg(*named(alike="count(*)", revenue=exact_sum("total")))
         .groupBy("row_hash")
         .agg(
@@ -32,7 +35,7 @@ def deduplicate(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
                 copies="sum(alike)",
                 distinct_rows="count(*)",
                 kept_sales_key="min(sales_key)",
-                revenue_before="double(sum(revenue))",
+                revenue_before=as_double(add_up("revenue")),
             )
         )
     )
@@ -47,10 +50,10 @@ def reconcile(source: DataFrame, migrated: DataFrame) -> DataFrame:
     the join, so it is narrow and one to one.
     """
     ours = source.select(
-        "sales_key", "total", *named(month=month_start("txn_date"), source_digest=_row_digest())
+        "sales_key", "total", *named(month=month_start("txn_date"), source_digest=fact_digest())
     )
     theirs = migrated.groupBy("sales_key").agg(
-        *named(copies="count(*)", revenue=exact_sum("total"), digest=f"min({_row_digest()})")
+        *named(copies="count(*)", revenue=exact_sum("total"), digest=f"min({fact_digest()})")
     )
     status = """CASE
         WHEN source_digest IS NULL THEN 'extra'
@@ -65,17 +68,9 @@ def reconcile(source: DataFrame, migrated: DataFrame) -> DataFrame:
             *named(
                 source_rows="count(source_digest)",
                 migrated_rows="coalesce(sum(copies), 0)",
-                source_revenue=f"double(coalesce({exact_sum('total')}, 0))",
-                migrated_revenue="double(coalesce(sum(revenue), 0))",
+                source_revenue=as_double(or_zero(exact_sum("total"))),
+                migrated_revenue=as_double(or_zero(add_up("revenue"))),
             )
         )
         .selectExpr(f"coalesce({year_month('month')}, 'none') AS year_month", "* EXCEPT (month)")
     )
-
-
-def _row_digest() -> str:
-    """A hash of all fact columns, with dates as text and amounts at four places."""
-    comparable = {"date": lambda column: f"string({column})", "double": at_four_places}
-    values = [comparable.get(kind, str)(column) for column, kind in FACTS.types.items()]
-    # The hash skips nulls, so without the flags a value could move to a neighbouring null column.
-    return f"xxhash64({', '.join(f'isnull({value}), {value}' for value in values)})"

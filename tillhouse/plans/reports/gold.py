@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named, quoted
-from tillhouse.functions.amounts import amount_count, exact_sum
+from tillhouse.functions.amounts import add_up, amount_count, as_double, exact_sum, totals_of
 from tillhouse.functions.times import year_month
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import roll_up, with_branch_code, with_month
@@ -76,7 +76,7 @@ def _upsert_months(release: Release, additions: DataFrame) -> Release:
         additions = scratch.materialize(additions)
         months = [row.year_month for row in additions.select("year_month").distinct().collect()]
         touched = release.tables[MONTHLY_REVENUE].touching(months)
-        sums = {name: f"sum({name})" for name in _MONTHLY_SUMS}
+        sums = totals_of(additions.dtypes, _MONTHLY_SUMS)
         merged = (
             warehouse.read(touched)
             .unionByName(additions)
@@ -115,8 +115,8 @@ def publish_revenue_cube(
                 *named(
                     transaction_count="sum(transaction_count)",
                     invoice_count="coalesce(sum(invoices), 0)",
-                    revenue="double(sum(revenue))",
-                    gross_income="double(sum(gross_income))",
+                    revenue=as_double(add_up("revenue")),
+                    gross_income=as_double(add_up("gross_income")),
                 )
             )
         )

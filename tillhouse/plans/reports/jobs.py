@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions.amounts import ratio
+from tillhouse.functions.amounts import as_double, ratio
 from tillhouse.operators.star import describe_sales
 from tillhouse.plans.reports import analyst_sql, gold, pack, standard
 from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES, SILVER_TABLES, WAREHOUSE_TABLES
@@ -104,7 +104,7 @@ def gold_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "branch_code",
         "product_line_name",
         "transaction_count",
-        "double(revenue) AS revenue",
-        f"{ratio('rating_sum', 'rating_count')} AS avg_rating",
+        f"{as_double('revenue')} AS revenue",
+        f"{ratio(as_double('rating_sum'), 'rating_count')} AS avg_rating",
         f"refreshed_at = {newest} AS refreshed",
     )

@@ -5,6 +5,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.amounts import vast_part
 from tillhouse.plans.reports.standard import REPORTS, Report
 from tillhouse.session import concurrently
 from tillhouse.sources.warehouse import Release, Stored, Warehouse
@@ -36,7 +37,8 @@ def control_totals(release: Release) -> DataFrame:
         release.read(export_name(name)).selectExpr(
             f"'{name}' AS report_name",
             "count(*) AS row_count",
-            f"double(sum(CAST({report.control} AS decimal(38, 10)))) AS control_total",
+            f"""double(coalesce(sum(try_cast({report.control} AS decimal(38, 10))), 0))
+                + sum({vast_part(report.control)}) AS control_total""",
         )
         for name, report in REPORTS.items()
     ]

@@ -13,7 +13,19 @@ from functools import wraps
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named
-from tillhouse.functions.amounts import amount_count, exact_sum, ratio, rounded, rounded_ratio
+from tillhouse.functions.amounts import (
+    add_up,
+    amount_count,
+    as_double,
+    exact_sum,
+    figure_of,
+    in_cents,
+    ratio,
+    rounded,
+    rounded_ratio,
+    rounded_share,
+    times,
+)
 from tillhouse.functions.times import year_month
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import roll_up, with_month
@@ -82,7 +94,9 @@ def rating_by_product_line(facts: DataFrame, product_lines: DataFrame) -> DataFr
         rated=amount_count("rating"),
         transaction_count="count(*)",
     ).selectExpr(
-        "product_line_name", f"{ratio('rating_sum', 'rated')} AS avg_rating", "transaction_count"
+        "product_line_name",
+        f"{ratio(as_double('rating_sum'), 'rated')} AS avg_rating",
+        "transaction_count",
     )
 
 
@@ -96,13 +110,13 @@ def customer_type_spend(facts: DataFrame) -> DataFrame:
     by_type = facts.groupBy(*named(customer_type="coalesce(customer_type, 'Unknown')")).agg(
         *named(sales="count(*)", revenue=exact_sum("total"), priced=amount_count("total"))
     )
-    return by_type.selectExpr("*", "sum(revenue) OVER () AS all_revenue").select(
+    return by_type.selectExpr("*", f"{add_up('revenue', 'OVER ()')} AS all_revenue").select(
         "customer_type",
         *named(
             transaction_count="sales",
-            total_sales="double(revenue)",
-            avg_transaction_value=ratio("revenue", "priced"),
-            sales_share=rounded_ratio("revenue", "all_revenue", places=4),
+            total_sales=as_double("revenue"),
+            avg_transaction_value=ratio(as_double("revenue"), "priced"),
+            sales_share=rounded_share("revenue", "all_revenue", places=4),
         ),
     )
 
@@ -119,9 +133,9 @@ def with_kpi_tiles(sums: DataFrame) -> DataFrame:
         "*",
         *named(
             total_sales=rounded("revenue"),
-            avg_basket=rounded_ratio("revenue", "transactions"),
+            avg_basket=rounded_share("revenue", figure_of("transactions")),
             avg_quantity=rounded_ratio("quantity_sum", "quantity_count"),
-            avg_rating=rounded_ratio("rating_sum", "rating_count"),
+            avg_rating=rounded_share("rating_sum", figure_of("rating_count")),
         ),
     )
 
@@ -144,7 +158,7 @@ def sales_per_branch(facts: DataFrame, branches: DataFrame) -> DataFrame:
 def sales_by_payment(facts: DataFrame) -> DataFrame:
     """Revenue by payment method."""
     return facts.groupBy(*named(payment_method="coalesce(payment, 'Unknown')")).agg(
-        *named(total_sales=f"double({exact_sum('total')})")
+        *named(total_sales=as_double(exact_sum("total")))
     )
 
 
@@ -166,8 +180,10 @@ def running_revenue_daily(
 
 def with_running_revenue(days: DataFrame, branch: str) -> DataFrame:
     """Add `day_revenue` and `running_revenue` to exact daily `revenue`, rounding them last."""
-    so_far = f"sum(revenue) OVER (PARTITION BY {branch} ORDER BY txn_date ROWS UNBOUNDED PRECEDING)"
-    return days.select("*", *named(day_revenue=rounded("revenue"), running_revenue=rounded(so_far)))
+    so_far = f"OVER (PARTITION BY {branch} ORDER BY txn_date ROWS UNBOUNDED PRECEDING)"
+    return days.selectExpr("*", f"{add_up('revenue', so_far)} AS so_far").select(
+        *days.columns, *named(day_revenue=rounded("revenue"), running_revenue=rounded("so_far"))
+    )
 
 
 @report(
@@ -185,22 +201,23 @@ def monthly_branch_product(
 
     The total runs through a branch's rows in the order in which the report lists them.
     """
-    return roll_up(
+    so_far = """OVER (PARTITION BY branch_code ORDER BY month, takings DESC, product_line_name, city
+        ROWS UNBOUNDED PRECEDING)"""
+    sums = roll_up(
         with_month(facts),
         {"branch_key": branches, "product_line_key": product_lines},
         ["branch_code", "month", "city", "product_line_name"],
         takings=exact_sum("total"),
-    ).selectExpr(
+    )
+    return sums.selectExpr("*", f"{add_up('takings', so_far)} AS so_far").selectExpr(
         f"{year_month('month')} AS year_month",
         "branch_code",
         "city",
         "product_line_name",
-        "double(takings) AS revenue",
+        f"{as_double('takings')} AS revenue",
         """bigint(rank() OVER (PARTITION BY branch_code, month ORDER BY takings DESC))
             AS product_rank_in_branch_month""",
-        """double(sum(takings) OVER (
-            PARTITION BY branch_code ORDER BY month, takings DESC, product_line_name, city
-            ROWS UNBOUNDED PRECEDING)) AS running_revenue_in_branch""",
+        f"{as_double('so_far')} AS running_revenue_in_branch",
     )
 
 
@@ -243,27 +260,29 @@ def top_product_lines(
 
     Lines are compared by their revenue as shown, in whole cents, and ties share a place.
     """
+    branch_revenue = add_up(in_cents("revenue"), "OVER (PARTITION BY branch_code)")
     sums = roll_up(
         facts,
         {"branch_key": _versions(branches, current_only), "product_line_key": product_lines},
         ["branch_code", "product_line_name"],
         revenue=exact_sum("total"),
-    ).selectExpr("*", "sum(round(revenue, 2)) OVER (PARTITION BY branch_code) AS branch_revenue")
+    ).selectExpr("*", f"{branch_revenue} AS branch_revenue")
     return leading_lines(sums, "branch_code", places).select(
         "branch_code",
         "product_line_name",
         *named(
-            revenue=rounded("revenue"),
+            revenue=as_double("cents"),
             rev_rank="rev_rank",
-            branch_revenue_pct=rounded_ratio("100 * round(revenue, 2)", "branch_revenue"),
+            branch_revenue_pct=rounded_share(times("cents", 100), "branch_revenue"),
         ),
     )
 
 
 def leading_lines(sums: DataFrame, branch: str, places: int) -> DataFrame:
-    """The rows in each branch's first `places` by rounded `revenue`, with their `rev_rank`."""
-    rank = f"dense_rank() OVER (PARTITION BY {branch} ORDER BY round(revenue, 2) DESC)"
-    leaders = sums.selectExpr("*", f"{rank} AS place").where(f"place <= {places}")
+    """The rows in each branch's first `places` by `revenue` in `cents`, with their `rev_rank`."""
+    rank = f"dense_rank() OVER (PARTITION BY {branch} ORDER BY cents DESC)"
+    shown = sums.selectExpr("*", f"{in_cents('revenue')} AS cents")
+    leaders = shown.selectExpr("*", f"{rank} AS place").where(f"place <= {places}")
     return leaders.selectExpr("* EXCEPT (place)", "bigint(place) AS rev_rank")
 
 

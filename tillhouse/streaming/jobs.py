@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
-from tillhouse.functions.amounts import exact_sum
+from tillhouse.functions.amounts import as_double, exact_sum
 from tillhouse.plans.reports.standard import KPI_TILES
 from tillhouse.schema import BRANCHES, FACTS, FEED, LANDING_ARCHIVE, SILVER_TABLES
 from tillhouse.sources.tables import read_table, read_tables, scratch_warehouse, working_copy
@@ -18,7 +18,7 @@ from tillhouse.streaming.raw_history import RAW_HISTORY
 from tillhouse.streaming.replay import replay_feed, replay_landing
 from tillhouse.streaming.runner import Step
 
-_REVENUE = f"double({exact_sum('total')})"
+_REVENUE = as_double(exact_sum("total"))
 
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

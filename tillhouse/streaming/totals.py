@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import all_present, named
-from tillhouse.functions.amounts import exact_sum, rounded
+from tillhouse.functions.amounts import exact_sum, rounded, totals_of
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.plans.reports import standard
 from tillhouse.sources.scratch import Scratch
@@ -63,7 +63,7 @@ def add_to_totals(release: Release, table: str, sums: DataFrame, key: Sequence[s
     """Upsert: a stored table of sums with `sums` added to the rows of the same key, or inserted."""
     if table not in release.tables:
         return sums
-    totals = {column: f"sum({column})" for column in sums.columns if column not in key}
+    totals = totals_of(sums.dtypes, [column for column in sums.columns if column not in key])
     stored = release.read(table).selectExpr(*sums.columns)
     return stored.union(sums).groupBy(*key).agg(*named(**totals))
 
