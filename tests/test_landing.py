@@ -8,15 +8,20 @@ import pytest
 
 from tests.builders import HEADER, csv_line, frame, write_files
 from tests.comparing import rows_of
-from tillhouse.operators.csv_records import split_records
+from tillhouse.operators.csv_records import split_cells
 from tillhouse.plans.ingest.landing import read_csv_file, read_landing
 from tillhouse.schema import LANDING_ARCHIVE
-from tillhouse.sources.landing import list_files, read_csv_lines, unpack_archive
+from tillhouse.sources import csv_blocks
+from tillhouse.sources.landing import arrow_uri, list_files, unpack_archive
+
+
+def record_texts(spark, landing):
+    return csv_blocks.read_record_texts(list_files(spark, landing), arrow_uri(spark, landing))
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_survive_being_cut_between_tasks(spark, configure, monkeypatch, tmp_path, line_end):
-    monkeypatch.setattr("tillhouse.operators.ordered.KEY_BLOCK_BITS", 2)
+def test_records_survive_being_cut_between_tasks(spark, monkeypatch, tmp_path, line_end):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 300)
     chance = random.Random(8)
     pieces = ["a", "é", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\\", "x" * 40]
     cells = ["".join(chance.choices(pieces, k=chance.randrange(5))) for _ in range(500)]
@@ -26,20 +31,19 @@ def test_records_survive_being_cut_between_tasks(spark, configure, monkeypatch,
     csv.writer(text, lineterminator=line_end).writerows(records)
     landing = write_files(tmp_path, {"export/big.csv": line_end * 400 + text.getvalue()})
 
-    configure("spark.sql.files.maxPartitionBytes", 300)
-    lines = read_csv_lines(spark, landing)
-    assert lines.select("block").distinct().count() > 20
-    assert rows_of(split_records(lines), "is_header", "cells") == sorted(
+    assert len(text.getvalue()) > 20 * csv_blocks.BLOCK_BYTES
+    assert rows_of(split_cells(record_texts(spark, landing)), "is_header", "cells") == sorted(
         (number == 0, record) for number, record in enumerate(records)
     )
 
 
-def test_an_inch_mark_in_an_unquoted_cell_is_plain_text(spark, configure, tmp_path):
+@pytest.mark.parametrize("block_bytes", [7, 100])
+def test_an_inch_mark_in_an_unquoted_cell_is_plain_text(spark, monkeypatch, tmp_path, block_bytes):
     chance = random.Random(9)
     cells = ['Pans 12" and up', 'Pizza 12"', '"Two\nlines"', '"\n,\n"', "Food"]
     text = "\n".join(",".join([str(number), *chance.choices(cells, k=3)]) for number in range(150))
-    configure("spark.sql.files.maxPartitionBytes", 100)
-    records = split_records(read_csv_lines(spark, write_files(tmp_path, {"a/sales.csv": text})))
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
+    records = split_cells(record_texts(spark, write_files(tmp_path, {"a/sales.csv": text})))
     assert rows_of(records, "cells") == sorted((row,) for row in csv.reader(io.StringIO(text)))
 
 
@@ -59,6 +63,25 @@ def test_unreadable_files_give_no_rows_and_are_reported(spark, tmp_path, caplog)
     assert "a/empty.csv: no header" in caplog.text
 
 
+def test_an_unclosed_quote_is_reported_and_its_record_never_built(
+    spark, monkeypatch, tmp_path, caplog
+):
+    monkeypatch.setattr(csv_blocks, "BLOCK_BYTES", 50_000)
+    opened = [HEADER, csv_line("I-1"), csv_line('"I-2')]
+    files = {"a/small.csv": opened, "a/large.csv": opened + [csv_line("I-3")] * 5000}
+    landing = write_files(tmp_path, {name: "\n".join(lines) for name, lines in files.items()})
+    large = record_texts(spark, landing).where("file_path = 'a/large.csv'")
+    assert rows_of(large, "record") == [(None,)]
+    assert rows_of(read_landing(spark, landing)) == []
+    assert all(f"{name}: a quote is never closed" in caplog.text for name in files)
+
+
+def test_a_flood_of_warnings_is_left_to_the_executors(spark, monkeypatch, tmp_path, caplog):
+    monkeypatch.setattr("tillhouse.session.MAX_WARNINGS_HERE", 2)
+    read_landing(spark, write_files(tmp_path, {f"a/{n}.csv": "" for n in range(5)}))
+    assert caplog.text.count("Unreadable file") == 2 and "All 5 warnings" in caplog.text
+
+
 def test_a_single_file_is_read_or_refused_with_the_reason(spark, tmp_path):
     write_files(tmp_path, {"good one.txt": f"{HEADER}\n{csv_line('I-1')}", "bad.csv": HEADER[1:]})
     records = read_csv_file(spark, f"{tmp_path}/good one.txt")

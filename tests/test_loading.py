@@ -1,5 +1,6 @@
 """Loading several batches at once, and looking after the result."""
 
+import logging
 import os
 
 import pytest
@@ -153,11 +154,82 @@ def test_a_file_is_loaded_once_whatever_its_age_and_again_after_a_rollback(
     assert rows_of(facts, "invoice_id", "loaded_at") == [("I-1", at(3)), ("I-2", at(6))]
 
 
-def test_tables_taken_over_admit_no_batch_older_than_their_last_load(spark, warehouse):
+def test_a_refused_export_holds_up_no_other_and_is_read_again_only_once_changed(
+    spark, warehouse, tmp_path
+):
+    def load(**lines):
+        files = {f"{name}/sales.csv": f"{HEADER}\n{line}" for name, line in lines.items()}
+        landing = write_files(tmp_path / "landing", files)
+        for name in files:
+            os.utime(f"{landing}/{name}", (1e9, 1e9))
+        outcomes = load_landing(spark, landing, warehouse.root.uri, settings=UNCHECKED)
+        return [outcome.status for outcome in outcomes]
+
+    assert load(a=csv_line("I-1", quantity=0.5), b=csv_line("I-2")) == ["refused", "loaded"]
+    assert rows_of(warehouse.latest().read("loaded_files"), "file_path", "reason") == [
+        ("a/sales.csv", "batch refused: 1 fractional quantities"),
+        ("b/sales.csv", None),
+    ]
+    # With their old size and time, these files would show their new sales only if read again.
+    assert load(a=csv_line("I-8", quantity=1.0), b=csv_line("I-9")) == []
+    assert load(a=csv_line("I-1", quantity=1)) == ["loaded"]
+    assert rows_of(warehouse.latest().read(FACTS.name), "invoice_id") == [("I-1",), ("I-2",)]
+
+
+def test_a_late_delivery_is_loaded_once_and_moves_no_branch_back(spark, warehouse):
     moved = frame(spark, BRANCHES, {"valid_from": at(6), "city": "Southport"})
     maintenance.take_over(warehouse, frame(spark, PRODUCT_LINES), moved, frame(spark, FACTS))
-    (outcome,) = load_batches(warehouse, batches(spark, {"delivered_at": at(3)}))
-    assert outcome.status == "skipped"
+    late = batches(spark, {}, {"branch": "B"}, {"branch": "B", "city": "X", "delivered_at": at(4)})
+    outcomes = load_batches(warehouse, late, UNCHECKED)
+    assert [(outcome.status, outcome.late) for outcome in outcomes] == [("loaded", True)] * 2
+    release = warehouse.latest()
+    assert rows_of(release.read(BRANCHES.name), "branch_key", "city", "valid_from", "valid_to") == [
+        (1, "Southport", at(6), None),
+        (2, "Northport", at(3), None),
+    ]
+    assert rows_of(release.read(FACTS.name), "invoice_id", "branch_key", "loaded_at") == [
+        ("I-1", 1, at(3)),
+        ("I-2", 2, at(3)),
+        ("I-3", 2, at(4)),
+    ]
+    assert {outcome.status for outcome in load_batches(warehouse, late)} == {"skipped"}
+    assert warehouse.latest() == release
+    assert maintenance.roll_back(warehouse, at(6)).read(FACTS.name).isEmpty()
+
+
+def test_single_steps_change_nothing_when_run_again_and_report_what_they_skip(
+    spark, warehouse, caplog
+):
+    def run_steps():
+        steps.refresh_bronze(warehouse, batch)
+        lines = steps.insert_product_lines(warehouse, batch).read(PRODUCT_LINES.name)
+        branches = steps.upsert_branches(warehouse, batch).read(BRANCHES.name)
+        release = steps.append_facts(warehouse, batch, lines, branches)
+        return [rows_of(release.read(table.name)) for table in WAREHOUSE_TABLES]
+
+    caplog.set_level(logging.INFO, "tillhouse")
+    import_tables(warehouse, {t.name: frame(spark, t, {t.columns[0]: 40}) for t in SILVER_TABLES})
+    homeless = {"branch": "B", "city": None}
+    sales = [{"product_line": "Toys", "city": "X"}, homeless, {**homeless, "txn_date": None}]
+    batch = batches(spark, *sales)
+    first = run_steps()
+    assert [[row[0] for row in table] for table in first[1:]] == [[40, 41]] * 3
+    assert run_steps() == first
+    assert caplog.text.count("1 dated records skipped for a missing dimension") == 2
+
+
+def test_misspelled_lines_are_merged_into_the_most_sold_one(spark, warehouse, caplog):
+    names = enumerate(["Toys", " TOYS", "Tons", "Food"], 1)
+    lines = [{"product_line_key": key, "product_line_name": name} for key, name in names]
+    facts = frame(spark, FACTS, *({"product_line_key": key} for key in (1, 3, 3, 4, 9)))
+    tables = {PRODUCT_LINES.name: frame(spark, PRODUCT_LINES, *lines), FACTS.name: facts}
+    import_tables(warehouse, tables)
+    for _ in range(2):
+        release = maintenance.merge_product_lines(warehouse)
+        assert rows_of(release.read(PRODUCT_LINES.name), "product_line_key") == [(3,), (4,)]
+        keys = rows_of(release.read(FACTS.name), "sales_key", "product_line_key")
+        assert keys == list(enumerate([3, 3, 3, 4, 9], 1))
+    assert sorted(caplog.messages) == ['Merged " TOYS" into "Tons"', 'Merged "Toys" into "Tons"']
 
 
 def test_a_resend_that_differs_beyond_four_places_is_applied_but_no_correction(spark, warehouse):
@@ -198,13 +270,12 @@ class TestFactsStoredByMonth:
         def month(label):
             return warehouse.latest().tables[FACTS.name].touching([label]).folders
 
-        settings = LoadSettings(quality=None, match_within_months=True)
-        load_batches(warehouse, batches(spark, self.JANUARY, self.FEBRUARY), settings)
+        load_batches(warehouse, batches(spark, self.JANUARY, self.FEBRUARY), UNCHECKED)
         february = month("2023-02")
 
         resent = {**self.JANUARY, "delivered_at": at(4), "rating": "2"}
         later = batches(spark, resent, {**resent, "invoice_id": "I-3"})
-        load_batches(warehouse, later, settings)
+        load_batches(warehouse, later, UNCHECKED)
         january = maintenance.read_month(warehouse, "2023-01")
         assert rows_of(january, "invoice_id", "rating") == [("I-1", 7), ("I-3", 2)]
         assert all("month=2023-01" in path for path in january.inputFiles())

@@ -64,14 +64,22 @@ def test_a_refresh_rewrites_only_the_months_of_a_new_load_and_only_once(spark, w
     ]
 
 
-def test_a_refresh_after_a_rollback_starts_over(spark, warehouse):
+def test_a_refresh_after_a_rollback_revises_only_what_that_changed(spark, warehouse):
     def refresh():
         tables = read_tables(spark, warehouse.root.uri, *contents)
-        summary = gold.refresh_monthly_revenue(warehouse, *tables).read(gold.MONTHLY_REVENUE)
-        return rows_of(summary, "transaction_count")
+        return gold.refresh_monthly_revenue(warehouse, *tables).tables[gold.MONTHLY_REVENUE]
 
-    contents = {FACTS: [{}, {"loaded_at": at(6)}], BRANCHES: [{}], PRODUCT_LINES: [{}]}
-    import_tables(warehouse, {t.name: frame(spark, t, *rows) for t, rows in contents.items()})
-    assert refresh() == [(2,)]
-    roll_back(warehouse, at(6))
-    assert refresh() == [(1,)]
+    loads = [(1, at(2)), (2, at(2)), (2, at(6)), (3, at(6))]
+    facts = [{"txn_date": date(2023, month, 5), "loaded_at": when} for month, when in loads]
+    contents = {FACTS: facts, BRANCHES: [{}], PRODUCT_LINES: [{}]}
+    tables = {table.name: frame(spark, table, *rows) for table, rows in contents.items()}
+    import_tables(warehouse, tables, by_month=True)
+    before = refresh()
+    assert rows_of(warehouse.read(before), "transaction_count") == [(1,), (1,), (2,)]
+    rollback = roll_back(warehouse, at(6))
+    after = refresh()
+    assert rows_of(warehouse.read(after), "year_month", "transaction_count", "revised_in") == [
+        ("2023-01", 1, 0),
+        ("2023-02", 1, rollback.number + 1),
+    ]
+    assert after.touching(["2023-01"]) == before.touching(["2023-01"]) and refresh() == after

@@ -1,5 +1,6 @@
 """Streams give the same tables however they are cut and wherever they die."""
 
+from datetime import date
 from functools import partial
 
 import pytest
@@ -8,12 +9,10 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import HEADER, at, frame
 from tests.comparing import assert_matches_sql, rows_of
 from tillhouse.plans.loading.loader import LOADED_THROUGH, LoadSettings
-from tillhouse.plans.reports.standard import KPI_TILES
 from tillhouse.schema import BRANCHES, FACTS, FEED, LANDING_ARCHIVE
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Release
 from tillhouse.streaming import loads, monitors, runner, totals
-from tillhouse.streaming.history import EarlierFacts
 from tillhouse.streaming.raw_history import RAW_HISTORY
 from tillhouse.streaming.replay import replay_feed, replay_landing
 
@@ -35,12 +34,37 @@ def test_neither_the_cut_nor_compaction_matters(spark, awkward_dir, warehouse, m
     assert_matches_sql(days, awkward_dir, "stream_daily_revenue")
 
 
-def test_searching_only_the_months_of_a_micro_batch_finds_every_resend(spark, data_dir, warehouse):
-    earlier = EarlierFacts(read_table(spark, data_dir, FACTS), match_within_months=True)
-    step = partial(totals.update_dashboard, earlier=earlier)
-    release = replay_feed(read_table(spark, data_dir, FEED), warehouse, step, waves=1)
-    tiles = release.read(totals.DASHBOARD).select(*KPI_TILES)
-    assert_matches_sql(tiles, data_dir, "stream_kpi_dashboard")
+def test_a_late_sale_revises_later_running_sums_and_leaves_other_months(spark, warehouse):
+    days = [("A", "1/5/2023"), ("A", "3/5/2023"), ("B", "3/6/2023"), ("B", "4/6/2023")]
+    sales = [{"branch": branch, "txn_date": day} for branch, day in days]
+    late = {"txn_date": "2/5/2023", "total": "0.5", "delivered_at": at(4)}
+    feed = frame(spark, FEED, *sales, late)
+    release = replay_feed(feed, warehouse, totals.update_daily_revenue, whole_deliveries=True)
+    assert rows_of(release.read(totals.DAILY_REVENUE), "branch", "txn_date", "running_revenue") == [
+        ("A", date(2023, 1, 5), 21),
+        ("A", date(2023, 2, 5), 21.5),
+        ("A", date(2023, 3, 5), 42.5),
+        ("B", date(2023, 3, 6), 21),
+        ("B", date(2023, 4, 6), 42),
+    ]
+    first, second = (warehouse.release(n).tables[totals.DAILY_REVENUE].folders for n in (1, 2))
+    assert [folder[-7:] for folder in first if folder in second] == ["2023-01", "2023-04"]
+
+
+def test_each_deliverys_date_order_is_worked_out_from_its_own_cells(spark, warehouse):
+    dates = [(3, "I-1", "1/2/2023"), (4, "I-1", "2/1/2023"), (4, "I-2", "13/1/2023")]
+    dates += [(4, "I-3", "14/1/2023"), (4, "I-4", "1/15/2023"), (4, "I-5", "2023-03-04")]
+    cells = [{"delivered_at": at(m), "invoice_id": name, "txn_date": day} for m, name, day in dates]
+    step = partial(loads.load_deliveries_in_either_date_order, settings=LoadSettings(quality=None))
+    release = replay_feed(frame(spark, FEED, *cells), warehouse, step, waves=1)
+    orders = rows_of(release.read(loads.DATE_ORDERS), "delivered_at", "date_order")
+    assert orders == [(at(3), "month_first"), (at(4), "day_first")]
+    assert rows_of(release.read(FACTS.name), "invoice_id", "txn_date") == [
+        ("I-1", date(2023, 1, 2)),
+        ("I-2", date(2023, 1, 13)),
+        ("I-3", date(2023, 1, 14)),
+        ("I-5", date(2023, 3, 4)),
+    ]
 
 
 def test_the_raw_history_takes_in_files_that_the_stream_cannot_see(spark, warehouse, caplog):

@@ -34,6 +34,7 @@ _ZERO_MANTISSA = r"\A[^1-9eE]*+(?:[eE]|\z)"
 # A 64-bit integer has no more than 19 significant digits, and a decimal would round further ones.
 _OVER_19_DIGITS = r"\A[^1-9eE]*+[1-9](?:\.?+[0-9]){18}[0.]*+[1-9]"
 _MONTH_FIRST_DATE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+_SLASHED_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
@@ -73,3 +74,8 @@ def day(cell: str, extra_formats: Sequence[str] = ()) -> str:
         WHEN {cell} RLIKE {quoted(_ISO_DATE)} THEN {cell} END AS date)"""
     attempts = [f"date(try_to_timestamp({cell}, {quoted(form)}))" for form in extra_formats]
     return f"coalesce({', '.join([*attempts, built_in])})"
+
+
+def day_and_month_swapped(cell: str) -> str:
+    """The cell with its first two numbers exchanged if it looks like a slashed date."""
+    return f"regexp_replace({cell}, {quoted(_SLASHED_DATE)}, '$2/$1/$3')"

@@ -4,7 +4,7 @@ The loading operators take cleaned records with a `batch_at` column. Records tha
 are one batch, and that instant stamps whatever the batch adds to the warehouse.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -19,10 +19,14 @@ FAULTS = ("repeated_hashes", "fractional_quantities", "conflicting_branches")
 
 @dataclass(frozen=True)
 class Verdict:
-    """Whether a batch may be loaded. `faults` holds the fault counts that are not zero."""
+    """Whether a batch may be loaded. `faults` holds the fault counts that are not zero.
+
+    `digest` sums up its hashes, and so tells a batch offered again from another of the same time.
+    """
 
     batch_at: datetime
     record_count: int
+    digest: int
     faults: dict[str, int]
 
     @property
@@ -34,9 +38,9 @@ class Verdict:
         return ", ".join(f"{n} {fault.replace('_', ' ')}" for fault, n in self.faults.items())
 
 
-def feed_batches(feed: DataFrame) -> DataFrame:
+def feed_batches(feed: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """A raw feed, cleaned, with each delivery as one batch."""
-    return clean_records(feed).selectExpr(
+    return clean_records(feed, date_formats).selectExpr(
         "*", "delivered_at AS batch_at", "delivered_at AS extracted_at"
     )
 
@@ -63,7 +67,7 @@ def conflicting_branches(records: DataFrame) -> DataFrame:
 
 
 def judge_batches(records: DataFrame) -> DataFrame:
-    """One row per batch: its size, its number of faults of each kind, and `accepted`."""
+    """One row per batch: its size, its `digest`, its number of faults of each kind, and `accepted`."""
     by_hash = records.groupBy("batch_at", "row_hash").agg(
         *named(copies="count(*)", fractional="count_if(fractional_quantity)")
     )
@@ -73,6 +77,7 @@ def judge_batches(records: DataFrame) -> DataFrame:
         .agg(
             *named(
                 record_count="sum(copies)",
+                digest="bit_xor(xxhash64(row_hash))",
                 repeated_hashes="count_if(copies > 1)",
                 fractional_quantities="sum(fractional)",
                 conflicting_branches="count(branch)",
@@ -89,6 +94,7 @@ def batch_verdicts(records: DataFrame) -> list[Verdict]:
         Verdict(
             from_micros(row.micros),
             row.record_count,
+            row.digest,
             {fault: row[fault] for fault in FAULTS if row[fault]},
         )
         for row in sorted(judged, key=lambda row: row.micros)

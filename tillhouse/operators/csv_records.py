@@ -1,64 +1,19 @@
-"""From the lines of many CSV files to records in the declared columns.
-
-Spark's CSV reader does not fit till exports. It applies one header to all files, cannot tell how
-many cells a record had, and reads a file in a single task once cells may hold line breaks. So
-files are read as lines, which splits them freely, and put together again with DataFrame steps.
-"""
+"""From the record texts of many CSV files to the declared columns, by each file's own header."""
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named, quoted
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import key_block, running_totals
 from tillhouse.schema import HEADER_SPELLINGS, RECORD_COLUMNS
+from tillhouse.sources.csv_blocks import IN_QUOTES
 
-RECORDS = "file_path string, is_header boolean, cells array<string>"
-NO_HEADER = "no header"
-
-_IN_QUOTES = r'(?:[^"]++|"")*+'
-_CELL = rf',("{_IN_QUOTES}"(?![^,])|[^,]*+)'
-_QUOTED_CELL = rf'\A"{_IN_QUOTES}"\z'
-_ENDS_IN_OPEN_CELL = rf'\A(?:(?:"{_IN_QUOTES}"|(?!"))[^,]*+,)*+"{_IN_QUOTES}\z'
-
+_CELL = rf',("{IN_QUOTES}"(?![^,])|[^,]*+)'
+_QUOTED_CELL = rf'\A"{IN_QUOTES}"\z'
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """Each non-empty record as `file_path`, `is_header` and `cells`.
 
-    `lines` must come straight from `landing.read_csv_lines` or its stream, still in file order.
-
-    Whether a line continues a quoted cell depends on all lines before it, but each can only do one
-    of three things to that state: keep it, as a line without quotes does; turn it over; or *settle*
-    it whatever it was, as one with an inch mark does. So the state is that left by the last line
-    that settles, turned over once for each line since that would close a cell.
-    """
-    counted = _count_through_files(lines).selectExpr(
-        "*", "pmod(closings - closes - settled, 2) = 1 AS continues"
-    )
-    stands_alone = "NOT continues AND opens = 0"
-    one_line = counted.where(f"{stands_alone} AND filled = 1").selectExpr(
-        "file_path", "filled_lines = 1 AS is_header", "line AS record"
-    )
-    several_lines = (
-        counted.where(f"NOT ({stands_alone})")
-        .groupBy("file_path", *named(stretch="closings - IF(continues, closes, 0)"))
-        .agg(
-            *named(
-                is_header="min(filled_lines) = 1",
-                record=r"""array_join(
-                    sort_array(collect_list(struct(block, position, line))).line, '\n')""",
-            )
-        )
-        .drop("stretch")
-    )
-    return (
-        one_line.unionByName(several_lines)
-        .selectExpr(
-            "file_path",
-            "is_header",
-            r"IF(endswith(record, '\r'), left(record, length(record) - 1), record) AS record",
-        )
-        .selectExpr("file_path", "is_header", f"{_cells('record')} AS cells")
-    )
+def split_cells(texts: DataFrame) -> DataFrame:
+    """The rows of `csv_blocks.read_record_texts` as `file_path`, `is_header` and `cells`."""
+    return texts.selectExpr("file_path", "is_header", f"{_cells('record')} AS cells")
 
 
 def describe_layouts(records: DataFrame, files: DataFrame) -> DataFrame:
@@ -69,11 +24,16 @@ def describe_layouts(records: DataFrame, files: DataFrame) -> DataFrame:
     each record column. A file without records has an empty header.
     """
     headers = records.where("is_header").selectExpr("file_path", "cells AS header")
-    widths = records.groupBy("file_path", *named(width="size(cells)")).count()
+    widths = records.groupBy("file_path", *named(width="array_size(cells)")).count()
     shapes = (
         headers.join(widths, "file_path")
         .groupBy("file_path", "header")
-        .agg(*named(long_records="sum(IF(width > size(header), count, 0))"))
+        .agg(
+            *named(
+                long_records="sum(IF(width > size(header), count, 0))",
+                unclosed="bool_or(width IS NULL)",
+            )
+        )
     )
 
     pairs = [
@@ -91,11 +51,13 @@ def describe_layouts(records: DataFrame, files: DataFrame) -> DataFrame:
         files.join(shapes, "file_path", "left")
         .select(
             *files.columns,
+            "unclosed",
             *named(header="coalesce(header, array())", long_records="coalesce(long_records, 0)"),
         )
         .selectExpr("*", f"transform(header, cell -> {column_of_cell}) AS names")
         .select(
             *files.columns,
+            "unclosed",
             *named(
                 header_cells="bigint(size(header))",
                 missing_columns=columns_named("= 0"),
@@ -107,12 +69,12 @@ def describe_layouts(records: DataFrame, files: DataFrame) -> DataFrame:
             ),
         )
         .selectExpr(
-            "*",
-            f"""nullif(concat_ws('; ',
-                IF(header_cells = 0, '{NO_HEADER}', NULL),
+            "* EXCEPT (unclosed)",
+            """IF(unclosed, 'a quote is never closed', nullif(concat_ws('; ',
+                IF(header_cells = 0, 'no header', NULL),
                 'missing columns ' || nullif(missing_columns, ''),
                 'doubled columns ' || nullif(doubled_columns, ''),
-                nullif(long_records, 0) || ' records longer than the header'), '') AS reason""",
+                nullif(long_records, 0) || ' records longer than the header'), '')) AS reason""",
         )
         .selectExpr("*", "reason IS NULL AS readable")
     )
@@ -128,58 +90,6 @@ def conform_records(records: DataFrame, layouts: DataFrame, *keep: str) -> DataF
     return located.select("file_path", *keep, *named(**cells))
 
 
-def _count_through_files(lines: DataFrame) -> DataFrame:
-    """Mark each line, and add its file's `closings` and `filled_lines` up to and including it.
-
-    A line `opens` if it ends inside a quoted cell when it starts outside one, and `closes` if the
-    reverse. `settled` is `closings` as of the last earlier line that settles, plus one if that left
-    a cell open. Counting runs within blocks, cut down to a bounded number of lines, and each one's
-    final counts are carried to the later ones. Both work on the same shuffle, so the files are
-    opened only once.
-    """
-    block, ends_open = ["file_path", "block"], quoted(_ENDS_IN_OPEN_CELL)
-    marked = (
-        lines.selectExpr(
-            "*",
-            "monotonically_increasing_id() AS position",
-            f"""int(contains(line, '"') AND line RLIKE {ends_open}) AS opens""",
-            f"""int(contains(line, '"') AND '"' || line NOT RLIKE {ends_open}) AS closes""",
-        )
-        .selectExpr("* EXCEPT (block)", f"struct(block, {key_block('position')}) AS block")
-        .repartition(*block)
-        .selectExpr("*", r"int(line NOT IN ('', '\r')) AS filled")
-    )
-    within_block = running_totals(
-        marked, [block], ["position"], {"closings": "closes", "filled_lines": "filled"}
-    )
-
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    earlier_blocks = f"OVER (PARTITION BY file_path ORDER BY block {earlier})"
-    earlier_lines = f"OVER (PARTITION BY file_path, block ORDER BY position {earlier})"
-    last_settled = "max(IF(opens <> closes, closings + opens, NULL))"
-    carried = (
-        within_block.groupBy(*block)
-        .agg(*named(closed="max(closings)", filled="max(filled_lines)", settled=last_settled))
-        .selectExpr("*", f"coalesce(sum(closed) {earlier_blocks}, 0) AS closed_before")
-        .selectExpr(
-            *block,
-            "closed_before",
-            f"coalesce(sum(filled) {earlier_blocks}, 0) AS filled_before",
-            f"coalesce(max(closed_before + settled) {earlier_blocks}, 0) AS settled_before",
-        )
-    )
-    return (
-        within_block.selectExpr("*", f"{last_settled} {earlier_lines} AS settled")
-        .join(carried, block)
-        .selectExpr(
-            *marked.columns,
-            "closed_before + closings AS closings",
-            "filled_before + filled_lines AS filled_lines",
-            "coalesce(closed_before + settled, settled_before) AS settled",
-        )
-    )
-
-
 def _cells(record: str) -> str:
     return f"""CASE WHEN NOT contains({record}, '"') THEN split({record}, ',')
         ELSE transform(

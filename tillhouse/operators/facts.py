@@ -12,6 +12,7 @@ from tillhouse.operators.keys import assign_keys
 LOADABLE = all_present("txn_date", "product_line_key", "branch_key")
 MISSES_DIMENSION = f"(txn_date IS NOT NULL AND NOT {LOADABLE})"
 
+FINGERPRINT = "xxhash64(row_hash)"
 # So many 8-byte fingerprints make a broadcast table of about 100 MB.
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
@@ -74,8 +75,16 @@ def likely_matches(stored: DataFrame, records: DataFrame, record_count: int) ->
     """
     if record_count > MAX_BROADCAST_FINGERPRINTS:
         return stored
-    wanted = F.broadcast(records.selectExpr("xxhash64(row_hash) AS fingerprint"))
-    return stored.join(wanted, F.expr("xxhash64(row_hash) = fingerprint"), "left_semi")
+    marked = stored.selectExpr("*", f"{FINGERPRINT} AS fingerprint")
+    return sharing_a_fingerprint(marked, records, record_count).drop("fingerprint")
+
+
+def sharing_a_fingerprint(rows: DataFrame, records: DataFrame, record_count: int) -> DataFrame:
+    """The rows whose `fingerprint` is that of one of `record_count` records at most."""
+    wanted = records.selectExpr(f"{FINGERPRINT} AS fingerprint")
+    if record_count <= MAX_BROADCAST_FINGERPRINTS:
+        wanted = F.broadcast(wanted)
+    return rows.join(wanted, "fingerprint", "left_semi")
 
 
 def without_known_hashes(records: DataFrame, known: DataFrame, record_count: int) -> DataFrame:

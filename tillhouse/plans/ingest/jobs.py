@@ -46,7 +46,7 @@ def feed_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_constraint_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for each delivery whether it can be loaded, and count what stands in the way."""
     verdicts = judge_batches(feed_batches(read_table(spark, data_dir, FEED)))
-    return verdicts.withColumnRenamed("batch_at", "delivered_at")
+    return verdicts.withColumnRenamed("batch_at", "delivered_at").drop("digest")
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,25 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named
-from tillhouse.functions.times import from_micros
 from tillhouse.operators.cleaning import clean_records
-from tillhouse.operators.csv_records import (
-    RECORDS,
-    conform_records,
-    describe_layouts,
-    split_records,
-)
+from tillhouse.operators.csv_records import conform_records, describe_layouts, split_cells
 from tillhouse.schema import RECORD_COLUMNS
-from tillhouse.session import literal_frame
-from tillhouse.sources.landing import (
-    EXPORT_FOLDER,
-    HAS_AWKWARD_NAME,
-    IS_CSV,
-    list_files,
-    read_awkward_files,
-    read_csv_lines,
-    read_file_lines,
-)
+from tillhouse.session import literal_frame, warn_each
+from tillhouse.sources.csv_blocks import read_record_texts
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.landing import EXPORT_FOLDER, IS_CSV, arrow_uri, list_files
 from tillhouse.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
@@ -51,29 +39,14 @@ def pick_files(files: DataFrame) -> DataFrame:
 
 
 def read_records(wanted: DataFrame, landing: str, scratch: Scratch) -> DataFrame:
-    """The CSV records of at least the `wanted` files, stored so that they are split only once.
-
-    Files older than all the wanted ones are not opened.
-    """
-    spark = wanted.sparkSession
-    oldest, any_awkward = wanted.selectExpr(
-        "unix_micros(min(modified_at))", f"bool_or({HAS_AWKWARD_NAME})"
-    ).first()
-    if oldest is None:
-        return literal_frame(spark, [], RECORDS)
-    lines = read_csv_lines(spark, landing, changed_since=from_micros(oldest))
-    records = scratch.materialize(split_records(lines))
-    if any_awkward:
-        unread = wanted.where(HAS_AWKWARD_NAME).join(records, "file_path", "left_anti")
-        lines = read_awkward_files(unread, landing)
-        records = records.union(scratch.materialize(split_records(lines)))
-    return records
+    """The CSV records of the `wanted` files, stored. No other file is opened."""
+    texts = read_record_texts(wanted, arrow_uri(wanted.sparkSession, landing))
+    return scratch.materialize(split_cells(texts))
 
 
 def report_unreadable(layouts: DataFrame) -> None:
     """Warn about each file that cannot be read, naming the columns or records at fault."""
-    for row in layouts.where("NOT readable").select("file_path", "reason").toLocalIterator():
-        logger.warning("Unreadable file %s: %s", row.file_path, row.reason)
+    warn_each(logger, layouts, "'Unreadable file ' || file_path || ': ' || reason")
 
 
 def inspect_landing(spark: SparkSession, landing: str) -> tuple[DataFrame, DataFrame]:
@@ -101,9 +74,13 @@ def read_landing(spark: SparkSession, landing: str, date_formats: Sequence[str]
 
 def read_csv_file(spark: SparkSession, path: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """One CSV file as a typed table. Raises ValueError, saying why, if it cannot be read."""
-    scratch = Scratch(spark)
-    records = scratch.materialize(split_records(read_file_lines(spark, path)))
-    files = literal_frame(spark, [{"file_path": posixpath.basename(path)}], "file_path string")
+    scratch, (parent, name) = Scratch(spark), posixpath.split(path)
+    folder = Folder(spark, parent or ".")
+    if not folder.exists(name):
+        raise FileNotFoundError(f"There is no file {path}")
+    entry = {"file_path": name, "file_bytes": folder.total_bytes(name)}
+    files = literal_frame(spark, [entry], "file_path string, file_bytes bigint")
+    records = read_records(files, folder.uri, scratch)
     layouts = scratch.materialize(describe_layouts(records, files))
     if reason := layouts.first().reason:
         raise ValueError(f"{path} is unreadable: {reason}")

@@ -2,25 +2,28 @@
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions import named
 from tillhouse.functions.times import instant
 from tillhouse.operators.cleaning import clean_records
 from tillhouse.operators.csv_records import conform_records, describe_layouts
 from tillhouse.plans.ingest.landing import pick_files, read_records
-from tillhouse.plans.loading.loader import BatchOutcome, LoadSettings, load_batches, loaded_through
+from tillhouse.plans.loading.loader import BatchOutcome, LoadSettings, load_batches
 from tillhouse.schema import LOADED_FILES
-from tillhouse.sources.landing import EXPORT_FOLDER, IS_CSV, list_files
+from tillhouse.session import literal_frame, warn_each
+from tillhouse.sources.landing import EXPORT_FOLDER, IS_CSV, list_files, own_delivery_log
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Release, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 # A file that has been dealt with counts as new again once any of these changes.
 _FILE_IDENTITY = ["file_path", "file_bytes", "modified_at"]
+_REFUSED = "batch refused: "
 
 
 def load_landing(
@@ -32,14 +35,18 @@ def load_landing(
     batch_at: datetime | None = None,
     pick: Literal["largest", "all"] = "largest",
     date_formats: Sequence[str] = (),
+    retry_refused: bool = False,
     settings: LoadSettings = LoadSettings(),
 ) -> list[BatchOutcome]:
-    """Load the largest CSV file of each export folder, or all of them, unless loaded before.
+    """Load the largest CSV file of each export folder, or all of them, unless dealt with before.
 
-    `delivery_log` tells when each file arrived (`file_path`, `delivered_at`); files that arrived
-    together are one batch. Without it all new files are one batch, timed `batch_at` or else now.
-    Folders with nothing readable are reported and skipped. Raises FileNotFoundError if there is no
-    CSV file at all.
+    Files that arrived together are one batch. A delivery log (`file_path`, `delivered_at`) tells
+    when that was: the one given, or else the landing folder's own. Without any, each export folder
+    is a batch, timed by its last change. `batch_at` makes all new files one batch instead.
+
+    Unreadable files and those of refused batches are reported and recorded with the reason. They
+    are read again only once they change, or for the latter with `retry_refused`. Raises
+    FileNotFoundError if there is no CSV file at all.
     """
     warehouse = Warehouse(spark, warehouse_root)
     base = warehouse.latest()
@@ -50,12 +57,13 @@ def load_landing(
 
         due = _choose(files, pick)
         if LOADED_FILES.name in base.tables:
-            due = due.join(base.read(LOADED_FILES.name), _FILE_IDENTITY, "left_anti")
+            done = base.read(LOADED_FILES.name)
+            if retry_refused:
+                done = done.where(f"startswith(reason, '{_REFUSED}') IS NOT TRUE")
+            due = due.join(done, _FILE_IDENTITY, "left_anti")
         if delivery_log is None:
-            due = due.selectExpr("*", f"{instant(batch_at or _next_batch_time(base))} AS batch_at")
-        else:
-            times = delivery_log.selectExpr("file_path", "delivered_at AS batch_at")
-            due = due.join(times, "file_path", "left")
+            delivery_log = own_delivery_log(spark, landing)
+        due = scratch.materialize(_with_batch_times(due, delivery_log, batch_at))
 
         records = read_records(due, landing, scratch)
         layouts = scratch.materialize(describe_layouts(records, due))
@@ -64,7 +72,9 @@ def load_landing(
         timed = layouts.where("file_path IS NOT NULL AND batch_at IS NOT NULL")
         raw = conform_records(records, timed, "batch_at")
         batches = clean_records(raw, date_formats).selectExpr("*", "batch_at AS extracted_at")
-        return load_batches(warehouse, batches, settings, source_files=timed)
+        outcomes = load_batches(warehouse, batches, settings, source_files=timed)
+        _record_files_not_loaded(warehouse, timed, outcomes)
+        return outcomes
 
 
 def _choose(files: DataFrame, pick: str) -> DataFrame:
@@ -77,10 +87,21 @@ def _choose(files: DataFrame, pick: str) -> DataFrame:
     raise ValueError(f"pick must be 'largest' or 'all', not {pick!r}")
 
 
-def _next_batch_time(base: Release) -> datetime:
-    """Now in whole seconds, but after the last batch even if clocks disagree."""
-    now, last = datetime.now(UTC).replace(microsecond=0), loaded_through(base)
-    return max(now, last + timedelta(seconds=1)) if last else now
+def _with_batch_times(
+    files: DataFrame, delivery_log: DataFrame | None, batch_at: datetime | None
+) -> DataFrame:
+    if batch_at:
+        return files.selectExpr("*", f"{instant(batch_at)} AS batch_at")
+    if delivery_log is not None:
+        times = delivery_log.groupBy("file_path").agg(*named(batch_at="max(delivered_at)"))
+        return files.join(times, "file_path", "left")
+    # Folders changed at the same instant are kept a microsecond apart, in the order of their names.
+    apart = "dense_rank() OVER (PARTITION BY changed ORDER BY folder) - 1"
+    return (
+        files.selectExpr("*", "max(unix_micros(modified_at)) OVER (PARTITION BY folder) AS changed")
+        .selectExpr("*", f"timestamp_micros(changed + {apart}) AS batch_at")
+        .drop("changed")
+    )
 
 
 def _report_skipped(layouts: DataFrame) -> None:
@@ -88,6 +109,20 @@ def _report_skipped(layouts: DataFrame) -> None:
         WHEN file_path IS NULL THEN 'it has no .csv file'
         WHEN NOT readable THEN file_path || ' is unreadable: ' || reason
         WHEN batch_at IS NULL THEN file_path || ' is not in the delivery log' END"""
-    skipped = layouts.selectExpr("folder", f"{why} AS why").where("why IS NOT NULL")
-    for row in skipped.toLocalIterator():
-        logger.warning("Skipped in export folder %s: %s", row.folder, row.why)
+    warn_each(logger, layouts, f"'Skipped in export folder ' || folder || ': ' || {why}")
+
+
+def _record_files_not_loaded(
+    warehouse: Warehouse, files: DataFrame, outcomes: Sequence[BatchOutcome]
+) -> None:
+    """Enter the files of batches that were refused, loaded before, or without any record."""
+    fates = [
+        {"batch_at": outcome.batch_at.isoformat(), "status": outcome.status, "why": outcome.reason}
+        for outcome in outcomes
+    ]
+    fates = literal_frame(warehouse.spark, fates, "batch_at timestamp, status string, why string")
+    reason = f"coalesce(reason, IF(status = 'refused', '{_REFUSED}' || why, NULL)) AS reason"
+    others = files.join(fates, "batch_at", "left").where("status IS DISTINCT FROM 'loaded'")
+    if not others.isEmpty():
+        rows = others.selectExpr(*_FILE_IDENTITY, "batch_at", reason)
+        warehouse.latest().appending(warehouse.write(LOADED_FILES.name, rows)).publish()

@@ -28,6 +28,8 @@ from tillhouse.schema import (
     SILVER_TABLES,
     WAREHOUSE_TABLES,
 )
+from tillhouse.sources.landing import IS_CSV, unpack_archive
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import (
     find_tables,
     read_table,
@@ -59,6 +61,26 @@ def load_and_report_top_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyst_sql.run(spark, "top_product_lines", tables)
 
 
+def landing_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a growing landing folder onto the silver tables, and return all sales, old and new.
+
+    The last delivery lands after the first run. A third run finds nothing left to do.
+    """
+    warehouse = working_copy(spark, data_dir, *SILVER_TABLES)
+    archive = read_table(spark, data_dir, LANDING_ARCHIVE)
+    micros = archive.selectExpr("unix_micros(max(delivered_at))").first()[0]
+    is_last = f"delivered_at = timestamp_micros({micros or 0})"
+    with Scratch(spark) as scratch:
+        landing = scratch / "landing"
+        unpack_archive(archive.where(f"NOT {is_last}"), landing)
+        if not archive.where(f"NOT {is_last} AND {IS_CSV}").isEmpty():
+            load_landing(spark, landing, warehouse.root.uri)
+        unpack_archive(archive.where(is_last), landing)
+        load_landing(spark, landing, warehouse.root.uri)
+        load_landing(spark, landing, warehouse.root.uri)
+    return _stored_sales(warehouse)
+
+
 def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed's deliveries onto the silver tables, and return all sales, old and new."""
     warehouse = working_copy(spark, data_dir, *SILVER_TABLES)
@@ -66,6 +88,27 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_sales(warehouse)
 
 
+def late_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed with its second delivery coming last, and return the added sales.
+
+    All deliveries are then offered once more, as a retrying scheduler would, and change nothing.
+    """
+    warehouse, feed = working_copy(spark, data_dir, *SILVER_TABLES), _feed(spark, data_dir)
+    before = warehouse.latest()
+    oldest = feed.selectExpr("unix_micros(batch_at) AS micros").distinct().orderBy("micros").take(2)
+    is_late = f"batch_at = timestamp_micros({oldest[1].micros})" if len(oldest) > 1 else "false"
+    for offered in (f"NOT {is_late}", is_late, "true"):
+        load_batches(Warehouse(spark, warehouse.root.uri), feed.where(offered))
+
+    after = warehouse.latest()
+    added = lookup(after.added_since(before, FACTS.name), after.read(BRANCHES.name), "branch_key")
+    return lookup(added, after.read(PRODUCT_LINES.name), "product_line_key").select(
+        *("row_hash", "sales_key", "product_line_name"),
+        *("branch_code", "city", "valid_from", "is_current"),
+        *("txn_date", "total", "rating", "payment", "loaded_at"),
+    )
+
+
 def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load twice, finish it and repeat it; return each branch version with its facts."""
     warehouse = working_copy(spark, data_dir, *WAREHOUSE_TABLES)
@@ -183,7 +226,7 @@ def rejected_rows_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the corrections in resent records to the stored facts, and flag those changed."""
-    warehouse = working_copy(spark, data_dir, FACTS)
+    warehouse = working_copy(spark, data_dir, FACTS, by_month=True)
     release = maintenance.merge_corrections(warehouse, _feed(spark, data_dir))
     corrections = release.read(maintenance.CORRECTIONS).select("sales_key", "corrected")
     return lookup(release.read(FACTS.name), corrections, "sales_key", "left").selectExpr(
@@ -195,6 +238,19 @@ def fact_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_line_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge misspelled product lines, and show each sale's line and its old name if it moved."""
+    warehouse = working_copy(spark, data_dir, PRODUCT_LINES, FACTS, by_month=True)
+    before = warehouse.latest().read(FACTS.name).selectExpr("*", "product_line_key AS old_key")
+    after = maintenance.merge_product_lines(warehouse)
+    moved = lookup(before, after.read(maintenance.MERGED_LINES), "old_key")
+    lines = after.read(PRODUCT_LINES.name)
+    sales = lookup(after.read(FACTS.name), lines, "product_line_key", "left")
+    return sales.join(moved.select("sales_key", "old_name"), "sales_key", "left").select(
+        "sales_key", "row_hash", "total", "product_line_key", "product_line_name", "old_name"
+    )
+
+
 def fact_monthly_store(
     spark: SparkSession, data_dir: str, second_run_from: datetime = datetime(2023, 7, 1, tzinfo=UTC)
 ) -> DataFrame:
@@ -225,8 +281,8 @@ def load_rollback(
     spark: SparkSession, data_dir: str, cut: datetime = datetime(2023, 10, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Take the loads from `cut` on back out; return the branch versions left, with their facts."""
-    release = maintenance.roll_back(working_copy(spark, data_dir, *SILVER_TABLES), cut)
-    return _versions_with_facts(release)
+    warehouse = working_copy(spark, data_dir, *SILVER_TABLES, by_month=True)
+    return _versions_with_facts(maintenance.roll_back(warehouse, cut))
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,8 +297,7 @@ def _warehouse_from_landing(
     spark: SparkSession, data_dir: str
 ) -> tuple[Warehouse, list[BatchOutcome]]:
     warehouse, landing = scratch_warehouse(spark), restore_landing(spark, data_dir)
-    archive = read_table(spark, data_dir, LANDING_ARCHIVE)
-    return warehouse, load_landing(spark, landing, warehouse.root.uri, delivery_log=archive)
+    return warehouse, load_landing(spark, landing, warehouse.root.uri)
 
 
 def _stored_sales(warehouse: Warehouse) -> DataFrame:

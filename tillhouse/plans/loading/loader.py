@@ -1,6 +1,6 @@
 """The warehouse load: gate, bronze, dimensions, facts, publish, validate.
 
-When several batches are waiting, each step is one Spark job over all of them, so the stored facts
+When several batches are waiting, each step is one Spark job over all of them, so the stored hashes
 are searched once and not once per batch. The rows are written split by batch and then published
 as one release per batch, oldest first, and each of those releases is validated. Readers see the
 same states as if the batches had been loaded one by one, and nothing at all of a load that failed.
@@ -8,37 +8,39 @@ same states as if the batches had been loaded one by one, and nothing at all of
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
 
-from tillhouse.functions.times import instant
+from tillhouse.functions.times import from_micros, instant
 from tillhouse.operators import dimensions, facts
 from tillhouse.operators.batches import Verdict, accepted_records, batch_verdicts, staged_batch
 from tillhouse.operators.dimensions import BRANCH, PRODUCT_LINE
 from tillhouse.operators.ordered import first_per_key
+from tillhouse.plans.loading import fact_index
 from tillhouse.plans.quality.suite import QualitySettings, Validation, validate_releases
 from tillhouse.schema import (
     BRANCHES,
     BRONZE,
     FACTS,
+    LOADED_BATCHES,
     LOADED_FILES,
     PRODUCT_LINES,
     WAREHOUSE_TABLES,
     Table,
 )
-from tillhouse.session import concurrently
-from tillhouse.sources.months import month_split, months_of, read_months
+from tillhouse.session import concurrently, literal_frame
+from tillhouse.sources.months import month_split
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import SOURCE_BATCH, Release, Stored, Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Release notes: the time of the last batch loaded, and a number that changes whenever the facts up
-# to that time do, so that summaries know to start over.
+# Release notes: the time of the newest batch loaded, and a number that changes whenever the facts
+# up to that time do, so that summaries know to start over.
 LOADED_THROUGH = "loaded_through"
 FACT_REVISION = "fact_revision"
 
@@ -48,21 +50,18 @@ BATCHES_PER_PASS = 32
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """`quality` configures the validation of each load; None skips it.
-
-    With `match_within_months`, a load reads only the months of sale that its batches touch: hashes
-    are looked for there, and only the facts there are validated. That saves reading most of a large
-    table. It is right as long as each stored hash was computed from the date stored with it, as it
-    is for all records cleaned by this library.
-    """
+    """`quality` configures the validation of each load; None skips it."""
 
     quality: QualitySettings | None = QualitySettings()
-    match_within_months: bool = False
 
 
 @dataclass(frozen=True)
 class BatchOutcome:
-    """What became of a batch: it was `loaded`, `refused` for faults, or `skipped` as old."""
+    """What became of a batch: it was `loaded`, `refused` for faults, or `skipped` as done.
+
+    A `late` batch is older than one loaded before it. Its sales count like any others, under the
+    branch versions current now, but it moves no branch back to a city that it has left.
+    """
 
     batch_at: datetime
     status: str
@@ -71,6 +70,7 @@ class BatchOutcome:
     missing_dimension: int = 0
     release: int | None = None
     validation: Validation | None = None
+    late: bool = False
 
 
 def create_absent_tables(warehouse: Warehouse) -> Release:
@@ -92,10 +92,13 @@ def load_batches(
     is left. Failed validation is reported in the outcomes and undoes nothing. `source_files` are
     entered in the table of loaded files, each together with its batch.
     """
-    create_absent_tables(warehouse)
+    base = create_absent_tables(warehouse)
+    needed = records.selectExpr(*BRONZE.columns, "batch_at", "fractional_quantity")
     with Scratch(warehouse.spark) as scratch:
-        cleaned = scratch.materialize(
-            records.selectExpr(*BRONZE.columns, "batch_at", "fractional_quantity")
+        cleaned, _ = concurrently(
+            warehouse.spark,
+            partial(scratch.materialize, needed),
+            partial(fact_index.ensure_indexed, base),
         )
         copies = {BRONZE: cleaned}
         if source_files is not None:
@@ -107,30 +110,16 @@ def load_staged(
     warehouse: Warehouse, settings: LoadSettings = LoadSettings()
 ) -> list[BatchOutcome]:
     """Load the batch that the warehouse's bronze table already holds into the silver tables."""
-    records = staged_batch(create_absent_tables(warehouse).read(BRONZE.name))
-    return _load(warehouse, records, settings, copies={})
+    base = fact_index.ensure_indexed(create_absent_tables(warehouse))
+    return _load(warehouse, staged_batch(base.read(BRONZE.name)), settings, copies={})
 
 
 def loaded_through(release: Release) -> datetime | None:
-    """The time of the last batch that was loaded, if any was."""
+    """The time of the newest batch that was loaded, if any was."""
     noted = release.notes.get(LOADED_THROUGH)
     return datetime.fromisoformat(noted) if noted else None
 
 
-def newest_facts(release: Release) -> DataFrame:
-    """Some of the facts, among them the one with the largest key.
-
-    The last folder written gives a lower bound for that key, with which Parquet's statistics rule
-    out nearly all other files unread.
-    """
-    table, rows = release.tables[FACTS.name], release.read(FACTS.name)
-    if len(table.folders) < 2:
-        return rows
-    last_written = release.warehouse.read(replace(table, folders=table.folders[-1:]))
-    bound = last_written.selectExpr("max(sales_key)").first()[0]
-    return rows if bound is None else rows.where(f"sales_key >= {bound}")
-
-
 def _load(
     warehouse: Warehouse,
     records: DataFrame,
@@ -138,66 +127,70 @@ def _load(
     copies: Mapping[Table, DataFrame],
 ) -> list[BatchOutcome]:
     """Gate and load the batches. `copies` are rows with a `batch_at` to be stored as they are."""
-    due, outcomes = _admit(batch_verdicts(records), loaded_through(warehouse.latest()))
+    base = warehouse.latest()
+    due, outcomes = _admit(batch_verdicts(records), base)
     _report(outcomes)
-    for verdicts in batched(due, BATCHES_PER_PASS):
-        loaded = _Pass(warehouse.latest(), records, verdicts, settings).run(copies)
-        _report(loaded)
-        outcomes += loaded
+    newest = loaded_through(base)
+    for late, alike in groupby(due, lambda verdict: bool(newest and verdict.batch_at < newest)):
+        for verdicts in batched(alike, BATCHES_PER_PASS):
+            loaded = _Pass(warehouse.latest(), records, verdicts, late).run(copies, settings)
+            _report(loaded)
+            outcomes += loaded
     return sorted(outcomes, key=lambda outcome: outcome.batch_at)
 
 
-def _admit(
-    verdicts: Sequence[Verdict], last: datetime | None
-) -> tuple[list[Verdict], list[BatchOutcome]]:
-    """The batches to load, and the outcomes of the others.
-
-    A batch older than the last one loaded would move branches back to cities they have left. The
-    last one itself can be replayed without effect.
-    """
+def _admit(verdicts: Sequence[Verdict], base: Release) -> tuple[list[Verdict], list[BatchOutcome]]:
+    """The batches to load, and the outcomes of the others."""
+    done = set()
+    if LOADED_BATCHES.name in base.tables:
+        entries = accepted_records(base.read(LOADED_BATCHES.name), verdicts)
+        found = entries.selectExpr("unix_micros(batch_at)", "record_count", "digest").collect()
+        done = {(from_micros(micros), size, digest) for micros, size, digest in found}
     due, turned_away = [], []
     for verdict in verdicts:
         at, size = verdict.batch_at, verdict.record_count
         if not verdict.accepted:
             turned_away.append(BatchOutcome(at, "refused", size, verdict.reason))
-        elif last and at < last:
-            turned_away.append(BatchOutcome(at, "skipped", size, f"already loaded through {last}"))
+        elif (at, size, verdict.digest) in done:
+            turned_away.append(BatchOutcome(at, "skipped", size, "it was loaded before"))
         else:
             due.append(verdict)
     return due, turned_away
 
 
 class _Pass:
-    """The loading of some accepted batches onto `base`. They are numbered from 0, oldest first."""
+    """The loading of some accepted batches onto `base`, all `late` or none.
+
+    They are numbered from 0, oldest first.
+    """
 
-    def __init__(
-        self, base: Release, records: DataFrame, due: Sequence[Verdict], settings: LoadSettings
-    ):
+    def __init__(self, base: Release, records: DataFrame, due: Sequence[Verdict], late: bool):
         self.base = base
         self.warehouse = base.warehouse
         self.due = due
-        self.settings = settings
+        self.late = late
         self.records = accepted_records(records, due)
         self.record_count = sum(verdict.record_count for verdict in due)
         self.times = [verdict.batch_at for verdict in due]
-        self.months = months_of(self.records) if settings.match_within_months else None
         self._time_array = f"array({', '.join(map(instant, self.times))})"
 
-    def run(self, copies: Mapping[Table, DataFrame]) -> list[BatchOutcome]:
+    def run(self, copies: Mapping[Table, DataFrame], settings: LoadSettings) -> list[BatchOutcome]:
+        copies = {**copies, LOADED_BATCHES: self.batch_entries()}
         with Scratch(self.warehouse.spark) as scratch:
-            (sales, missing_dimension), lines, branches, *copied = concurrently(
+            (sales, known, missing_dimension), lines, branches, *copied = concurrently(
                 self.warehouse.spark,
                 partial(self.find_new_sales, scratch),
                 self.write_product_lines,
                 self.write_branches,
                 *(partial(self.write_copy, table, rows) for table, rows in copies.items()),
             )
-            new_facts = self.write_facts(sales, lines, branches)
-        releases = self.publish([*copied, lines, branches, new_facts])
+            written = self.write_facts(sales, lines, branches)
+            new_facts = fact_index.index_new_facts(self.base, written, known, len(self.due))
+        releases = self.publish([*copied, lines, branches], new_facts)
 
         validations = [None] * len(releases)
-        if self.settings.quality:
-            validations = validate_releases(releases, self.settings.quality, self.months)
+        if settings.quality:
+            validations = validate_releases(releases, new_facts.duplicates, settings.quality)
         return [
             BatchOutcome(
                 verdict.batch_at,
@@ -206,10 +199,23 @@ class _Pass:
                 missing_dimension=missing_dimension.get(number, 0),
                 release=releases[number].number,
                 validation=validations[number],
+                late=self.late,
             )
             for number, verdict in enumerate(self.due)
         ]
 
+    def batch_entries(self) -> DataFrame:
+        entries = [
+            {
+                "batch_at": verdict.batch_at.isoformat(),
+                "record_count": verdict.record_count,
+                "digest": verdict.digest,
+                "loaded_through": self._through(verdict.batch_at),
+            }
+            for verdict in self.due
+        ]
+        return literal_frame(self.warehouse.spark, entries, LOADED_BATCHES.ddl)
+
     def write_copy(self, table: Table, rows: DataFrame) -> Stored:
         rows = accepted_records(rows, self.due).selectExpr(*table.columns, self._batch("batch_at"))
         return self.warehouse.write(table.name, rows, by_batch=True)
@@ -221,32 +227,40 @@ class _Pass:
         return self.warehouse.write(PRODUCT_LINES.name, rows, by_batch=True)
 
     def write_branches(self) -> Stored:
+        stored = self.base.read(BRANCHES.name)
         states = dimensions.batch_states(BRANCH, self.records)
+        if self.late:
+            unplaced = states.join(stored.where("is_current = 1"), "branch_code", "left_anti")
+            states = first_per_key(unplaced, ["branch_code"], ["batch_at"])
         snapshots = dimensions.merge_versions_stepwise(
-            BRANCH, self.base.read(BRANCHES.name), states, self.times, self.record_count
+            BRANCH, stored, states, self.times, self.record_count
         )
         rows = snapshots.selectExpr(*BRANCHES.columns, self._batch("batch_at"))
         return self.warehouse.write(BRANCHES.name, rows.hint("rebalance", "batch"), by_batch=True)
 
-    def find_new_sales(self, scratch: Scratch) -> tuple[DataFrame, dict[int, int]]:
-        """The records that become facts, and how many dated ones per batch miss a dimension."""
-        known = facts.known_branches(self.records, self.base.read(BRANCHES.name))
-        judged = facts.with_loadability(self.records, scratch.materialize(known))
-        if self.months is None:
-            stored = self.base.read(FACTS.name)
-        else:
-            stored = read_months(self.base, FACTS.name, self.months)
-        sales = facts.without_known_hashes(judged.where("loadable"), stored, self.record_count)
+    def find_new_sales(self, scratch: Scratch) -> tuple[DataFrame, DataFrame, dict[int, int]]:
+        """The records that become facts, and the stored hashes that keep others out.
+
+        Also how many dated records of each batch miss a dimension.
+        """
+        spark, base, records = self.warehouse.spark, self.base, self.records
+        placed, known = concurrently(
+            spark,
+            lambda: scratch.materialize(facts.known_branches(records, base.read(BRANCHES.name))),
+            lambda: scratch.materialize(fact_index.stored_hashes(base, records, self.record_count)),
+        )
+        judged = facts.with_loadability(records, placed)
+        sales = judged.where("loadable").join(known, "row_hash", "left_anti")
         if len(self.times) > 1:
             sales = first_per_key(sales, ["row_hash"], ["batch_at"])
 
         missing = judged.where("txn_date IS NOT NULL AND NOT loadable")
         sales, missing_per_batch = concurrently(
-            self.warehouse.spark,
+            spark,
             lambda: scratch.materialize(sales),
             missing.selectExpr(self._batch("batch_at")).groupBy("batch").count().collect,
         )
-        return sales, dict(missing_per_batch)
+        return sales, known, dict(missing_per_batch)
 
     def write_facts(self, sales: DataFrame, lines: Stored, branches: Stored) -> Stored:
         """Key the new sales by the dimension rows just written, so that none can be an orphan."""
@@ -254,28 +268,31 @@ class _Pass:
             "*", f"{self._time_array}[{SOURCE_BATCH}] AS batch_at"
         )
         rows = facts.resolve_keys(
-            facts.number_sales(sales, newest_facts(self.base)),
+            facts.number_sales(sales, fact_index.stored_keys(self.base)),
             self.base.appending(lines).read(PRODUCT_LINES.name),
             snapshots,
         ).selectExpr(*FACTS.columns, self._batch("batch_at"))
         month = month_split(self.record_count // len(self.times))
         return self.warehouse.write(FACTS.name, rows, month, by_batch=True)
 
-    def publish(self, written: Sequence[Stored]) -> list[Release]:
+    def publish(self, written: Sequence[Stored], new_facts: fact_index.NewFacts) -> list[Release]:
         """One release per batch, each changing all tables at once."""
         release, releases = self.base, []
         for number, batch_at in enumerate(self.times):
-            notes = {LOADED_THROUGH: batch_at.isoformat()}
-            if batch_at == loaded_through(release):
+            notes = {LOADED_THROUGH: self._through(batch_at)}
+            if self.late or batch_at == loaded_through(release):
                 notes[FACT_REVISION] = release.number
             for table in written:
                 is_whole = table.name in (BRONZE.name, BRANCHES.name)
                 part = table.of_batch(number)
                 release = release.replacing(part) if is_whole else release.appending(part)
-            release = release.publish(**notes)
+            release = new_facts.added_to(release, number).publish(**notes)
             releases.append(release)
         return releases
 
+    def _through(self, batch_at: datetime) -> str:
+        return (loaded_through(self.base) if self.late else batch_at).isoformat()
+
     def _batch(self, time_column: str) -> str:
         return f"array_position({self._time_array}, {time_column}) - 1 AS batch"
 
@@ -287,6 +304,8 @@ def _report(outcomes: Sequence[BatchOutcome]) -> None:
             logger.info("%s loaded as release %d", batch, outcome.release)
         else:
             logger.warning("%s %s: %s", batch, outcome.status, outcome.reason)
+        if outcome.late:
+            logger.warning("%s came late, and so moved no branch", batch)
         if missing := outcome.missing_dimension:
             logger.warning("%s: %d skipped for a missing dimension", batch, missing)
         if outcome.validation:

@@ -1,24 +1,41 @@
-"""Looking after loaded tables: taking them over, corrections, rollback and the monthly layout.
+"""Looking after loaded tables: taking them over, corrections, merges, rollback and compaction.
 
 Only the folders that hold affected rows are rewritten. The others pass into the next release.
 """
 
+import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.amounts import at_four_places
 from tillhouse.functions.times import from_micros, instant
 from tillhouse.operators.facts import likely_matches
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import first_per_key
+from tillhouse.plans.analysis.product_lines import group_spellings
+from tillhouse.plans.loading import fact_index
 from tillhouse.plans.loading.loader import FACT_REVISION, LOADED_THROUGH, loaded_through
-from tillhouse.schema import BRANCHES, FACTS, LOADED_FILES, PRODUCT_LINES
-from tillhouse.session import concurrently
+from tillhouse.schema import (
+    BOOKKEEPING_TABLES,
+    BRANCHES,
+    FACTS,
+    LOADED_BATCHES,
+    LOADED_FILES,
+    PRODUCT_LINES,
+)
+from tillhouse.session import concurrently, warn_each
 from tillhouse.sources.months import SALE_MONTH, compacted, read_months
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Stored, Warehouse
 
+logger = logging.getLogger(__name__)
+
+# One row per product line merged into another: `old_key`, `old_name`, `new_key` and `new_name`.
+MERGED_LINES = "merged_product_lines"
+
 # One row per fact changed: the file it lay in, its values before and after, and `corrected`, which
 # is false if they differ only beyond four decimal places.
 CORRECTIONS = "fact_corrections"
@@ -78,17 +95,57 @@ def merge_corrections(warehouse: Warehouse, records: DataFrame) -> Release:
     return merged.appending(logged).publish(**{FACT_REVISION: release.number})
 
 
+def merge_product_lines(warehouse: Warehouse) -> Release:
+    """Keep the most sold spelling of each product line, and move the others' facts to it.
+
+    Both tables change in one release, so no reader sees a fact without its product line.
+    """
+    release = warehouse.latest()
+    lines, facts = release.read(PRODUCT_LINES.name), release.read(FACTS.name)
+    uses = lines.join(facts.groupBy("product_line_key").count(), "product_line_key", "left")
+    names = uses.selectExpr("product_line_name AS product_line", "nvl(count, 0) AS record_count")
+    renamed = group_spellings(names).where("product_line <> suggested_name")
+    keys = lines.select("product_line_key", "product_line_name")
+    logged = warehouse.write(
+        MERGED_LINES,
+        renamed.selectExpr("product_line AS old_name", "suggested_name AS new_name")
+        .join(keys.toDF("old_key", "old_name"), "old_name")
+        .join(keys.toDF("new_key", "new_name"), "new_name"),
+    )
+    merges = warehouse.read(logged)
+    warn_each(logger, merges, """'Merged "' || old_name || '" into "' || new_name || '"'""")
+
+    moves = merges.selectExpr("old_key AS product_line_key", "new_key")
+    located = facts.selectExpr("product_line_key", "input_file_name() AS file").distinct()
+    affected = release.tables[FACTS.name].holding(located.join(moves, "product_line_key")[["file"]])
+    moved = lookup(warehouse.read(affected), moves, "product_line_key", "left").withColumn(
+        "product_line_key", F.coalesce("new_key", "product_line_key")
+    )
+    kept = warehouse.write(PRODUCT_LINES.name, lines.join(moves, "product_line_key", "left_anti"))
+    merged = release.swapping(affected, _rewrite(warehouse, affected, moved.select(FACTS.columns)))
+    return merged.replacing(kept).appending(logged).publish(**{FACT_REVISION: release.number})
+
+
 def roll_back(warehouse: Warehouse, cut: datetime) -> Release:
     """Take out all that was loaded at or after `cut`, and reopen the versions closed since.
 
-    Remaining rows keep their keys, and the batches and files taken out can be loaded again.
+    That includes the facts of older batches that came late, after such a load, since they may
+    point to its dimension rows. Remaining rows keep their keys, and the batches and files taken
+    out can be loaded again.
     """
     release, at = warehouse.latest(), instant(cut)
-
-    def delete_since(name: str, stamp: str) -> tuple[Stored, Stored]:
-        doomed = release.read(name).where(f"{stamp} >= {at}")
+    late = []
+    if LOADED_BATCHES.name in release.tables:
+        batches = release.read(LOADED_BATCHES.name)
+        since = batches.where(f"batch_at < {at} AND loaded_through >= {at}")
+        times = since.selectExpr("unix_micros(batch_at)").collect()
+        late = [instant(from_micros(micros)) for (micros,) in times]
+
+    def delete_since(name: str, stamp: str, also: list[str] = late) -> tuple[Stored, Stored]:
+        is_doomed = f"({stamp} > {at} OR {stamp} IN ({', '.join([at, *also])}))"
+        doomed = release.read(name).where(is_doomed)
         affected = release.tables[name].holding(doomed.selectExpr("input_file_name()"))
-        remaining = warehouse.read(affected).where(f"{stamp} < {at}")
+        remaining = warehouse.read(affected).where(f"NOT {is_doomed}")
         return affected, _rewrite(warehouse, affected, remaining)
 
     reopened = {
@@ -103,12 +160,12 @@ def roll_back(warehouse: Warehouse, cut: datetime) -> Release:
     sales, lines, branches = concurrently(
         warehouse.spark,
         lambda: delete_since(FACTS.name, "loaded_at"),
-        lambda: delete_since(PRODUCT_LINES.name, "created_at"),
+        lambda: delete_since(PRODUCT_LINES.name, "created_at", also=[]),
         lambda: warehouse.write(BRANCHES.name, versions),
     )
     undone = release.swapping(*sales).swapping(*lines).replacing(branches)
-    if LOADED_FILES.name in release.tables:
-        undone = undone.swapping(*delete_since(LOADED_FILES.name, "batch_at"))
+    for name in {LOADED_FILES.name, LOADED_BATCHES.name} & set(release.tables):
+        undone = undone.swapping(*delete_since(name, "batch_at"))
     notes = {FACT_REVISION: release.number}
     if last := loaded_through(release):
         notes[LOADED_THROUGH] = min(last, cut).isoformat()
@@ -126,8 +183,13 @@ def read_month(warehouse: Warehouse, month: str) -> DataFrame:
 
 
 def compact_facts(warehouse: Warehouse) -> Release:
-    """Merge the fact table's small files month by month, without changing a row."""
-    return compacted(warehouse.latest(), FACTS.name).publish()
+    """Merge the small files of the facts and of the loads' own tables, without changing a row."""
+    release = warehouse.latest()
+    names = [table.name for table in (FACTS, *BOOKKEEPING_TABLES) if table.name in release.tables]
+    merged = reduce(compacted, names, release)
+    if fact_index.is_indexed(release):
+        merged = fact_index.marked_indexed(merged)
+    return merged.publish()
 
 
 def _corrections(facts: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:

@@ -8,11 +8,11 @@ import logging
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import dimensions, facts
-from tillhouse.operators.batches import accepted_records, batch_verdicts, conflicting_branches
+from tillhouse.operators.batches import accepted_records, batch_verdicts
 from tillhouse.operators.dimensions import BRANCH, PRODUCT_LINE
-from tillhouse.plans.loading.loader import FACT_REVISION, newest_facts
+from tillhouse.plans.loading import fact_index
+from tillhouse.plans.loading.loader import FACT_REVISION
 from tillhouse.schema import BRANCHES, BRONZE, FACTS, PRODUCT_LINES
-from tillhouse.session import concurrently
 from tillhouse.sources.months import month_split
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Stored, Warehouse
@@ -42,9 +42,6 @@ def insert_product_lines(warehouse: Warehouse, records: DataFrame) -> Release:
 def upsert_branches(warehouse: Warehouse, records: DataFrame) -> Release:
     """Open versions for new and moved branches, unless a batch puts a branch in two cities."""
     release = warehouse.latest()
-    if conflicts := conflicting_branches(records).count():
-        logger.warning("Branch changes refused: %d branches have several cities", conflicts)
-        return release
     return _store_branches(release, release.read(BRANCHES.name), records)
 
 
@@ -69,30 +66,40 @@ def append_facts(
     The batch must not repeat a hash. Records that match no dimension row are counted and skipped.
     """
     release = warehouse.latest()
-    stored, record_count = release.read(FACTS.name), batch.count()
-    unseen = facts.without_known_hashes(batch, stored, record_count)
-    loadable = facts.resolve_keys(unseen, product_lines, branches).where(facts.LOADABLE)
+    record_count = report_missing_dimensions(facts.resolve_keys(batch, product_lines, branches))
+    known = fact_index.stored_hashes(release, batch, record_count)
     with Scratch(warehouse.spark) as scratch:
-        sales, _ = concurrently(
-            warehouse.spark,
-            lambda: scratch.materialize(loadable),
-            lambda: report_missing_dimensions(facts.resolve_keys(batch, product_lines, branches)),
-        )
-        rows = facts.number_sales(sales, newest_facts(release)).selectExpr(*FACTS.columns)
-        written = warehouse.write(FACTS.name, rows, month_split(record_count))
-    return release.appending(written).publish(**{FACT_REVISION: release.number})
-
-
-def report_missing_dimensions(resolved: DataFrame) -> None:
-    """Log how many dated rows of `facts.resolve_keys` lack a product line or a branch."""
-    missing = resolved.where(facts.MISSES_DIMENSION).count()
+        if keeps_index := fact_index.is_indexed(release):
+            known = scratch.materialize(known)
+        unseen = batch.join(known, "row_hash", "left_anti")
+        loadable = facts.resolve_keys(unseen, product_lines, branches).where(facts.LOADABLE)
+        sales = facts.number_sales(scratch.materialize(loadable), fact_index.stored_keys(release))
+        rows = sales.selectExpr(*FACTS.columns, "0 AS batch")
+        written = warehouse.write(FACTS.name, rows, month_split(record_count), by_batch=True)
+        grown = release.appending(written)
+        if keeps_index:
+            grown = fact_index.index_new_facts(release, written, known, 1).added_to(release, 0)
+    return grown.publish(**{FACT_REVISION: release.number})
+
+
+def report_missing_dimensions(resolved: DataFrame) -> int:
+    """Log how many dated rows of `facts.resolve_keys` lack a dimension; return how many it has."""
+    total, missing = resolved.selectExpr("count(*)", f"count_if({facts.MISSES_DIMENSION})").first()
     level = logging.WARNING if missing else logging.INFO
     logger.log(level, "%d dated records skipped for a missing dimension", missing)
+    return total
 
 
 def _store_branches(
     release: Release, stored: DataFrame, records: DataFrame, latest_by: str | None = None
 ) -> Release:
-    states = dimensions.batch_states(BRANCH, records, latest_by)
-    merged = dimensions.merge_versions(BRANCH, stored, states, records.count()).hint("rebalance")
-    return release.replacing(release.warehouse.write(BRANCHES.name, merged)).publish()
+    """Read the records once, and take conflicts, size and changes from the few states they give."""
+    with Scratch(release.warehouse.spark) as scratch:
+        states = scratch.materialize(dimensions.batch_states(BRANCH, records, latest_by))
+        cities = states.groupBy("batch_at", "branch_code").count()
+        state_count, conflicts = cities.selectExpr("count(*)", "count_if(count > 1)").first()
+        if conflicts:
+            logger.warning("Branch changes refused: %d branches have several cities", conflicts)
+            return release
+        merged = dimensions.merge_versions(BRANCH, stored, states, state_count).hint("rebalance")
+        return release.replacing(release.warehouse.write(BRANCHES.name, merged)).publish()

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions import named, rules
 from tillhouse.operators.joins import lookup
-from tillhouse.schema import BRANCHES, BRONZE, FACTS, PRODUCT_LINES, WAREHOUSE_TABLES
+from tillhouse.schema import BRANCHES, BRONZE, FACT_TALLIES, FACTS, PRODUCT_LINES, WAREHOUSE_TABLES
 from tillhouse.session import concurrently, literal_frame
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release
 
 logger = logging.getLogger(__name__)
@@ -116,58 +117,89 @@ def validate(
     missing = [table for table in WAREHOUSE_TABLES if table.name not in tables]
     complete = {**tables, **{table.name: literal_frame(spark, [], table.ddl) for table in missing}}
     spans = {name: _spanning(rows, 0, 0) for name, rows in complete.items()}
-    return _validate(spans, [0], settings, [table.name for table in missing])[0]
+    facts = spans.pop(FACTS.name)
+    spans[FACT_TALLIES.name] = fact_tallies(facts, "first_state", "last_state")
+    counts, duplicates = concurrently(
+        spark, lambda: _count(spans), lambda: duplicate_hash_counts(facts)
+    )
+    counts[0].update(tables_missing=len(missing), duplicate_hashes=duplicates.get(0, 0))
+    return _verdict(counts[0], settings, lambda: facts, [table.name for table in missing])
 
 
 def validate_releases(
-    releases: Sequence[Release],
-    settings: QualitySettings = QualitySettings(),
-    months: Collection[str] | None = None,
+    releases: Sequence[Release], duplicate_hashes: Sequence[int], settings: QualitySettings
 ) -> list[Validation]:
-    """Validate each of a run of consecutive releases, reading the folders they share only once.
+    """`validate` for each of a run of consecutive releases whose fact tallies are up to date.
 
-    Ten loads in a row thus cost one pass over the fact table and not ten. If `months` are given,
-    the fact folders of all other months are left out, also of the row count.
+    The verdicts cover the whole tables, but no fact is read unless one has a bad date to be shown.
     """
-    if months is not None:
-        releases = [one.replacing(one.tables[FACTS.name].touching(months)) for one in releases]
-    names = [table.name for table in WAREHOUSE_TABLES]
+    names = [table.name for table in (BRONZE, PRODUCT_LINES, BRANCHES, FACT_TALLIES)]
     listings = [partial(_read_across, releases, name) for name in names]
-    spans = dict(zip(names, concurrently(releases[0].warehouse.spark, *listings)))
-    return _validate(spans, [release.number for release in releases], settings, [])
+    counts = _count(dict(zip(names, concurrently(releases[0].warehouse.spark, *listings))))
+    for release, duplicates in zip(releases, duplicate_hashes):
+        counts[release.number].update(duplicate_hashes=duplicates)
+    return [
+        _verdict(counts[release.number], settings, partial(release.read, FACTS.name), [])
+        for release in releases
+    ]
 
 
-def _validate(
-    spans: Mapping[str, DataFrame], states: list[int], settings: QualitySettings, missing: list[str]
-) -> list[Validation]:
-    """Check each state. Every row of `spans` tells the first and last state that contain it."""
-    facts = spans[FACTS.name]
+def fact_tallies(facts: DataFrame, *by: str) -> DataFrame:
+    """All row rules in one scan, as `schema.FACT_TALLIES`. They add up over any split of facts."""
+    conditions = {
+        "fact_rows": "true",
+        "bad_dates": _bad_date(facts),
+        "critical_nulls": rules.CRITICAL_NULL,
+        "negative_money": rules.NEGATIVE_MONEY,
+        "nonpositive_quantity": rules.NONPOSITIVE_QUANTITY,
+        "rating_range": rules.BAD_RATING,
+    }
+    counts = {name: f"count_if({condition})" for name, condition in conditions.items()}
+    by_keys = facts.groupBy(*by, "product_line_key", "branch_key")
+    return by_keys.agg(*named(sales_key="max(sales_key)", **counts))
+
+
+def duplicate_hash_counts(facts: DataFrame) -> dict[int, int]:
+    """How many hashes repeat, null being one, in each state from `first_state` to `last_state`.
+
+    A sound table is cleared by shuffling 8-byte fingerprints in place of 64-byte hashes. Hashes
+    are compared only where fingerprints repeat.
+    """
+    hashes = facts.selectExpr("first_state", "last_state", "row_hash", "xxhash64(row_hash) AS mark")
+    with Scratch(facts.sparkSession) as scratch:
+        suspects = scratch.materialize(hashes.groupBy("mark").count().where("count > 1"))
+        if suspects.isEmpty():
+            return {}
+        copies = _per_state(lookup(hashes, suspects, "mark", "left_semi"))
+        repeated = copies.groupBy("state", "row_hash").count().where("count > 1")
+        return dict(repeated.groupBy("state").count().collect())
+
+
+def _count(spans: Mapping[str, DataFrame]) -> dict[int, Counter]:
+    """The figures of each state. Every row tells the first and last state that contain it."""
     tallies = [
         _bronze_counts(spans[BRONZE.name]),
         _product_line_counts(spans[PRODUCT_LINES.name]),
         _branch_counts(spans[BRANCHES.name]),
-        _fact_counts(facts, spans[PRODUCT_LINES.name], spans[BRANCHES.name]),
+        _fact_counts(spans[FACT_TALLIES.name], spans[PRODUCT_LINES.name], spans[BRANCHES.name]),
     ]
-    counted, duplicated = concurrently(
-        facts.sparkSession,
-        reduce(DataFrame.union, tallies).collect,
-        lambda: _duplicate_hash_counts(facts),
-    )
-    counts = {state: Counter(tables_missing=len(missing)) for state in states}
-    for row in counted + duplicated:
+    counts = defaultdict(Counter)
+    for row in reduce(DataFrame.union, tallies).collect():
         counts[row.state].update(row.counts)
+    return counts
 
-    return [
-        Validation(
-            [_judge(name, found, settings) for name in SEVERITIES],
-            {table: found[measure] for table, measure in _ROW_COUNTS.items()},
-            {
-                "tables_missing": missing,
-                "bad_dates": _sample_bad_dates(facts, state) if found["bad_dates"] else [],
-            },
-        )
-        for state, found in counts.items()
-    ]
+
+def _verdict(
+    found: Counter, settings: QualitySettings, facts: Callable[[], DataFrame], missing: list[str]
+) -> Validation:
+    return Validation(
+        [_judge(name, found, settings) for name in SEVERITIES],
+        {table: found[measure] for table, measure in _ROW_COUNTS.items()},
+        {
+            "tables_missing": missing,
+            "bad_dates": _sample_bad_dates(facts()) if found["bad_dates"] else [],
+        },
+    )
 
 
 def _judge(name: str, counts: Counter, settings: QualitySettings) -> CheckResult:
@@ -209,48 +241,21 @@ def _branch_counts(branches: DataFrame) -> DataFrame:
     )
 
 
-def _fact_counts(facts: DataFrame, product_lines: DataFrame, branches: DataFrame) -> DataFrame:
-    """All row rules in one scan. Only its sums per pair of keys are joined to the dimensions."""
-    conditions = {
-        "fact_rows": "true",
-        "bad_dates": _bad_date(facts),
-        "critical_nulls": rules.CRITICAL_NULL,
-        "negative_money": rules.NEGATIVE_MONEY,
-        "nonpositive_quantity": rules.NONPOSITIVE_QUANTITY,
-        "rating_range": rules.BAD_RATING,
-    }
-    by_keys = _per_state(
-        facts.groupBy("first_state", "last_state", "product_line_key", "branch_key").agg(
-            *named(**{name: f"count_if({condition})" for name, condition in conditions.items()})
-        )
-    )
+def _fact_counts(tallies: DataFrame, product_lines: DataFrame, branches: DataFrame) -> DataFrame:
+    by_keys = _per_state(tallies)
     for key, dimension in (("product_line_key", product_lines), ("branch_key", branches)):
         known = _per_state(dimension).selectExpr("state", key, f"true AS known_{key}").distinct()
         by_keys = by_keys.join(known, ["state", key], "left")
     return _tally(
         by_keys,
-        **{name: f"sum({name})" for name in conditions},
+        **{name: f"sum({name})" for name in FACT_TALLIES.columns if name in SEVERITIES},
         orphan_product="sum(IF(known_product_line_key, 0, fact_rows))",
         orphan_branch="sum(IF(known_branch_key, 0, fact_rows))",
     )
 
 
-def _duplicate_hash_counts(facts: DataFrame) -> list:
-    """Count repeated hashes, null being one value.
-
-    A sound table is cleared by shuffling 8-byte fingerprints in place of 64-byte hashes. Hashes
-    are compared only where fingerprints repeat.
-    """
-    hashes = facts.selectExpr("first_state", "last_state", "row_hash", "xxhash64(row_hash) AS mark")
-    suspects = hashes.groupBy("mark").count().where("count > 1")
-    if not suspects.count():
-        return []
-    copies = _per_state(lookup(hashes, suspects, "mark", "left_semi")).groupBy("state", "row_hash")
-    return _tally(copies.count(), duplicate_hashes="count_if(count > 1)").collect()
-
-
-def _sample_bad_dates(facts: DataFrame, state: int) -> list[str]:
-    bad = facts.where(f"{_bad_date(facts)} AND {state} BETWEEN first_state AND last_state")
+def _sample_bad_dates(facts: DataFrame) -> list[str]:
+    bad = facts.where(_bad_date(facts))
     dates = bad.selectExpr("string(txn_date) AS txn_date").distinct().orderBy("txn_date")
     return [row.txn_date for row in dates.take(DATE_SAMPLES)]
 

@@ -5,10 +5,18 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.reports.sql_tables import build_tables
 from tillhouse.sources.sql_files import run_sql_file
+from tillhouse.sources.warehouse import Release, Warehouse
 
 
 def run(spark: SparkSession, name: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run one of the files in this folder, also when the library is shipped as a zip archive."""
     with resources.as_file(resources.files(__name__) / f"{name}.sql") as path:
         return run_sql_file(spark, f"file:{path.resolve().as_posix()}", tables)
+
+
+def build(warehouse: Warehouse, name: str, tables: Mapping[str, DataFrame]) -> Release:
+    """Build the tables of one of the folders in this one."""
+    with resources.as_file(resources.files(__name__) / name) as path:
+        return build_tables(warehouse, f"file:{path.resolve().as_posix()}", tables)

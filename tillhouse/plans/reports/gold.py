@@ -1,25 +1,32 @@
 """Gold tables: stored aggregates that dashboards read in place of the facts."""
 
+from collections.abc import Iterable
+from dataclasses import replace
+from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import named, quoted
 from tillhouse.functions.amounts import add_up, amount_count, as_double, exact_sum, totals_of
+from tillhouse.functions.identity import fact_digest
 from tillhouse.functions.times import year_month
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import roll_up, with_branch_code, with_month
 from tillhouse.plans.loading.loader import FACT_REVISION
+from tillhouse.schema import FACTS
+from tillhouse.sources.months import months_of, within_months
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Release, Warehouse
+from tillhouse.sources.warehouse import Release, Warehouse, folder_label
 
 MONTHLY_REVENUE = "gold_monthly_revenue"
 REVENUE_CUBE = "gold_revenue_cube"
 
-# Release notes on the monthly table: its last load in microseconds since 1970, and the revision of
-# the facts that it was built from.
+# Release notes on the monthly table: its last load in microseconds since 1970, and the revision and
+# the folders of the facts that it was built from.
 SUMMARIZED_THROUGH = "monthly_revenue_through"
 SUMMARIZED_REVISION = "monthly_revenue_revision"
+SUMMARIZED_FOLDERS = "monthly_revenue_folders"
 
 _MONTHLY_KEY = ["year_month", "branch_code", "product_line_name"]
 _MONTHLY_SUMS = {
@@ -27,6 +34,7 @@ _MONTHLY_SUMS = {
     "revenue": exact_sum("total"),
     "rating_sum": exact_sum("rating"),
     "rating_count": amount_count("rating"),
+    "checksum": f"sum(CAST({fact_digest()} AS decimal(38, 0)))",
 }
 
 # A grain spells the axes it keeps by their letters, with a dash for each that is summed over.
@@ -41,33 +49,71 @@ def refresh_monthly_revenue(
 
     Only facts of newer loads are summed, and only the months they touch are rewritten, however
     long ago those were. Progress is published with the rows, so no load is ever added twice. After
-    a rollback or a correction of stored facts, the table is built anew.
+    a rollback, a correction or a late delivery, the months concerned are summed anew, and the rows
+    whose facts changed get the new release's number as `revised_in`.
     """
     release = warehouse.latest()
-    revision = release.notes.get(FACT_REVISION)
-    still_valid = release.notes.get(SUMMARIZED_REVISION) == revision
-    through = release.notes.get(SUMMARIZED_THROUGH) if still_valid else None
-    if through is not None:
+    dimensions = {"branch_key": branches, "product_line_key": product_lines}
+    revision, through = release.notes.get(FACT_REVISION), release.notes.get(SUMMARIZED_THROUGH)
+    only_grown = through is not None and release.notes.get(SUMMARIZED_REVISION) == revision
+    if only_grown:
         facts = facts.where(f"loaded_at > timestamp_micros({through})")
     newest = facts.selectExpr("unix_micros(max(loaded_at))").first()[0]
-    if newest is None and through is not None:
+    if only_grown and newest is None:
         return release
 
-    additions = roll_up(
-        with_month(facts),
-        {"branch_key": branches, "product_line_key": product_lines},
-        list(_AXES.values()),
-        **_MONTHLY_SUMS,
-    ).selectExpr(
-        f"{year_month('month')} AS year_month",
-        "* EXCEPT (month)",
-        f"timestamp_micros({newest or 0}) AS refreshed_at",
-    )
-    if through is None:
-        release = release.replacing(warehouse.write(MONTHLY_REVENUE, additions, "year_month"))
+    def summed(some: DataFrame) -> DataFrame:
+        sums = roll_up(with_month(some), dimensions, list(_AXES.values()), **_MONTHLY_SUMS)
+        return sums.selectExpr(
+            f"{year_month('month')} AS year_month",
+            "* EXCEPT (month)",
+            f"timestamp_micros({newest or 0}) AS refreshed_at",
+            "0L AS revised_in",
+        )
+
+    if MONTHLY_REVENUE not in release.tables:
+        release = release.replacing(warehouse.write(MONTHLY_REVENUE, summed(facts), "year_month"))
+    elif only_grown:
+        release = _upsert_months(release, summed(facts))
     else:
-        release = _upsert_months(release, additions)
-    return release.publish(**{SUMMARIZED_THROUGH: newest, SUMMARIZED_REVISION: revision})
+        months = _changed_months(release, facts, dimensions)
+        release = _revise_months(release, summed(within_months(facts, months)), months)
+    folders = release.tables[FACTS.name].folders if FACTS.name in release.tables else None
+    return release.publish(
+        **{SUMMARIZED_THROUGH: newest, SUMMARIZED_REVISION: revision, SUMMARIZED_FOLDERS: folders}
+    )
+
+
+def _changed_months(
+    release: Release, facts: DataFrame, dimensions: dict[str, DataFrame]
+) -> set[str]:
+    """The months of the fact folders that came or went, and of facts that lost a dimension row."""
+    before, table = release.notes.get(SUMMARIZED_FOLDERS), release.tables.get(FACTS.name)
+    gone = {None} if before is None else _months_in(set(before) - set(table.folders))
+    if None in gone:
+        return _months_in(release.tables[MONTHLY_REVENUE].folders) | set(months_of(facts))
+    added = release.warehouse.read(table.without(replace(table, folders=before)))
+    unmatched = [lookup(facts, rows, key, "left_anti") for key, rows in dimensions.items()]
+    return gone | set(months_of(reduce(DataFrame.unionByName, unmatched, added)))
+
+
+def _months_in(folders: Iterable[str]) -> set[str | None]:
+    return {folder_label(folder, "month") for folder in folders}
+
+
+def _revise_months(release: Release, sums: DataFrame, months: set[str]) -> Release:
+    """This state with the months' rows replaced. Those without facts any more are gone."""
+    warehouse, touched = release.warehouse, release.tables[MONTHLY_REVENUE].touching(months)
+    stamps = warehouse.read(touched).selectExpr(
+        *_MONTHLY_KEY, "checksum", "struct(refreshed_at, revised_in) AS unchanged"
+    )
+    revised = sums.join(stamps, [*_MONTHLY_KEY, "checksum"], "left").selectExpr(
+        *_MONTHLY_KEY,
+        *_MONTHLY_SUMS,
+        "coalesce(unchanged.refreshed_at, refreshed_at) AS refreshed_at",
+        f"coalesce(unchanged.revised_in, {release.number + 1}) AS revised_in",
+    )
+    return release.swapping(touched, warehouse.write(MONTHLY_REVENUE, revised, "year_month"))
 
 
 def _upsert_months(release: Release, additions: DataFrame) -> Release:
@@ -81,7 +127,7 @@ def _upsert_months(release: Release, additions: DataFrame) -> Release:
             warehouse.read(touched)
             .unionByName(additions)
             .groupBy(*_MONTHLY_KEY)
-            .agg(*named(**sums, refreshed_at="max(refreshed_at)"))
+            .agg(*named(**sums, refreshed_at="max(refreshed_at)", revised_in="max(revised_in)"))
         )
         return release.swapping(touched, warehouse.write(MONTHLY_REVENUE, merged, "year_month"))
 

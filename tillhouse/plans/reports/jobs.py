@@ -1,11 +1,16 @@
 """Reporting jobs over a data folder's warehouse tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.amounts import as_double, ratio
+from tillhouse.operators.batches import feed_batches
 from tillhouse.operators.star import describe_sales
+from tillhouse.plans.loading import maintenance
 from tillhouse.plans.reports import analyst_sql, gold, pack, standard
-from tillhouse.schema import BRANCHES, FACTS, PRODUCT_LINES, SILVER_TABLES, WAREHOUSE_TABLES
+from tillhouse.schema import BRANCHES, FACTS, FEED, PRODUCT_LINES, SILVER_TABLES, WAREHOUSE_TABLES
+from tillhouse.session import lenient_session
 from tillhouse.sources.sql_files import run_sql_file
 from tillhouse.sources.tables import (
     find_tables,
@@ -13,6 +18,17 @@ from tillhouse.sources.tables import (
     read_tables,
     require_tables,
     scratch_warehouse,
+    working_copy,
+)
+from tillhouse.sources.warehouse import Release, Warehouse
+
+_MONTHLY_FIGURES = (
+    "year_month",
+    "branch_code",
+    "product_line_name",
+    "transaction_count",
+    f"{as_double('revenue')} AS revenue",
+    f"{ratio(as_double('rating_sum'), 'rating_count')} AS avg_rating",
 )
 
 
@@ -75,6 +91,14 @@ def sql_file_report(spark: SparkSession, data_dir: str, path: str | None = None)
     return run_sql_file(spark, path, tables)
 
 
+def sql_folder_gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build monthly margins from a folder of SQL files, in which dividing by zero gives null."""
+    lenient = lenient_session(spark)
+    tables = find_tables(lenient, data_dir, *WAREHOUSE_TABLES)
+    built = analyst_sql.build(scratch_warehouse(lenient), "margins", tables)
+    return Warehouse(spark, built.warehouse.root.uri).latest().read("monthly_margins")
+
+
 def report_pack_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all nine standard reports as tables and as CSV, and return their control totals."""
     tables = require_tables(spark, data_dir, *SILVER_TABLES)
@@ -99,12 +123,30 @@ def gold_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.refresh_monthly_revenue(warehouse, facts.where(f"loaded_at < {newest}"), *dimensions)
     gold.refresh_monthly_revenue(warehouse, facts, *dimensions)
     release = gold.refresh_monthly_revenue(warehouse, facts, *dimensions)
-    return release.read(gold.MONTHLY_REVENUE).selectExpr(
-        "year_month",
-        "branch_code",
-        "product_line_name",
-        "transaction_count",
-        f"{as_double('revenue')} AS revenue",
-        f"{ratio(as_double('rating_sum'), 'rating_count')} AS avg_rating",
-        f"refreshed_at = {newest} AS refreshed",
-    )
+    summary = release.read(gold.MONTHLY_REVENUE)
+    return summary.selectExpr(*_MONTHLY_FIGURES, f"refreshed_at = {newest} AS refreshed")
+
+
+def gold_refresh_after_rollback(
+    spark: SparkSession, data_dir: str, cut: datetime = datetime(2023, 10, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Keep the monthly revenue table in line through the feed's corrections and then a rollback."""
+    warehouse = working_copy(spark, data_dir, *SILVER_TABLES, by_month=True)
+
+    def refresh() -> Release:
+        tables = read_tables(spark, warehouse.root.uri, FACTS, BRANCHES, PRODUCT_LINES)
+        return gold.refresh_monthly_revenue(warehouse, *tables)
+
+    def summary_after(moment: str, change: Release) -> DataFrame:
+        summary, revised = refresh().read(gold.MONTHLY_REVENUE), f"revised_in > {change.number}"
+        return summary.selectExpr(
+            f"'{moment}' AS moment", *_MONTHLY_FIGURES, f"{revised} AS refreshed"
+        )
+
+    refresh()
+    records = feed_batches(read_table(spark, data_dir, FEED))
+    corrected = summary_after("corrected", maintenance.merge_corrections(warehouse, records))
+    rollback = maintenance.roll_back(warehouse, cut)
+    # The next refresh repeats this one, as a retrying scheduler would, and changes nothing.
+    refresh()
+    return corrected.union(summary_after("rolled_back", rollback))

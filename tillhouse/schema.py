@@ -120,7 +120,7 @@ FACTS = Table(
     },
 )
 
-# The landed files that a warehouse has dealt with: the batch of each, and why if unreadable.
+# The landed files that a warehouse has dealt with: the batch of each, and why if not loaded.
 LOADED_FILES = Table(
     "loaded_files",
     {
@@ -132,8 +132,40 @@ LOADED_FILES = Table(
     },
 )
 
+# The batches loaded: what tells them apart, and the newest batch time once each was in.
+LOADED_BATCHES = Table(
+    "loaded_batches",
+    {
+        "batch_at": "timestamp",
+        "record_count": "bigint",
+        "digest": "bigint",
+        "loaded_through": "timestamp",
+    },
+)
+
+FACT_HASHES = Table(
+    "fact_hashes", {"fingerprint": "bigint", "row_hash": "string", "txn_date": "date"}
+)
+
+# Per write and pair of dimension keys: the largest key, the facts, and those that break each rule.
+FACT_TALLIES = Table(
+    "fact_tallies",
+    {
+        "product_line_key": "bigint",
+        "branch_key": "bigint",
+        "sales_key": "bigint",
+        "fact_rows": "bigint",
+        "bad_dates": "bigint",
+        "critical_nulls": "bigint",
+        "negative_money": "bigint",
+        "nonpositive_quantity": "bigint",
+        "rating_range": "bigint",
+    },
+)
+
 MIGRATED_BRANCHES = Table("migrated_dim_branch", BRANCHES.types)
 MIGRATED_FACTS = Table("migrated_fact_sales", {**FACTS.types, "txn_date": "string"})
 
 SILVER_TABLES = (PRODUCT_LINES, BRANCHES, FACTS)
 WAREHOUSE_TABLES = (BRONZE, *SILVER_TABLES)
+BOOKKEEPING_TABLES = (LOADED_FILES, LOADED_BATCHES, FACT_HASHES, FACT_TALLIES)

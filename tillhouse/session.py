@@ -1,6 +1,7 @@
 """Creating a Spark session, and small conveniences for working with one."""
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -19,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+MAX_WARNINGS_HERE = 1000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -30,6 +33,36 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def lenient_session(spark: SparkSession) -> SparkSession:
+    """A session beside this one in which a zero divisor or an impossible cast gives null."""
+    lenient = spark.newSession()
+    for setting, value in {**spark.conf.getAll, "spark.sql.ansi.enabled": "false"}.items():
+        if spark.conf.isModifiable(setting):
+            lenient.conf.set(setting, value)
+    return lenient
+
+
+def warn_each(logger: logging.Logger, rows: DataFrame, message: str) -> None:
+    """Log the SQL expression `message` for each row in which it is not null.
+
+    If there are more than `MAX_WARNINGS_HERE`, the executors write all of them to their own logs.
+    """
+    messages = rows.selectExpr(f"{message} AS message").where("message IS NOT NULL")
+    first, name = messages.take(MAX_WARNINGS_HERE + 1), logger.name
+    for row in first[:MAX_WARNINGS_HERE]:
+        logger.warning("%s", row.message)
+
+    def warn(batches):
+        for batch in batches:
+            for text in batch["message"].to_pylist():
+                logging.getLogger(name).warning("%s", text)
+            yield batch
+
+    if len(first) > MAX_WARNINGS_HERE:
+        total = messages.mapInArrow(warn, messages.schema).count()
+        logger.warning("All %d warnings of this kind are in the executors' logs", total)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -1,37 +1,30 @@
-"""The landing folder: what lies in it, and the lines of its CSV files.
+"""The landing folder: what lies in it, and when it was delivered.
 
-Each top-level entry is an export folder. Files are known by their path within the landing folder.
-The functions that run on executors are nested, so that they travel by value and executors need
-nothing but PyArrow.
+Each top-level entry but the delivery log is an export folder. Files are known by their path within
+the landing folder. The functions that run on executors are nested, so that they travel by value and
+executors need nothing but PyArrow.
 """
 
-import io
-import posixpath
-from collections.abc import Iterator
-from contextlib import contextmanager
-from datetime import datetime, timedelta
-from functools import partial
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.functions import named
-from tillhouse.functions.times import instant
-from tillhouse.session import literal_frame
+from tillhouse.session import concurrently, literal_frame
 from tillhouse.sources.folders import Folder
 
+# A table of `file_path` and `delivered_at` that whoever delivers the files may keep beside them.
+DELIVERY_LOG = "delivery_log.parquet"
+
 EXPORT_FOLDER = "substring_index(file_path, '/', 1)"
 IS_CSV = "endswith(file_path, '.csv')"
 # Spark takes a leading underscore or dot for a hidden file, and cannot open a name with a colon.
 HAS_AWKWARD_NAME = "file_path RLIKE '(^|/)[_.]|:[^/]*$'"
 
 _ENTRIES = "file_path string, is_file boolean, file_bytes bigint, modified_at timestamp"
-_LINES = "file_path string, block bigint, line string"
-_BLOCK_BYTES = 16 * 1024 * 1024
-_OPENABLE = "_metadata.file_name NOT LIKE '%:%'"
-_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_ENTRIES_PER_BATCH = 10_000
 
 
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -40,93 +33,47 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
     Spark's file sources pass over empty and hidden files, but an empty export is worth knowing
     about. So the top level is listed once and executors walk the export folders.
     """
-    uri = _arrow_uri(spark, landing)
+    uri = arrow_uri(spark, landing)
     root = literal_frame(spark, [{"file_path": "", "is_file": False}], _ENTRIES)
-    exports = _open_folders(root, uri, recursive=False)
+    exports = _open_folders(root, uri, recursive=False).where(f"file_path <> '{DELIVERY_LOG}'")
     shared_out = exports.repartition(spark.sparkContext.defaultParallelism, "file_path")
     return _open_folders(shared_out, uri, recursive=True).where("is_file").drop("is_file")
 
 
-def read_csv_lines(
-    spark: SparkSession, landing: str, changed_since: datetime | None = None
-) -> DataFrame:
-    """The lines of all CSV files, or of the recent ones, as `file_path`, `block` and `line`.
+def stream_csv_files(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
+    """Each new CSV file's `file_path` and `file_bytes` once, however old it looks. None is opened.
 
-    A large file is read by many tasks. `block` is the offset of the task's share, and the lines of
-    one block come in file order.
+    Empty files and those with an awkward name are left out.
     """
     root = Folder(spark, landing)
-    with batched_listing(spark):
-        text = spark.read.options(**_TEXT_OPTIONS).text(root.uri).where(_OPENABLE)
-    if changed_since:
-        # Some file systems tell Spark the time of a change in whole seconds only.
-        earliest = instant(changed_since - timedelta(seconds=1))
-        text = text.where(f"_metadata.file_modification_time >= {earliest}")
-    return _locate(text, root)
-
-
-def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """`read_csv_lines` for a single file, whose `file_path` is its name."""
-    parent = Folder(spark, posixpath.dirname(path) or ".")
-    return _locate(spark.read.text(path, lineSep="\n"), parent)
-
-
-def read_awkward_files(files: DataFrame, landing: str) -> DataFrame:
-    """`read_csv_lines` for the rare files with an awkward name, each read by a single task."""
-    uri = _arrow_uri(files.sparkSession, landing)
-
-    def read_files(batches):
-        store, root = fs.FileSystem.from_uri(uri)
-        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
-            stream = store.open_input_stream(f"{root}/{path}", compression=None)
-            with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="\n") as text:
-                chunks = iter(partial(text.readlines, _BLOCK_BYTES), [])
-                for block, chunk in enumerate(chunks):
-                    lines = [line.removesuffix("\n") for line in chunk]
-                    columns = [pa.repeat(path, len(lines)), pa.repeat(block, len(lines)), lines]
-                    yield pa.record_batch(columns, names=["file_path", "block", "line"])
-
-    return files.select("file_path").mapInArrow(read_files, _LINES)
-
+    return (
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFileAge="36500d")
+        .load(root.uri, maxFilesPerTrigger=max_files or 100_000)
+        .where("_metadata.file_name NOT LIKE '%:%'")
+        .selectExpr(f"substr(path, {len(root.uri) + 2}) AS file_path", "length AS file_bytes")
+        .where(f"file_bytes > 0 AND NOT {HAS_AWKWARD_NAME}")
+    )
 
-def stream_csv_lines(
-    spark: SparkSession, landing: str, files_per_trigger: int = 100_000
-) -> DataFrame:
-    """`read_csv_lines` as a stream that takes up each new file once, however old it looks.
 
-    Files with an awkward name are left out.
-    """
+def own_delivery_log(spark: SparkSession, landing: str) -> DataFrame | None:
     root = Folder(spark, landing)
-    reader = spark.readStream.options(
-        **_TEXT_OPTIONS, maxFilesPerTrigger=files_per_trigger, maxFileAge="36500d"
-    )
-    lines = _locate(reader.text(root.uri).where(_OPENABLE), root)
-    return lines.where(f"NOT {HAS_AWKWARD_NAME}")
-
+    return read_delivery_log(spark, root / DELIVERY_LOG) if root.exists(DELIVERY_LOG) else None
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark lists folders with one task per core, unless told otherwise.
 
-    By default it starts a task for each folder, which takes far longer than listing an export does.
-    """
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+def read_delivery_log(spark: SparkSession, path: str) -> DataFrame:
+    """A delivery log from Parquet, or from a `.csv` file with a header and ISO times."""
+    log = spark.read.csv(path, header=True) if path.endswith(".csv") else spark.read.parquet(path)
+    return log.selectExpr("file_path", "timestamp(delivered_at) AS delivered_at")
 
 
 def unpack_archive(archive: DataFrame, landing: str) -> None:
-    """Write archived files (`file_path`, `file_text`) into a landing folder, byte for byte.
+    """Write archived files into a landing folder, byte for byte, and enter them in its log.
 
     Executors write the files. A retried task writes the same bytes again.
     """
-    uri = _arrow_uri(archive.sparkSession, landing)
+    uri = arrow_uri(archive.sparkSession, landing)
 
     def write_files(batches):
         files, root = fs.FileSystem.from_uri(uri)
@@ -141,49 +88,42 @@ def unpack_archive(archive: DataFrame, landing: str) -> None:
         yield from ()
 
     written = archive.select("file_path", "file_text").mapInArrow(write_files, "file_path string")
-    written.write.format("noop").mode("append").save()
+    log = archive.select("file_path", "delivered_at").write.mode("append")
+    concurrently(
+        archive.sparkSession,
+        written.write.format("noop").mode("append").save,
+        lambda: log.parquet(f"{landing}/{DELIVERY_LOG}"),
+    )
 
 
 def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
     """The entries, with each folder replaced by what it holds."""
 
-    def open_folders(batches):
+    def contents(batch):
         store, root = fs.FileSystem.from_uri(uri)
+        for entry in batch.to_pylist():
+            if entry["is_file"]:
+                yield entry
+                continue
+            folder = f"{root}/{entry['file_path']}".rstrip("/")
+            inside = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
+            for item in store.get_file_info(inside):
+                yield {
+                    "file_path": item.path[len(root) + 1 :],
+                    "is_file": item.is_file,
+                    "file_bytes": item.size,
+                    "modified_at": item.mtime,
+                }
+
+    def open_folders(batches):
         for batch in batches:
-            found = []
-            for entry in batch.to_pylist():
-                if entry["is_file"]:
-                    found.append(entry)
-                    continue
-                folder = f"{root}/{entry['file_path']}".rstrip("/")
-                inside = fs.FileSelector(folder, allow_not_found=True, recursive=recursive)
-                found += [
-                    {
-                        "file_path": item.path[len(root) + 1 :],
-                        "is_file": item.is_file,
-                        "file_bytes": item.size,
-                        "modified_at": item.mtime,
-                    }
-                    for item in store.get_file_info(inside)
-                ]
-            yield pa.RecordBatch.from_pylist(found, batch.schema)
+            for some in batched(contents(batch), _ENTRIES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(some, batch.schema)
 
     return entries.mapInArrow(open_folders, _ENTRIES)
 
 
-def _locate(text: DataFrame, root: Folder) -> DataFrame:
-    # Spark reports paths as URIs, in which a plus sign is itself and not a space.
-    location = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    return text.select(
-        *named(
-            file_path=f"substr({location}, {len(root.uri) + 2})",
-            block="_metadata.file_block_start",
-            line="value",
-        )
-    )
-
-
-def _arrow_uri(spark: SparkSession, location: str) -> str:
+def arrow_uri(spark: SparkSession, location: str) -> str:
     """A location as Arrow's file systems spell it."""
     scheme, _, rest = Folder(spark, location).uri.partition(":")
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"

@@ -8,9 +8,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import LANDING_ARCHIVE, Table
+from tillhouse.schema import FACTS, LANDING_ARCHIVE, Table
 from tillhouse.session import concurrently
 from tillhouse.sources.landing import unpack_archive
+from tillhouse.sources.months import SALE_MONTH
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 
@@ -45,9 +46,15 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_tables(spark, data_dir, table)[0]
 
 
-def import_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> Release:
-    """Store copies of the tables in a warehouse and publish them together."""
-    writes = [partial(warehouse.write, name, rows) for name, rows in tables.items()]
+def import_tables(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], by_month: bool = False
+) -> Release:
+    """Store copies of the tables in a warehouse and publish them together.
+
+    With `by_month`, changing some of the facts later rewrites only their months.
+    """
+    month = {FACTS.name: SALE_MONTH} if by_month else {}
+    writes = [partial(warehouse.write, name, tables[name], month.get(name)) for name in tables]
     return warehouse.latest().replacing(*concurrently(warehouse.spark, *writes)).publish()
 
 
@@ -56,10 +63,12 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, Scratch(spark) / "warehouse")
 
 
-def working_copy(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+def working_copy(
+    spark: SparkSession, data_dir: str, *tables: Table, by_month: bool = False
+) -> Warehouse:
     """A scratch warehouse with copies of the tables, for jobs that must leave their input alone."""
     warehouse = scratch_warehouse(spark)
-    import_tables(warehouse, require_tables(spark, data_dir, *tables))
+    import_tables(warehouse, require_tables(spark, data_dir, *tables), by_month)
     return warehouse
 
 

@@ -103,13 +103,16 @@ class Release:
         """This state with some folders of a table exchanged for their rewritten rows."""
         return self.replacing(self.tables[old.name].without(old)).appending(new)
 
+    def noting(self, **notes: Any) -> Release:
+        return replace(self, notes={**self.notes, **notes})
+
     def publish(self, **notes: Any) -> Release:
         """Make this state the latest. Raises FileExistsError if another writer got there first.
 
         Notes are carried from release to release. Jobs keep their progress in them, so that data
         and progress are committed in one step.
         """
-        release = replace(self, number=self.number + 1, notes={**self.notes, **notes})
+        release = replace(self.noting(**notes), number=self.number + 1)
         tables = [asdict(table) for table in release.tables.values()]
         self.warehouse.root.create_text(
             _release_file(release.number),
@@ -195,4 +198,9 @@ def _new_folder(table: str) -> str:
 
 
 def _ddl(rows: DataFrame, leave_out: Collection[str] = ()) -> str:
-    return ", ".join(f"{column} {kind}" for column, kind in rows.dtypes if column not in leave_out)
+    columns = [(column, kind) for column, kind in rows.dtypes if column not in leave_out]
+    return ", ".join(f"{_identifier(column)} {kind}" for column, kind in columns)
+
+
+def _identifier(name: str) -> str:
+    return name if name.isascii() and name.isidentifier() else f"`{name.replace('`', '``')}`"

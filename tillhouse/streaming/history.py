@@ -1,29 +1,25 @@
 """Recognising a sale that a stream has seen before, however long ago."""
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.facts import without_known_hashes
+from tillhouse.operators.facts import likely_matches
 from tillhouse.operators.ordered import first_per_key
-from tillhouse.sources.months import SALE_MONTH, month_split, read_months, within_months
+from tillhouse.sources.hash_index import index_entries, search_index
+from tillhouse.sources.months import SALE_MONTH, month_split, read_months
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Stored, Warehouse
 
+EARLIER_HASHES = "earlier_fact_hashes"
 
-@dataclass(frozen=True)
-class EarlierFacts:
-    """The facts that were loaded before a stream began.
 
-    `match_within_months` is as in `LoadSettings`. It spares each micro-batch a scan of all hashes.
-    """
-
-    rows: DataFrame
-    match_within_months: bool = False
-
-    def to_search(self, months: list[str]) -> DataFrame:
-        return within_months(self.rows, months) if self.match_within_months else self.rows
+def with_earlier_hashes(release: Release, earlier: DataFrame) -> Release:
+    """The state with an index of the facts from before the stream, which are read only once."""
+    if EARLIER_HASHES in release.tables:
+        return release
+    entries, month = index_entries(earlier), month_split(earlier.count())
+    return release.replacing(release.warehouse.write(EARLIER_HASHES, entries, month))
 
 
 def record_first_arrivals(
@@ -32,26 +28,26 @@ def record_first_arrivals(
     history: str,
     scratch: Scratch,
     arrived_at: str = "delivered_at",
-    earlier: EarlierFacts | None = None,
+    index: str | None = None,
 ) -> Stored:
-    """Write the first record of each hash that is neither in `history` nor an `earlier` fact.
+    """Write the first record of each hash that is neither in `history` nor in the hash `index`.
 
     The caller appends the result to the `history` table. The date is part of the hash, so only the
     micro-batch's months of it are searched. `dropDuplicates` would not do here, since within a
     micro-batch it keeps any one copy and not the earliest.
     """
     firsts = first_per_key(records, ["row_hash"], [arrived_at, "record_id"])
-    if history not in release.tables and earlier is None:
+    if history not in release.tables and index is None:
         return _begin_history(release.warehouse, history, firsts)
 
     firsts = scratch.materialize(firsts)
     per_month = dict(firsts.selectExpr(f"{SALE_MONTH} AS month").groupBy("month").count().collect())
     months, count = list(per_month), sum(per_month.values())
-    known = [earlier.to_search(months)] if earlier else []
+    known = [search_index(release, index, firsts, count)] if index else []
     if history in release.tables:
-        known.append(read_months(release, history, months))
+        known.append(likely_matches(read_months(release, history, months), firsts, count))
     hashes = reduce(DataFrame.union, (rows.select("row_hash") for rows in known))
-    fresh = without_known_hashes(firsts, hashes, count).selectExpr(*records.columns)
+    fresh = firsts.join(hashes, "row_hash", "left_anti").selectExpr(*records.columns)
     return release.warehouse.write(history, fresh, month_split(count))
 
 

@@ -13,7 +13,6 @@ from tillhouse.schema import BRANCHES, FACTS, FEED, LANDING_ARCHIVE, SILVER_TABL
 from tillhouse.sources.tables import read_table, read_tables, scratch_warehouse, working_copy
 from tillhouse.sources.warehouse import Release
 from tillhouse.streaming import loads, monitors, totals
-from tillhouse.streaming.history import EarlierFacts
 from tillhouse.streaming.raw_history import RAW_HISTORY
 from tillhouse.streaming.replay import replay_feed, replay_landing
 from tillhouse.streaming.runner import Step
@@ -64,7 +63,7 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn records into facts as they arrive, dropping repeats however late they come."""
     product_lines, branches, facts = read_tables(spark, data_dir, *SILVER_TABLES)
     dimensions = {"product_lines": product_lines, "branches": branches}
-    step = partial(loads.append_streamed_facts, earlier=EarlierFacts(facts), **dimensions)
+    step = partial(loads.append_streamed_facts, earlier=facts, **dimensions)
     return _replay(spark, data_dir, step).read(loads.STREAMED_FACTS)
 
 
@@ -87,8 +86,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_kpi_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five dashboard figures live, starting from the stored facts."""
-    earlier = EarlierFacts(read_table(spark, data_dir, FACTS))
-    step = partial(totals.update_dashboard, earlier=earlier)
+    step = partial(totals.update_dashboard, earlier=read_table(spark, data_dir, FACTS))
     return _replay(spark, data_dir, step).read(totals.DASHBOARD).selectExpr(*KPI_TILES)
 
 

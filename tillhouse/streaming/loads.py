@@ -1,17 +1,24 @@
 """Streaming steps that load records: as whole deliveries, or one by one into facts."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from tillhouse.operators import facts
 from tillhouse.operators.batches import feed_batches
 from tillhouse.operators.cleaning import clean_records
+from tillhouse.operators.date_order import date_orders, in_month_first_order
 from tillhouse.plans.loading.loader import LoadSettings, load_batches
 from tillhouse.schema import FACTS
+from tillhouse.session import warn_each
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release
-from tillhouse.streaming.history import EarlierFacts, record_first_arrivals
+from tillhouse.streaming.history import EARLIER_HASHES, record_first_arrivals, with_earlier_hashes
+
+logger = logging.getLogger(__name__)
 
 STREAMED_FACTS = "streamed_facts"
+DATE_ORDERS = "delivery_date_orders"
 
 _FACT_VALUES = [column for column in FACTS.columns if column not in ("sales_key", "row_hash")]
 
@@ -27,6 +34,18 @@ def load_deliveries(
     return release.warehouse.latest()
 
 
+def load_deliveries_in_either_date_order(
+    feed: DataFrame, release: Release, scratch: Scratch, settings: LoadSettings = LoadSettings()
+) -> Release:
+    """`load_deliveries` for tills that may write the day first. Each delivery's order is stored."""
+    found = release.warehouse.write(DATE_ORDERS, date_orders(feed))
+    orders = release.warehouse.read(found)
+    day_first = orders.where("date_order = 'day_first'")
+    warn_each(logger, day_first, "'The delivery of ' || delivered_at || ' is read day first'")
+    loaded = load_deliveries(in_month_first_order(feed, orders), release, scratch, settings)
+    return loaded.appending(found)
+
+
 def append_streamed_facts(
     feed: DataFrame,
     release: Release,
@@ -34,7 +53,7 @@ def append_streamed_facts(
     *,
     product_lines: DataFrame,
     branches: DataFrame,
-    earlier: EarlierFacts,
+    earlier: DataFrame,
 ) -> Release:
     """Turn each sale's first loadable record into a fact, under the dimensions as they stand."""
     sales = (
@@ -43,7 +62,8 @@ def append_streamed_facts(
         .withColumnRenamed("delivered_at", "loaded_at")
         .selectExpr("row_hash", "record_id", *_FACT_VALUES)
     )
+    release = with_earlier_hashes(release, earlier)
     written = record_first_arrivals(
-        sales, release, STREAMED_FACTS, scratch, arrived_at="loaded_at", earlier=earlier
+        sales, release, STREAMED_FACTS, scratch, arrived_at="loaded_at", index=EARLIER_HASHES
     )
     return release.appending(written)

@@ -1,13 +1,15 @@
 """The raw history: every record of every landed CSV file, once, with the file it came from."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.csv_records import NO_HEADER, describe_layouts, split_records
-from tillhouse.plans.ingest.landing import report_unreadable, typed_records
+from tillhouse.operators.csv_records import describe_layouts
+from tillhouse.plans.ingest.landing import read_records, report_unreadable, typed_records
 from tillhouse.schema import RECORD_TYPES, Table
-from tillhouse.sources.landing import HAS_AWKWARD_NAME, IS_CSV, list_files, read_awkward_files
+from tillhouse.sources.landing import HAS_AWKWARD_NAME, IS_CSV, list_files
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Release, Stored, Warehouse
+from tillhouse.sources.warehouse import Release, Warehouse
 
 RAW_HISTORY = Table("bronze_history", {"file_path": "string", "row_hash": "string", **RECORD_TYPES})
 
@@ -20,41 +22,36 @@ SEEN_FILES = Table(
 _NEVER_STREAMED = f"file_bytes = 0 OR {HAS_AWKWARD_NAME}"
 
 
-def append_new_files(lines: DataFrame, release: Release, scratch: Scratch) -> Release:
+def append_new_files(
+    files: DataFrame,
+    release: Release,
+    scratch: Scratch,
+    *,
+    landing: str,
+    date_formats: Sequence[str] = (),
+) -> Release:
     """The streaming step: add the records of newly landed files, and report the unreadable ones."""
-    records = scratch.materialize(split_records(lines))
-    return _append(release, records, records.where("is_header").select("file_path"))
+    warehouse, files = release.warehouse, scratch.materialize(files)
+    if files.isEmpty() and RAW_HISTORY.name in release.tables:
+        return release
+    records = read_records(files, landing, scratch)
+    described = describe_layouts(records, files).selectExpr(*SEEN_FILES.columns)
+    seen = warehouse.write(SEEN_FILES.name, described)
+    layouts = warehouse.read(seen)
+    report_unreadable(layouts)
+    written = warehouse.write(RAW_HISTORY.name, typed_records(records, layouts, date_formats))
+    return release.appending(seen).appending(written)
 
 
-def sweep(warehouse: Warehouse, landing: str) -> Release:
+def sweep(warehouse: Warehouse, landing: str, date_formats: Sequence[str] = ()) -> Release:
     """Deal with the files that a stream cannot see: the empty ones and those with an awkward name.
 
     Run it whenever the stream has stopped.
     """
     release = warehouse.latest()
-    for table in (RAW_HISTORY, SEEN_FILES):
-        release = release.appending(Stored(table.name, table.ddl))
+    missed = list_files(warehouse.spark, landing).where(f"{IS_CSV} AND ({_NEVER_STREAMED})")
+    if SEEN_FILES.name in release.tables:
+        missed = missed.join(release.read(SEEN_FILES.name), "file_path", "left_anti")
     with Scratch(warehouse.spark) as scratch:
-        files = list_files(warehouse.spark, landing).where(f"{IS_CSV} AND ({_NEVER_STREAMED})")
-        missed = scratch.materialize(
-            files.join(release.read(SEEN_FILES.name), "file_path", "left_anti")
-        )
-        if missed.where("file_bytes > 0").isEmpty():
-            empty = missed.selectExpr(
-                "file_path", "false", f"'{NO_HEADER}'", "CAST(NULL AS array<int>)"
-            )
-            written = warehouse.write(SEEN_FILES.name, empty.toDF(*SEEN_FILES.columns))
-            report_unreadable(warehouse.read(written))
-            return release.appending(written).publish()
-        records = scratch.materialize(split_records(read_awkward_files(missed, landing)))
-        return _append(release, records, missed).publish()
-
-
-def _append(release: Release, records: DataFrame, files: DataFrame) -> Release:
-    warehouse = release.warehouse
-    described = describe_layouts(records, files).selectExpr(*SEEN_FILES.columns)
-    seen = warehouse.write(SEEN_FILES.name, described)
-    layouts = warehouse.read(seen)
-    report_unreadable(layouts)
-    written = warehouse.write(RAW_HISTORY.name, typed_records(records, layouts))
-    return release.appending(seen).appending(written)
+        source = {"landing": landing, "date_formats": date_formats}
+        return append_new_files(missed, release, scratch, **source).publish()

@@ -4,12 +4,13 @@ The history arrives in several waves. The stream is stopped after each and resum
 checkpoint for the next.
 """
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.landing import batched_listing, stream_csv_lines, unpack_archive
+from tillhouse.sources.landing import stream_csv_files, unpack_archive
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 from tillhouse.streaming import raw_history, runner
@@ -34,14 +35,14 @@ def replay_feed(
 
 def replay_landing(archive: DataFrame, warehouse: Warehouse, waves: int = 2) -> Release:
     """Let archived files land in order of delivery, and stream them into the raw history."""
-    with Scratch(warehouse.spark) as scratch, batched_listing(warehouse.spark):
+    with Scratch(warehouse.spark) as scratch:
         landing = Folder(warehouse.spark, scratch / "landing")
         landing.create()
+        step = partial(raw_history.append_new_files, landing=landing.uri)
         for wave in _waves(archive, waves, whole_deliveries=True):
             unpack_archive(wave, landing.uri)
-            stream = stream_csv_lines(warehouse.spark, landing.uri)
-            query = runner.start("landing_replay", stream, warehouse, raw_history.append_new_files)
-            query.awaitTermination()
+            stream = stream_csv_files(warehouse.spark, landing.uri)
+            runner.start("landing_replay", stream, warehouse, step).awaitTermination()
         return raw_history.sweep(warehouse, landing.uri)
 
 

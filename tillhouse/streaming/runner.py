@@ -1,11 +1,12 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.date_order import with_iso_dates
 from tillhouse.schema import FEED
 from tillhouse.sources.months import compacted
 from tillhouse.sources.scratch import Scratch
@@ -18,13 +19,18 @@ Step = Callable[[DataFrame, Release, Scratch], Release]
 BATCHES_PER_COMPACTION = 32
 
 
-def stream_feed(spark: SparkSession, inbox: str) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, inbox: str, date_formats: Sequence[str] = (), max_files: int | None = None
+) -> DataFrame:
     """The raw till feed as a stream of the Parquet files that appear in a folder.
 
     A micro-batch takes all new files. So as long as records are dropped off in arrival order, a
-    later micro-batch never holds an earlier record.
+    later micro-batch never holds an earlier record. `max_files` works a backlog off in parts,
+    oldest files first, which keeps that order where files are written one after the other.
     """
-    return spark.readStream.schema(FEED.ddl).parquet(inbox)
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    feed = spark.readStream.schema(FEED.ddl).options(**limit).parquet(inbox)
+    return with_iso_dates(feed, date_formats)
 
 
 def start(

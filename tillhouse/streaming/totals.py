@@ -1,8 +1,8 @@
 """Streaming steps that keep sales figures live. Each sale counts once, by its first record.
 
 The figures are kept as exact sums beside their rounded form, so a micro-batch only adds to them
-and earlier sales are never summed again. These tables have a row per branch and day or product
-line, however many sales there are, so an upsert simply writes the table anew.
+and earlier sales are never summed again. The daily table grows with time and is kept by month. The
+others have a row per branch and product line at most, so an upsert simply writes them anew.
 """
 
 from collections.abc import Sequence
@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillhouse.functions import all_present, named
-from tillhouse.functions.amounts import exact_sum, rounded, totals_of
+from tillhouse.functions.amounts import add_up, exact_sum, rounded, totals_of
 from tillhouse.operators.cleaning import clean_records
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.reports import standard
+from tillhouse.sources.months import SALE_MONTH, months_of
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release
-from tillhouse.streaming.history import EarlierFacts, record_first_arrivals
+from tillhouse.streaming.history import EARLIER_HASHES, record_first_arrivals, with_earlier_hashes
 
 DAILY_REVENUE = "live_daily_revenue"
 DASHBOARD = "live_dashboard"
@@ -24,22 +26,44 @@ LEADERBOARD = "live_leaderboard"
 
 
 def update_daily_revenue(feed: DataFrame, release: Release, scratch: Scratch) -> Release:
-    """Credit new sales to their own branch and day, and carry that into later running totals."""
+    """Credit new sales to their own day, and carry that into their branch's later running totals.
+
+    Only those days are worked out again, and only the months that hold any of them are rewritten.
+    """
     release, sales = _new_sales(feed, release, DAILY_REVENUE, scratch)
-    key = ["branch", "txn_date"]
+    warehouse, key = release.warehouse, ["branch", "txn_date"]
     sums = sales.groupBy(*key).agg(*named(transaction_count="count(*)", revenue=exact_sum("total")))
-    days = standard.with_running_revenue(add_to_totals(release, DAILY_REVENUE, sums, key), "branch")
-    return release.replacing(release.warehouse.write(DAILY_REVENUE, days))
+    if DAILY_REVENUE not in release.tables:
+        days = standard.with_running_revenue(sums, "branch")
+        return release.replacing(warehouse.write(DAILY_REVENUE, days, SALE_MONTH))
+
+    sums = scratch.materialize(sums)
+    changes = scratch.materialize(sums.groupBy("branch").agg(*named(changed_from="min(txn_date)")))
+    stored = lookup(release.read(DAILY_REVENUE), changes, "branch")
+    revised = stored.where("txn_date >= changed_from").select(sums.columns).union(sums)
+    touched = release.tables[DAILY_REVENUE].touching(months_of(revised))
+    # A branch's earlier days enter its running total as one row without a date.
+    opening = stored.where("txn_date < changed_from").groupBy("branch")
+    opening = opening.agg(*named(revenue=add_up("revenue")))
+    days = revised.groupBy(*key).agg(*named(**totals_of(sums.dtypes, sums.columns[len(key) :])))
+    days = days.unionByName(opening, allowMissingColumns=True)
+    changed = standard.with_running_revenue(days, "branch").where("txn_date IS NOT NULL")
+
+    others = lookup(warehouse.read(touched), changes, "branch", "left")
+    others = others.where("coalesce(txn_date < changed_from, true)").drop("changed_from")
+    written = warehouse.write(DAILY_REVENUE, changed.unionByName(others), SALE_MONTH)
+    return release.swapping(touched, written)
 
 
 def update_dashboard(
-    feed: DataFrame, release: Release, scratch: Scratch, *, earlier: EarlierFacts
+    feed: DataFrame, release: Release, scratch: Scratch, *, earlier: DataFrame
 ) -> Release:
     """Add new sales to the headline figures, which start from the stored facts."""
-    release, sales = _new_sales(feed, release, DASHBOARD, scratch, earlier)
+    release = with_earlier_hashes(release, earlier)
+    release, sales = _new_sales(feed, release, DASHBOARD, scratch, EARLIER_HASHES)
     measures = ["total", "quantity", "rating"]
     if DASHBOARD not in release.tables:
-        sales = sales.select(*measures).union(earlier.rows.select(*measures))
+        sales = sales.select(*measures).union(earlier.select(*measures))
     sums = sales.agg(*named(**standard.KPI_SUMS))
     tiles = standard.with_kpi_tiles(add_to_totals(release, DASHBOARD, sums, []))
     return release.replacing(release.warehouse.write(DASHBOARD, tiles))
@@ -69,16 +93,12 @@ def add_to_totals(release: Release, table: str, sums: DataFrame, key: Sequence[s
 
 
 def _new_sales(
-    feed: DataFrame,
-    release: Release,
-    figure: str,
-    scratch: Scratch,
-    earlier: EarlierFacts | None = None,
+    feed: DataFrame, release: Release, figure: str, scratch: Scratch, index: str | None = None
 ) -> tuple[Release, DataFrame]:
     """The state with the micro-batch's new hashes remembered, and the usable sales among them."""
     needed = ["txn_date", "branch", "product_line"]
     records = clean_records(feed).selectExpr(
         "row_hash", "delivered_at", "record_id", *needed, "total", "quantity", "rating"
     )
-    firsts = record_first_arrivals(records, release, f"{figure}_sales", scratch, earlier=earlier)
+    firsts = record_first_arrivals(records, release, f"{figure}_sales", scratch, index=index)
     return release.appending(firsts), release.warehouse.read(firsts).where(all_present(*needed))
