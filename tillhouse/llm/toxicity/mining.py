@@ -13,17 +13,18 @@ from tillhouse.llm.toxicity.terms import Bags, matches
 MAX_CANDIDATES = 2048
 MAX_TERMS = 256
 STEM_LENGTHS = (3, 8)
-# A text is fully explained when about one word in this many is a chosen term.
+# What is unexplained of a text falls by a factor of e for one chosen term in this many words.
 _WORDS_PER_TERM = 100
-_MIN_OCCURRENCES = 3
-_MIN_GAIN = 0.5
+# Among many thousands of rarer terms, some would stand in toxic texts alone by chance.
+_MIN_OCCURRENCES = 6
+_MIN_GAIN = 0.4
 
 
 def mine_terms(examples: DataFrame) -> list[str]:
     """Few terms that together explain the toxic examples and hardly occur in the others.
 
     `examples` has `text` and `target`, the probability of being toxic. Terms are chosen one by one
-    for what they add. A text that its insults explain therefore brings in none of its other words,
+    for what they add. A text that its insults explain therefore brings in few of its other words,
     even if a thousand near copies of it are among the examples.
     """
     candidates = _candidates(examples)
@@ -98,12 +99,12 @@ def _cover(occurrences: pa.Table, candidates: list[str]) -> list[str]:
     words, terms = map(np.concatenate, zip(*matches(coded.dictionary, candidates)))
     unexplained, chosen = np.ones(example.max() + 1), []
     while len(chosen) < MAX_TERMS:
-        worth = target * np.minimum(share, unexplained[example]) - (1 - target) * share
+        worth = target * unexplained[example] * -np.expm1(-share) - (1 - target) * share
         gains = np.bincount(terms, np.bincount(word, worth)[words]).round(6)
         if gains.max() < _MIN_GAIN:
             break
         chosen.append(candidates[gains.argmax()])
         claimed = np.isin(word, words[terms == gains.argmax()])
-        unexplained = np.maximum(unexplained - np.bincount(example, share * claimed), 0)
+        unexplained *= np.exp(-np.bincount(example, share * claimed))
         share[claimed] = 0
     return chosen
