@@ -12,6 +12,7 @@ from tillhouse.llm.arrays import as_lists, from_lists, slices
 from tillhouse.llm.corpus import doc_id, whole_text
 from tillhouse.llm.fragments import BYTE_PATTERN, FragmentMemo
 from tillhouse.llm.prefix_bpe import PrefixBpe
+from tillhouse.llm.workers import PerWorker
 
 _IDS = pa.list_(pa.int32())
 _LISTS_AT_ONCE = 512
@@ -27,9 +28,14 @@ def encode_documents(documents: DataFrame, bpe: PrefixBpe, round_trip: bool = Fa
         lists = batched(map(bpe.encode, fragments), _LISTS_AT_ONCE)
         return pa.chunked_array([pa.array(some, _IDS) for some in lists], _IDS).combine_chunks()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build_tools() -> tuple[FragmentMemo, pa.Array]:
         memo = FragmentMemo(encode_each, can_cut=bpe.pattern == BYTE_PATTERN)
-        vocabulary = pa.array(bpe.tokens, pa.binary())
+        return memo, pa.array(bpe.tokens, pa.binary())
+
+    tools = PerWorker(documents.sparkSession, build_tools)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo, vocabulary = tools.get()
         for batch in slices(batches):
             encoded, fragment_offsets = memo.apply(batch["text"])
             ids, id_offsets = from_lists(encoded)

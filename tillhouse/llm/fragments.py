@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word once per task, instead of once per occurrence.
+"""Tokenizing each distinct word once per worker, instead of once per occurrence.
 
 Tokenizers first split a text by a pattern, and no token crosses those splits. Some splits can be
 seen from two bytes. Cutting there gives *fragments*, mostly single words, whose tokens put together
@@ -10,6 +10,7 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tillhouse.llm.arrays import as_strings, byte_set, from_strings
 
@@ -17,7 +18,7 @@ from tillhouse.llm.arrays import as_strings, byte_set, from_strings
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-MAX_REMEMBERED = 1 << 19
+MAX_REMEMBERED = 1 << 20
 
 _PUNCTUATION = b".,;:!?"
 _CUT_BEFORE = byte_set(b" \n" + _PUNCTUATION)
@@ -64,21 +65,25 @@ class FragmentMemo:
         if not self._can_cut:
             return self._compute(texts.fill_null("").to_pylist()), np.arange(len(texts) + 1)
         fragments, offsets = cut_fragments(texts)
-        # Codes follow first appearance, so known fragments keep theirs and new ones come after.
-        known = len(self._known)
-        coded = pa.concat_arrays([self._known, fragments]).dictionary_encode()
-        codes = coded.indices[known:]
-        new = coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist()
-        self._known = coded.dictionary
-        self._results = pa.concat_arrays([self._results, self._compute(new)])
+        coded = fragments.dictionary_encode()
+        # The known fragments are looked up among these, since that hashes the smaller of the two.
+        found = pc.index_in(self._known, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        computed = self._compute(new.to_numpy(zero_copy_only=False).tolist())
+
+        self._known = pa.concat_arrays([self._known, new])
+        self._results = pa.concat_arrays([self._results, computed])
         self._uses = np.pad(self._uses, (0, len(new)))
-        self._uses += np.bincount(codes.to_numpy(), minlength=len(self._known))
-        results = self._results.take(codes)
+        self._uses[places] += 1
+        results = self._results.take(places).take(coded.indices)
         self._forget_rare()
         return results, offsets
 
     def _forget_rare(self) -> None:
         while len(self._known) > MAX_REMEMBERED or self._known.nbytes > 32 * MAX_REMEMBERED:
-            kept = np.argsort(-self._uses)[: len(self._known) // 2]
+            kept = np.argsort(-self._uses, kind="stable")[: 3 * len(self._known) // 4]
             self._known, self._results = self._known.take(kept), self._results.take(kept)
             self._uses = self._uses[kept]

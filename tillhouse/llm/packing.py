@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, ranges
 from tillhouse.llm.corpus import doc_id, whole_text
-from tillhouse.llm.tokenizing import DocumentEncoder, ids_column, ids_type, read_definition
+from tillhouse.llm.tokenizing import ids_column, ids_type, shared_encoder
 
 POOL_SEQUENCES = 1024
 _SEQUENCE_BITS = 32
@@ -41,12 +41,11 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    definition = read_definition(tokenizer_path)
+    encoder = shared_encoder(documents.sparkSession, tokenizer_path, end_id)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS
-        encoder = DocumentEncoder(definition, end_id)
-        for doc_ids, ids, offsets in encoder.runs(batches, POOL_SEQUENCES * capacity):
+        for doc_ids, ids, offsets in encoder.get().runs(batches, POOL_SEQUENCES * capacity):
             sizes = np.diff(offsets)
             row, start, length, sequence, offset = balance(sizes.tolist(), capacity, hidden_size).T
             placed = ids[ranges(offsets[row] + start, length)]

@@ -16,6 +16,7 @@ from tillhouse.llm.arrays import offsets_of, slices
 from tillhouse.llm.corpus import doc_id, whole_text
 from tillhouse.llm.fragments import FragmentMemo
 from tillhouse.llm.tokenizing import encodes_by_fragments, load_tokenizer, read_definition
+from tillhouse.llm.workers import PerWorker
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -27,14 +28,18 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = read_definition(tokenizer_path)
     whole = whole_tokens(load_tokenizer(definition))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def build_memo() -> FragmentMemo:
         tokenizer = load_tokenizer(definition)
-        memo = FragmentMemo(
+        return FragmentMemo(
             lambda fragments: pa.array(count_each(tokenizer, whole, fragments), pa.int32()),
             encodes_by_fragments(tokenizer),
         )
+
+    memo = PerWorker(documents.sparkSession, build_memo)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            counts, offsets = memo.apply(batch["text"])
+            counts, offsets = memo.get().apply(batch["text"])
             totals = np.diff(offsets_of(counts.to_numpy())[offsets])
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(totals))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists
 from tillhouse.llm.corpus import document_key, whole_text
-from tillhouse.llm.tokenizing import DocumentEncoder, ids_column, ids_type, read_definition
+from tillhouse.llm.tokenizing import ids_column, ids_type, shared_encoder
 from tillhouse.llm.wavelet import WaveletMatrix
 from tillhouse.operators.joins import lookup
 
@@ -48,12 +48,11 @@ def write_token_store(
     A null or empty text is stored as the end id alone, and repeated rows are each stored. A shard
     ends with the document that takes it to `shard_tokens`.
     """
-    definition = read_definition(tokenizer_path)
+    encoder = shared_encoder(documents.sparkSession, tokenizer_path, end_id)
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
-        encoder = DocumentEncoder(definition, end_id)
-        for doc_ids, ids, offsets in encoder.runs(batches, shard_tokens):
+        for doc_ids, ids, offsets in encoder.get().runs(batches, shard_tokens):
             matrix = WaveletMatrix.build(ids)
             lists = {"doc_ids": doc_ids, "offsets": offsets, "alphabet": matrix.alphabet}
             yield pa.record_batch(

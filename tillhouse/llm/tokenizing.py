@@ -10,10 +10,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import as_lists, from_lists, offsets_of, slices
 from tillhouse.llm.fragments import WORD_PATTERN, FragmentMemo
+from tillhouse.llm.workers import PerWorker
 
 _FRAGMENTS_PER_CALL = 512
 _SINGLE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
@@ -32,7 +34,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def read_definition(tokenizer_path: str) -> str:
-    """A tokenizer file's text. Tasks get it with their code, so executors need not see the file."""
+    """A tokenizer file's text. It is sent to the tasks, so executors need not see the file."""
     return Path(tokenizer_path).read_text(encoding="utf-8")
 
 
@@ -99,6 +101,11 @@ class DocumentEncoder:
             yield _as_run(held)
 
 
+def shared_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> PerWorker:
+    """A `DocumentEncoder` for each worker."""
+    return PerWorker(spark, partial(DocumentEncoder, read_definition(tokenizer_path), end_id))
+
+
 def _encode_each(tokenizer: Tokenizer, fragments: list[str]) -> pa.ListArray:
     ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
     for some in batched(fragments, _FRAGMENTS_PER_CALL):
