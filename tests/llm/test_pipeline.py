@@ -43,7 +43,7 @@ def test_each_stage_takes_out_its_own_kind_and_nothing_else(spark, folder):
         assert all(row.n_chars == len(row.text) for row in left if row.text is not None)
         assert all(row[column] == "mine" for row in left for column in CLASHING_COLUMNS)
         assert Counter(row.text for row in left if not row.text) == {None: 2, "": 1}
-        assert sum(row.doc_id == 7 for row in left) == 2
+        assert sum(row.doc_id == 7 and row.text.startswith(prose(3, 25)) for row in left) == 2
 
     encoded = library_ids("byte_bpe_50k.json", [row.text for row in left])
     packed = pack(spark, docs, folder).agg(F.sum("length"), F.sum(F.length("ids"))).first()
