@@ -35,7 +35,7 @@ from tillhouse.llm.words import Words, run_hashes, run_starts, split_words
 
 BLOCK_SEGMENTS = 1024
 
-_PLACE = f"document {DOCUMENT_KEY_TYPE}, part bigint, parts bigint, start bigint"
+_PLACE = f"document {DOCUMENT_KEY_TYPE}, part bigint, parts bigint, start bigint, end bigint"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 
 
@@ -81,7 +81,7 @@ def repeated_factors(documents: DataFrame, window: int, block_segments: int) ->
             parsed = steps.materialize(
                 segments.repartition("anchor", "part")
                 .sortWithinPartitions("anchor", "part", "document", "start")
-                .mapInArrow(partial(_parse, window), f"{_PLACE}, end bigint, words binary")
+                .mapInArrow(partial(_parse, window), f"{_PLACE}, words binary")
             )
             found.append(parsed.where("words IS NULL"))
             segments = parsed.where("words IS NOT NULL").selectExpr(
@@ -89,6 +89,7 @@ def repeated_factors(documents: DataFrame, window: int, block_segments: int) ->
                 f"part DIV {block_segments} AS part",
                 f"ceil(parts / {block_segments}) AS parts",
                 "start",
+                "end",
                 "xxhash64(words) AS anchor",
                 "words",
             )
@@ -135,23 +136,24 @@ def _shared_segments(
     documents: DataFrame, window: int, block_segments: int, steps: Steps
 ) -> DataFrame:
     """The words and places of the segments whose anchor occurs more than once."""
-    anchors = steps.materialize(
-        documents.select(document_key(), whole_text()).mapInArrow(
-            partial(_list_anchors, window), f"document {DOCUMENT_KEY_TYPE}, anchors array<bigint>"
-        )
-    ).selectExpr("document.*", "explode(anchors) AS anchor")
-    shared = steps.materialize(
-        anchors.groupBy("anchor")
-        .count()
-        .where("count > 1")
-        .selectExpr("anchor", f"ceil(count / {block_segments}) AS parts")
-    )
-    # Both sides are stored tables, so Spark is free to split a hot anchor's partition.
-    wanted = steps.materialize(
-        anchors.join(shared.hint("shuffle_hash"), "anchor")
-        .groupBy(F.struct("doc_id", "text_hash").alias("document"))
-        .agg(F.collect_set(F.struct("anchor", "parts")).alias("shared"))
+    listed = documents.select(document_key(), whole_text()).mapInArrow(
+        partial(_list_anchors, window), f"document {DOCUMENT_KEY_TYPE}, anchors array<bigint>"
     )
+    with Steps(documents.sparkSession) as counting:
+        listed = counting.materialize(listed)
+        anchors = listed.selectExpr("document.*", "explode(anchors) AS anchor")
+        shared = counting.materialize(
+            anchors.groupBy("anchor")
+            .count()
+            .where("count > 1")
+            .selectExpr("anchor", f"ceil(count / {block_segments}) AS parts")
+        )
+        # Both sides are stored tables, so Spark is free to split a hot anchor's partition.
+        wanted = steps.materialize(
+            anchors.join(shared.hint("shuffle_hash"), "anchor")
+            .groupBy(F.struct("doc_id", "text_hash").alias("document"))
+            .agg(F.collect_set(F.struct("anchor", "parts")).alias("shared"))
+        )
     return (
         attach(documents.select("doc_id", "text"), wanted, "shared", "inner")
         .select(document_key(), whole_text(), "shared", F.xxhash64("doc_id", "text").alias("salt"))
@@ -184,7 +186,8 @@ def _list_anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    """A segment that repeats an earlier one nearby is a factor already, and has null `words`."""
+    for batch in map(_in_document_order, slices(batches)):
         words = split_words(*from_strings(batch["text"]))
         anchors, starts, ends = _segments(words, window)
         shared = batch["shared"].flatten()
@@ -193,36 +196,56 @@ def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         spaced = pc.binary_join(as_lists(words.strings(), [0, len(words.starts)]), " ")
         spaced = spaced[0].as_buffer().to_pybytes()
         edges = offsets_of(words.ends - words.starts + 1)
-        wanted = np.flatnonzero(all_parts)
+        wanted, seen = np.flatnonzero(all_parts), set()
         # Segments overlap, so together they can be many times as long as their text.
         for some in np.array_split(wanted, len(wanted) * window // len(words.starts) + 1):
             first, parts = starts[some], all_parts[some]
             rows = np.searchsorted(words.offsets, first, side="right") - 1
             start = first - words.offsets[rows]
-            spans = zip(edges[first].tolist(), edges[ends[some]].tolist())
+            texts = []
+            for low, high in zip(edges[first].tolist(), edges[ends[some]].tolist()):
+                text = spaced[low : high - 1]
+                texts.append(None if text in seen else text)
+                seen.add(text)
             yield pa.record_batch(
                 {
                     "document": batch["document"].take(rows),
                     "part": (batch["salt"].to_numpy()[rows] + start) % parts,
                     "parts": parts,
                     "start": start,
+                    "end": start + ends[some] - first,
                     "anchor": anchors[some],
-                    "words": pa.array([spaced[low : high - 1] for low, high in spans], pa.binary()),
+                    "words": pa.array(texts, pa.binary()),
                 }
             )
 
 
+def _document_keys(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Each row's `document` as a tuple that sorts as Spark sorts the key."""
+    doc_id, text_hash = batch["document"].flatten()
+    fields = doc_id.is_valid(), doc_id.fill_null(0), text_hash
+    return zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in fields))
+
+
+def _in_document_order(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row of each document, earliest first."""
+    rows = {key: row for row, key in enumerate(_document_keys(batch))}
+    return batch.take([rows[key] for key in sorted(rows)])
+
+
 def _parse(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Factors, with null `words`, and the new windows of blocks that are one of several parts."""
     block = block_key = last_place = None
     for batch in batches:
-        documents = zip(*(field.to_pylist() for field in batch["document"].flatten()))
         columns = [
             batch[name].to_numpy(zero_copy_only=False).tolist()
-            for name in ("anchor", "part", "parts", "start", "words")
+            for name in ("anchor", "part", "parts", "start", "end", "words")
         ]
-        found = []
-        for row, (document, anchor, part, parts, at, words) in enumerate(zip(documents, *columns)):
+        segments, found = zip(_document_keys(batch), *columns), []
+        for row, (document, anchor, part, parts, at, until, words) in enumerate(segments):
+            if words is None:
+                found.append((row, at, until, None))
+                continue
             if (anchor, part) != block_key:
                 block, block_key = ReferenceBlock(window), (anchor, part)
             elif (document, at) == last_place:
