@@ -38,7 +38,8 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
 
 def test_voters_read_words_stems_and_patterns(spark):
     voters = Voters(mined=["grumb*"])
-    texts = ["IDIOTS, shut up", "scumble " * 200 + "«Grumbolo»", "you are such a stupid clown", None]
+    long = "scumble " * 200 + "«Grumbolo»"
+    texts = ["IDIOTS, shut up", long, "you are such a stupid clown", None]
     cast = corpus(spark, list(enumerate(texts))).select("doc_id", voters.votes(F.col("text")))
     assert [
         {name for bit, name in enumerate(voters.names) if votes >> bit & 1}

@@ -30,7 +30,7 @@ def test_many_shards_and_blocks_give_the_brute_force_result_with_its_ties(spark,
 
 
 def test_odd_vectors(spark, tmp_path):
-    usable = [(0, [1.0, -0.001]), (0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (2, []), (3, [0.0, 1.0])]
+    usable = [(0, [1.0, -0.001]), (1, [0.5])] * 2 + [(2, []), (3, [0.0, 1.0])]
     unusable = [(50, None), (100, [1.0, None]), (4, [nan]), (5, [-inf, 1.0]), (None, [1.0, 1.0])]
     vectors(spark, usable + unusable).write.parquet(str(tmp_path / "embeddings.parquet"))
     assert rows_of(jobs.kd_tree_search(spark, str(tmp_path))) == [

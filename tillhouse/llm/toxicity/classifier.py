@@ -8,18 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import as_lists, from_lists, slices
+from tillhouse.llm.arrays import as_lists, from_lists, row_numbers, slices
 from tillhouse.llm.corpus import doc_id, document_key, whole_text
 from tillhouse.llm.steps import Steps
-from tillhouse.llm.toxicity.label_model import LabelModel, fit_label_model, sigmoid
+from tillhouse.llm.toxicity.label_model import LabelModel, fit_label_model
+from tillhouse.llm.toxicity.logistic import SparseRows, fit_logistic, sigmoid
 from tillhouse.llm.toxicity.mining import mine_terms
 from tillhouse.llm.toxicity.terms import Bags
 from tillhouse.llm.toxicity.voters import Voters
 
 MAX_EXAMPLES = 20_000
 _TYPICAL_WORDS = 50
-_RIDGE = 0.1
-_NEWTON_STEPS = 50
+_SHARED_FEATURES = 3
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class ToxicityModel:
         @F.arrow_udf("double")
         def score(texts: pa.Array) -> pa.Array:
             parts = slices([pa.record_batch({"text": texts})])
-            log_odds = [_features(part["text"], terms) @ weights for part in parts]
+            log_odds = [_features(part["text"], terms).times(weights) for part in parts]
             return pa.array(sigmoid(np.concatenate(log_odds)))
 
         return score(text)
@@ -102,47 +102,48 @@ def _unpack(table: pa.Table, voters: Voters) -> np.ndarray:
     return table["votes"].to_numpy()[:, None] >> np.arange(len(voters.names)) & 1
 
 
-def _features(texts: pa.Array, terms: list[str]) -> np.ndarray:
+def _features(texts: pa.Array, terms: list[str]) -> SparseRows:
     """A constant, the hits of all terms in number and in density, and each term's own density.
 
     The shared columns let a term that is rare among the examples weigh like a typical one.
     """
-    bags = Bags.of(texts)
-    counts = np.zeros((len(texts), len(terms)))
-    np.add.at(counts, bags.hits(terms), 1)
-    density = counts / np.sqrt(1 + bags.sizes() / _TYPICAL_WORDS)[:, None]
-    shared = [np.ones(len(texts)), np.log1p(counts.sum(axis=1)), np.log1p(density.sum(axis=1))]
-    return np.column_stack([*shared, np.log1p(density)])
+    bags, count = Bags.of(texts), len(texts)
+    (rows, columns), hits = np.unique(np.array(bags.hits(terms)), axis=1, return_counts=True)
+    totals, spread = np.bincount(rows, hits, count), np.sqrt(1 + bags.sizes() / _TYPICAL_WORDS)
+    shared = [np.ones(count), np.log1p(totals), np.log1p(totals / spread)]
+    shared_columns, shared_rows = np.divmod(np.arange(_SHARED_FEATURES * count), count)
+    return SparseRows(
+        np.append(shared_rows, rows),
+        np.append(shared_columns, _SHARED_FEATURES + columns),
+        np.append(shared, np.log1p(hits / spread[rows])),
+    )
 
 
 def _fit(examples: DataFrame, terms: list[str]) -> np.ndarray:
-    """Ridge logistic regression on soft targets, by Newton's method over the distinct rows."""
+    """Examples with the same features, such as all without a hit, are summed before the fit."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            features = _features(batch["text"], terms)
-            lists = as_lists(features.ravel(), np.arange(len(batch) + 1) * features.shape[1])
-            yield pa.record_batch({"features": lists, "target": batch["target"]})
+            rows, columns, values = _features(batch["text"], terms)
+            order = np.argsort(rows, kind="stable")
+            offsets = np.searchsorted(rows[order], np.arange(len(batch) + 1))
+            lists = [as_lists(entries[order], offsets) for entries in (columns, values)]
+            yield pa.record_batch([*lists, batch["target"]], ["features", "values", "target"])
 
-    rows = (
-        examples.mapInArrow(describe, "features array<double>, target double")
-        .groupBy("features")
+    # One imagined clean text without hits keeps scores low where there is nothing to learn from.
+    blank = examples.sparkSession.sql("SELECT '' AS text, 0D AS target")
+    summed = (
+        examples.unionByName(blank)
+        .mapInArrow(describe, "features array<bigint>, values array<double>, target double")
+        .groupBy("features", "values")
         .agg(F.count("*").alias("texts"), F.sum("target").alias("toxic"))
         .toArrow()
     )
-    # One imagined clean text without hits keeps scores low where there is nothing to learn from.
-    blank = _features(pa.array([""]), terms)
-    weights = np.zeros(blank.size)
-    features = np.append(from_lists(rows["features"].combine_chunks())[0], blank)
-    features = features.reshape(-1, blank.size)
-    texts, toxic = np.append(rows["texts"].to_numpy(), 1), np.append(rows["toxic"].to_numpy(), 0)
-    for _ in range(_NEWTON_STEPS):
-        chance = sigmoid(features @ weights)
-        slope = features.T @ (texts * chance - toxic) + _RIDGE * weights
-        curvature = (features.T * (texts * chance * (1 - chance))) @ features
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
-        longest = np.abs(step).max()
-        weights -= step / max(longest / 2, 1)
-        if longest < 1e-8:
-            break
-    return weights
+    columns, offsets = from_lists(summed["features"].combine_chunks())
+    values, _ = from_lists(summed["values"].combine_chunks())
+    return fit_logistic(
+        SparseRows(row_numbers(offsets), columns, values),
+        _SHARED_FEATURES + len(terms),
+        summed["texts"].to_numpy(),
+        summed["toxic"].to_numpy(),
+    )

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tillhouse.llm.toxicity.logistic import sigmoid
+
 ITERATIONS = 100
 # What is assumed without evidence: how often a voter fires on a clean and on a toxic text.
 _PRIOR_RATES = np.array([0.01, 0.5])
@@ -44,10 +46,6 @@ class LabelModel:
         return sigmoid(self.toxic.log_weight(votes) - self.clean.log_weight(votes))
 
 
-def sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
     """From rows of 0/1 votes, how many texts have each, and their label, NaN where unknown."""
     # To begin with, one vote leaves a text in doubt and each further one counts as the priors say.

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import row_numbers, slices
 from tillhouse.llm.toxicity.terms import Bags, matches
 
-MAX_CANDIDATES = 2048
-MAX_TERMS = 256
 STEM_LENGTHS = (3, 8)
 # What is unexplained of a text falls by a factor of e for one chosen term in this many words.
 _WORDS_PER_TERM = 100
@@ -59,7 +57,7 @@ def _word_shares(bags: Bags) -> np.ndarray:
 
 
 def _candidates(examples: DataFrame) -> list[str]:
-    """The terms that weigh most in toxic examples and far less in the rest; most exact first."""
+    """The terms that weigh enough in toxic examples and far less in the rest; most exact first."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -76,7 +74,7 @@ def _candidates(examples: DataFrame) -> list[str]:
     totals = [F.sum(name).alias(name) for name in ("seen", "toxic", "clean")]
     lengths = f"filter(sequence{STEM_LENGTHS}, n -> n <= length(word))"
     terms = f"array_append(transform({lengths}, n -> left(word, n) || '*'), word)"
-    best = (
+    weighty = (
         examples.mapInArrow(weigh, "word string, seen double, toxic double, clean double")
         .groupBy("word")
         .agg(*totals)
@@ -84,10 +82,9 @@ def _candidates(examples: DataFrame) -> list[str]:
         .groupBy("term")
         .agg(*totals)
         .where(f"round(seen) >= {_MIN_OCCURRENCES} AND toxic > 2 * clean")
-        .orderBy(F.expr("round(clean - toxic, 6)"), "term")
-        .limit(MAX_CANDIDATES)
+        .where(f"round(toxic - clean, 6) >= {_MIN_GAIN}")
     )
-    found = [row.term for row in best.collect()]
+    found = [row.term for row in weighty.collect()]
     return sorted(found, key=lambda term: (term.endswith("*"), -len(term), term))
 
 
@@ -98,13 +95,12 @@ def _cover(occurrences: pa.Table, candidates: list[str]) -> list[str]:
     word = coded.indices.to_numpy()
     words, terms = map(np.concatenate, zip(*matches(coded.dictionary, candidates)))
     unexplained, chosen = np.ones(example.max() + 1), []
-    while len(chosen) < MAX_TERMS:
+    while True:
         worth = target * unexplained[example] * -np.expm1(-share) - (1 - target) * share
         gains = np.bincount(terms, np.bincount(word, worth)[words]).round(6)
         if gains.max() < _MIN_GAIN:
-            break
+            return chosen
         chosen.append(candidates[gains.argmax()])
         claimed = np.isin(word, words[terms == gains.argmax()])
         unexplained *= np.exp(-np.bincount(example, share * claimed))
         share[claimed] = 0
-    return chosen
