@@ -1,30 +1,52 @@
 """Running a job as a chain of stored steps, so that it survives lost executors."""
 
-from pyspark.sql import DataFrame
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.scratch import Scratch
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writes_running: Counter[SparkSession] = Counter()
+_counting = threading.Lock()
 
 
 class Steps(Scratch):
     """Shared working space whose steps give back their shuffle files as soon as they are stored.
 
     Spark would otherwise keep those files until some later garbage collection, and a job would
-    need disk for all its shuffles together. The setting holds only during the write, and cannot
-    change the result of another job that sees it meanwhile.
+    need disk for all its shuffles together.
     """
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_FREE_SHUFFLES)
-        settings.set(_FREE_SHUFFLES, "true")
-        try:
+        with _freeing_shuffles(rows.sparkSession):
             return super().materialize(rows)
-        finally:
-            settings.set(_FREE_SHUFFLES, before)
 
 
 def keep(rows: DataFrame) -> DataFrame:
     """Store a step that a returned DataFrame reads, and that must therefore last until exit."""
     return Steps(rows.sparkSession).materialize(rows)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Turn the setting on while any step is written, unless the session has made its own choice.
+
+    It cannot change the result of another job that sees it meanwhile.
+    """
+    with _counting:
+        is_ours = _writes_running[spark] or spark.conf.get(_FREE_SHUFFLES, None) is None
+        if is_ours:
+            _writes_running[spark] += 1
+            spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _counting:
+            if is_ours:
+                _writes_running[spark] -= 1
+                if not _writes_running[spark]:
+                    spark.conf.unset(_FREE_SHUFFLES)
