@@ -62,7 +62,7 @@ def test_effects_are_optimal_also_with_too_many_levels_for_the_direct_solver(spa
 
 def test_backfitting_gives_every_level_an_effect(spark):
     sums = spark.range(300_000).selectExpr(
-        "id AS payment", "id % 2 AS shop", "30 AS outcomes", "30D * (id % 2 + id % 3) AS outcome_sum"
+        "id AS payment", "id % 2 AS shop", "30 AS outcomes", "30D * (shop + id % 3) AS outcome_sum"
     )
     mean, fitted = effects.backfit_effects(sums, ["shop", "payment"], sweeps=2)
     assert mean == 1.5

@@ -67,7 +67,7 @@ def conflicting_branches(records: DataFrame) -> DataFrame:
 
 
 def judge_batches(records: DataFrame) -> DataFrame:
-    """One row per batch: its size, its `digest`, its number of faults of each kind, and `accepted`."""
+    """Per batch: its size and `digest`, its number of faults of each kind, and `accepted`."""
     by_hash = records.groupBy("batch_at", "row_hash").agg(
         *named(copies="count(*)", fractional="count_if(fractional_quantity)")
     )

@@ -34,7 +34,6 @@ from tillhouse.sources.tables import (
     find_tables,
     read_table,
     read_tables,
-    restore_landing,
     scratch_warehouse,
     working_copy,
 )
@@ -296,8 +295,10 @@ def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def _warehouse_from_landing(
     spark: SparkSession, data_dir: str
 ) -> tuple[Warehouse, list[BatchOutcome]]:
-    warehouse, landing = scratch_warehouse(spark), restore_landing(spark, data_dir)
-    return warehouse, load_landing(spark, landing, warehouse.root.uri)
+    warehouse = scratch_warehouse(spark)
+    with Scratch(spark) as scratch:
+        unpack_archive(read_table(spark, data_dir, LANDING_ARCHIVE), scratch / "landing")
+        return warehouse, load_landing(spark, scratch / "landing", warehouse.root.uri)
 
 
 def _stored_sales(warehouse: Warehouse) -> DataFrame:

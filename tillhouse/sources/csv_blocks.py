@@ -36,7 +36,8 @@ def read_record_texts(files: DataFrame, uri: str) -> DataFrame:
 
     `files` has `file_path` and `file_bytes`. A null record marks a file that ends inside quotes.
     """
-    largest, work = files.selectExpr("max(file_bytes)", f"sum(file_bytes + {_OPENING_BYTES})").first()
+    sizes = files.selectExpr("max(file_bytes)", f"sum(file_bytes + {_OPENING_BYTES})")
+    largest, work = sizes.first()
     blocks = (
         files.where("file_bytes > 0")
         .selectExpr("*", f"explode(sequence(0, file_bytes - 1, {BLOCK_BYTES})) AS start")
