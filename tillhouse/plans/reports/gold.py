@@ -17,7 +17,7 @@ from tillhouse.plans.loading.loader import FACT_REVISION
 from tillhouse.schema import FACTS
 from tillhouse.sources.months import months_of, within_months
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Release, Warehouse, folder_label
+from tillhouse.sources.warehouse import Release, Stored, Warehouse, folder_label
 
 MONTHLY_REVENUE = "gold_monthly_revenue"
 REVENUE_CUBE = "gold_revenue_cube"
@@ -31,11 +31,13 @@ SUMMARIZED_FOLDERS = "monthly_revenue_folders"
 _MONTHLY_KEY = ["year_month", "branch_code", "product_line_name"]
 _MONTHLY_SUMS = {
     "transaction_count": "count(*)",
-    "revenue": exact_sum("total"),
+    "revenue_sum": exact_sum("total"),
     "rating_sum": exact_sum("rating"),
     "rating_count": amount_count("rating"),
     "checksum": f"sum(CAST({fact_digest()} AS decimal(38, 0)))",
 }
+# Beside the exact sum that refreshes add to, the number that dashboards show.
+_SHOWN_REVENUE = f"{as_double('revenue_sum')} AS revenue"
 
 # A grain spells the axes it keeps by their letters, with a dash for each that is summed over.
 _AXES = {"m": "month", "b": "branch_code", "p": "product_line_name"}
@@ -72,7 +74,7 @@ def refresh_monthly_revenue(
         )
 
     if MONTHLY_REVENUE not in release.tables:
-        release = release.replacing(warehouse.write(MONTHLY_REVENUE, summed(facts), "year_month"))
+        release = release.replacing(_write_months(warehouse, summed(facts)))
     elif only_grown:
         release = _upsert_months(release, summed(facts))
     else:
@@ -113,7 +115,7 @@ def _revise_months(release: Release, sums: DataFrame, months: set[str]) -> Relea
         "coalesce(unchanged.refreshed_at, refreshed_at) AS refreshed_at",
         f"coalesce(unchanged.revised_in, {release.number + 1}) AS revised_in",
     )
-    return release.swapping(touched, warehouse.write(MONTHLY_REVENUE, revised, "year_month"))
+    return release.swapping(touched, _write_months(warehouse, revised))
 
 
 def _upsert_months(release: Release, additions: DataFrame) -> Release:
@@ -129,7 +131,11 @@ def _upsert_months(release: Release, additions: DataFrame) -> Release:
             .groupBy(*_MONTHLY_KEY)
             .agg(*named(**sums, refreshed_at="max(refreshed_at)", revised_in="max(revised_in)"))
         )
-        return release.swapping(touched, warehouse.write(MONTHLY_REVENUE, merged, "year_month"))
+        return release.swapping(touched, _write_months(warehouse, merged))
+
+
+def _write_months(warehouse: Warehouse, sums: DataFrame) -> Stored:
+    return warehouse.write(MONTHLY_REVENUE, sums.selectExpr("*", _SHOWN_REVENUE), "year_month")
 
 
 def publish_revenue_cube(

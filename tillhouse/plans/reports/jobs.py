@@ -27,7 +27,7 @@ _MONTHLY_FIGURES = (
     "branch_code",
     "product_line_name",
     "transaction_count",
-    f"{as_double('revenue')} AS revenue",
+    "revenue",
     f"{ratio(as_double('rating_sum'), 'rating_count')} AS avg_rating",
 )
 
