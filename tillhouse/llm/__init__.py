@@ -2,7 +2,8 @@
 
 Operators take `documents`, a DataFrame with `doc_id` and `text`. Unless one says otherwise:
 
-- A null text counts as empty, and an empty table gives an empty result.
+- Texts of any length are processed whole. A null text counts as empty, and an empty table gives an
+  empty result.
 - Ids need not be unique or present. Documents are ordered by id, nulls first, and then by a hash
   of their text. Rows that agree in id and text all get the same result.
 - Operators that edit documents keep all other columns, and replace those named like one of their

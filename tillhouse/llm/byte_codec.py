@@ -21,7 +21,9 @@ _LISTS_AT_ONCE = 512
 def encode_documents(documents: DataFrame, bpe: PrefixBpe, round_trip: bool = False) -> DataFrame:
     """For each row: `doc_id` and `ids`, none for a null or empty text. No token is special.
 
-    `round_trip` adds `decoded`, the bytes that those ids stand for, without another pass.
+    `round_trip` adds `decoded`, the bytes that those ids stand for, without another pass. Rows with
+    null or repeated ids are encoded like others, other columns are ignored, and an empty table
+    gives no rows.
     """
 
     def encode_each(fragments: list[str]) -> pa.Array:

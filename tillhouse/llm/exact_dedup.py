@@ -40,7 +40,8 @@ def exact_duplicates(
 
     Rows form a group if their normalised texts have the same bytes; null counts as empty.
     `survivor`, `F.max` or `F.min`, picks the id that stays. Repeated rows each count, and are all
-    kept if their id is. A null id stays only in a group without any other.
+    kept if their id is. A null id stays only in a group without any other. Other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = documents.select(doc_id(), normalize(whole_text()).alias("text"))
     digest = F.sha2("text", 256).alias("text_sha256")

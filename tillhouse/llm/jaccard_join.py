@@ -61,7 +61,8 @@ def near_duplicate_classes(
     """For each row: `doc_id`, `n_shingles`, and `component_id`, the lowest id that links reach.
 
     A null text or one without words links with nothing. Null ids link like others, but name a class
-    only if it has no other id.
+    only if it has no other id. Repeated rows each get a row, other columns are ignored, and an
+    empty table gives no rows.
     """
     return _classes(documents, similarity).select("document.doc_id", "n_shingles", "component_id")
 

@@ -21,7 +21,9 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = 2) -> DataFrame
 
     Lines end at a line feed. Chunks with fewer than `min_lines` lines that are not blank always
     stay. Adds `n_lines`, `n_removed` and `removed`, the (`start`, `end`) line ranges taken out.
-    A null or empty text has no lines and stays as it is; a text may also become empty.
+    A null or empty text has no lines and stays as it is; a text may also become empty. Repeated
+    rows are one document, null ids come first, and an empty table stays empty. Other columns pass
+    through, unless named like an added one.
     """
     edited = attach(documents, repeated_chunks(documents, min_lines), "removed")
     edited = edited.withColumn("removed", F.coalesce("removed", F.array()))

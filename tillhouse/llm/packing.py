@@ -34,7 +34,9 @@ def pack_documents(
 
     A row per piece: `doc_id`, `start` in the document, `length`, `doc_tokens`, `sequence_id`,
     `offset` in the sequence, and `ids`. Sequence ids are unique but not consecutive. A null or
-    empty text is the end id alone, and repeated rows are each packed.
+    empty text is the end id alone, and rows with null or repeated ids are each packed. Among equals
+    the earlier document and the lower sequence go first. Other columns are ignored, and an empty
+    table gives no pieces.
 
     Nothing is shuffled. Each task packs pools of about `POOL_SEQUENCES` sequences, and leaves less
     than one sequence of padding in each. It sorts its rows first, so that a retry packs alike.

@@ -47,6 +47,8 @@ def remove_repeated_passages(
     Words are runs of anything but ASCII white space, compared as they are. A removed word takes
     the white space after it along, and all else is unchanged. Adds `n_words`, `n_removed` and
     `removed`, the (`start`, `end`) word ranges taken out. A null text has no words and stays null.
+    Repeated rows are one document, null ids come first, and an empty table stays empty. Other
+    columns pass through, unless named like an added one.
     """
 
     @F.arrow_udf(f"text string, n_words bigint, n_removed bigint, removed {_SPANS}")

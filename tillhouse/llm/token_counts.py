@@ -23,7 +23,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """For each row: `doc_id`, `n_bytes` and `n_tokens`, as a `tokenizers` file would encode it.
 
     No special tokens are added, and one written out in a text counts as one token. A null or empty
-    text has none. Nothing is shuffled.
+    text has none. Rows with null or repeated ids are counted like others, other columns are
+    ignored, and an empty table gives no rows. Nothing is shuffled.
     """
     definition = read_definition(tokenizer_path)
     whole = whole_tokens(load_tokenizer(definition))

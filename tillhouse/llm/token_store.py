@@ -46,7 +46,8 @@ def write_token_store(
     """Encode every row, add `end_id`, and store the ids at `location`, which must be new.
 
     A null or empty text is stored as the end id alone, and repeated rows are each stored. A shard
-    ends with the document that takes it to `shard_tokens`.
+    ends with the document that takes it to `shard_tokens`, however long that is. Null ids come
+    first, other columns are ignored, and an empty table gives an empty store.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer_path, end_id)
 

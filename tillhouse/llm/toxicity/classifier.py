@@ -52,7 +52,8 @@ def train_toxicity_model(
     The label model is fitted on the votes of all documents. Terms are mined from at most
     `max_examples` labelled documents, and the classifier is fitted on as many documents with
     posteriors; both are chosen by hash. Other labels than 0 and 1 are ignored, and of conflicting
-    ones 1 wins. With no sign of toxicity at all, every text gets a low score.
+    ones 1 wins. Documents with a null id have no label, repeated texts are one example, and other
+    columns are ignored. With no sign of toxicity, as in an empty table, all scores are low.
     """
     spark = documents.sparkSession
     if labels is None:

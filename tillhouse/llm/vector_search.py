@@ -33,7 +33,8 @@ def top_k(
     Both inputs have `vec_id` and `embedding`. Ties go to the smaller id. Scores are doubles, exact
     for whole numbers up to 2**53. Rows without an id or a vector, or with a null or non-finite
     component, take no part. Shorter vectors end in zeros. Repeated vectors each count; repeated
-    queries count once, and different queries with one id share a ranking.
+    queries count once, and different queries with one id share a ranking. Other columns are
+    ignored, and an empty input gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
