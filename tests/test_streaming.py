@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import HEADER, at, frame
 from tests.comparing import assert_matches_sql, rows_of
+from tillhouse.plans.loading.fact_index import is_indexed
 from tillhouse.plans.loading.loader import LOADED_THROUGH, LoadSettings
 from tillhouse.schema import BRANCHES, FACTS, FEED, LANDING_ARCHIVE
 from tillhouse.sources.tables import read_table
@@ -109,11 +110,15 @@ def test_a_crash_around_publishing_counts_once(spark, warehouse, tmp_path, publi
     assert rows_of(counts, "record_count", "seen_before", "status") == [(3, 1, "ok")]
 
 
-def test_a_load_that_dies_between_two_deliveries_is_completed(spark, warehouse, tmp_path):
+def test_a_load_that_dies_between_two_deliveries_is_completed(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 1)
     inbox = str(tmp_path / "inbox")
     frame(spark, FEED, {}, {"delivered_at": at(4), "city": "Southport"}).write.parquet(inbox)
     step = partial(loads.load_deliveries, settings=LoadSettings(quality=None))
     release = run_with_a_crash(spark, warehouse, inbox, step, True, LOADED_THROUGH)
+    assert len(release.tables[FACTS.name].folders) == 1 and is_indexed(release)
     assert rows_of(release.read(FACTS.name), "sales_key", "branch_key") == [(1, 1), (2, 2)]
     assert rows_of(release.read(BRANCHES.name), "branch_key", "city", "is_current") == [
         (1, "Northport", 0),

@@ -7,6 +7,7 @@ a correction or a rollback, the next load builds them anew.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from tillhouse.plans.quality.suite import duplicate_hash_counts, fact_tallies
 from tillhouse.schema import FACT_HASHES, FACT_TALLIES, FACTS
 from tillhouse.session import concurrently
 from tillhouse.sources.hash_index import index_entries, search_index
-from tillhouse.sources.months import SALE_MONTH, month_split
+from tillhouse.sources.months import SALE_MONTH, compacted, month_split
 from tillhouse.sources.warehouse import SOURCE_BATCH, Release, Stored
 
 # Release notes: which fact folders the two tables describe, and how many hashes repeat in those.
@@ -37,15 +38,18 @@ class NewFacts:
     def added_to(self, release: Release, batch: int) -> Release:
         for table in self.written:
             release = release.appending(table.of_batch(batch))
-        return marked_indexed(release).noting(**{DUPLICATE_HASHES: self.duplicates[batch]})
+        return _marked_indexed(release).noting(**{DUPLICATE_HASHES: self.duplicates[batch]})
 
 
 def is_indexed(release: Release) -> bool:
-    return release.notes.get(INDEXED_FOLDERS) == _folder_digest(release)
+    noted = release.notes.get(INDEXED_FOLDERS)
+    return noted is not None and noted == _folder_digest(release)
 
 
-def marked_indexed(release: Release) -> Release:
-    return release.noting(**{INDEXED_FOLDERS: _folder_digest(release)})
+def compacted_tables(release: Release, names: Sequence[str]) -> Release:
+    """The state with the tables' small files merged. No row changes, so the index stays valid."""
+    merged = reduce(compacted, names, release)
+    return _marked_indexed(merged) if is_indexed(release) else merged
 
 
 def ensure_indexed(release: Release) -> Release:
@@ -62,7 +66,7 @@ def ensure_indexed(release: Release) -> Release:
             lambda: warehouse.write(FACT_TALLIES.name, fact_tallies(facts)),
             lambda: duplicate_hash_counts(_spanning(facts, "0", 0)),
         )
-    indexed = marked_indexed(release.replacing(*tables))
+    indexed = _marked_indexed(release.replacing(*tables))
     return indexed.publish(**{DUPLICATE_HASHES: duplicates.get(0, 0)})
 
 
@@ -105,5 +109,9 @@ def _spanning(rows: DataFrame, first: str, last: int) -> DataFrame:
     return rows.selectExpr("row_hash", f"{first} AS first_state", f"{last} AS last_state")
 
 
+def _marked_indexed(release: Release) -> Release:
+    return release.noting(**{INDEXED_FOLDERS: _folder_digest(release)})
+
+
 def _folder_digest(release: Release) -> str:
     return sha256("\n".join(release.tables[FACTS.name].folders).encode()).hexdigest()

@@ -5,7 +5,6 @@ Only the folders that hold affected rows are rewritten. The others pass into the
 
 import logging
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -186,10 +185,7 @@ def compact_facts(warehouse: Warehouse) -> Release:
     """Merge the small files of the facts and of the loads' own tables, without changing a row."""
     release = warehouse.latest()
     names = [table.name for table in (FACTS, *BOOKKEEPING_TABLES) if table.name in release.tables]
-    merged = reduce(compacted, names, release)
-    if fact_index.is_indexed(release):
-        merged = fact_index.marked_indexed(merged)
-    return merged.publish()
+    return fact_index.compacted_tables(release, names).publish()
 
 
 def _corrections(facts: DataFrame, records: DataFrame, scratch: Scratch) -> DataFrame:

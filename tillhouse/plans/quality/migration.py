@@ -8,7 +8,6 @@ from tillhouse.functions.identity import fact_digest
 from tillhouse.functions.times import month_start, year_month
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import first_per_key
-from tillhouse.schema import FACTS
 from tillhouse.sources.scratch import materialize
 
 

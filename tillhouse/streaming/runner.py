@@ -1,14 +1,13 @@
 """Running a stream into a warehouse so that every micro-batch takes effect exactly once."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.date_order import with_iso_dates
+from tillhouse.plans.loading.fact_index import compacted_tables
 from tillhouse.schema import FEED
-from tillhouse.sources.months import compacted
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 
@@ -54,7 +53,7 @@ def start(
                 release = step(batch, release, scratch)
             if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
                 grown = [table.name for table in release.tables.values() if len(table.folders) > 1]
-                release = reduce(compacted, grown, release)
+                release = compacted_tables(release, grown)
             release.publish(**{progress: batch_id})
 
     writer = stream.writeStream.foreachBatch(apply)
