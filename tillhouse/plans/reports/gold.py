@@ -127,7 +127,8 @@ def _upsert_months(release: Release, additions: DataFrame) -> Release:
         sums = totals_of(additions.dtypes, _MONTHLY_SUMS)
         merged = (
             warehouse.read(touched)
-            .unionByName(additions)
+            .select(additions.columns)
+            .union(additions)
             .groupBy(*_MONTHLY_KEY)
             .agg(*named(**sums, refreshed_at="max(refreshed_at)", revised_in="max(revised_in)"))
         )
