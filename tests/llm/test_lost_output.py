@@ -34,8 +34,8 @@ def losing_map_output(spark) -> Iterator[set[int]]:
             for shuffle in {shuffle for shuffle in known if shuffle > first_new} - lost:
                 status = statuses.get(shuffle)
                 if status.isDefined() and status.get().findMissingPartitions().isEmpty():
-                    if status.get().numAvailableMapOutputs():
-                        status.get().removeMapOutput(0, executor)
+                    status.get().removeMapOutput(0, executor)
+                    if status.get().findMissingPartitions().nonEmpty():
                         environment.mapOutputTracker().incrementEpoch()
                         lost.add(shuffle)
 
