@@ -1,5 +1,7 @@
 from pathlib import Path
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
@@ -24,6 +26,20 @@ def test_stored_steps_leave_neither_shuffle_files_nor_a_changed_setting(spark):
     assert len({file.name.split("_")[1] for file in shuffle_files(spark) - files}) <= 3
 
 
+@pytest.mark.parametrize(("own_choice", "rows_per_batch"), [(None, 4), ("10m", 10)])
+def test_steps_send_python_small_batches_unless_told_otherwise(spark, own_choice, rows_per_batch):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if own_choice:
+        session.conf.set(setting, own_choice)
+    texts = session.range(20, numPartitions=1).selectExpr(f"repeat(string(id % 10), {1 << 20})")
+    sizes = texts.mapInArrow(
+        lambda batches: (pa.record_batch({"size": [len(batch)]}) for batch in batches), "size long"
+    )
+    with Steps(session) as steps:
+        assert set(rows_of(steps.materialize(sizes))) == {(rows_per_batch,)}
+    assert session.conf.get(setting, None) == own_choice
+
+
 def test_a_group_with_half_of_all_rows_is_spread_over_the_tasks(spark, configure):
     configure("spark.sql.adaptive.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

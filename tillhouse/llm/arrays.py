@@ -7,18 +7,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_SIZE = 1 << 22
+SLICE_SIZE = 1 << 20
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about `SLICE_SIZE` bytes or items in `column`.
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about `size` bytes or items in `column`.
 
     Work arrays are many times larger than their text, so this is what bounds a task's memory.
     """
+    size = size or SLICE_SIZE
     for batch in batches:
         values = batch[column]
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        bins = offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // SLICE_SIZE
+        bins = offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // size
         for start, end in pairwise([*np.flatnonzero(np.diff(bins, prepend=-1)), len(bins)]):
             yield batch.slice(start, end - start)
 

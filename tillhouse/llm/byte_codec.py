@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import as_lists, from_lists, slices
 from tillhouse.llm.corpus import doc_id, whole_text
-from tillhouse.llm.fragments import BYTE_PATTERN, FragmentMemo
+from tillhouse.llm.fragments import BYTE_PATTERN, MEMO_SLICE_SIZE, FragmentMemo
 from tillhouse.llm.prefix_bpe import PrefixBpe
 from tillhouse.llm.workers import PerWorker
 
@@ -38,7 +38,7 @@ def encode_documents(documents: DataFrame, bpe: PrefixBpe, round_trip: bool = Fa
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo, vocabulary = tools.get()
-        for batch in slices(batches):
+        for batch in slices(batches, size=MEMO_SLICE_SIZE):
             encoded, fragment_offsets = memo.apply(batch["text"])
             ids, id_offsets = from_lists(encoded)
             lists = as_lists(ids, id_offsets[fragment_offsets])

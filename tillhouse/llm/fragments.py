@@ -19,6 +19,8 @@ BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 MAX_REMEMBERED = 1 << 20
+# Each use of a memo scans all that it remembers, so it takes more text at once than other steps.
+MEMO_SLICE_SIZE = 1 << 22
 
 _PUNCTUATION = b".,;:!?"
 _CUT_BEFORE = byte_set(b" \n" + _PUNCTUATION)

@@ -9,8 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.scratch import Scratch
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _writes_running: Counter[SparkSession] = Counter()
+_applied: dict[SparkSession, list[str]] = {}
 _counting = threading.Lock()
 
 
@@ -22,7 +27,7 @@ class Steps(Scratch):
     """
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        with _freeing_shuffles(rows.sparkSession):
+        with _step_settings(rows.sparkSession):
             return super().materialize(rows)
 
 
@@ -32,21 +37,23 @@ def keep(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Turn the setting on while any step is written, unless the session has made its own choice.
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply `STEP_SETTINGS` while any step is written, except those that the session has chosen.
 
-    It cannot change the result of another job that sees it meanwhile.
+    They cannot change the result of another job that sees them meanwhile.
     """
     with _counting:
-        is_ours = _writes_running[spark] or spark.conf.get(_FREE_SHUFFLES, None) is None
-        if is_ours:
-            _writes_running[spark] += 1
-            spark.conf.set(_FREE_SHUFFLES, "true")
+        if not _writes_running[spark]:
+            _applied[spark] = [name for name in STEP_SETTINGS if spark.conf.get(name, None) is None]
+            for name in _applied[spark]:
+                spark.conf.set(name, STEP_SETTINGS[name])
+        _writes_running[spark] += 1
     try:
         yield
     finally:
         with _counting:
-            if is_ours:
-                _writes_running[spark] -= 1
-                if not _writes_running[spark]:
-                    spark.conf.unset(_FREE_SHUFFLES)
+            _writes_running[spark] -= 1
+            if not _writes_running[spark]:
+                del _writes_running[spark]
+                for name in _applied.pop(spark):
+                    spark.conf.unset(name)

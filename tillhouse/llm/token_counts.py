@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import offsets_of, slices
 from tillhouse.llm.corpus import doc_id, whole_text
-from tillhouse.llm.fragments import FragmentMemo
+from tillhouse.llm.fragments import MEMO_SLICE_SIZE, FragmentMemo
 from tillhouse.llm.tokenizing import encodes_by_fragments, load_tokenizer, read_definition
 from tillhouse.llm.workers import PerWorker
 
@@ -39,7 +39,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     memo = PerWorker(documents.sparkSession, build_memo)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=MEMO_SLICE_SIZE):
             counts, offsets = memo.get().apply(batch["text"])
             totals = np.diff(offsets_of(counts.to_numpy())[offsets])
             yield batch.drop_columns("text").append_column("n_tokens", pa.array(totals))

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import as_lists, from_lists, offsets_of, slices
-from tillhouse.llm.fragments import WORD_PATTERN, FragmentMemo
+from tillhouse.llm.fragments import MEMO_SLICE_SIZE, WORD_PATTERN, FragmentMemo
 from tillhouse.llm.workers import PerWorker
 
 _FRAGMENTS_PER_CALL = 512
@@ -87,7 +87,7 @@ class DocumentEncoder:
     ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """(doc_ids, ids, offsets) of consecutive documents; a run ends once it has `tokens` ids."""
         held, room = [], tokens
-        for batch in slices(batches):
+        for batch in slices(batches, size=MEMO_SLICE_SIZE):
             rest = pa.record_batch({"doc_id": batch["doc_id"], "ids": self.encode(batch["text"])})
             while len(rest):
                 _, offsets = from_lists(rest["ids"])
