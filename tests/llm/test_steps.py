@@ -1,4 +1,5 @@
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -26,6 +27,19 @@ def test_stored_steps_leave_neither_shuffle_files_nor_a_changed_setting(spark):
     assert len({file.name.split("_")[1] for file in shuffle_files(spark) - files}) <= 3
 
 
+def test_a_step_has_no_checksum_files_and_still_notices_damage(spark):
+    with Steps(spark) as steps:
+        stored = steps.materialize(spark.range(0, 5000, 1, 1).select(F.xxhash64("id").alias("n")))
+        (file,) = (Path(urlparse(name).path) for name in stored.inputFiles())
+        assert not list(file.parent.glob("*.crc"))
+        # One bit is flipped on purpose, in numbers that are too random to be compressed.
+        content = bytearray(file.read_bytes())
+        content[len(content) // 2] ^= 1
+        file.write_bytes(content)
+        with pytest.raises(Exception, match="CRC checksum verification failed"):
+            stored.collect()
+
+
 @pytest.mark.parametrize(("own_choice", "rows_per_batch"), [(None, 4), ("10m", 10)])
 def test_steps_send_python_small_batches_unless_told_otherwise(spark, own_choice, rows_per_batch):
     session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -1,6 +1,7 @@
 """Running a job as a chain of stored steps, so that it survives lost executors."""
 
 import threading
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,14 @@ STEP_SETTINGS = {
     # A batch on its way to Python is held several times over, all outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+# In a mounted folder Hadoop would put a checksum file beside each file, and without its native
+# library start a process for each. The checksums of Parquet's own pages are verified instead.
+_WRITE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+    "parquet.page.write-checksum.enabled": "true",
+}
+_READ_OPTIONS = {"parquet.page.verify-checksum.enabled": "true"}
 _writes_running: Counter[SparkSession] = Counter()
 _applied: dict[SparkSession, list[str]] = {}
 _counting = threading.Lock()
@@ -27,8 +36,10 @@ class Steps(Scratch):
     """
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        with _step_settings(rows.sparkSession):
-            return super().materialize(rows)
+        spark, location = rows.sparkSession, self / uuid.uuid4().hex
+        with _step_settings(spark):
+            rows.write.options(**_WRITE_OPTIONS).parquet(location)
+        return spark.read.schema(rows.schema).options(**_READ_OPTIONS).parquet(location)
 
 
 def keep(rows: DataFrame) -> DataFrame:
