@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import rows_of
 from tests.llm.corpora import corpus, odd_rows, prose
-from tillhouse.llm import signature_tree
+from tillhouse.llm import jaccard_join, signature_tree
 from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.jaccard_join import (
     Similarity,
@@ -91,6 +91,27 @@ def test_the_first_of_a_class_stays_and_the_threshold_itself_links(spark):
     assert rows_of(kept, "doc_id", "node") == [(0, "mine"), (2, "mine"), (3, "mine"), (4, "mine")]
 
 
+def test_a_mass_of_near_copies_is_spread_over_small_tiles_and_loses_no_link(spark, monkeypatch):
+    rng, rows, join_tile = random.Random(2), [], jaccard_join._join_tile
+    for doc_id in range(700):
+        words = prose(1, 60).split()
+        for _ in range(rng.choice([1, 1, 1, 2])):
+            words[rng.randrange(60)] = f"x{rng.randrange(400)}"
+        rows.append((doc_id, " ".join(words)))
+
+    def join_small_tile(tile, *how):
+        if len(tile) > 350:
+            raise ValueError(f"One tile holds {len(tile)} of 700 sets")
+        return join_tile(tile, *how)
+
+    monkeypatch.setattr(jaccard_join, "_join_tile", join_small_tile)
+    similarity = Similarity(4, 0.85)
+    links = all_links([shingles(text, 4) for _, text in rows], similarity.ratio)
+    expected = list(enumerate(map(min, components(len(rows), links))))
+    classes = near_duplicate_classes(corpus(spark, rows), similarity)
+    assert rows_of(classes, "doc_id", "component_id") == expected
+
+
 def signature_join(sets: list[set], threshold: Fraction) -> SignatureJoin:
     tokens = np.concatenate([sorted(own) for own in sets])
     return SignatureJoin(tokens, offsets_of([len(own) for own in sets]), threshold)

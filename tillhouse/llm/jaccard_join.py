@@ -9,7 +9,8 @@ it that each similar pair meets in some tile, and that little else does:
 3. Among the rest all shingles are counted, and ordered rarest first, so that common lines and
    passages come last. A node joins the *block* of each of its lowest shingles. Blocks are named
    after the lowest node with the shingle, so near copies share a few blocks, not hundreds.
-4. A small block is one tile. A large one is cut into parts, and pairs of parts are the tiles.
+4. A small block is one tile. A large one is cut into parts, and pairs of parts are the tiles. Parts
+   are small where that copies few texts, and large only where many must meet many.
 """
 
 from collections.abc import Iterator
@@ -34,6 +35,8 @@ from tillhouse.operators.components import connected_components
 
 # A node weighs at least this many shingles, which bounds the number of nodes in a part.
 _MIN_WEIGHT = 256
+# A block's smallest parts, its grain, have room for this many of its heaviest node.
+_GRAIN_NODES = 64
 # Step 2 looks at one more shingle in this many than it must, and can then ask for as many matches.
 _EXTRA_ONE_IN = 16
 
@@ -251,6 +254,7 @@ def _block_members(texts: DataFrame, similarity: Similarity, steps: Steps) -> Da
         ["block"],
         "node",
         total=(F.sum, "weight"),
+        grain=(F.max, F.expr(f"least({_GRAIN_NODES} * weight, {similarity.part_shingles})")),
         all_remote=(F.min, "remote"),
         central=(F.max, F.struct("reach", "node")),
     )
@@ -260,8 +264,9 @@ def _block_members(texts: DataFrame, similarity: Similarity, steps: Steps) -> Da
             "node",
             "weight",
             "remote",
+            "grain",
             "central.node AS pivot",
-            f"ceil(total / {similarity.part_shingles}) AS parts",
+            "ceil(total / grain) AS parts",
         )
     )
 
@@ -287,11 +292,15 @@ def _part_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     A block's parts hold first its remote nodes, then the open ones, and last those `settled` by a
     link to the pivot. Neither the first kind nor the last need meet its own kind, so a mass of
-    near copies, or of pages made from one template, takes no tiles at all.
+    near copies, or of pages made from one template, takes no tiles at all. If a few other nodes
+    must meet such a mass, small parts spread that work. Each part of the few takes a copy of the
+    mass, so parts grow with the square root of their weight, up to `part_shingles`.
     """
     kinds = members.withColumn("kind", F.expr("IF(settled, 2, IF(remote, 0, 1))"))
     weights = {f"weight_{n}": (F.sum, F.expr(f"IF(kind = {n}, weight, 0)")) for n in range(3)}
-    remote, open_, settled = (f"ceil({name} / {similarity.part_shingles})" for name in weights)
+    few = "greatest(weight_1, least(weight_0, weight_2))"
+    size = f"least(greatest(sqrt({few}) * sqrt(grain), grain), {similarity.part_shingles})"
+    remote, open_, settled = (f"ceil({name} / {size})" for name in weights)
     edges = f"array(0, {remote}, {remote} + {open_}, {remote} + {open_} + {settled})"
     return (
         with_group_totals(kinds, ["block"], "node", **weights)
