@@ -6,7 +6,7 @@ import pytest
 from tests.comparing import rows_of
 from tillhouse.llm import jobs
 from tillhouse.llm.kd_tree import InnerProduct, KdTree, Nearness
-from tillhouse.llm.vector_search import top_k
+from tillhouse.llm.vector_search import tile_counts, top_k
 
 
 def vectors(spark, rows):
@@ -29,6 +29,15 @@ def test_many_shards_and_blocks_give_the_brute_force_result_with_its_ties(spark,
     assert rows_of(found) == expected
 
 
+@pytest.mark.parametrize(
+    ("rows", "width", "expected"),
+    [(0, 8, (1, 1)), (70_000, 2, (3, 2)), (2048, 64, (1, 1)), (2048, 4096, (4, 2))],
+)
+def test_wide_vectors_are_dealt_into_more_tiles(spark, rows, width, expected):
+    table = spark.range(rows).selectExpr("id", f"array_repeat(id, {width}) AS embedding")
+    assert tile_counts(table, table.where("id % 2 = 0"), None, None) == expected
+
+
 def test_odd_vectors(spark, tmp_path):
     usable = [(0, [1.0, -0.001]), (1, [0.5])] * 2 + [(2, []), (3, [0.0, 1.0])]
     unusable = [(50, None), (100, [1.0, None]), (4, [nan]), (5, [-inf, 1.0]), (None, [1.0, 1.0])]

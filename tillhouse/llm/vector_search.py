@@ -16,8 +16,10 @@ from tillhouse.llm.arrays import from_lists
 from tillhouse.llm.kd_tree import InnerProduct, KdTree, Metric
 from tillhouse.llm.steps import Steps, keep
 
-SHARD_ROWS = 1 << 14
-BLOCK_ROWS = 1 << 13
+# A shard and a block each hold about this many components, 16 MB, however wide the vectors are.
+TILE_COMPONENTS = 1 << 21
+# Narrower vectors count as this wide, for their ids and results.
+_MIN_WIDTH = 64
 
 
 def top_k(
@@ -25,8 +27,8 @@ def top_k(
     vectors: DataFrame,
     k: int,
     metric: Metric = InnerProduct,
-    shard_rows: int = SHARD_ROWS,
-    block_rows: int = BLOCK_ROWS,
+    shard_rows: int | None = None,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Each query's k best vectors with another id: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -35,6 +37,9 @@ def top_k(
     component, take no part. Shorter vectors end in zeros. Repeated vectors each count; repeated
     queries count once, and different queries with one id share a ranking. Other columns are
     ignored, and an empty input gives no rows.
+
+    `shard_rows` and `block_rows` never change a result. By default they follow from the widest
+    vector, so that a task's memory does not grow with the number of dimensions.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -50,8 +55,7 @@ def top_k(
         # Copies of a row all fall into one shard, and more than k cannot change a ranking.
         vectors = steps.materialize(_first_rows(_usable(vectors), "vec_id, embedding", "vec_id", k))
         queries = steps.materialize(_usable(queries).distinct())
-        n_shards = max(ceil(vectors.count() / shard_rows), 1)
-        n_blocks = max(ceil(queries.count() / block_rows), 1)
+        n_shards, n_blocks = tile_counts(vectors, queries, shard_rows, block_rows)
         vectors = vectors.withColumns({"shard": _deal(n_shards), "block": _each(n_blocks)})
         queries = queries.withColumn("block", _deal(n_blocks))
         home = F.col("block") % n_shards
@@ -66,6 +70,18 @@ def top_k(
         return keep(_best(found, k).select("query_id", "rank", "vec_id", "score"))
 
 
+def tile_counts(
+    vectors: DataFrame, queries: DataFrame, shard_rows: int | None, block_rows: int | None
+) -> tuple[int, int]:
+    """Into how many shards the vectors are dealt, and into how many blocks the queries."""
+    (n_vectors, vector_width), (n_queries, query_width) = (
+        rows.selectExpr("greatest(count(*), 1)", "coalesce(max(size(embedding)), 0)").first()
+        for rows in (vectors, queries)
+    )
+    fitting = ceil(TILE_COMPONENTS / max(vector_width, query_width, _MIN_WIDTH))
+    return ceil(n_vectors / (shard_rows or fitting)), ceil(n_queries / (block_rows or fitting))
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(
         "CAST(vec_id AS bigint) AS vec_id", "CAST(embedding AS array<double>) AS embedding"
