@@ -50,6 +50,13 @@ def test_each_stage_takes_out_its_own_kind_and_nothing_else(spark, folder):
     assert packed[0] == packed[1] / 4 == sum(len(ids) + 1 for ids in encoded)
 
 
+def test_dropping_emptied_documents_does_not_cut_the_texts_twice(spark, folder):
+    docs = corpus(spark, [(1, prose(1, 60)), (2, prose(1, 60))])
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, folder)
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [row.doc_id for row in left.collect()] == [1]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, folder):
     corpus(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -58,7 +58,8 @@ def remove_repeated_passages(
 
     factors = repeated_factors(documents, window, block_segments)
     edited = attach(documents, factors.withColumnRenamed("factors", "removed"), "removed")
-    edited = edited.withColumn("removed", cut(whole_text(), "removed"))
+    # Spark would copy a deterministic call into a later filter, and run it in a second worker.
+    edited = edited.withColumn("removed", cut.asNondeterministic()(whole_text(), "removed"))
     result = F.col("removed")
     return edited.withColumns(
         {
