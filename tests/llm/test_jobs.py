@@ -13,7 +13,7 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpora import library_ids, plan_of, sample_rows
 from tests.llm.test_byte_codec import codecs
 from tillhouse.llm import jobs
-from tillhouse.sources.scratch import Scratch
+from tillhouse.llm.steps import Steps
 
 WITH_SQL = [jobs.exact_dedup, jobs.kd_tree_search, jobs.substring_dedup, jobs.ngram_jaccard_join]
 UNSHUFFLED = [jobs.token_counts, jobs.cost_balanced_packing, jobs.prefix_bpe_round_trip]
@@ -44,13 +44,13 @@ def test_encoding_reads_two_columns_and_shuffles_nothing(spark, sample_dir, job)
 
 @pytest.mark.parametrize("job", [jobs.exact_dedup, jobs.line_dedup])
 def test_no_step_runs_python(spark, sample_dir, monkeypatch, job):
-    plans, store = [], Scratch.materialize
+    plans, store = [], Steps.materialize
 
     def noting(self, rows):
         plans.append(plan_of(rows))
         return store(self, rows)
 
-    monkeypatch.setattr(Scratch, "materialize", noting)
+    monkeypatch.setattr(Steps, "materialize", noting)
     plans.append(plan_of(job(spark, sample_dir)))
     assert len(plans) > 2
     assert not any(word in "".join(plans) for word in ("Python", "Arrow", "Pandas", "ExistingRDD"))
