@@ -5,6 +5,7 @@ the landing folder. The functions that run on executors are nested, so that they
 executors need nothing but PyArrow.
 """
 
+from contextlib import AbstractContextManager
 from itertools import batched
 from urllib.parse import quote
 
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import concurrently, literal_frame
+from tillhouse.session import concurrently, configured, literal_frame
 from tillhouse.sources.folders import Folder
 
 # A table of `file_path` and `delivered_at` that whoever delivers the files may keep beside them.
@@ -25,6 +26,7 @@ HAS_AWKWARD_NAME = "file_path RLIKE '(^|/)[_.]|:[^/]*$'"
 
 _ENTRIES = "file_path string, is_file boolean, file_bytes bigint, modified_at timestamp"
 _ENTRIES_PER_BATCH = 10_000
+_LISTING_TASKS_PER_CORE = 4
 
 
 def list_files(spark: SparkSession, landing: str) -> DataFrame:
@@ -43,7 +45,8 @@ def list_files(spark: SparkSession, landing: str) -> DataFrame:
 def stream_csv_files(spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:
     """Each new CSV file's `file_path` and `file_bytes` once, however old it looks. None is opened.
 
-    Empty files and those with an awkward name are left out.
+    Empty files and those with an awkward name are left out. Run the stream within `bulk_listing`.
+    Spark sizes the scan as if it had to read the files, a few dozen to a task, so it is coalesced.
     """
     root = Folder(spark, landing)
     return (
@@ -54,9 +57,25 @@ def stream_csv_files(spark: SparkSession, landing: str, max_files: int | None =
         .where("_metadata.file_name NOT LIKE '%:%'")
         .selectExpr(f"substr(path, {len(root.uri) + 2}) AS file_path", "length AS file_bytes")
         .where(f"file_bytes > 0 AND NOT {HAS_AWKWARD_NAME}")
+        .coalesce(spark.sparkContext.defaultParallelism)
     )
 
 
+def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark lists any number of folders or files in a few tasks per core.
+
+    A file stream lists all export folders whenever it looks for files, and then each new file
+    again. By default each path gets a task of its own, which costs far more than listing it, and
+    an entry in Spark's listing cache that no later micro-batch reads.
+    """
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        "spark.sql.hive.filesourcePartitionFileCacheSize": "0",
+    }
+    return configured(spark, settings)
+
+
 def own_delivery_log(spark: SparkSession, landing: str) -> DataFrame | None:
     root = Folder(spark, landing)
     return read_delivery_log(spark, root / DELIVERY_LOG) if root.exists(DELIVERY_LOG) else None

@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.landing import stream_csv_files, unpack_archive
+from tillhouse.sources.landing import bulk_listing, stream_csv_files, unpack_archive
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Release, Warehouse
 from tillhouse.streaming import raw_history, runner
@@ -35,13 +35,14 @@ def replay_feed(
 
 def replay_landing(archive: DataFrame, warehouse: Warehouse, waves: int = 2) -> Release:
     """Let archived files land in order of delivery, and stream them into the raw history."""
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark) as scratch, bulk_listing(warehouse.spark):
         landing = Folder(warehouse.spark, scratch / "landing")
         landing.create()
         step = partial(raw_history.append_new_files, landing=landing.uri)
+        # Defining a stream lists its whole folder, so one definition serves all starts.
+        stream = stream_csv_files(warehouse.spark, landing.uri)
         for wave in _waves(archive, waves, whole_deliveries=True):
             unpack_archive(wave, landing.uri)
-            stream = stream_csv_files(warehouse.spark, landing.uri)
             runner.start("landing_replay", stream, warehouse, step).awaitTermination()
         return raw_history.sweep(warehouse, landing.uri)
 
